@@ -7,6 +7,7 @@ degrees of the central meridian. No datum shift is applied.
 
 import math
 from dataclasses import dataclass
+from typing import Protocol
 
 from roadplume.functions.formulas import double
 from roadplume.functions.geometry import VertexFormula, point
@@ -34,11 +35,38 @@ _CONFORMAL_TO_GEODETIC = (
 Series = tuple[tuple[float, ...], ...]
 
 
+class Projection(Protocol):
+    """A way from a layer's stored coordinates to metres and back."""
+
+    crs: str
+
+    def forward(self) -> list[VertexFormula]:
+        """The steps from stored coordinates to metres."""
+
+    def inverse(self) -> list[VertexFormula]:
+        """The steps from metres to stored coordinates."""
+
+
+@dataclass(frozen=True)
+class AlreadyMetric:
+    """For layers that are stored in metres, in the coordinate system ``crs``."""
+
+    crs: str
+
+    def forward(self) -> list[VertexFormula]:
+        """No step is needed."""
+        return []
+
+    def inverse(self) -> list[VertexFormula]:
+        """No step is needed."""
+        return []
+
+
 @dataclass(frozen=True)
 class TransverseMercator:
     """A metric coordinate system; lengths are in metres and angles in degrees."""
 
-    name: str
+    crs: str
     semi_major_axis: float
     inverse_flattening: float
     central_meridian: float
@@ -122,7 +150,7 @@ class TransverseMercator:
 
 # Xian 1980 / Gauss-Krüger zone 20, in which every job measures unless given another projection.
 GAUSS_KRUGER_20 = TransverseMercator(
-    name="EPSG:2334",
+    crs="EPSG:2334",
     semi_major_axis=6_378_140.0,
     inverse_flattening=298.257,
     central_meridian=117.0,

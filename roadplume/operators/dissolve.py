@@ -7,14 +7,14 @@ merges overlaps as well. Roads without a name are left out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers, segments
 
 # About 25 MB of GeoJSON, which a task and a map tool can both hold as one feature.
 MAX_FEATURE_VERTICES = 1_000_000
 
 
-def name_summary(roads: DataFrame, projection: TransverseMercator = GAUSS_KRUGER_20) -> DataFrame:
+def name_summary(roads: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
     """Per name: its lowest ``road_id``, its first known class, and its distinct lines' size."""
     lines = _distinct_lines(roads).where("line IS NOT NULL")
     single = lines.selectExpr("road_name", "array(line) AS geometry")

@@ -28,10 +28,6 @@ ROAD_UNIT = ("road_id",)
 NAMED_ROAD_UNIT = ("road_name", "road_id")
 
 
-def _sums(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
 @dataclass(frozen=True)
 class EmissionSums:
     """The two small summaries of hourly emissions from which every report follows.
@@ -62,30 +58,28 @@ class EmissionSums:
         """The same summaries for a coarser unit."""
         if unit == self.unit:
             return self
-        days = F.expr("bit_or(days) AS days")
-        counts = _sums([f"n_{name}" for name in MEASURES])
+        days, counts = _days_seen(), _sums([f"n_{name}" for name in MEASURES])
         return EmissionSums(
             unit,
             self.monthly.groupBy(*unit, "day_type", *calendar.MONTH).agg(days, *_sums(MEASURES)),
             self.hourly.groupBy(*unit, "day_type", "hour").agg(*counts, *_sums(MEASURES)),
         )
 
-    def totals(self, *labels: str) -> DataFrame:
-        """Grams and ``n_days`` with rows, per unit and labels."""
-        dated = [*self.unit, *dict.fromkeys([*labels, *calendar.MONTH])]
-        months = self.monthly
-        if "day_type" not in labels:
-            # A date whose rows disagree on the weekday is still one date. A unit has at most
-            # three rows a month here, so both steps can share one shuffle.
-            months = months.repartition(*self.unit).groupBy(*dated)
-            months = months.agg(F.expr("bit_or(days) AS days"), *_sums(MEASURES))
-        n_days = F.expr("int(sum(bit_count(days))) AS n_days")
-        return months.groupBy(*self.unit, *labels).agg(n_days, *_sums(MEASURES))
-
-    def daily_means(self, *labels: str) -> DataFrame:
-        """Grams on a mean day, per unit and labels."""
-        means = [f"{name} / n_days AS {name}" for name in MEASURES]
-        return self.totals(*labels).selectExpr(*self.unit, *labels, *means)
+    def totals(self) -> DataFrame:
+        """Grams and the number of days with rows, per unit."""
+        # A date whose rows disagree on the weekday is still one date. A unit has at most three
+        # rows a month here, so both steps can share one shuffle.
+        months = self.monthly.repartition(*self.unit).groupBy(*self.unit, *calendar.MONTH)
+        return _over_months(months.agg(_days_seen(), *_sums(MEASURES)), self.unit)
+
+    def daily_means(self) -> DataFrame:
+        """Grams on a mean day, per unit."""
+        return mean_day(self.totals())
+
+    def daily_means_by_type(self) -> DataFrame:
+        """Grams on a mean weekday and on a mean weekend day, per unit."""
+        typed = self.monthly.where("day_type IS NOT NULL")
+        return mean_day(_over_months(typed, [*self.unit, "day_type"]))
 
     def hourly_means(self) -> DataFrame:
         """Grams in a mean hour, per unit, day type and hour; null without a value."""
@@ -140,7 +134,7 @@ def year_total(sums: EmissionSums, zones: Zones) -> DataFrame:
 
 def day_average(sums: EmissionSums, zones: Zones, days: float = DAYS_PER_YEAR) -> DataFrame:
     """Kilograms per zone in ``days`` typical weekdays, and in as many typical weekend days."""
-    daily = zones.add_up(sums.per(zones.unit).daily_means("day_type"), "day_type")
+    daily = zones.add_up(sums.per(zones.unit).daily_means_by_type(), "day_type")
     return convert_grams(daily, "kg", days / 1000)
 
 
@@ -175,6 +169,11 @@ def hourly_profile(
     )
 
 
+def mean_day(totals: DataFrame) -> DataFrame:
+    """Divide total grams by their ``n_days``."""
+    return totals.withColumns({name: F.expr(f"{name} / n_days") for name in MEASURES})
+
+
 def convert_grams(rows: DataFrame, unit: str, factor: float) -> DataFrame:
     """Replace ``small_g`` and its fellows by ``small_<unit>`` and so on, times ``factor``."""
     scaled = [f"{vehicles}_g * {double(factor)} AS {vehicles}_{unit}" for vehicles in VEHICLES]
@@ -205,3 +204,16 @@ def daily_zone_totals(emissions: DataFrame, overlay: DataFrame, key: str) -> Dat
     weighted = [F.expr(f"sum({name} * ratio) AS {name}") for name in MEASURES]
     per_zone = per_road.join(overlay, "road_id").groupBy(key, *calendar.DATE)
     return per_zone.agg(*_sums(["n_rows"]), *weighted)
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def _days_seen() -> Column:
+    return F.expr("bit_or(days) AS days")
+
+
+def _over_months(months: DataFrame, group: Sequence[str]) -> DataFrame:
+    n_days = F.expr("int(sum(bit_count(days))) AS n_days")
+    return months.groupBy(*group).agg(n_days, *_sums(MEASURES))

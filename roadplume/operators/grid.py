@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume.functions import geometry
 from roadplume.functions.formulas import double
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers
 
 CELL_SIZE_M = 1000.0
@@ -23,7 +23,7 @@ class Grid:
     height: float
     nx: int
     ny: int
-    projection: TransverseMercator = GAUSS_KRUGER_20
+    projection: Projection = GAUSS_KRUGER_20
 
     @classmethod
     def covering(
@@ -31,7 +31,7 @@ class Grid:
         layer: DataFrame,
         width: float = CELL_SIZE_M,
         height: float = CELL_SIZE_M,
-        projection: TransverseMercator = GAUSS_KRUGER_20,
+        projection: Projection = GAUSS_KRUGER_20,
     ) -> "Grid":
         """The grid that starts at the south-west corner of a layer in degrees and covers it."""
         if width <= 0 or height <= 0:

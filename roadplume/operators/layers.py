@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadplume.functions import datums, geometry
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 
 WGS84, GCJ02, BD09 = "WGS-84", "GCJ-02", "BD-09"
 
@@ -20,12 +20,12 @@ def nesting(layer: DataFrame) -> int:
     return depth
 
 
-def to_metres(layer: DataFrame, projection: TransverseMercator = GAUSS_KRUGER_20) -> DataFrame:
+def to_metres(layer: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
     """Project a layer from degrees to metres."""
     return _map_vertices(layer, projection.forward())
 
 
-def to_degrees(layer: DataFrame, projection: TransverseMercator = GAUSS_KRUGER_20) -> DataFrame:
+def to_degrees(layer: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
     """Project a layer from metres back to degrees."""
     return _map_vertices(layer, projection.inverse())
 
@@ -97,7 +97,7 @@ def extent(layer: DataFrame) -> DataFrame:
     )
 
 
-def measure_lines(lines: DataFrame, projection: TransverseMercator = GAUSS_KRUGER_20) -> DataFrame:
+def measure_lines(lines: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
     """Add ``n_lines``, ``n_vertices`` and ``length_m`` to a line layer in degrees."""
     metric = geometry.map_vertices("geometry", 2, *projection.forward())
     return lines.selectExpr(
@@ -109,7 +109,7 @@ def measure_lines(lines: DataFrame, projection: TransverseMercator = GAUSS_KRUGE
 
 
 def measure_polygons(
-    polygons: DataFrame, projection: TransverseMercator = GAUSS_KRUGER_20
+    polygons: DataFrame, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """Add ``n_polygons``, ``n_holes`` and ``area_km2`` to a polygon layer in degrees."""
     metric = geometry.map_vertices("geometry", 3, *projection.forward())

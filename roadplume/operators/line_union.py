@@ -96,19 +96,17 @@ def _cut_points(filed: DataFrame, snap: float) -> DataFrame:
     def apart(a: str, b: str) -> str:
         return f"least({a}, {b}) < -{near} AND greatest({a}, {b}) > {near}"
 
-    def crossing(own: str, other: str) -> str:
-        """Both segments must get the very same point, so the earlier one computes it."""
-        on_own = f"{own}0 + ({own}1 - {own}0) * own0 / (own0 - own1)"
-        on_other = f"{other}0 + ({other}1 - {other}0) * other0 / (other0 - other1)"
-        return f"round(IF(place < other_place, {on_own}, {on_other}), 10)"
+    def contact(test: str, x: str, y: str, computed: bool) -> str:
+        return f"IF({test}, named_struct('computed', {computed}, 'x', {x}, 'y', {y}), NULL)"
 
+    crosses = f"{apart('other0', 'other1')} AND {apart('own0', 'own1')}"
+    crossing = [_rounded(segments.position(axis, "own0 / (own0 - own1)"), snap) for axis in "xy"]
     contacts = f"""array(
-        IF(abs(other0) <= {near}, {geometry.point("u0", "v0")}, NULL),
-        IF(abs(other1) <= {near}, {geometry.point("u1", "v1")}, NULL),
-        IF({apart("other0", "other1")} AND {apart("own0", "own1")},
-           {geometry.point(crossing("x", "u"), crossing("y", "v"))}, NULL))"""
+        {contact(f"abs(other0) <= {near}", "u0", "v0", computed=False)},
+        {contact(f"abs(other1) <= {near}", "u1", "v1", computed=False)},
+        {contact(crosses, *crossing, computed=True)})"""
     along = f"((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / {segments.LENGTH}"
-    return (
+    inner_contacts = (
         filed.join(others, _CELL)
         .where("place != other_place")
         .selectExpr(
@@ -121,11 +119,25 @@ def _cut_points(filed: DataFrame, snap: float) -> DataFrame:
         .selectExpr("place", *_ENDS, f"inline({contacts})")
         .selectExpr("*", f"{along} AS along")
         .where(f"along > {near} AND along < {segments.LENGTH} - {near}")
+    )
+    # Where a crossing falls on a given vertex, that vertex is the junction.
+    return (
+        inner_contacts.groupBy("place", *[F.expr(_rounded(axis, snap)) for axis in "xy"])
+        .agg(F.expr("min_by(struct(along, struct(x, y) AS at), struct(computed, x, y)) AS cut"))
         .groupBy("place")
-        .agg(F.expr("sort_array(collect_set(struct(along, struct(x, y) AS at))).at AS cuts"))
+        .agg(F.expr("sort_array(collect_list(cut)).at AS cuts"))
     )
 
 
+def _rounded(coordinate: str, snap: float) -> str:
+    """Round to ``snap``, so that all segments through a junction compute the very same point.
+
+    It rounds up from 0.618, not from a half, where tidy coordinates would often be undecided.
+    """
+    steps = double(round(1 / snap))
+    return f"(floor({coordinate} * {steps} + 0.381966D) / {steps})"
+
+
 def _cut(distinct: DataFrame, cuts: DataFrame) -> DataFrame:
     head, tail = geometry.point("x0", "y0"), geometry.point("x1", "y1")
     stops = f"concat(array({head}), coalesce(cuts, array()), array({tail}))"

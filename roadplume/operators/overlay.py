@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions import geometry
 from roadplume.functions.formulas import array_sum, double, with_costly_column
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers, segments
 from roadplume.operators.grid import Grid
 
@@ -36,7 +36,7 @@ def overlay_regions(
     roads: DataFrame,
     regions: DataFrame,
     key: str = "region_id",
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Cut roads by polygons, both in degrees. Length outside every region is left out.
 
@@ -53,7 +53,7 @@ def overlay_regions(
     return _sum_per_zone(_signed_fraction_west_of_edge(pairs), key)
 
 
-def _road_segments(roads: DataFrame, projection: TransverseMercator) -> DataFrame:
+def _road_segments(roads: DataFrame, projection: Projection) -> DataFrame:
     """Segments in metres, each with ``road_m``, the length of its whole road."""
     metric = layers.to_metres(roads.select("road_id", "geometry"), projection)
     measured = metric.selectExpr("*", f"{geometry.length('geometry')} AS road_m")
@@ -72,7 +72,7 @@ def _sum_per_zone(pieces: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _polygons(regions: DataFrame, key: str, projection: TransverseMercator) -> DataFrame:
+def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame:
     """One row per polygon: its rings in metres, its bounds and the height of its bands.
 
     A band is twice as high as the polygon's mean edge, which keeps few edges in each band and

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions import calendar
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, overlay
 from roadplume.parallel import run_together
 from roadplume.sources import geojson, monthly_csv, workbooks
@@ -43,7 +44,7 @@ def roads_within_radius(
     data_dir: str,
     *,
     radius: float = 100.0,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Every road within ``radius`` metres of each camera, with its distance."""
     cameras, roads = _cameras_and_roads(spark, data_dir)
@@ -51,7 +52,7 @@ def roads_within_radius(
 
 
 def clip_to_window(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """Each camera's candidate roads with their length in its window, to review a match."""
     cameras, roads = _cameras_and_roads(spark, data_dir)
@@ -68,7 +69,7 @@ def match_points_to_roads(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Give each camera the road that runs longest through its window, and move it onto that.
 
@@ -88,7 +89,7 @@ def hourly_road_volume(
     output_dir: str | None = None,
     *,
     months: Sequence[str] | None = None,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Small and large vehicles per road and hour, from the cameras' cleaned uploads.
 
@@ -100,19 +101,20 @@ def hourly_road_volume(
     sites = storage.materialize(counts.site_roads(cameras, matches), "sites")
     uploads = read_table(spark, data_dir, "camera_counts", months)
     volumes = counts.road_hours(counts.sound_records(uploads), sites)
+    unusable = counts.set_aside(uploads, sites).withColumns(calendar.date_parts("ts"))
     folder = storage.output_folder(spark, output_dir)
     stored, _ = run_together(
         spark,
         [
             lambda: monthly_csv.publish(volumes, f"{folder}/road_volumes", months),
-            lambda: storage.store(counts.set_aside(uploads, sites), f"{folder}/set_aside_counts"),
+            lambda: monthly_csv.write_months(unusable, f"{folder}/set_aside_counts", months),
         ],
     )
     return stored
 
 
 def region_camera_coverage(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """The share of each district's road length that has a camera; the rest is only modelled."""
     cameras, roads = _cameras_and_roads(spark, data_dir)

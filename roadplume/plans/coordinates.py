@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadplume.functions import datums
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import geocoding, layers
 from roadplume.operators.layers import BD09, GCJ02, WGS84
 from roadplume.parallel import spread
@@ -82,7 +82,7 @@ def great_circle_distance(
 
 
 def reproject_roads(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """Every road vertex projected to metres, and from there back to degrees."""
     vertices = layers.vertices(read_table(spark, data_dir, "roads"), "road_id")

@@ -113,21 +113,26 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
     """Count what was written. The parts of an oversized road name repeat its total."""
     fields = [f"{key} string" for key in _ZONE_KEYS] + [f"{name} double" for name in _TOTALS]
     wanted = f"properties struct<{', '.join(fields)}, part_no int>"
-    texts = spark.read.schema("value string, layer string, report string").text(path)
     written = (
-        texts.select("layer", "report", F.from_json("value", wanted).alias("feature"))
-        .select("layer", "report", "feature.properties.*")
-        .groupBy("layer", "report")
+        spark.read.text(path, recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", "(maps/[^/]+/[^/]+)/[^/]+$", 1).alias("path"),
+            F.from_json("value", wanted).alias("feature"),
+        )
+        .select("path", "feature.properties.*")
+        .groupBy("path")
         .agg(
             F.expr("count(*) AS n_features"),
             F.expr(f"count(DISTINCT coalesce({', '.join(_ZONE_KEYS)})) AS n_zones"),
             F.expr(f"sum(IF(part_no > 1, 0, coalesce({', '.join(_TOTALS)}))) AS total_sum"),
         )
     )
-    every_map = spark.range(1).select(F.explode(F.lit(list(LAYERS))).alias("layer"))
     return (
-        every_map.withColumn("report", F.explode(F.lit(list(REPORTS))))
-        .join(written, ["layer", "report"], "left")
-        .fillna(0)
+        spark.range(1)
+        .select(F.explode(F.lit(list(LAYERS))).alias("layer"))
+        .withColumn("report", F.explode(F.lit(list(REPORTS))))
         .selectExpr("*", "concat('maps/layer=', layer, '/report=', report) AS path")
+        .join(written, "path", "left")
+        .fillna(0)
+        .selectExpr("* EXCEPT (path)", "path")
     )

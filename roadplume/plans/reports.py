@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import dissolve, emissions, overlay, ranking
 from roadplume.operators.emissions import CrossedZones, EmissionSums, RoadNames, Zones
 from roadplume.operators.grid import CELL_SIZE_M, Grid
@@ -29,7 +29,7 @@ class MapSettings:
     cell_height: float = CELL_SIZE_M
     days: float = emissions.DAYS_PER_YEAR
     profile_date: datetime.date = emissions.PROFILE_DATE
-    projection: TransverseMercator = GAUSS_KRUGER_20
+    projection: Projection = GAUSS_KRUGER_20
 
     def grid_over(self, roads: DataFrame) -> Grid:
         """The grid of these settings that covers ``roads``."""
@@ -128,7 +128,7 @@ def road_year_total(
 
     def write_grid() -> None:
         cells = settings.grid_over(names.roads).cells(spark).select("grid_id", "geometry")
-        geojson.write_layer(cells, f"{folder}/grid", settings.projection.name, mode="overwrite")
+        geojson.write_layer(cells, f"{folder}/grid", settings.projection.crs, mode="overwrite")
 
     return run_together(spark, [write_totals, write_grid])[0]
 

@@ -69,7 +69,7 @@ def _roll_forward(contributions: Stages, folder: str) -> DataFrame:
         written.append(f"{folder}/{month}")
 
     totals = spark.read.schema(f"year int, month int, {_CONTRIBUTION}").parquet(*written)
-    return totals.withColumns({name: F.expr(f"{name} / n_days") for name in MEASURES})
+    return emissions.mean_day(totals)
 
 
 def _write_sum(spark: SparkSession, parts: Sequence[str], month: str, path: str) -> None:

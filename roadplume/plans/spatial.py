@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
 from roadplume.functions import geometry
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import dissolve, layers, line_union, overlay
 from roadplume.operators.grid import CELL_SIZE_M, Grid
 from roadplume.sources import geojson
@@ -12,7 +12,7 @@ from roadplume.sources.tables import read_table
 
 
 def layer_bounds(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """The size and the extent in metres of the road layer and of the district layer."""
 
@@ -29,7 +29,7 @@ def make_grid(
     *,
     width: float = CELL_SIZE_M,
     height: float = CELL_SIZE_M,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """The grid over the roads: each cell's edges in metres and south-west corner in degrees."""
     grid = Grid.covering(read_table(spark, data_dir, "roads"), width, height, projection)
@@ -42,7 +42,7 @@ def make_grid(
 
 
 def line_length(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """Each road's numbers of lines and vertices and its length in metres."""
     measured = layers.measure_lines(read_table(spark, data_dir, "roads"), projection)
@@ -50,7 +50,7 @@ def line_length(
 
 
 def polygon_area(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """Each district's numbers of polygons and holes and its area in square kilometres."""
     measured = layers.measure_polygons(read_table(spark, data_dir, "districts"), projection)
@@ -63,7 +63,7 @@ def overlay_grid(
     *,
     width: float = CELL_SIZE_M,
     height: float = CELL_SIZE_M,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """The length of each road in each grid cell, and its share of the road's whole length."""
     roads = read_table(spark, data_dir, "roads")
@@ -71,7 +71,7 @@ def overlay_grid(
 
 
 def overlay_regions(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """The length of each road in each district, and its share of the road's whole length."""
     roads = read_table(spark, data_dir, "roads")
@@ -84,7 +84,7 @@ def dissolve_by_name(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Gather the sections of each road name into one feature and give its size.
 
@@ -97,7 +97,7 @@ def dissolve_by_name(
 
 
 def union_roads_by_name(
-    spark: SparkSession, data_dir: str, *, projection: TransverseMercator = GAUSS_KRUGER_20
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
     """The lines of each road name with overlaps drawn once and a break at every crossing.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadplume import storage
 from roadplume.functions import traffic
 from roadplume.functions.calendar import ROAD_HOUR
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import emission_model, evaluation, flows
 from roadplume.operators.emission_model import EmissionFactors
 from roadplume.plans import spatial
@@ -70,7 +70,7 @@ def region_vehicle_km(
     data_dir: str,
     *,
     months: Sequence[str] | None = None,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Kilometres driven by small and large vehicles in each district on each day."""
     lengths = spatial.overlay_regions(spark, data_dir, projection=projection)
@@ -83,7 +83,7 @@ def flows_to_emissions(
     *,
     months: Sequence[str] | None = None,
     factors: EmissionFactors = EmissionFactors(),
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Grams of NOx per road and hour from the estimated flows, in the form that the maps read."""
     return emission_model.estimate_emissions(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions.calendar import MONTH, ROAD_HOUR
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.functions.values import nan_to_null
 from roadplume.operators import layers, matching, merging
 from roadplume.plans.ingest import load
@@ -55,7 +55,7 @@ def upsert_road_layer(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Merge the shapefiles delivered under ``roads`` into the road layer.
 
@@ -85,7 +85,7 @@ def apply_camera_corrections(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Merge the hand-placed points delivered under ``points`` into the cameras and match again.
 

@@ -34,7 +34,10 @@ def write_months(rows: DataFrame, path: str, months: Sequence[str] | None = None
     """
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     labelled = rows.withColumns(
-        {"period": calendar.month_label(), **{name: nan_to_null(quoted(name)) for name in doubles}}
+        {
+            "period": F.coalesce(calendar.month_label(), F.lit("undated")),
+            **{name: nan_to_null(quoted(name)) for name in doubles},
+        }
     )
     stale = {m for m in months or () if storage.exists(rows.sparkSession, _folder(path, m))}
     if stale:

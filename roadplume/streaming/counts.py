@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadplume import storage
 from roadplume.functions import calendar
 from roadplume.functions.calendar import DATE, ROAD_DAY
-from roadplume.functions.projection import GAUSS_KRUGER_20, TransverseMercator
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, training
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_stream, read_table
@@ -87,7 +87,7 @@ def stream_faulty_days(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
-    projection: TransverseMercator = GAUSS_KRUGER_20,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Keep an alert in ``faulty_days`` for each day a road's cameras saw nothing in a jam.
 

@@ -1,12 +1,15 @@
 """Comparing results as bags of rows, and running DuckDB over a data folder."""
 
+import json
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from roadplume.functions.calendar import ROAD_HOUR
 from roadplume.sources.tables import SCHEMAS, table_path
 
 
@@ -32,6 +35,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def written_features(folder: Path) -> list[dict]:
+    """The GeoJSON features in a folder, read without Spark."""
+    lines = [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
+    return [json.loads(line) for line in lines]
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each data file under a folder was written, to tell whether it was touched."""
+    stamps = {part: part.stat().st_mtime_ns for part in folder.rglob("part-*")}
+    assert stamps, f"nothing was written to {folder}"
+    return stamps
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, atol: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles within ``atol`` or 1e-9 of their size."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
@@ -47,6 +63,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, atol: flo
             assert got.equals(wanted), f"values differ in {field.name}"
 
 
+def assert_estimates_are_useful(
+    estimates: DataFrame, column: str, learning: pa.Table, target: str
+) -> None:
+    """The estimates stay within the target's range and beat its mean per hour of the day."""
+    known = learning.to_pandas().rename(columns={target: "truth"})
+    known["hourly_mean"] = known.groupby("hour").truth.transform("mean")
+    found = estimates.selectExpr(*ROAD_HOUR, f"{column} AS estimate").toArrow().to_pandas().dropna()
+    assert found.estimate.between(known.truth.min(), known.truth.max()).all()
+    pairs = known.merge(found, on=ROAD_HOUR)
+    errors = pairs[["estimate", "hourly_mean"]].sub(pairs.truth, axis=0).pow(2).mean()
+    assert errors.estimate < errors.hourly_mean
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
