@@ -6,6 +6,7 @@ Monday is weekday 0. A month given as an argument is written like ``2020-09``.
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,15 @@ DATE = [*MONTH, "day"]
 ROAD_DAY = ["road_id", *DATE]
 ROAD_HOUR = [*ROAD_DAY, "weekday", "hour"]
 
-_DATE = "make_date(year, month, day)"
+Month = tuple[int, int]
+Date = tuple[int, int, int]
 
+# Not make_date(year, month, day): under a filter on September, Catalyst puts 9 in place of the
+# month and may evaluate that first, which fails on another month's 31st.
+DATE_SQL = "date_add(make_date(year, month, 1), day - 1)"
 
-def parse_month(month: str) -> tuple[int, int]:
+
+def parse_month(month: str) -> Month:
     """The year and month number of ``YYYY-MM``."""
     match = re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", month)
     if not match:
@@ -45,6 +51,15 @@ def in_months(months: Iterable[str]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def on_dates(dates: Iterable[Date]) -> Column:
+    """Whether the row lies on one of ``dates``, in a form that reaches the file scan."""
+    tests = [
+        f"(year = {year} AND month = {month} AND day IN ({', '.join(str(d[2]) for d in days)}))"
+        for (year, month), days in groupby(sorted(dates), key=lambda date: date[:2])
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def timestamp_in_months(timestamp: str, months: Iterable[str]) -> Column:
     """Whether ``timestamp`` lies in one of ``months``, in a form that reaches the file scan."""
     starts = [f"make_timestamp_ntz({y}, {m}, 1, 0, 0, 0)" for y, m in map(parse_month, months)]
@@ -70,7 +85,7 @@ def hour_start(timestamp: str) -> Column:
 
 def has_real_time() -> Column:
     """Whether the hour is 0 to 23 and the weekday is the date's own."""
-    return F.expr(f"hour BETWEEN 0 AND 23 AND weekday = weekday({_DATE})")
+    return F.expr(f"hour BETWEEN 0 AND 23 AND weekday = weekday({DATE_SQL})")
 
 
 def season() -> Column:
@@ -80,7 +95,7 @@ def season() -> Column:
 
 def week_of_month() -> Column:
     """The date's ISO week less that of its month's first day; negative around New Year."""
-    return F.expr(f"weekofyear({_DATE}) - weekofyear(make_date(year, month, 1))")
+    return F.expr(f"weekofyear({DATE_SQL}) - weekofyear(make_date(year, month, 1))")
 
 
 def day_type() -> Column:

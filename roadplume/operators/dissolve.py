@@ -12,6 +12,7 @@ from roadplume.operators import layers, segments
 
 # About 25 MB of GeoJSON, which a task and a map tool can both hold as one feature.
 MAX_FEATURE_VERTICES = 1_000_000
+PART = ["road_name", "part_no"]
 
 
 def name_summary(roads: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
@@ -40,31 +41,46 @@ def name_attributes(roads: DataFrame) -> DataFrame:
     )
 
 
-def dissolve(roads: DataFrame, max_vertices: int = MAX_FEATURE_VERTICES) -> DataFrame:
-    """The dissolved layer: ``name_attributes``, ``part_no`` and the distinct lines in road order.
+def dissolve(
+    roads: DataFrame, attributes: DataFrame | None = None, max_vertices: int = MAX_FEATURE_VERTICES
+) -> DataFrame:
+    """Add ``part_no`` and the name's distinct lines, in road order, to each row of ``attributes``.
 
-    A name is one row, part 1, unless it has more than ``max_vertices``. Its lines are then dealt
-    out over as many rows as keep each near that size, so no task gathers a whole dominant name.
+    These are by default the ``name_attributes``. A name has one part unless it has more than
+    ``max_vertices``. Its lines are then dealt out over as many parts as keep each near that
+    size, so that no task gathers the whole of a dominant name.
     """
-    lines = _distinct_lines(roads)
-    oversized = (
-        lines.groupBy("road_name")
+    # At most one row per ``max_vertices`` of the layer, a millionth of it, so it can be broadcast.
+    oversized = F.broadcast(
+        roads.groupBy("road_name")
         .agg(
-            F.expr(f"ceil(sum(array_size(line)) / {max_vertices}) AS n_parts"),
-            F.expr("min(place) AS first_place"),
+            F.expr(f"int(ceil(sum(array_size(flatten(geometry))) / {max_vertices})) AS n_parts"),
+            F.expr("min(road_id) AS first_road"),
         )
         .where("n_parts > 1")
     )
-    part_no = "IF(place != first_place, int(pmod(xxhash64(place), n_parts)) + 1, 1)"
+    part_no = """IF(n_parts IS NULL OR (place.road_id = first_road AND place.line_no = 1),
+                    1, pmod(hash(place), n_parts) + 1)"""
     in_order = "sort_array(collect_list(IF(line IS NULL, NULL, struct(place, line)))).line"
     parts = (
-        lines.join(oversized, "road_name", "left")
-        .selectExpr("road_name", f"{part_no} AS part_no", "place", "line")
-        .repartition("road_name", "part_no")
-        .groupBy("road_name", "part_no")
+        _distinct_lines(roads)
+        .join(oversized, "road_name", "left")
+        .groupBy("road_name", F.expr(f"{part_no} AS part_no"))
         .agg(F.expr(f"{in_order} AS geometry"))
     )
-    return name_attributes(roads).join(parts, "road_name")
+    return (
+        (name_attributes(roads) if attributes is None else attributes)
+        .join(oversized, "road_name", "left")
+        .selectExpr(
+            "* EXCEPT (n_parts, first_road)", "explode(sequence(1, nvl(n_parts, 1))) AS part_no"
+        )
+        .join(parts, PART)
+    )
+
+
+def join_parts(report: DataFrame, dissolved: DataFrame) -> DataFrame:
+    """Join rows per name to the dissolved layer, without bringing a name's parts together."""
+    return report.join(dissolved.select(*PART), "road_name").join(dissolved, PART)
 
 
 def _distinct_lines(roads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadplume.functions import calendar
 from roadplume.functions.calendar import ROAD_HOUR
 from roadplume.functions.formulas import double
+from roadplume.operators.joins import join_hourly
 
 
 @dataclass(frozen=True)
@@ -26,21 +27,17 @@ class EmissionFactors:
 
 
 def estimate_emissions(
-    flows: DataFrame,
-    road_lengths: DataFrame,
-    congestion: DataFrame,
-    factors: EmissionFactors = EmissionFactors(),
+    flows: DataFrame, congestion: DataFrame, factors: EmissionFactors = EmissionFactors()
 ) -> DataFrame:
-    """An hourly emission table, ready for the reports, with one row per row of ``flows``.
+    """An hourly emission table, ready for the reports, from flows with their road's ``length_m``.
 
     ``cong_source`` says where the congestion index came from: ``observed`` in that very hour,
     ``typical`` of that road, type of day and hour, or else ``free_flow``.
     """
     typical_key = ["road_id", "day_type", "hour"]
-    readings = (
-        congestion.where("cong > 0 AND NOT isnan(cong)")
-        .withColumn("day_type", calendar.day_type())
-        .withColumn("cong", F.expr(f"greatest(1D, least(cong, {double(factors.standstill_index)}))"))
+    bounded = F.expr(f"greatest(1D, least(cong, {double(factors.standstill_index)}))")
+    readings = congestion.where("cong > 0 AND NOT isnan(cong)").withColumns(
+        {"day_type": calendar.day_type(), "cong": bounded}
     )
     observed = readings.groupBy(*ROAD_HOUR).agg(F.avg("cong").alias("observed"))
     typical = readings.groupBy(*typical_key).agg(F.avg("cong").alias("typical"))
@@ -48,21 +45,16 @@ def estimate_emissions(
     per_vehicle = f"length_m / 1000 * pow(cong, {double(factors.congestion_exponent)})"
     small_g = f"small_flow * {double(factors.small_g_per_km)} * {per_vehicle}"
     large_g = f"large_flow * {double(factors.large_g_per_km)} * {per_vehicle}"
-    return (
-        flows.withColumn("day_type", calendar.day_type())
-        .join(road_lengths.select("road_id", "length_m"), "road_id")
-        .join(observed, ROAD_HOUR, "left")
-        .join(typical, typical_key, "left")
-        .selectExpr("*", "coalesce(observed, typical, 1D) AS cong")
-        .selectExpr(
-            *ROAD_HOUR,
-            "road_name",
-            f"{small_g} AS small_g",
-            f"{large_g} AS large_g",
-            f"{small_g} + {large_g} AS total_g",
-            "length_m",
-            "cong",
-            """CASE WHEN observed IS NOT NULL THEN 'observed'
-                    WHEN typical IS NOT NULL THEN 'typical' ELSE 'free_flow' END AS cong_source""",
-        )
+    indexed = join_hourly(flows.withColumn("day_type", calendar.day_type()), observed, how="left")
+    indexed = join_hourly(indexed, typical, typical_key, "left")
+    return indexed.selectExpr("*", "coalesce(observed, typical, 1D) AS cong").selectExpr(
+        *ROAD_HOUR,
+        "road_name",
+        f"{small_g} AS small_g",
+        f"{large_g} AS large_g",
+        f"{small_g} + {large_g} AS total_g",
+        "length_m",
+        "cong",
+        """CASE WHEN observed IS NOT NULL THEN 'observed'
+                WHEN typical IS NOT NULL THEN 'typical' ELSE 'free_flow' END AS cong_source""",
     )

@@ -13,10 +13,15 @@ from roadplume.functions.formulas import array_sum, double, with_costly_column
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers, segments
 from roadplume.operators.grid import Grid
+from roadplume.operators.joins import broadcast_if_small
+from roadplume.parallel import spread
 
 # A polygon is filed under the largest of these square blocks that is no larger than itself, so
 # that it covers few blocks and a block holds few polygons, however much their sizes differ.
-_BLOCK_SIZES_M = (512.0, 4096.0, 32768.0, 262144.0)
+_BLOCK_SIZES_M = "array(512, 4096, 32768, 262144, 2097152)"
+# The most rows that filing gives: per polygon, and per edge on average.
+_BLOCKS_PER_POLYGON = 9 * 9
+_BANDS_PER_EDGE = 3
 
 
 def overlay_grid(roads: DataFrame, grid: Grid) -> DataFrame:
@@ -45,12 +50,18 @@ def overlay_regions(
     over the edges at its latitudes, of its length west of each edge. That is one join and one
     sum: crossings need no sorting, and holes and touching vertices need no cases of their own.
     """
-    polygons = _polygons(regions, key, projection)
-    pieces = _pieces_near(_road_segments(roads, projection), polygons.drop("geometry"))
-    pairs = pieces.join(_banded_edges(polygons, key), [key, "polygon_no", "band"]).where(
-        "band = greatest(first_piece_band, first_edge_band)"
-    )
-    return _sum_per_zone(_signed_fraction_west_of_edge(pairs), key)
+    n_polygons, n_vertices = regions.selectExpr(
+        f"coalesce(sum({geometry.count_of('geometry')}), 0)",
+        f"coalesce(sum({geometry.count_of('flatten(flatten(geometry))')}), 0)",
+    ).first()
+    polygons = _polygons(spread(regions.select(key, "geometry"), key), key, projection)
+    blocks = broadcast_if_small(_blocks(polygons), n_polygons * _BLOCKS_PER_POLYGON)
+    edges = broadcast_if_small(_banded_edges(polygons, key), n_vertices * _BANDS_PER_EDGE)
+
+    road_segments = _road_segments(spread(roads.select("road_id", "geometry"), "road_id"), projection)
+    pairs = _pieces_near(road_segments, blocks).join(edges, [key, "polygon_no", "band"])
+    each_once = pairs.where("band = greatest(first_piece_band, first_edge_band)")
+    return _sum_per_zone(_signed_fraction_west_of_edge(each_once), key)
 
 
 def _road_segments(roads: DataFrame, projection: Projection) -> DataFrame:
@@ -92,18 +103,20 @@ def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame
     )
 
 
-def _pieces_near(road_segments: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Stretches of road within the bounds of each polygon, once for each band they reach."""
-    sizes = f"array({', '.join(map(double, _BLOCK_SIZES_M))})"
-    fitting = f"filter({sizes}, (m, i) -> i = 0 OR m <= greatest(xmax - xmin, ymax - ymin))"
-    blocks = (
-        polygons.selectExpr("*", f"array_max({fitting}) AS block_m")
+def _blocks(polygons: DataFrame) -> DataFrame:
+    """Each polygon's bounds, once for every block of its size that they reach."""
+    fitting = f"filter({_BLOCK_SIZES_M}, (m, i) -> i = 0 OR m <= greatest(xmax - xmin, ymax - ymin))"
+    return (
+        polygons.selectExpr("* EXCEPT (geometry)", f"array_max({fitting}) AS block_m")
         .selectExpr("*", "explode(sequence(floor(xmin / block_m), floor(xmax / block_m))) AS ix")
         .selectExpr("*", "explode(sequence(floor(ymin / block_m), floor(ymax / block_m))) AS iy")
     )
-    pieces = segments.cut_by_cells(
-        road_segments.selectExpr("*", f"explode({sizes}) AS block_m"), "block_m", "block_m"
-    )
+
+
+def _pieces_near(road_segments: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Stretches of road within the bounds of each polygon, once for each band they reach."""
+    at_each_size = road_segments.selectExpr("*", f"explode({_BLOCK_SIZES_M}) AS block_m")
+    pieces = segments.cut_by_cells(at_each_size, "block_m", "block_m")
     ends = f"{segments.position('y', 't0')}, {segments.position('y', 't1')}"
     slack = double(geometry.TOLERANCE_M)
     return (

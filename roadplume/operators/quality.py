@@ -61,7 +61,7 @@ def road_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.expr(f"theta_sketch_agg(road_id, {_SKETCH_BITS}) AS roads"),
         )
     )
-    date = F.expr("string(make_date(year, month, day))")
+    date = F.expr(f"string({calendar.DATE_SQL})")
     return (
         daily.withColumn("period", F.explode(F.array(date, calendar.month_label(), F.lit("all"))))
         .groupBy("table_name", "period")

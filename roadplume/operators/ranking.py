@@ -1,11 +1,13 @@
 """The first rows of each group, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadplume.operators.sampling import count_copies
+from roadplume.functions.calendar import MONTH, Month
+
+_MOST_TASKS_PER_MONTH = 2_000
 
 
 def top_per_group(
@@ -19,34 +21,17 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(f"rank <= {limit:d}")
 
 
-def first_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int
+def first_rows_per_month(
+    rows: DataFrame, months: Iterable[Month], order: Sequence[str], limit: int
 ) -> DataFrame:
-    """The first ``limit`` rows of each group with their ``row_no``, for long lists.
+    """The first ``limit`` rows of each of ``months`` with their ``row_no``, for long lists.
 
-    ``order`` is ascending with nulls last. Rows are hashed into a few times ``limit`` buckets;
-    the ``limit``-th lowest bucket minimum has at least ``limit`` rows at or below it and rarely
-    many more, so only those are ranked. The group columns must have no nulls.
+    ``order`` is ascending with nulls last. Every task keeps only its own first rows, and the
+    number of tasks is bounded, so what is merged in the end does not grow with the table.
     """
-    sort_key = ", ".join(f"{name} IS NULL, {name}" for name in order)
-    keyed = rows.selectExpr("*", f"struct({sort_key}) AS sort_key")
-    bucket = F.expr(f"pmod(xxhash64(sort_key), {4 * max(limit, 1)})")
-    minima = keyed.groupBy(*group, bucket).agg(F.min("sort_key").alias("bound"))
-    bounds = top_per_group(minima, group, ["bound"], limit).where(f"rank = {limit:d}")
-    leading = (
-        keyed.join(bounds.select(*group, "bound"), list(group), "left")
-        .where("bound IS NULL OR sort_key <= bound")
-        .drop("bound")
-    )
-
-    so_far = Window.partitionBy(*group).orderBy("sort_key", *rows.columns)
-    return (
-        count_copies(leading)
-        .withColumn("last_no", F.sum("n_copies").over(so_far))
-        .where(f"last_no - n_copies < {limit:d}")
-        .selectExpr(
-            *rows.columns,
-            f"explode(sequence(int(last_no - n_copies) + 1, int(least(last_no, {limit:d}))))"
-            " AS row_no",
-        )
-    )
+    keys = [F.asc_nulls_last(name) for name in order]
+    leading = rows.limit(0)
+    for year, month in months:
+        own = rows.where(f"year = {year} AND month = {month}").coalesce(_MOST_TASKS_PER_MONTH)
+        leading = leading.union(own.orderBy(*keys).limit(limit))
+    return leading.withColumn("row_no", F.row_number().over(Window.partitionBy(*MONTH).orderBy(*keys)))

@@ -4,31 +4,38 @@ A counter that shows no vehicle while its road is congested is dead, and nothing
 on that day is trusted.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions import calendar, traffic
-from roadplume.functions.calendar import DATE, ROAD_DAY, ROAD_HOUR
+from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR, Date
 from roadplume.functions.values import nan_to_null
+from roadplume.operators import periods
+from roadplume.operators.joins import join_hourly
 from roadplume.operators.road_features import COMPONENTS, feature_names
 
 TIME_FEATURES = ("weekday", "hour", "cong", "season", "week")
 TARGETS = ("pcu", "small_share")
 
 
-def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The rows of ``volumes`` that count nothing in a congested hour."""
-    silent = volumes.where(traffic.pcu() == 0)
-    return silent.join(congestion.where(traffic.is_congested()), ROAD_HOUR, "left_semi")
-
-
 def sound_pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     """Every pairing of ``cong`` with counts of the same road-hour, except on faulty road-days."""
-    faulty_days = faulty_hours(congestion, volumes).select(*ROAD_DAY).distinct()
-    trusted = volumes.join(faulty_days, ROAD_DAY, "left_anti")
-    return congestion.join(trusted, ROAD_HOUR).select(
-        *ROAD_HOUR, nan_to_null("cong").alias("cong"), "small", "large"
-    )
+    pairs = _pairs(congestion, volumes)
+    return pairs.join(_judged_days(pairs).where("faulty"), ROAD_DAY, "left_anti")
+
+
+def training_dates(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> list[Date]:
+    """The dates that the training table has, found without building it."""
+    sound_days = _judged_days(_pairs(congestion, volumes)).where("NOT faulty")
+    return periods.dates_of(sound_days.join(roads.select("road_id"), "road_id"))
+
+
+def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The distinct congested road-hours in which ``volumes``, one row each, counts nothing."""
+    jams = congestion.where(traffic.is_congested())
+    return join_hourly(volumes.where(traffic.pcu() == 0), jams, how="left_semi")
 
 
 def faulty_day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def faulty_day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFra
         F.count("*").alias("n_counts"), F.count_if(traffic.pcu() == 0).alias("n_silent")
     )
     return (
-        indices.join(counts, ROAD_HOUR)
+        join_hourly(indices, counts)
         .groupBy(*ROAD_DAY)
         .agg(
             F.expr("sum(n_indices * n_counts) AS n_pairs"),
@@ -62,16 +69,16 @@ def training_rows(features: DataFrame, congestion: DataFrame, volumes: DataFrame
 
 
 def scoring_rows(
-    features: DataFrame, congestion: DataFrame, training: DataFrame | None = None
+    features: DataFrame, congestion: DataFrame, dates: Iterable[Date] | None = None
 ) -> DataFrame:
-    """Congestion rows of known roads at real times, with the models' features.
+    """Congestion rows of known roads at real times, on ``dates`` or any, with all features.
 
-    Given ``training``, only the dates that it has for any road are kept. Filtering congestion
-    gives the same rows as joining it to the full ``scaffold``, without making that panel.
+    Filtering congestion gives the same rows as joining it to the full ``scaffold``, without
+    making that panel.
     """
     rows = congestion.where(calendar.has_real_time()).withColumn("cong", nan_to_null("cong"))
-    if training is not None:
-        rows = rows.join(training.select(*DATE).distinct(), DATE, "left_semi")
+    if dates is not None:
+        rows = rows.where(calendar.on_dates(dates))
     return _with_features(rows, features, "cong")
 
 
@@ -97,7 +104,7 @@ def scaffold(roads: DataFrame, dated: DataFrame) -> DataFrame:
 
     The dates travel as one array, which the calendar bounds, and each road expands by itself.
     """
-    dates = dated.selectExpr("collect_set(make_date(year, month, day))").scalar()
+    dates = dated.selectExpr(f"collect_set({calendar.DATE_SQL})").scalar()
     return (
         roads.select("road_id", dates.alias("dates"))
         .selectExpr("road_id", "explode(dates) AS date")
@@ -108,6 +115,18 @@ def scaffold(roads: DataFrame, dated: DataFrame) -> DataFrame:
     )
 
 
+def _pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
+    return join_hourly(congestion, volumes).select(
+        *ROAD_HOUR, nan_to_null("cong").alias("cong"), "small", "large"
+    )
+
+
+def _judged_days(pairs: DataFrame) -> DataFrame:
+    """Whether each road-day is ``faulty``. Unlike a filter, this reuses the pairs' shuffles."""
+    n_faulty = F.count_if(traffic.is_congested() & (traffic.pcu() == 0))
+    return pairs.groupBy(*ROAD_DAY).agg((n_faulty > 0).alias("faulty"))
+
+
 def _with_features(rows: DataFrame, features: DataFrame, *measures: str) -> DataFrame:
     return rows.join(features, "road_id").select(
         *ROAD_HOUR,

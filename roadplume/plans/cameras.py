@@ -96,9 +96,7 @@ def hourly_road_volume(
     Writes them per month to ``road_volumes``, and the unusable records with their reasons to
     ``set_aside_counts``.
     """
-    cameras, roads = _cameras_and_roads(spark, data_dir)
-    matches = matching.camera_roads(cameras, roads, projection=projection)
-    sites = storage.materialize(counts.site_roads(cameras, matches), "sites")
+    sites = _site_roads(spark, data_dir, projection)
     uploads = read_table(spark, data_dir, "camera_counts", months)
     volumes = counts.road_hours(counts.sound_records(uploads), sites)
     unusable = counts.set_aside(uploads, sites).withColumns(calendar.date_parts("ts"))
@@ -113,6 +111,22 @@ def hourly_road_volume(
     return stored
 
 
+def workbook_road_volume(
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
+) -> DataFrame:
+    """Vehicles per road and hour from the delivered workbooks, cleaned like the uploads."""
+    sheets = workbooks.read_counts(read_deliveries(spark, data_dir))
+    return counts.road_hours(counts.sound_records(sheets), _site_roads(spark, data_dir, projection))
+
+
+def reconcile_counts(
+    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
+) -> DataFrame:
+    """What became of each month's uploads: counted, dropped as repeats, or set aside and why."""
+    uploads = read_table(spark, data_dir, "camera_counts")
+    return counts.reconcile(uploads, _site_roads(spark, data_dir, projection))
+
+
 def region_camera_coverage(
     spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
 ) -> DataFrame:
@@ -142,3 +156,9 @@ def region_camera_coverage(
 
 def _cameras_and_roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "cameras"), read_table(spark, data_dir, "roads")
+
+
+def _site_roads(spark: SparkSession, data_dir: str, projection: Projection) -> DataFrame:
+    cameras, roads = _cameras_and_roads(spark, data_dir)
+    matches = matching.camera_roads(cameras, roads, projection=projection)
+    return storage.materialize(counts.site_roads(cameras, matches), "sites")

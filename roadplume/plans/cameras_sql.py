@@ -82,6 +82,24 @@ HOURLY_ROAD_VOLUME = f"""
     JOIN ({_MATCHES}) USING (point_id)
     GROUP BY ALL"""
 
+RECONCILE_COUNTS = f"""
+    SELECT year(ts)::INT AS year, month(ts)::INT AS month,
+        CASE WHEN site IS NULL THEN 'no_site' WHEN ts IS NULL THEN 'no_time'
+            WHEN small + large IS NULL THEN 'missing_count'
+            WHEN least(small, large) < 0 THEN 'negative_count'
+            WHEN road_id IS NOT NULL THEN 'counted'
+            WHEN point_id IS NULL THEN 'no_camera' ELSE 'no_road' END AS outcome,
+        count(*) AS n_uploads, count(*) FILTER (repeated) AS n_repeats,
+        sum(small) FILTER (NOT repeated)::BIGINT AS small,
+        sum(large) FILTER (NOT repeated)::BIGINT AS large
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY site, site_direction, ts, total, small, large, other) > 1 AS repeated
+        FROM camera_counts)
+    LEFT JOIN (SELECT site, min(point_id) AS point_id FROM cameras GROUP BY site) USING (site)
+    LEFT JOIN ({_MATCHES}) USING (point_id)
+    GROUP BY ALL"""
+
 REGION_CAMERA_COVERAGE = f"""
     SELECT region_id, count(road_id) AS n_roads, count(covered) AS n_covered,
         coalesce(sum(length_m), 0) / 1000 AS road_km,

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadplume import storage
 from roadplume.functions import calendar
 from roadplume.functions.geometry import count_of
+from roadplume.operators import periods
 from roadplume.sources import geojson, monthly_csv
-from roadplume.sources.partitioned import partitions_of
 from roadplume.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def sink_monthly_csv(
     path = f"{storage.output_folder(spark, output_dir)}/emissions"
     hourly = read_table(spark, data_dir, "emissions")
     monthly_csv.write_months(hourly, path)
-    earliest = [calendar.format_month(*m) for m in partitions_of(hourly, calendar.MONTH)[:1]]
+    earliest = [calendar.format_month(*m) for m in periods.months_of(hourly)[:1]]
     monthly_csv.write_months(hourly.where(calendar.in_months(earliest)), path)
     return monthly_csv.read_months(spark, path, hourly.schema)
 

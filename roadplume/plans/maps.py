@@ -1,5 +1,6 @@
 """Publishing all emission maps at once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,11 +24,11 @@ _TOTALS = [f"total_{unit}{per}" for unit in ("t", "kg", "g") for per in ("", "_p
 
 @dataclass(frozen=True)
 class _BaseLayer:
-    """A kind of zone, with each zone's attributes and encoded WGS-84 geometry in ``outlines``."""
+    """A kind of zone, and how a report gets its zones' attributes and encoded WGS-84 geometry."""
 
     name: str
     zones: Zones
-    outlines: DataFrame
+    to_map: Callable[[DataFrame], DataFrame]
 
 
 def publish_emission_maps(
@@ -67,18 +68,24 @@ def _grid_layer(roads: DataFrame, settings: MapSettings) -> _BaseLayer:
     lengths = storage.materialize(overlay.overlay_grid(roads, grid), "overlay")
     crossed = grid.outline(lengths.select("grid_id").distinct()).select("grid_id", "geometry")
     outlines = _encoded(layers.to_degrees(crossed, settings.projection))
-    return _BaseLayer("grid", CrossedZones(lengths, "grid_id"), outlines)
+    zones = CrossedZones(lengths, "grid_id")
+    return _BaseLayer("grid", zones, lambda report: report.join(outlines, zones.key))
 
 
 def _region_layer(roads: DataFrame, districts: DataFrame, settings: MapSettings) -> _BaseLayer:
     lengths = overlay.overlay_regions(roads, districts, projection=settings.projection)
     zones = CrossedZones(storage.materialize(lengths, "overlay"), "region_id")
     outlines = _encoded(layers.measure_polygons(districts, settings.projection))
-    return _BaseLayer("region", zones, outlines)
+
+    def to_map(report: DataFrame) -> DataFrame:
+        return emissions.per_square_km(report, outlines).join(outlines, zones.key)
+
+    return _BaseLayer("region", zones, to_map)
 
 
 def _road_layer(roads: DataFrame) -> _BaseLayer:
-    return _BaseLayer("road", RoadNames(roads), _encoded(dissolve.dissolve(roads)))
+    outlines = _encoded(dissolve.dissolve(roads))
+    return _BaseLayer("road", RoadNames(roads), partial(dissolve.join_parts, dissolved=outlines))
 
 
 def _encoded(layer: DataFrame) -> DataFrame:
@@ -96,9 +103,7 @@ def _features(sums: EmissionSums, base: _BaseLayer, settings: MapSettings) -> Da
     }
 
     def labelled(label: str, report: DataFrame) -> DataFrame:
-        if "area_km2" in base.outlines.columns:
-            report = emissions.per_square_km(report, base.outlines, zones.key)
-        rows = base.outlines.join(report, zones.key)
+        rows = base.to_map(report)
         properties = [name for name in rows.columns if name != "geometry"]
         return rows.select(
             F.lit(base.name).alias("layer"),

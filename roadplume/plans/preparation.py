@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
 from roadplume.functions import traffic
-from roadplume.functions.calendar import MONTH, ROAD_HOUR
+from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR
 from roadplume.operators import flows, ranking, road_features, sampling, scaling, training
 from roadplume.operators.forest import ForestSettings
+from roadplume.parallel import spread
 from roadplume.plans.run_reports import report
 from roadplume.sources import monthly_csv
 from roadplume.sources.tables import read_table, read_with_attributes
@@ -49,7 +50,8 @@ class ModelInputs:
 
     def scoring_rows(self) -> DataFrame:
         """All road-hours with congestion data on the dates that have training rows."""
-        return training.scoring_rows(self.features, self.congestion, self.training_rows())
+        dates = training.training_dates(self.features, self.congestion, self.volumes)
+        return training.scoring_rows(self.features, spread(self.congestion, *ROAD_DAY), dates)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +171,11 @@ def train_test_split(
 
 def limit_scoring_rows(spark: SparkSession, data_dir: str, *, size: int = 9_999) -> DataFrame:
     """The first ``size`` scoring rows of each month, for a quick trial of a model."""
-    rows = ModelInputs.read(spark, data_dir, pca=False).scoring_rows().select(*ROAD_HOUR, "cong")
-    return ranking.first_rows(rows, MONTH, ["road_id", "day", "hour", "cong"], size)
+    inputs = ModelInputs.read(spark, data_dir, pca=False)
+    dates = training.training_dates(inputs.features, inputs.congestion, inputs.volumes)
+    rows = training.scoring_rows(inputs.features, inputs.congestion, dates).select(*ROAD_HOUR, "cong")
+    months = sorted({date[:2] for date in dates})
+    return ranking.first_rows_per_month(rows, months, ["road_id", "day", "hour", "cong"], size)
 
 
 def _road_features(spark: SparkSession, data_dir: str) -> DataFrame:

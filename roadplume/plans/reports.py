@@ -44,6 +44,14 @@ def apportion_by_length(
     return emissions.apportion(read_table(spark, data_dir, "emissions"), cells.overlay, cells.key)
 
 
+def apportion_by_district(
+    spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
+) -> DataFrame:
+    """Every road-hour's emissions shared among the districts that the road crosses."""
+    _, zones = _by_district(spark, data_dir, settings)
+    return emissions.apportion(read_table(spark, data_dir, "emissions"), zones.overlay, zones.key)
+
+
 def grid_year_total(
     spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
 ) -> DataFrame:
@@ -122,7 +130,7 @@ def road_year_total(
 
     def write_totals() -> DataFrame:
         totals = storage.materialize(emissions.year_total(sums, names), "totals")
-        layer = dissolve.dissolve(names.roads).join(totals, names.key)
+        layer = dissolve.dissolve(names.roads, totals)
         geojson.write_layer(layer, f"{folder}/road_year_total", mode="overwrite")
         return totals
 

@@ -19,10 +19,13 @@ APPORTION_BY_LENGTH = f"""
     SELECT {ROAD_HOUR}, grid_id, ratio, {per_measure(f"{known('@_g')} * ratio AS @_g")}
     FROM emissions JOIN ({OVERLAY_GRID}) USING (road_id)"""
 
+APPORTION_BY_DISTRICT = f"""
+    SELECT {ROAD_HOUR}, region_id, ratio, {per_measure(f"{known('@_g')} * ratio AS @_g")}
+    FROM emissions JOIN ({OVERLAY_REGIONS}) USING (road_id)"""
+
 _PER_DISTRICT_KM2 = f"""
-    SELECT {ROAD_HOUR}, region_id, {per_measure(f"{known('@_g')} * ratio / area_km2 AS @_g")}
-    FROM emissions
-    JOIN ({OVERLAY_REGIONS}) USING (road_id) JOIN ({POLYGON_AREA}) USING (region_id)"""
+    SELECT {ROAD_HOUR}, region_id, {per_measure("@_g / area_km2 AS @_g")}
+    FROM ({APPORTION_BY_DISTRICT}) JOIN ({POLYGON_AREA}) USING (region_id)"""
 
 _NAMED = f"""
     SELECT {ROAD_HOUR}, road_name, {per_measure(f"{known('@_g')} AS @_g")}

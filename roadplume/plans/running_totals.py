@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions import calendar
-from roadplume.operators import emissions
+from roadplume.operators import emissions, periods
 from roadplume.operators.emissions import MEASURES, EmissionSums
 from roadplume.parallel import run_together
-from roadplume.sources.partitioned import partitions_of
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_table
 
@@ -40,7 +39,7 @@ def refresh_year_totals(
     contributions = Stages(spark, f"{folder}/month_totals", uuid.uuid4().hex)
     if months is None:
         unseen = hourly.where(~calendar.in_months(_versions(contributions)))
-        months = [calendar.format_month(*month) for month in partitions_of(unseen, calendar.MONTH)]
+        months = [calendar.format_month(*month) for month in periods.months_of(unseen)]
 
     def reduce_month(month: str) -> None:
         rows = hourly.where(calendar.in_months([month]))

@@ -8,8 +8,9 @@ from roadplume import storage
 from roadplume.functions import traffic
 from roadplume.functions.calendar import ROAD_HOUR
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
-from roadplume.operators import emission_model, evaluation, flows
+from roadplume.operators import emission_model, evaluation, flows, layers
 from roadplume.operators.emission_model import EmissionFactors
+from roadplume.operators.joins import join_hourly
 from roadplume.plans import spatial
 from roadplume.plans.preparation import ModelInputs
 from roadplume.plans.run_reports import report
@@ -62,7 +63,8 @@ def sample_road_profiles(
     seed: int = 26,
 ) -> DataFrame:
     """Mean flows by hour on ``size`` random roads of each month, as a spot check."""
-    return flows.sample_road_profiles(_flows(spark, data_dir, months), size, seed)
+    roads = read_table(spark, data_dir, "roads")
+    return flows.sample_road_profiles(_predictions(spark, data_dir, months), roads, size, seed)
 
 
 def region_vehicle_km(
@@ -74,7 +76,7 @@ def region_vehicle_km(
 ) -> DataFrame:
     """Kilometres driven by small and large vehicles in each district on each day."""
     lengths = spatial.overlay_regions(spark, data_dir, projection=projection)
-    return flows.vehicle_km(_flows(spark, data_dir, months), lengths, "region_id")
+    return flows.vehicle_km(_predictions(spark, data_dir, months), lengths, "region_id")
 
 
 def flows_to_emissions(
@@ -86,12 +88,10 @@ def flows_to_emissions(
     projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Grams of NOx per road and hour from the estimated flows, in the form that the maps read."""
-    return emission_model.estimate_emissions(
-        _flows(spark, data_dir, months),
-        spatial.line_length(spark, data_dir, projection=projection),
-        read_table(spark, data_dir, "congestion"),
-        factors,
-    )
+    roads = layers.measure_lines(read_table(spark, data_dir, "roads"), projection)
+    hourly = flows.vehicle_flows(_predictions(spark, data_dir, months), roads, "length_m")
+    congestion = read_table(spark, data_dir, "congestion")
+    return emission_model.estimate_emissions(hourly, congestion, factors)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,16 @@ def calibration_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return _against_counts(spark, data_dir, evaluation.calibration_line)
 
 
-def _flows(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
-    predictions = flows.pair_predictions(
+def _predictions(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
+    return flows.pair_predictions(
         read_table(spark, data_dir, "volume_predictions", months),
         read_table(spark, data_dir, "share_predictions", months),
     )
-    return flows.vehicle_flows(predictions, read_table(spark, data_dir, "roads"))
+
+
+def _flows(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
+    roads = read_table(spark, data_dir, "roads")
+    return flows.vehicle_flows(_predictions(spark, data_dir, months), roads)
 
 
 def _against_counts(
@@ -121,7 +125,7 @@ def _against_counts(
 
     def summary(target: str, table: str, column: str) -> DataFrame:
         predicted = read_table(spark, data_dir, table).dropna(subset=column)
-        pairs = counted.join(predicted, ROAD_HOUR).selectExpr(
+        pairs = join_hourly(counted, predicted).selectExpr(
             f"double({target}) AS truth", f"{column} AS prediction"
         )
         return summarise(pairs).selectExpr(f"'{target}' AS target", "*")

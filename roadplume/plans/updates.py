@@ -11,15 +11,13 @@ from roadplume import storage
 from roadplume.functions.calendar import MONTH, ROAD_HOUR
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.functions.values import nan_to_null
-from roadplume.operators import layers, matching, merging
+from roadplume.operators import layers, matching, merging, periods
 from roadplume.plans.ingest import load
 from roadplume.sources import delimited, geojson, shapefiles
-from roadplume.sources.deliveries import read_deliveries
-from roadplume.sources.partitioned import PartitionedTable, partitions_of
+from roadplume.sources.deliveries import LATEST_FILE, read_deliveries
+from roadplume.sources.partitioned import PartitionedTable
 from roadplume.sources.tables import read_table, read_with_attributes
 
-_LATEST_FILE = ["modified_at", "path"]
-
 
 def upsert_congestion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -33,20 +31,20 @@ def upsert_congestion(
     records = delimited.read_congestion(read_deliveries(spark, data_dir, "congestion"))
     keyless = " OR ".join(f"{name} IS NULL" for name in ROAD_HOUR)
     delivered = load(_reject(records, keyless, "incomplete_key"), folder, "delivered_congestion")
-    changes = merging.latest_per_key(delivered, ROAD_HOUR, [*_LATEST_FILE, "cong"], ["cong"])
+    changes = merging.latest_per_key(delivered, ROAD_HOUR, [*LATEST_FILE, "cong"], ["cong"])
 
     stored = read_table(spark, data_dir, "congestion").withColumn("cong", nan_to_null("cong"))
-    merged = merging.replace_rows(stored, changes, ROAD_HOUR)
+    merged = merging.replace_rows(stored, storage.materialize(changes, "changes"), ROAD_HOUR)
     table = PartitionedTable(spark, f"{folder}/merged_congestion", merged.schema, MONTH)
 
     # The list of months is written last, so it never names one that is only half there.
     months_path = f"{table.path}/_complete_months.json"
     complete = set(map(tuple, storage.read_json(spark, months_path) or []))
     if complete:
-        for year, month in complete - set(partitions_of(delivered, MONTH)):
+        for year, month in complete - set(periods.months_of(delivered)):
             merged = merged.where(f"year != {year} OR month != {month}")
     table.write(merged)
-    storage.write_json(spark, months_path, partitions_of(table.read(), MONTH))
+    storage.write_json(spark, months_path, periods.months_of(table.read()))
     return table.read()
 
 
@@ -68,7 +66,7 @@ def upsert_road_layer(
     changes = merging.latest_per_key(
         delivered,
         ["road_id"],
-        [*_LATEST_FILE, "record_no"],
+        [*LATEST_FILE, "record_no"],
         ["road_name", "road_class", "geometry"],
     )
     stored = read_with_attributes(spark, data_dir, "roads")
@@ -101,7 +99,7 @@ def apply_camera_corrections(
     changes = merging.latest_per_key(
         delivered.withColumn("geometry", F.expr("geometry[0][0][0]")),
         ["point_id"],
-        [*_LATEST_FILE, "feature_no"],
+        [*LATEST_FILE, "feature_no"],
         ["site", "direction", "geometry"],
     )
     stored = read_table(spark, data_dir, "cameras")

@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a dominant road or site even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hourly tables pack to a few bytes a row, so a task's worth of rows is few bytes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Sketches and lists are kept per class, hour or date: hundreds of groups, not worth sorting for.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Forest training ships large arrays of split statistics between tasks.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column expression slows down plan building.

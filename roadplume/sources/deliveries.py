@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from roadplume import storage
 from roadplume.sources import tables
 
+# Of two deliveries of the same thing, the one that is greater in these columns holds.
+LATEST_FILE = ("modified_at", "path")
+
 _ROWS_PER_BATCH = 10_000
 # What the standard library raises on damaged archives, XML, text and binary records.
 _DAMAGE = (

@@ -70,15 +70,11 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
         self.write(rows)
         nothing = rows.drop(*self.partition_by).limit(0)
-        for emptied in set(map(tuple, replaced)) - set(partitions_of(rows, self.partition_by)):
+        filled = rows.select(*self.partition_by).distinct().collect()
+        for emptied in set(map(tuple, replaced)) - set(map(tuple, filled)):
             nothing.write.parquet(self._folder(emptied), mode="overwrite")
         storage.write_json(self.spark, f"{staged}/replaces.json", [])
 
     def _folder(self, partition: Partition) -> str:
         levels = zip(self.partition_by, partition, strict=False)
         return "/".join([self.path, *[f"{name}={value:d}" for name, value in levels]])
-
-
-def partitions_of(rows: DataFrame, calendar_columns: Sequence[str]) -> list[Partition]:
-    """The months or dates that ``rows`` has, in order; the calendar keeps the list short."""
-    return sorted(map(tuple, rows.select(*calendar_columns).distinct().collect()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions import calendar
-from roadplume.functions.calendar import DATE, ROAD_DAY
+from roadplume.functions.calendar import DATE, ROAD_DAY, Date
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, training
 from roadplume.sources.stages import Stages
@@ -68,7 +68,7 @@ def stream_hourly_site_counts(
         times = {"hour_start": calendar.hour_start("ts"), **calendar.date_parts("ts")}
         return counts.sound_uploads(batch).select(*counts.RECORD).withColumns(times)
 
-    def hourly(history: DataFrame) -> DataFrame:
+    def hourly(history: DataFrame, _dates: list[Date]) -> DataFrame:
         return counts.site_hours(history.distinct()).withColumns(calendar.date_parts("hour_start"))
 
     table = IncrementalTable(spark, path, dated(uploads), ["site", "hour_start", *DATE], hourly)
@@ -107,10 +107,10 @@ def stream_faulty_days(
         records = counts.sound_uploads(batch).select(*counts.RECORD)
         return records.join(sites, "site").withColumns(calendar.hour_parts("ts"))
 
-    def alerts(history: DataFrame) -> DataFrame:
+    def alerts(history: DataFrame, dates: list[Date]) -> DataFrame:
         volumes = counts.sum_per_road_hour(history.distinct())
         return (
-            training.faulty_hours(congestion, volumes)
+            training.faulty_hours(congestion.where(calendar.on_dates(dates)), volumes)
             .groupBy(*ROAD_DAY)
             .agg(F.expr("int(count(*)) AS n_faulty_hours"), F.expr("min(hour) AS first_faulty_hour"))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions import traffic
-from roadplume.functions.calendar import DATE, MONTH, ROAD_DAY, ROAD_HOUR
+from roadplume.functions.calendar import DATE, MONTH, ROAD_DAY, ROAD_HOUR, Date
 from roadplume.operators import emissions, overlay, road_features, training
 from roadplume.operators.forest import ForestSettings
 from roadplume.plans.network import stored_models
@@ -33,7 +33,7 @@ def stream_training_rows(
     congestion = read_stream(spark, data_dir, "congestion").selectExpr("*", "false AS is_volume")
     feeds = volumes.unionByName(congestion, allowMissingColumns=True).where("road_id IS NOT NULL")
 
-    def pairs(history: DataFrame) -> DataFrame:
+    def pairs(history: DataFrame, _dates: list[Date]) -> DataFrame:
         indices = history.where("NOT is_volume").select(*ROAD_HOUR, "cong")
         counted = history.where("is_volume").select(*ROAD_HOUR, "small", "large")
         return training.sound_pairs(indices, counted).join(roads, "road_id")
@@ -66,7 +66,7 @@ def stream_grid_daily_emissions(
     def subtotals(batch: DataFrame) -> DataFrame:
         return emissions.daily_zone_totals(batch, lengths, "grid_id")
 
-    def totals(history: DataFrame) -> DataFrame:
+    def totals(history: DataFrame, _dates: list[Date]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("n_rows", *emissions.MEASURES)]
         return history.groupBy(*cell_day).agg(*sums)
 
@@ -101,7 +101,7 @@ def stream_score_congestion(
     feed = read_stream(spark, data_dir, "congestion").dropna(subset="cong")
     # Scoring costs far more than a shuffle, and a micro-batch may be a single file.
     tasks = spark.sparkContext.defaultParallelism
-    rows = training.scoring_rows(features, feed).repartition(tasks, *ROAD_HOUR)
+    rows = training.scoring_rows(features, feed).repartition(tasks, *ROAD_DAY)
     for model in stored_models(stages, learning, settings):
         rows = model.score(rows, model.target)
     flows = rows.withColumns(traffic.flows_by_vehicle()).select(

@@ -12,15 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadplume.functions.calendar import DATE
-from roadplume.sources.partitioned import PartitionedTable, partitions_of
+from roadplume.functions.calendar import DATE, Date
+from roadplume.operators import periods
+from roadplume.sources.partitioned import PartitionedTable
 
 
 class IncrementalTable:
     """A result table under ``path``, partitioned by date, and the journal behind it.
 
-    ``rows`` is any DataFrame with the columns of the rows to come. ``compute`` turns such rows
-    into the result and must treat each value of ``key``, which includes the date, by itself.
+    ``rows`` is any DataFrame with the columns of the rows to come. ``compute`` is given such
+    rows and their dates and returns their result. It must treat each value of ``key``, which
+    includes the date, by itself.
     """
 
     def __init__(
@@ -29,30 +31,32 @@ class IncrementalTable:
         path: str,
         rows: DataFrame,
         key: Sequence[str],
-        compute: Callable[[DataFrame], DataFrame],
+        compute: Callable[[DataFrame, list[Date]], DataFrame],
     ) -> None:
         self._key = list(key)
         self._compute = compute
         entry = rows.selectExpr("*", "0L AS batch_id").schema
         self._journal = PartitionedTable(spark, f"{path}_journal", entry, [*DATE, "batch_id"])
-        result = compute(self._journal.read([]).drop("batch_id")).schema
+        result = compute(self._journal.read([]).drop("batch_id"), []).schema
         self._result = PartitionedTable(spark, path, result, DATE)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the rows of one micro-batch."""
         arrived = rows.selectExpr("*", f"{batch_id:d}L AS batch_id").persist()
         try:
-            dates = partitions_of(arrived, DATE)
+            dates = periods.dates_of(arrived)
+            seen_before = self._journal.existing(dates)
             self._journal.write(arrived)
         finally:
             arrived.unpersist()
         if not dates:
             return
 
-        journal = self._journal.read(dates)
-        touched = journal.where(f"batch_id = {batch_id:d}").select(*self._key).distinct()
-        history = journal.drop("batch_id").join(touched, self._key, "left_semi")
-        self._result.merge(self._compute(history), touched, dates)
+        history = self._journal.read(dates)
+        touched = history.where(f"batch_id = {batch_id:d}").select(*self._key).distinct()
+        if seen_before:
+            history = history.join(touched, self._key, "left_semi")
+        self._result.merge(self._compute(history.drop("batch_id"), dates), touched, dates)
 
     def read(self) -> DataFrame:
         """The result as it stands."""

@@ -17,6 +17,8 @@ from roadplume.plans import (
     reports_sql,
     running_totals,
     running_totals_sql,
+    scenarios,
+    scenarios_sql,
     spatial,
     spatial_sql,
     traffic,
@@ -52,6 +54,7 @@ CASES = [
     (cameras.clip_to_window, cameras_sql.CLIP_TO_WINDOW, METRIC),
     (cameras.match_points_to_roads, cameras_sql.MATCH_POINTS_TO_ROADS, ROUNDING),
     (cameras.hourly_road_volume, cameras_sql.HOURLY_ROAD_VOLUME, ROUNDING),
+    (cameras.reconcile_counts, cameras_sql.RECONCILE_COUNTS, ROUNDING),
     (cameras.region_camera_coverage, cameras_sql.REGION_CAMERA_COVERAGE, METRIC),
     (preparation.minmax_scale, preparation_sql.MINMAX_SCALE, ROUNDING),
     (preparation.road_pca, preparation_sql.ROAD_PCA, ROUNDING),
@@ -71,6 +74,7 @@ CASES = [
     (traffic.regression_metrics, traffic_sql.REGRESSION_METRICS, ROUNDING),
     (traffic.calibration_line, traffic_sql.CALIBRATION_LINE, ROUNDING),
     (reports.apportion_by_length, reports_sql.APPORTION_BY_LENGTH, METRIC),
+    (reports.apportion_by_district, reports_sql.APPORTION_BY_DISTRICT, METRIC),
     (reports.grid_year_total, reports_sql.GRID_YEAR_TOTAL, METRIC),
     (reports.grid_day_average, reports_sql.GRID_DAY_AVERAGE, METRIC),
     (reports.grid_peak_hour_average, reports_sql.GRID_PEAK_HOUR_AVERAGE, METRIC),
@@ -85,6 +89,7 @@ CASES = [
     (reports.road_hourly_profile, reports_sql.ROAD_HOURLY_PROFILE, ROUNDING),
     (reports.emission_mass_balance, reports_sql.EMISSION_MASS_BALANCE, METRIC),
     (reports.emission_hotspots, reports_sql.EMISSION_HOTSPOTS, METRIC),
+    (scenarios.modelled_grid_year_total, scenarios_sql.MODELLED_GRID_YEAR_TOTAL, METRIC),
     (running_totals.refresh_year_totals, running_totals_sql.REFRESH_YEAR_TOTALS, ROUNDING),
     (quality.validate_hourly_inputs, quality_sql.VALIDATE_HOURLY_INPUTS, ROUNDING),
     (exports.sink_monthly_csv, exports_sql.EXPORTED_EMISSIONS, ROUNDING),

@@ -4,7 +4,7 @@ import json
 import pytest
 
 from roadplume.operators import geocoding
-from roadplume.plans import cameras, coordinates_sql, ingest
+from roadplume.plans import cameras, cameras_sql, coordinates_sql, ingest
 from tests.builders import METRES, NOON, at, data_folder, frame, point, road, upload
 from tests.comparing import rows_of, run_sql, written_features
 
@@ -69,6 +69,15 @@ def test_sites_of_counts_and_workbooks_are_located_and_written(spark, small_dir,
         assert (row.status, written[site]) == (("ok", position) if lng else ("no_result", None))
 
 
+def test_workbooks_become_road_volumes_like_uploads(spark, small_dir):
+    sheets = ingest.scan_workbooks(spark, small_dir).drop("path", "sheet", "row_no").toArrow()
+    as_uploads = f"""WITH camera_counts AS (SELECT *, NULL AS loaded_at FROM sheets)
+                     FROM ({cameras_sql.HOURLY_ROAD_VOLUME})"""
+    expected = run_sql(small_dir, as_uploads, sheets=sheets)
+    assert expected.num_rows > 0
+    assert_same_rows(cameras.workbook_road_volume(spark, small_dir), expected)
+
+
 def test_every_upload_is_counted_once_or_set_aside_with_its_reason(spark, tmp_path):
     # 02:00 on this day does not exist in the test session's time zone.
     time = "2021-03-14 02:15"

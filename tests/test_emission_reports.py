@@ -2,9 +2,9 @@ import datetime
 
 import pytest
 
-from roadplume.plans import maps, reports, reports_sql, traffic
+from roadplume.plans import maps, reports, reports_sql, scenarios, traffic
 from roadplume.plans.reports import MapSettings
-from tests.builders import METRES, NAN, at, data_folder, road, square
+from tests.builders import METRES, NAN, NOON, at, data_folder, road, shapefile, square
 from tests.comparing import rows_of, run_sql, written_features
 
 FLAT = MapSettings(projection=METRES)
@@ -77,6 +77,22 @@ def test_mass_is_lost_outside_districts_and_doubled_under_two_names(spark, tmp_p
     assert density.total_t_per_km2 == pytest.approx(0.365 / 2 / 4)
 
 
+def test_the_latest_plan_of_a_zone_counts_and_plans_may_overlap(spark, tmp_path):
+    wide, narrow = [square(-500, -500, 2000)[::-1]], [square(0, -500, 1000)[::-1]]
+    records = [("one", narrow), ("one", wide), ("two", narrow), ("gone", wide), ("gone", None)]
+    delivered = shapefile("zones/1/z", 5, {"县": "C"}, [*records, (None, wide)])
+    data = data_folder(
+        tmp_path,
+        roads=ROADS,
+        emissions=[grams(2, MONDAY, 1, 1000)],
+        raw_files=[(path, NOON, content) for path, content in delivered.items()],
+    )
+    density = scenarios.planned_zone_density(spark, data, settings=FLAT)
+    assert values(density, "region_id", "total_t_per_km2") == pytest.approx(
+        {("one",): 0.365 / 2 / 4, ("two",): 0.365 / 4}
+    )
+
+
 def test_flows_emit_by_length_and_congestion(spark, tmp_path):
     hours = [at(2, MONDAY, hour, 0) for hour in (7, 8, 9)]
     data = data_folder(

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from roadplume import cli, storage
-from roadplume.operators import counts, matching, overlay, ranking
+from roadplume.operators import counts, joins, matching, overlay, ranking
 from roadplume.operators.forest import ForestSettings, NothingToLearnError
 from roadplume.plans import reports
 from roadplume.sources import delimited
@@ -51,7 +51,8 @@ def large_tables(spark):
     return session
 
 
-def test_spatial_joins_are_equi_joins_that_force_no_broadcast(large_tables, tiny_dir):
+def test_spatial_joins_of_large_layers_are_shuffled_equi_joins(large_tables, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
     cameras, roads, districts = (
         read_table(large_tables, tiny_dir, name) for name in ("cameras", "roads", "districts")
     )

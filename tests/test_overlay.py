@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from roadplume.operators import layers, overlay
+from roadplume.operators import joins, layers, overlay
 from roadplume.operators.grid import Grid
 from tests.builders import METRES, frame, ring, road, square
 from tests.comparing import rows_of
@@ -74,7 +74,9 @@ def test_area_ignores_winding_and_subtracts_holes(spark):
     ]
 
 
-def test_holes_bays_and_exclaves(spark):
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
+def test_holes_bays_and_exclaves(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     u_shape = ring((0, 0), (30, 0), (30, 30), (20, 30), (20, 10), (10, 10), (10, 30), (0, 30))
     regions = [
         ("holed", [[square(0, 1000, 4000), square(1000, 2000, 1000)]]),

@@ -68,6 +68,7 @@ def dead_counter(tmp_path):
             *[at(3, date, hour, 1.1) for date, hour in [(FIRST, 0), (FIRST, 24), (THIRD, 8)]],
             (3, 2020, 9, 1, 6, 1, 1.1),
             at(9, THIRD, 8, 1.1),
+            at(3, "2020-10-31", 8, 1.1),
         ],
     )
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from roadplume.operators import ranking, sampling
+from roadplume.operators import periods, ranking, sampling
 from roadplume.plans import preparation, preparation_sql, traffic, traffic_sql
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -62,15 +62,16 @@ def test_the_split_keeps_every_learning_row(spark, small_dir):
 @pytest.mark.parametrize("limit", [0, 1, 150, 1200, 9999])
 def test_first_rows_agree_with_sorting_each_group(spark, limit):
     groups = {1: ROWS, 2: ROWS[1000:], 3: [(None, None), (5, 5), (5, 5)]}
-    table = frame(spark, f"g int, {SCHEMA}", [(g, *r) for g, rows in groups.items() for r in rows])
+    dated = [(2020, month, *row) for month, rows in groups.items() for row in rows]
+    table = frame(spark, f"year int, month int, {SCHEMA}", dated)
     expected = [
         (group, row_no, *row)
         for group, rows in groups.items()
         for row_no, row in enumerate(sorted(rows, key=lambda r: [(v is None, v) for v in r]), 1)
         if row_no <= limit
     ]
-    first = ranking.first_rows(table, ["g"], ["a", "b"], limit)
-    assert rows_of(first, "g", "row_no", "a", "b") == expected
+    first = ranking.first_rows_per_month(table, periods.months_of(table), ["a", "b"], limit)
+    assert rows_of(first, "month", "row_no", "a", "b") == expected
 
 
 def test_ten_roads_a_month_get_their_whole_profile(spark, small_dir):
