@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("roadplume").setLevel(logging.INFO)
 
     job = jobs()[given["job"]]
-    arguments = {option.name: _value(option.name, option.default, given) for option in _options(job)}
+    arguments = {each.name: _value(each.name, each.default, given) for each in _options(job)}
     spark = build_session(f"roadplume {given['job']}", given["master"])
     result = job(spark, given["data_dir"], **arguments)
     if given["save"]:

@@ -141,7 +141,8 @@ def _rounded(coordinate: str, snap: float) -> str:
 def _cut(distinct: DataFrame, cuts: DataFrame) -> DataFrame:
     head, tail = geometry.point("x0", "y0"), geometry.point("x1", "y1")
     stops = f"concat(array({head}), coalesce(cuts, array()), array({tail}))"
-    lines = distinct.join(cuts, "place", "left").selectExpr("road_name", "place", f"{stops} AS line")
+    with_cuts = distinct.join(cuts, "place", "left")
+    lines = with_cuts.selectExpr("road_name", "place", f"{stops} AS line")
     pieces = segments.split_segments(lines)
     numbered = F.col("place").withField("cut_no", F.col("segment_no"))
     return pieces.withColumn("place", numbered).select(*_SEGMENT)
@@ -159,12 +160,13 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     along = Window.partitionBy(*line).orderBy("place")
     continues = (F.lag("x1").over(along) == F.col("x0")) & (F.lag("y1").over(along) == F.col("y0"))
     head, tail = geometry.point("x0", "y0"), geometry.point("x1", "y1")
+    piece = f"struct(place, {head} AS head, {tail} AS tail)"
     return (
         pieces.join(junctions, ["road_name", "x0", "y0"], "left")
         .selectExpr("*", "place.road_id", "place.line_no")
         .withColumn("starts", F.when(continues & F.isnull("n_meeting"), 0).otherwise(1))
         .withColumn("piece_no", F.sum("starts").over(along).cast("int"))
         .groupBy(*line, "piece_no")
-        .agg(F.expr(f"sort_array(collect_list(struct(place, {head} AS head, {tail} AS tail))) AS run"))
+        .agg(F.expr(f"sort_array(collect_list({piece})) AS run"))
         .selectExpr(*line, "piece_no", "array(concat(array(run[0].head), run.tail)) AS geometry")
     )

@@ -58,7 +58,8 @@ def overlay_regions(
     blocks = broadcast_if_small(_blocks(polygons), n_polygons * _BLOCKS_PER_POLYGON)
     edges = broadcast_if_small(_banded_edges(polygons, key), n_vertices * _BANDS_PER_EDGE)
 
-    road_segments = _road_segments(spread(roads.select("road_id", "geometry"), "road_id"), projection)
+    lines = spread(roads.select("road_id", "geometry"), "road_id")
+    road_segments = _road_segments(lines, projection)
     pairs = _pieces_near(road_segments, blocks).join(edges, [key, "polygon_no", "band"])
     each_once = pairs.where("band = greatest(first_piece_band, first_edge_band)")
     return _sum_per_zone(_signed_fraction_west_of_edge(each_once), key)
@@ -105,7 +106,8 @@ def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame
 
 def _blocks(polygons: DataFrame) -> DataFrame:
     """Each polygon's bounds, once for every block of its size that they reach."""
-    fitting = f"filter({_BLOCK_SIZES_M}, (m, i) -> i = 0 OR m <= greatest(xmax - xmin, ymax - ymin))"
+    extent = "greatest(xmax - xmin, ymax - ymin)"
+    fitting = f"filter({_BLOCK_SIZES_M}, (m, i) -> i = 0 OR m <= {extent})"
     return (
         polygons.selectExpr("* EXCEPT (geometry)", f"array_max({fitting}) AS block_m")
         .selectExpr("*", "explode(sequence(floor(xmin / block_m), floor(xmax / block_m))) AS ix")

@@ -34,4 +34,5 @@ def first_rows_per_month(
     for year, month in months:
         own = rows.where(f"year = {year} AND month = {month}").coalesce(_MOST_TASKS_PER_MONTH)
         leading = leading.union(own.orderBy(*keys).limit(limit))
-    return leading.withColumn("row_no", F.row_number().over(Window.partitionBy(*MONTH).orderBy(*keys)))
+    in_month = Window.partitionBy(*MONTH).orderBy(*keys)
+    return leading.withColumn("row_no", F.row_number().over(in_month))

@@ -53,7 +53,7 @@ def scan_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def scan_road_shapefiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The vertices of the shapefiles delivered under ``roads``; the stored table has whole roads."""
+    """The vertices of the shapefiles delivered under ``roads``; whole roads are stored."""
     records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"))
     roads = load(records, output_dir, "delivered_roads")
     nested = roads.selectExpr("* EXCEPT (geometry)", "array(geometry) AS geometry")

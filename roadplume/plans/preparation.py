@@ -173,7 +173,8 @@ def limit_scoring_rows(spark: SparkSession, data_dir: str, *, size: int = 9_999)
     """The first ``size`` scoring rows of each month, for a quick trial of a model."""
     inputs = ModelInputs.read(spark, data_dir, pca=False)
     dates = training.training_dates(inputs.features, inputs.congestion, inputs.volumes)
-    rows = training.scoring_rows(inputs.features, inputs.congestion, dates).select(*ROAD_HOUR, "cong")
+    road_ids = inputs.features.select("road_id")
+    rows = training.scoring_rows(road_ids, inputs.congestion, dates).select(*ROAD_HOUR, "cong")
     months = sorted({date[:2] for date in dates})
     return ranking.first_rows_per_month(rows, months, ["road_id", "day", "hour", "cong"], size)
 

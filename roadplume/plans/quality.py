@@ -33,4 +33,5 @@ def approx_road_coverage(
 ) -> DataFrame:
     """About how many roads each measured feed covers per day, per month and in all."""
     names = ("road_volumes", "congestion", "emissions")
-    return quality.road_coverage({name: read_table(spark, data_dir, name, months) for name in names})
+    feeds = {name: read_table(spark, data_dir, name, months) for name in names}
+    return quality.road_coverage(feeds)

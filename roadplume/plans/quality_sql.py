@@ -6,7 +6,8 @@ VALIDATE_HOURLY_INPUTS = f"""
     SELECT table_name, year, month, count(*) AS n_rows,
         count(*) FILTER (road_id IS NULL OR road_id NOT IN (SELECT road_id FROM roads))
             AS n_unknown_road,
-        count(*) FILTER (hour < 0 OR hour > 23 OR weekday + 1 != isodow(make_date(year, month, day)))
+        count(*) FILTER (
+            hour < 0 OR hour > 23 OR weekday + 1 != isodow(make_date(year, month, day)))
             AS n_bad_time,
         count(*) FILTER ({known("measures")} IS NULL) AS n_missing,
         count(*) - count(DISTINCT ({ROAD_HOUR})) AS n_repeated

@@ -53,7 +53,8 @@ def refresh_year_totals(
 def _versions(contributions: Stages) -> dict[str, str]:
     """The finished months in calendar order, each with the run that delivered it."""
     months = storage.list_names(contributions.spark, contributions.folder)
-    return {month: version for month in months if (version := contributions.finished_version(month))}
+    versions = {month: contributions.finished_version(month) for month in months}
+    return {month: version for month, version in versions.items() if version}
 
 
 def _roll_forward(contributions: Stages, folder: str) -> DataFrame:

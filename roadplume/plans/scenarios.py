@@ -41,7 +41,8 @@ def planned_zone_density(
     traffic within it.
     """
     records = separate(shapefiles.read_zones(read_deliveries(spark, data_dir, "zones"))).rows
-    latest = merging.latest_per_key(records, ["region_id"], [*LATEST_FILE, "record_no"], ["geometry"])
+    precedence = [*LATEST_FILE, "record_no"]
+    latest = merging.latest_per_key(records, ["region_id"], precedence, ["geometry"])
     plans = storage.materialize(latest, "plans")
     roads = read_table(spark, data_dir, "roads")
     lengths = overlay.overlay_regions(roads, plans, projection=settings.projection)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
 from roadplume.functions import traffic
-from roadplume.functions.calendar import ROAD_HOUR
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import emission_model, evaluation, flows, layers
 from roadplume.operators.emission_model import EmissionFactors

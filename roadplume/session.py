@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Sketches and lists are kept per class, hour or date: hundreds of groups, not worth sorting for.
+    # Sketches are kept per class, hour or date: hundreds of groups, not worth sorting for.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Forest training ships large arrays of split statistics between tasks.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",

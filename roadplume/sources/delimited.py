@@ -138,4 +138,5 @@ def _typed(field: Field) -> str:
     """SQL for the field's value, null if its text does not fit its type."""
     value = f"try_cast({field.name} AS {field.type})"
     # A cast to double would also accept words such as "inf" and suffixes as in "1d".
-    return f"IF({field.name} RLIKE r'{_NUMBER}', {value}, NULL)" if field.type == "double" else value
+    plain_number = f"IF({field.name} RLIKE r'{_NUMBER}', {value}, NULL)"
+    return plain_number if field.type == "double" else value

@@ -63,7 +63,8 @@ def parse_features(rows: DataFrame) -> DataFrame:
         f" || '{']' * (3 - depth)}'"
         for kind, depth in _NESTING.items()
     )
-    numbers = f"from_json(CASE parsed.geometry.type {cases} END, 'array<array<array<array<double>>>>')"
+    nested = f"CASE parsed.geometry.type {cases} END"
+    numbers = f"from_json({nested}, 'array<array<array<array<double>>>>')"
     positions = "flatten(flatten(numbers))"
     vertices = geometry.map_vertices("numbers", 3, lambda p: geometry.point(f"{p}[0]", f"{p}[1]"))
     sound = f"""array_size({positions}) > 0

@@ -85,7 +85,7 @@ def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict
         start = 2 * offset + 8
         parts = _parts(members["shp"][start : start + 2 * words], shape_type)
         groups = _polygons(parts) if shape_type == "polygon" else [parts]
-        shape = [[{"x": part[:, 0], "y": part[:, 1]} for part in group] for group in groups if group]
+        shape = [[{"x": p[:, 0], "y": p[:, 1]} for p in group] for group in groups if group]
         yield {"record_no": record_no, "attributes": attributes, "geometry": shape or None}
 
 

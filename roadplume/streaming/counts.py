@@ -112,7 +112,9 @@ def stream_faulty_days(
         return (
             training.faulty_hours(congestion.where(calendar.on_dates(dates)), volumes)
             .groupBy(*ROAD_DAY)
-            .agg(F.expr("int(count(*)) AS n_faulty_hours"), F.expr("min(hour) AS first_faulty_hour"))
+            .agg(
+                F.expr("int(count(*)) AS n_faulty_hours"), F.expr("min(hour) AS first_faulty_hour")
+            )
         )
 
     table = IncrementalTable(spark, path, on_roads(uploads), ROAD_DAY, alerts)

@@ -112,7 +112,8 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True) -> bytes:
         parts[target] = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
         entries += f'<sheet name="{name}" sheetId="{number}" r:id="rId{number}"/>'
         targets += f'<Relationship Id="rId{number}" Type="{links}/worksheet" Target="{target}"/>'
-    parts["workbook.xml"] = f'<workbook {main} xmlns:r="{links}"><sheets>{entries}</sheets></workbook>'
+    listing = f"<sheets>{entries}</sheets>"
+    parts["workbook.xml"] = f'<workbook {main} xmlns:r="{links}">{listing}</workbook>'
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{targets}</Relationships>"
     if shared:
         parts["sharedStrings.xml"] = f"<sst {main}>{''.join(strings)}</sst>"

@@ -6,7 +6,7 @@ import pytest
 from roadplume.operators import geocoding
 from roadplume.plans import cameras, cameras_sql, coordinates_sql, ingest
 from tests.builders import METRES, NOON, at, data_folder, frame, point, road, upload
-from tests.comparing import rows_of, run_sql, written_features
+from tests.comparing import assert_same_rows, rows_of, run_sql, written_features
 
 LATER = NOON + datetime.timedelta(days=90)
 

@@ -44,7 +44,8 @@ def test_a_date_counts_once_whatever_weekday_its_rows_claim(spark, tmp_path):
 def test_a_peak_is_the_mean_of_its_hourly_means(spark, tmp_path):
     rows = [grams(1, MONDAY, 7, 10), grams(1, TUESDAY, 7, 30), grams(1, MONDAY, 8, 50)]
     rows += [grams(1, MONDAY, 9, None), grams(1, MONDAY, 10, 999), grams(1, SATURDAY, 19, NAN)]
-    peaks = reports.road_peak_hour_average(spark, data_folder(tmp_path, roads=ROADS, emissions=rows))
+    data = data_folder(tmp_path, roads=ROADS, emissions=rows)
+    peaks = reports.road_peak_hour_average(spark, data)
     assert rows_of(peaks, "day_type", "peak", "total_g") == [
         ("weekday", "am", 35),
         ("weekend", "pm", 0),

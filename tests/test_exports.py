@@ -11,13 +11,16 @@ from roadplume.sources import geojson, monthly_csv
 from tests.builders import NAN, at, data_folder, frame, point, road, square
 from tests.comparing import file_stamps, rows_of, run_sql, written_features
 
+# Made-up road names that a careless writer or reader would change.
 AWKWARD = [None, "", " ", " a ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\\"]
-AWKWARD += ['\\"', "#a", "null", "NaN", "\\N", "𡶴", "﻿a", " ", "\t", "a\0b", "\0", "x" * 50_000]
+AWKWARD += ['\\"', "#a", "null", "NaN", "\\N", "𡶴", "\ufeffa", "\u2028", "\t"]
+AWKWARD += ["a\0b", "\0", "x" * 50_000]
 
 
 def test_any_name_survives_the_csv_export(spark, tmp_path):
     rng = random.Random(2)
-    names = AWKWARD + ["".join(rng.choices('a ,"\r\n\\#', k=rng.randint(1, 6))) for _ in range(2000)]
+    jumbles = ["".join(rng.choices('a ,"\r\n\\#', k=rng.randint(1, 6))) for _ in range(2000)]
+    names = AWKWARD + jumbles
     dates = ["2020-09-01", "2021-03-01"]
     rows = [at(i, dates[i % 2], 0, name, 0.1 + 0.2, 5e-324, NAN) for i, name in enumerate(names)]
     back = exports.sink_monthly_csv(spark, data_folder(tmp_path, emissions=rows * 2), tmp_path)
@@ -43,7 +46,8 @@ def test_one_month_is_rewritten_or_emptied_without_touching_the_rest(spark, tmp_
 
 
 def assert_features_hold_the_roads(spark, data_dir, output_dir):
-    exported = {row.road_id: row for row in exports.sink_geojson(spark, data_dir, output_dir).collect()}
+    read_back = exports.sink_geojson(spark, data_dir, output_dir)
+    exported = {row.road_id: row for row in read_back.collect()}
     roads = run_sql(data_dir, "SELECT road_id, road_name, road_class, geometry FROM roads")
     assert len(written_features(output_dir / "roads")) == len(exported) == roads.num_rows
     for properties in roads.to_pylist():

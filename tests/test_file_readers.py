@@ -65,7 +65,7 @@ FIELDS = [Field("ID", "id", "int"), Field("名称", "name", "string"), Field("v"
 def test_csv_records_are_either_typed_or_quarantined(spark, charset):
     bad = ["1.5,a", "1,a,7,extra", "缺测,a,7", "1d,a,7", "inf,a,7", "1,a,7.5", "1,a,3000000000"]
     good = ['1e3,"𡶴,""x""\r\ny",1', 'NaN, b\\ ,"2"', ',"",3', '-.5,"open,4', '0,mid"quote,5']
-    text = "﻿" + "\r\n".join(['v,"名称",ID', *bad, "", *good])
+    text = "\ufeff" + "\r\n".join(['v,"名称",ID', *bad, "", *good])
     delivered = {"a": text.encode(charset), "b": b",ID\nx,6\n\n", "empty": b"", "header": b"ID"}
     scan = separate(delimited.read_csv(files(spark, delivered), FIELDS, charset))
     assert rows_of(scan.rows, "id", "name", "v") == [
@@ -139,7 +139,8 @@ def test_geojson_vertices_are_numbered_at_every_level(spark):
 
 def test_invalid_geojson_files_are_listed(spark):
     sound = collection(None, PntID=7, address='路"口 ')
-    invalid = [sound[:-2], sound + b"]", b"", b'{"type": "Feature"}', sound.replace(b"7", b'"\xff"')]
+    not_utf8 = sound.replace(b"7", b'"\xff"')
+    invalid = [sound[:-2], sound + b"]", b"", b'{"type": "Feature"}', not_utf8]
     delivered = {f"{i}.geojson": content for i, content in enumerate(invalid)}
     records = geojson.read_collections(
         files(spark, {**delivered, "sound.geojson": sound, "none.geojson": collection()})
@@ -155,11 +156,12 @@ ROAD_FIELDS = {"OBJECTID": "N", "PathName": "C", "rdClass": "C"}
 @pytest.mark.parametrize("charset", ["UTF-8", "GB18030"])
 def test_road_records_keep_their_numbers_and_text(spark, charset):
     two_lines = [line((1, 2), (1, 2), (3, 4)), line((5, 6), (7, 8))]
-    records = [(7, " 𡶴路　", "rd01", two_lines), (8, "gone", None, two_lines), (None, "", "x", None)]
+    records = [(7, " 𡶴路\u3000", "rd01", two_lines), (8, "gone", None, two_lines)]
+    records.append((None, "", "x", None))
     delivered = shapefile("d/roads", 3, ROAD_FIELDS, records, charset, deleted={2})
     roads = shapefiles.read_roads(files(spark, delivered))
     assert rows_of(roads, "path", "record_no", "road_id", "road_name", "geometry") == [
-        ("d/roads.shp", 1, 7, " 𡶴路　", [[(1, 2), (1, 2), (3, 4)], [(5, 6), (7, 8)]]),
+        ("d/roads.shp", 1, 7, " 𡶴路\u3000", [[(1, 2), (1, 2), (3, 4)], [(5, 6), (7, 8)]]),
         ("d/roads.shp", 3, None, None, None),
     ]
 

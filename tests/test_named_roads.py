@@ -139,7 +139,7 @@ def test_union_agrees_with_exact_arithmetic_in_a_crowded_cell(spark):
 
 
 def test_union_is_never_longer_than_the_gathered_lines(spark, small_dir):
-    gathered = {r.road_name: r.length_m for r in spatial.dissolve_by_name(spark, small_dir).collect()}
+    gathered = dict(rows_of(spatial.dissolve_by_name(spark, small_dir), "road_name", "length_m"))
     lengths, edges = defaultdict(float), Counter()
     for row in spatial.union_roads_by_name(spark, small_dir).collect():
         lengths[row.road_name] += row.length_m
@@ -147,4 +147,5 @@ def test_union_is_never_longer_than_the_gathered_lines(spark, small_dir):
         edges.update((row.road_name, frozenset(pair)) for pair in pairwise(path))
     assert set(lengths) == {name for name, length in gathered.items() if length > 0}
     assert set(edges.values()) == {1}
-    assert all(gathered[name] / 2 - 1e-3 <= m <= gathered[name] + 1e-3 for name, m in lengths.items())
+    for name, length in lengths.items():
+        assert gathered[name] / 2 - 1e-3 <= length <= gathered[name] + 1e-3

@@ -14,7 +14,7 @@ def on_camera_volumes(sql: str) -> str:
     return f"WITH road_volumes AS MATERIALIZED ({cameras_sql.HOURLY_ROAD_VOLUME}) FROM ({sql})"
 
 
-def test_a_stopped_run_is_finished_without_redoing_or_doubling(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_is_finished_without_redoing_work(spark, small_dir, tmp_path, monkeypatch):
     save = TrafficModel.save
 
     def stop_at_the_second_model(model, spark, path):
@@ -49,7 +49,8 @@ def test_a_stopped_run_is_finished_without_redoing_or_doubling(spark, small_dir,
     assert file_stamps(tmp_path) == everything
 
     stumps = ForestSettings(trees=2, max_depth=1)
-    assert network.estimate_network_flows(spark, small_dir, tmp_path, settings=stumps).count() == n_rows
+    retrained = network.estimate_network_flows(spark, small_dir, tmp_path, settings=stumps)
+    assert retrained.count() == n_rows
     assert stamps(*prepared) == finished[:-1]
     assert stamps("models/pcu") != finished[-1:]
 

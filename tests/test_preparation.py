@@ -76,7 +76,8 @@ def dead_counter(tmp_path):
 def test_only_the_dead_counters_own_day_is_dropped(spark, dead_counter):
     assert rows_of(preparation.faulty_road_days(spark, dead_counter)) == [(1, 2020, 9, 1, 5, 2, 8)]
     table = preparation.training_table(spark, dead_counter)
-    assert rows_of(table, "road_id", "year", "day", "hour", "cong", "road_class_code", "width_m") == [
+    columns = ["road_id", "year", "day", "hour", "cong", "road_class_code", "width_m"]
+    assert rows_of(table, *columns) == [
         (1, 2020, 2, 8, 1.0, 6, 9),
         (1, 2020, 2, 9, None, 6, 9),
         (1, 2020, 2, 10, 2.0, 6, 9),
@@ -106,7 +107,8 @@ def test_a_rerun_replaces_only_its_own_months_and_reports_the_mix(spark, dead_co
 
 
 def test_any_numeric_attribute_that_is_not_excluded_is_a_feature(spark):
-    schema = "road_id long, road_class string, `坡度 %` float, LaneNum int, shape_leng double, note string"
+    schema = """road_id long, road_class string, `坡度 %` float, LaneNum int, shape_leng double,
+                note string"""
     features = road_features.clean(frame(spark, schema, [(1, "rd05", 4.0), (2, "rd09", NAN)]))
     names = road_features.feature_names(features)
     assert names == ["road_class_code", "坡度 %"]

@@ -50,7 +50,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, small_dir):
 def test_coverage_is_exact_for_a_small_network(spark, small_dir):
     periods = " UNION ALL ".join(
         f"""SELECT '{name}' AS name, road_id,
-                unnest([make_date(year, month, day)::VARCHAR, printf('%d-%02d', year, month), 'all'])
+                unnest([make_date(year, month, day)::TEXT, printf('%d-%02d', year, month), 'all'])
                 AS period FROM {name}"""
         for name in ("road_volumes", "congestion", "emissions")
     )
@@ -61,7 +61,10 @@ def test_coverage_is_exact_for_a_small_network(spark, small_dir):
 
 def test_coverage_of_a_large_network_is_close_and_unmoved_by_repeats(spark):
     feed = spark.range(300_000).selectExpr(
-        "IF(id % 3 = 2, NULL, id) AS road_id", "2020 AS year", "9 AS month", "int(id % 3) + 1 AS day"
+        "IF(id % 3 = 2, NULL, id) AS road_id",
+        "2020 AS year",
+        "9 AS month",
+        "int(id % 3) + 1 AS day",
     )
     once, repeated = (
         dict(rows_of(checks.road_coverage({"feed": rows}), "period", "approx_roads"))

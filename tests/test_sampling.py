@@ -81,7 +81,8 @@ def test_ten_roads_a_month_get_their_whole_profile(spark, small_dir):
     expected = f"""
         SELECT year, month, road_id, hour, road_name,
             avg(small_flow) AS small_flow, avg(large_flow) AS large_flow
-        FROM ({traffic_sql.FINAL_FLOWS}) SEMI JOIN drawn USING (year, month, road_id) GROUP BY ALL"""
+        FROM ({traffic_sql.FINAL_FLOWS}) SEMI JOIN drawn USING (year, month, road_id)
+        GROUP BY ALL"""
     assert_same_rows(profiles, run_sql(small_dir, expected, drawn=drawn.toArrow()))
     other = traffic.sample_road_profiles(spark, small_dir, seed=1)
     assert set(rows_of(other, "year", "month", "road_id")) != set(rows_of(drawn))

@@ -116,7 +116,9 @@ def test_live_scores_equal_scoring_at_once_with_the_stored_models(spark, tiny_di
     stored_models = tmp_path / "live_flows_inputs" / "models"
     trained = []
     for data in arrivals(tiny_dir, tmp_path, ["congestion"], n_deliveries=2):
-        flows = hourly.stream_score_congestion(spark, data, tmp_path, settings=ForestSettings(trees=5))
+        flows = hourly.stream_score_congestion(
+            spark, data, tmp_path, settings=ForestSettings(trees=5)
+        )
         trained.append(file_stamps(stored_models))
     assert trained[0] == trained[1]
 
