@@ -38,9 +38,9 @@ def pcu() -> Column:
     return F.expr(f"small + {PCU_PER_LARGE_VEHICLE} * large")
 
 
-def small_share() -> Column:
-    """The small vehicles' share of the PCU, not of the vehicles; null without traffic."""
-    return F.try_divide("small", pcu())
+def targets() -> dict[str, Column]:
+    """What the models estimate: PCU, and the small vehicles' share of them, if there are any."""
+    return {"pcu": pcu(), "small_share": F.try_divide("small", pcu())}
 
 
 def flows_by_vehicle() -> dict[str, Column]:

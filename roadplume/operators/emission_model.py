@@ -1,12 +1,13 @@
 """Grams of NOx from vehicle flows: vehicles times road length times a factor per kilometre."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions import calendar
-from roadplume.functions.calendar import ROAD_HOUR
+from roadplume.functions.calendar import ROAD_HOUR, Date
 from roadplume.functions.formulas import double
 from roadplume.operators.joins import join_hourly
 
@@ -27,19 +28,24 @@ class EmissionFactors:
 
 
 def estimate_emissions(
-    flows: DataFrame, congestion: DataFrame, factors: EmissionFactors = EmissionFactors()
+    flows: DataFrame,
+    congestion: DataFrame,
+    dates: Iterable[Date],
+    factors: EmissionFactors = EmissionFactors(),
 ) -> DataFrame:
     """An hourly emission table, ready for the reports, from flows with their road's ``length_m``.
 
     ``cong_source`` says where the congestion index came from: ``observed`` in that very hour,
-    ``typical`` of that road, type of day and hour, or else ``free_flow``.
+    ``typical`` of that road, type of day and hour, or else ``free_flow``. Observations are looked
+    up only on ``dates``, which must include all those of the flows.
     """
     typical_key = ["road_id", "day_type", "hour"]
     bounded = F.expr(f"greatest(1D, least(cong, {double(factors.standstill_index)}))")
     readings = congestion.where("cong > 0 AND NOT isnan(cong)").withColumns(
         {"day_type": calendar.day_type(), "cong": bounded}
     )
-    observed = readings.groupBy(*ROAD_HOUR).agg(F.avg("cong").alias("observed"))
+    concurrent = readings.where(calendar.on_dates(dates))
+    observed = concurrent.groupBy(*ROAD_HOUR).agg(F.avg("cong").alias("observed"))
     typical = readings.groupBy(*typical_key).agg(F.avg("cong").alias("typical"))
 
     per_vehicle = f"length_m / 1000 * pow(cong, {double(factors.congestion_exponent)})"

@@ -65,16 +65,9 @@ class EmissionSums:
             self.hourly.groupBy(*unit, "day_type", "hour").agg(*counts, *_sums(MEASURES)),
         )
 
-    def totals(self) -> DataFrame:
-        """Grams and the number of days with rows, per unit."""
-        # A date whose rows disagree on the weekday is still one date. A unit has at most three
-        # rows a month here, so both steps can share one shuffle.
-        months = self.monthly.repartition(*self.unit).groupBy(*self.unit, *calendar.MONTH)
-        return _over_months(months.agg(_days_seen(), *_sums(MEASURES)), self.unit)
-
     def daily_means(self) -> DataFrame:
         """Grams on a mean day, per unit."""
-        return mean_day(self.totals())
+        return mean_day(totals(self.monthly, self.unit))
 
     def daily_means_by_type(self) -> DataFrame:
         """Grams on a mean weekday and on a mean weekend day, per unit."""
@@ -169,9 +162,17 @@ def hourly_profile(
     )
 
 
-def mean_day(totals: DataFrame) -> DataFrame:
+def totals(monthly: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """Grams and ``n_days`` with rows per unit, from a monthly summary."""
+    # A date whose rows disagree on the weekday is still one date. A unit has at most three rows
+    # a month here, so both steps can share one shuffle.
+    months = monthly.repartition(*unit).groupBy(*unit, *calendar.MONTH)
+    return _over_months(months.agg(_days_seen(), *_sums(MEASURES)), unit)
+
+
+def mean_day(grams: DataFrame) -> DataFrame:
     """Divide total grams by their ``n_days``."""
-    return totals.withColumns({name: F.expr(f"{name} / n_days") for name in MEASURES})
+    return grams.withColumns({name: F.expr(f"{name} / n_days") for name in MEASURES})
 
 
 def convert_grams(rows: DataFrame, unit: str, factor: float) -> DataFrame:

@@ -26,10 +26,15 @@ def sound_pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     return pairs.join(_judged_days(pairs).where("faulty"), ROAD_DAY, "left_anti")
 
 
+def sound_days(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The training table's ``n_rows`` and vehicles per road-day, found without building it."""
+    days = _judged_days(_pairs(congestion, volumes))
+    return days.where("NOT faulty").join(roads.select("road_id"), "road_id")
+
+
 def training_dates(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> list[Date]:
-    """The dates that the training table has, found without building it."""
-    sound_days = _judged_days(_pairs(congestion, volumes)).where("NOT faulty")
-    return periods.dates_of(sound_days.join(roads.select("road_id"), "road_id"))
+    """The dates that the training table has."""
+    return periods.dates_of(sound_days(roads, congestion, volumes))
 
 
 def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -83,9 +88,19 @@ def scoring_rows(
 
 
 def learning_rows(training: DataFrame) -> DataFrame:
-    """The congested training rows that have both counts, with both targets added."""
-    targets = {"pcu": traffic.pcu(), "small_share": traffic.small_share()}
-    return training.where(traffic.is_congested()).withColumns(targets).where("pcu IS NOT NULL")
+    """The congested rows of a training table that have both counts, with both targets added."""
+    congested = training.where(traffic.is_congested())
+    return congested.dropna(subset=["small", "large"]).withColumns(traffic.targets())
+
+
+def learning_rows_of(features: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The learning rows without the rest of the training table.
+
+    Only congested hours with both counts can make a day faulty, so no others need to be paired.
+    """
+    jams = congestion.where(traffic.is_congested())
+    counted = volumes.dropna(subset=["small", "large"])
+    return training_rows(features, jams, counted).withColumns(traffic.targets())
 
 
 def model_features(training: DataFrame) -> list[str]:
@@ -124,7 +139,12 @@ def _pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
 def _judged_days(pairs: DataFrame) -> DataFrame:
     """Whether each road-day is ``faulty``. Unlike a filter, this reuses the pairs' shuffles."""
     n_faulty = F.count_if(traffic.is_congested() & (traffic.pcu() == 0))
-    return pairs.groupBy(*ROAD_DAY).agg((n_faulty > 0).alias("faulty"))
+    return pairs.groupBy(*ROAD_DAY).agg(
+        (n_faulty > 0).alias("faulty"),
+        F.count("*").alias("n_rows"),
+        F.sum("small").alias("small"),
+        F.sum("large").alias("large"),
+    )
 
 
 def _with_features(rows: DataFrame, features: DataFrame, *measures: str) -> DataFrame:

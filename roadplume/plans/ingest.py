@@ -17,7 +17,7 @@ from roadplume.sources.deliveries import read_deliveries, separate
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Vehicle counts from every sheet of every delivered workbook."""
     records = workbooks.read_counts(read_deliveries(spark, data_dir))
-    return load(records, output_dir, "workbook_counts")
+    return load(records, output_dir, "workbook_counts").drop("modified_at")
 
 
 def scan_emission_csv(

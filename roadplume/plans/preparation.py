@@ -46,7 +46,7 @@ class ModelInputs:
 
     def learning_rows(self) -> DataFrame:
         """The congested training rows, with both targets."""
-        return training.learning_rows(self.training_rows())
+        return training.learning_rows_of(self.features, self.congestion, self.volumes)
 
     def scoring_rows(self) -> DataFrame:
         """All road-hours with congestion data on the dates that have training rows."""

@@ -222,7 +222,7 @@ def _by_district(
     spark: SparkSession, data_dir: str, settings: MapSettings
 ) -> tuple[EmissionSums, CrossedZones]:
     lengths = spatial.overlay_regions(spark, data_dir, projection=settings.projection)
-    districts = CrossedZones(lengths, "region_id")
+    districts = CrossedZones(storage.materialize(lengths, "overlay"), "region_id")
     return EmissionSums.of(read_table(spark, data_dir, "emissions")), districts
 
 

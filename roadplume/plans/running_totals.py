@@ -37,15 +37,17 @@ def refresh_year_totals(
     hourly = read_table(spark, data_dir, "emissions")
     # Each run is a version of its own, by which the estimates notice a replaced month.
     contributions = Stages(spark, f"{folder}/month_totals", uuid.uuid4().hex)
+    unseen = ~calendar.in_months(_versions(contributions))
+    due = unseen if months is None else calendar.in_months(months)
+    summary = storage.materialize(EmissionSums.of(hourly.where(due)).monthly, "monthly")
     if months is None:
-        unseen = hourly.where(~calendar.in_months(_versions(contributions)))
-        months = [calendar.format_month(*month) for month in periods.months_of(unseen)]
+        months = [calendar.format_month(*month) for month in periods.months_of(summary)]
 
-    def reduce_month(month: str) -> None:
-        rows = hourly.where(calendar.in_months([month]))
-        contributions.table(month, EmissionSums.of(rows).totals)
+    def store_month(month: str) -> None:
+        own = summary.where(calendar.in_months([month]))
+        contributions.table(month, lambda: emissions.totals(own, emissions.ROAD_UNIT))
 
-    run_together(spark, [partial(reduce_month, month) for month in set(months)])
+    run_together(spark, [partial(store_month, month) for month in set(months)])
     running = _roll_forward(contributions, f"{folder}/running_totals")
     return emissions.convert_grams(running, "t", emissions.TONNES_A_YEAR_PER_DAILY_GRAM)
 

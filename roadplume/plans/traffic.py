@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadplume import storage
 from roadplume.functions import traffic
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
-from roadplume.operators import emission_model, evaluation, flows, layers
+from roadplume.operators import emission_model, evaluation, flows, layers, periods, training
 from roadplume.operators.emission_model import EmissionFactors
 from roadplume.operators.joins import join_hourly
 from roadplume.plans import spatial
-from roadplume.plans.preparation import ModelInputs
 from roadplume.plans.run_reports import report
 from roadplume.sources import monthly_csv
 from roadplume.sources.tables import read_table
@@ -38,8 +37,12 @@ def vehicle_mix(
     spark: SparkSession, data_dir: str, *, months: Sequence[str] | None = None
 ) -> DataFrame:
     """The share of large vehicles per month, as counted and as estimated; they should be close."""
-    table = ModelInputs.read(spark, data_dir, months, pca=False).training_rows()
-    counted = flows.vehicle_mix(table, "small", "large")
+    days = training.sound_days(
+        read_table(spark, data_dir, "roads"),
+        read_table(spark, data_dir, "congestion", months),
+        read_table(spark, data_dir, "road_volumes", months),
+    )
+    counted = flows.vehicle_mix(days, "small", "large", "n_rows")
     estimated = flows.vehicle_mix(_flows(spark, data_dir, months), "small_flow", "large_flow")
     return counted.selectExpr("'counted' AS source", "*").union(
         estimated.selectExpr("'estimated' AS source", "*")
@@ -90,7 +93,8 @@ def flows_to_emissions(
     roads = layers.measure_lines(read_table(spark, data_dir, "roads"), projection)
     hourly = flows.vehicle_flows(_predictions(spark, data_dir, months), roads, "length_m")
     congestion = read_table(spark, data_dir, "congestion")
-    return emission_model.estimate_emissions(hourly, congestion, factors)
+    dates = periods.dates_of(read_table(spark, data_dir, "volume_predictions", months))
+    return emission_model.estimate_emissions(hourly, congestion, dates, factors)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +123,8 @@ def _against_counts(
     spark: SparkSession, data_dir: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Summarise each target's pairs of truth and prediction, over the hours with traffic."""
-    targets = {"pcu": traffic.pcu(), "small_share": traffic.small_share()}
-    counted = read_table(spark, data_dir, "road_volumes").withColumns(targets).where("pcu != 0")
+    volumes = read_table(spark, data_dir, "road_volumes")
+    counted = volumes.withColumns(traffic.targets()).where("pcu != 0")
 
     def summary(target: str, table: str, column: str) -> DataFrame:
         predicted = read_table(spark, data_dir, table).dropna(subset=column)

@@ -5,7 +5,6 @@ can therefore simply be run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions.calendar import MONTH, ROAD_HOUR
@@ -14,7 +13,7 @@ from roadplume.functions.values import nan_to_null
 from roadplume.operators import layers, matching, merging, periods
 from roadplume.plans.ingest import load
 from roadplume.sources import delimited, geojson, shapefiles
-from roadplume.sources.deliveries import LATEST_FILE, read_deliveries
+from roadplume.sources.deliveries import LATEST_FILE, read_deliveries, reject
 from roadplume.sources.partitioned import PartitionedTable
 from roadplume.sources.tables import read_table, read_with_attributes
 
@@ -29,8 +28,7 @@ def upsert_congestion(
     """
     folder = storage.output_folder(spark, output_dir)
     records = delimited.read_congestion(read_deliveries(spark, data_dir, "congestion"))
-    keyless = " OR ".join(f"{name} IS NULL" for name in ROAD_HOUR)
-    delivered = load(_reject(records, keyless, "incomplete_key"), folder, "delivered_congestion")
+    delivered = load(delimited.require_key(records), folder, "delivered_congestion")
     changes = merging.latest_per_key(delivered, ROAD_HOUR, [*LATEST_FILE, "cong"], ["cong"])
 
     stored = read_table(spark, data_dir, "congestion").withColumn("cong", nan_to_null("cong"))
@@ -43,8 +41,8 @@ def upsert_congestion(
     if complete:
         for year, month in complete - set(periods.months_of(delivered)):
             merged = merged.where(f"year != {year} OR month != {month}")
-    table.write(merged)
-    storage.write_json(spark, months_path, periods.months_of(table.read()))
+    table.write(merged, rebalance=False)
+    storage.write_json(spark, months_path, table.partitions())
     return table.read()
 
 
@@ -62,7 +60,7 @@ def upsert_road_layer(
     """
     folder = storage.output_folder(spark, output_dir)
     records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"))
-    delivered = load(_reject(records, "road_id IS NULL", "no_road_id"), folder, "delivered_roads")
+    delivered = load(reject(records, "road_id IS NULL", "no_road_id"), folder, "delivered_roads")
     changes = merging.latest_per_key(
         delivered,
         ["road_id"],
@@ -91,13 +89,9 @@ def apply_camera_corrections(
     written to ``merged_cameras``.
     """
     folder = storage.output_folder(spark, output_dir)
-    features = geojson.read_collections(read_deliveries(spark, data_dir, "points"))
-    features = features.withColumns(geojson.camera_properties())
-    features = _reject(features, "point_id IS NULL", "no_point_id")
-    features = _reject(features, "geometry_type IS DISTINCT FROM 'Point'", "not_a_point")
-    delivered = load(features, folder, "camera_corrections")
+    features = geojson.read_cameras(read_deliveries(spark, data_dir, "points"))
     changes = merging.latest_per_key(
-        delivered.withColumn("geometry", F.expr("geometry[0][0][0]")),
+        load(features, folder, "camera_corrections"),
         ["point_id"],
         [*LATEST_FILE, "feature_no"],
         ["site", "direction", "geometry"],
@@ -112,8 +106,3 @@ def apply_camera_corrections(
     return cameras.join(matches, "point_id", "left").selectExpr(
         "point_id", "site", "direction", *position, "road_id", "origin"
     )
-
-
-def _reject(records: DataFrame, condition: str, reason: str) -> DataFrame:
-    """Give ``reason`` to the records that meet ``condition`` and have none yet."""
-    return records.withColumn("reason", F.expr(f"nvl(reason, IF({condition}, '{reason}', NULL))"))

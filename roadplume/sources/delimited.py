@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions import calendar
 from roadplume.functions.formulas import with_costly_column
-from roadplume.parallel import spread
-from roadplume.sources.deliveries import decode_files
+from roadplume.sources.deliveries import decode_files, reject
 
 
 class Field(NamedTuple):
@@ -40,13 +39,18 @@ CONGESTION_FIELDS = (
     Field("cong", "cong", "double"),
     Field("norm_cong", "norm_cong", "double"),
 )
+VOLUME_FIELDS = (
+    *_ROAD_HOUR_FIELDS,
+    Field("小型汽车号牌", "small", "bigint"),
+    Field("大型汽车号牌", "large", "bigint"),
+)
 
 # A quote opens a field only if it is properly closed, so a stray one spoils no other record.
 _QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\r?\z)'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = f"(?>{_QUOTED}|{_BARE})"
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_RECORD = rf'[^"\r\n]++(?=\r?\n)|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
+_RECORDS_PER_CHUNK = 10_000
 
 
 def read_emissions(files: DataFrame) -> DataFrame:
@@ -54,6 +58,11 @@ def read_emissions(files: DataFrame) -> DataFrame:
     return read_csv(files.where(F.col("path").endswith(".csv")), EMISSION_FIELDS, "GB18030")
 
 
+def read_volumes(files: DataFrame) -> DataFrame:
+    """Vehicles per road and hour from the ``.csv`` files among ``files``."""
+    return read_csv(files.where(F.col("path").endswith(".csv")), VOLUME_FIELDS)
+
+
 def read_congestion(files: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
     """The files named ``congestion_YYYY_MM.csv``; those of other months are not parsed."""
     stamps = r"\d{4}_\d\d"
@@ -63,39 +72,40 @@ def read_congestion(files: DataFrame, months: Sequence[str] | None = None) -> Da
     return read_csv(named, CONGESTION_FIELDS)
 
 
+def require_key(records: DataFrame) -> DataFrame:
+    """Give a ``reason`` to the hourly records that lack part of their road-hour."""
+    keyless = " OR ".join(f"{name} IS NULL" for name in calendar.ROAD_HOUR)
+    return reject(records, keyless, "incomplete_key")
+
+
 def read_csv(files: DataFrame, fields: Sequence[Field], charset: str = "UTF-8") -> DataFrame:
     """One row per record, with ``path``, ``modified_at``, the ``fields`` and a ``reason``.
 
     An empty field, a NaN and a column that a file lacks are null. A record with the wrong number
     of fields or an unreadable number has a ``reason`` and its original ``text``.
     """
-    records = _records(_decoded(spread(files, "path"), charset), fields)
-    values = F.expr(f"regexp_extract_all(concat(',', record), r',({_FIELD})', 1)")
-    texts = with_costly_column(records, "values", values).selectExpr(
+    records = _records(_decoded(files, charset), fields)
+    texts = with_costly_column(records, "values", F.expr(_values("record"))).selectExpr(
         "path",
         "modified_at",
         "record",
         "size(values) = n_headings AS complete",
-        *[
-            f"nullif({_unquoted(f'get(values, positions[{i}])')}, '') AS {field.name}"
-            for i, field in enumerate(fields)
-        ],
+        *[f"get(values, positions[{i}]) AS {field.name}_text" for i, field in enumerate(fields)],
     )
     faults = " ".join(
-        f"WHEN lower(trim({field.name})) != 'nan' AND {_typed(field)} IS NULL"
-        f" THEN 'bad_{field.name}'"
-        for field in fields
-        if field.type != "string"
+        f"WHEN {name} IS NULL AND lower({name}_text) NOT IN ('', 'nan') THEN 'bad_{name}'"
+        for _, name, _ in fields
     )
-    judged = texts.selectExpr(
-        "*", f"CASE WHEN NOT complete THEN 'wrong_field_count' {faults} END AS reason"
-    )
-    return judged.selectExpr(
-        "path",
-        "modified_at",
-        *[f"{_typed(field)} AS {field.name}" for field in fields],
-        "reason",
-        "IF(reason IS NULL, NULL, record) AS text",
+    return (
+        texts.selectExpr("*", *[f"{_typed(field)} AS {field.name}" for field in fields])
+        .selectExpr("*", f"CASE WHEN NOT complete THEN 'wrong_field_count' {faults} END AS reason")
+        .selectExpr(
+            "path",
+            "modified_at",
+            *[field.name for field in fields],
+            "reason",
+            "IF(reason IS NULL, NULL, record) AS text",
+        )
     )
 
 
@@ -112,16 +122,22 @@ def _decoded(files: DataFrame, charset: str) -> DataFrame:
 
 
 def _records(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per record, with its file's ``n_headings`` and the ``positions`` of the fields."""
+    """One row per record, with its file's ``n_headings`` and the ``positions`` of the fields.
+
+    Records are dealt out in chunks, so that many tasks share the work on one large file.
+    """
     lines = F.expr(rf"regexp_extract_all(regexp_replace(text, r'^\uFEFF', ''), r'{_RECORD}', 0)")
-    header = f"regexp_extract_all(concat(',', get(lines, 0)), r',({_FIELD})', 1)"
     wanted = F.lit([field.heading for field in fields])
+    chunks = f"""transform(sequence(1, greatest(size(lines), 1), {_RECORDS_PER_CHUNK}),
+                           done -> slice(lines, done + 1, {_RECORDS_PER_CHUNK}))"""
     return (
         with_costly_column(texts, "lines", lines)
-        .selectExpr("*", f"transform({header}, name -> {_unquoted('name')}) AS headings")
+        .selectExpr("*", f"{_values('get(lines, 0)')} AS headings")
         .withColumn("positions", F.transform(wanted, _position_among_headings))
         .selectExpr("path", "modified_at", "lines", "positions", "size(headings) AS n_headings")
-        .selectExpr("* EXCEPT (lines)", "explode(slice(lines, 2, size(lines))) AS record")
+        .selectExpr("* EXCEPT (lines)", f"posexplode({chunks}) AS (chunk_no, chunk)")
+        .repartition("path", "chunk_no")
+        .selectExpr("* EXCEPT (chunk_no, chunk)", "explode(chunk) AS record")
     )
 
 
@@ -129,14 +145,18 @@ def _position_among_headings(heading: Column) -> Column:
     return (F.array_position("headings", heading) - 1).cast("int")
 
 
-def _unquoted(value: str) -> str:
-    return f"""IF(length({value}) > 1 AND startswith({value}, '"') AND endswith({value}, '"'),
-                  replace(substr({value}, 2, length({value}) - 2), '""', '"'), {value})"""
+def _values(record: str) -> str:
+    """SQL for a record's fields without their quotes; most records need only a plain split."""
+    unquoted = """IF(startswith(v, '"') AND endswith(v, '"') AND v != '"',
+                     replace(substr(v, 2, length(v) - 2), '""', '"'), v)"""
+    found = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    return f"""IF(contains({record}, '"'), transform({found}, v -> {unquoted}),
+                  split({record}, ','))"""
 
 
 def _typed(field: Field) -> str:
-    """SQL for the field's value, null if its text does not fit its type."""
-    value = f"try_cast({field.name} AS {field.type})"
+    """SQL for the field's value, null if its text is empty or does not fit its type."""
+    text = f"{field.name}_text"
     # A cast to double would also accept words such as "inf" and suffixes as in "1d".
-    plain_number = f"IF({field.name} RLIKE r'{_NUMBER}', {value}, NULL)"
-    return plain_number if field.type == "double" else value
+    usable = f"right(rtrim({text}), 1) <= '9'" if field.type == "double" else "true"
+    return f"IF({text} != '' AND {usable}, try_cast({text} AS {field.type}), NULL)"

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +69,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reject(records: DataFrame, condition: str, reason: str) -> DataFrame:
+    """Give ``reason`` to the records that meet the SQL ``condition`` and have none yet."""
+    return records.withColumn("reason", F.expr(f"nvl(reason, IF({condition}, '{reason}', NULL))"))
+
+
 def separate(records: DataFrame) -> Scan:
     """Split a reader's output by its ``reason`` column, which is null for a good row.
 

@@ -15,6 +15,7 @@ from roadplume.functions.formulas import let, quoted, with_costly_column
 from roadplume.functions.values import strict_json, whole_number
 from roadplume.operators.layers import nesting
 from roadplume.parallel import spread
+from roadplume.sources.deliveries import reject
 
 # How many arrays surround a position in each type's coordinates.
 _NESTING = {"Point": 0, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
@@ -47,6 +48,14 @@ def read_collections(files: DataFrame) -> DataFrame:
     ).drop("feature")
 
 
+def read_cameras(files: DataFrame) -> DataFrame:
+    """Features as cameras with a point ``geometry``; one without id or point has a ``reason``."""
+    features = read_collections(files).withColumns(camera_properties())
+    features = reject(features, "point_id IS NULL", "no_point_id")
+    features = reject(features, "geometry_type IS DISTINCT FROM 'Point'", "not_a_point")
+    return features.withColumn("geometry", F.expr("get(flatten(flatten(geometry)), 0)"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``feature`` texts that ``write_layer`` wrote, with any partition columns."""
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "feature")

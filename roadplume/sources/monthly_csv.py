@@ -39,14 +39,18 @@ def write_months(rows: DataFrame, path: str, months: Sequence[str] | None = None
             **{name: nan_to_null(quoted(name)) for name in doubles},
         }
     )
-    stale = {m for m in months or () if storage.exists(rows.sparkSession, _folder(path, m))}
-    if stale:
-        stale -= {row.period for row in labelled.select("period").distinct().collect()}
+    # A month that is rewritten loses this mark along with its old files.
+    spark = rows.sparkSession
+    folders = [_folder(path, month) for month in months or ()]
+    marks = {folder: f"{folder}/_outdated" for folder in folders if storage.exists(spark, folder)}
+    for mark in marks.values():
+        storage.write_json(spark, mark, True)
 
     options = {**_DIALECT, "maxRecordsPerFile": _ROWS_PER_FILE, "partitionOverwriteMode": "dynamic"}
     labelled.write.options(**options).partitionBy("period").csv(path, mode="overwrite")
-    for month in stale:
-        rows.limit(0).write.options(**_DIALECT).csv(_folder(path, month), mode="overwrite")
+    for folder, mark in marks.items():
+        if storage.exists(spark, mark):
+            rows.limit(0).write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
 def read_months(
@@ -56,7 +60,11 @@ def read_months(
     has_text = any(field.dataType == StringType() for field in schema)
     # With a null marker that no text can equal, a bare empty field is null and "" stays empty.
     reader = spark.read.options(
-        **_DIALECT, multiLine=has_text, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        **_DIALECT,
+        multiLine=has_text,
+        nullValue=uuid.uuid4().hex,
+        enforceSchema=False,
+        mode="FAILFAST",
     )
     rows = reader.schema(StructType([*schema, StructField("period", StringType())])).csv(path)
     if months is not None:

@@ -37,10 +37,21 @@ class PartitionedTable:
         """Those of ``partitions`` that have been written."""
         return [p for p in partitions if storage.exists(self.spark, self._folder(p))]
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has. Writing the same rows again changes nothing."""
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+    def partitions(self, **fixed: int) -> list[Partition]:
+        """All written partitions, or those with the ``fixed`` values, from the folder names."""
+        levels = [f"{name}={fixed.get(name, '*')}" for name in self.partition_by]
+        folders = storage.matching(self.spark, "/".join([self.path, *levels]))
+        named = [folder.split("/")[-len(levels) :] for folder in folders]
+        return sorted(tuple(int(name.partition("=")[2]) for name in names) for names in named)
+
+    def write(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that ``rows`` has. Writing the same rows again changes nothing.
+
+        ``rebalance`` spends a shuffle on giving each partition few files of a good size.
+        """
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def merge(self, rows: DataFrame, keys: DataFrame, partitions: Sequence[Partition]) -> None:

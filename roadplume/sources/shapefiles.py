@@ -3,10 +3,10 @@
 import codecs
 import struct
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.geometry import POLYGONS
@@ -24,6 +24,12 @@ _FILE_CODE = 9994
 _HEADER_BYTES = 100
 
 
+class _Field(NamedTuple):
+    name: str
+    is_numeric: bool
+    place: slice
+
+
 def read_roads(files: DataFrame) -> DataFrame:
     """One row per road record: ``road_id``, ``road_name``, ``road_class`` and its lines."""
     return read_shapefiles(files, "line").withColumns(
@@ -35,6 +41,13 @@ def read_roads(files: DataFrame) -> DataFrame:
     )
 
 
+def numeric_attributes(records: DataFrame) -> dict[str, Column]:
+    """A double column for each numeric field that the files have, except the id."""
+    fields = records.select(F.explode("numeric_fields")).distinct().collect()
+    names = sorted({name for (name,) in fields} - {"OBJECTID"})
+    return {name: F.col("attributes")[name].try_cast("double") for name in names}
+
+
 def read_zones(files: DataFrame) -> DataFrame:
     """One row per district record: its name as ``region_id`` and its polygons."""
     return read_shapefiles(files, "polygon").withColumn("region_id", F.expr("attributes['县']"))
@@ -43,9 +56,10 @@ def read_zones(files: DataFrame) -> DataFrame:
 def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
     """One row per live record of each set of .shp, .shx, .dbf and .cpg files of one name.
 
-    Rows have the .shp's ``path`` and ``modified_at``, ``record_no``, all ``attributes`` as text
-    and a ``geometry`` of the ``shape_type``: ``point``, ``line`` or ``polygon``. A set that is
-    incomplete, damaged or of another type gives one row with a ``reason`` instead.
+    Rows have the .shp's ``path`` and ``modified_at``, ``record_no``, all ``attributes`` as text,
+    the names of the ``numeric_fields``, and a ``geometry`` of the ``shape_type``: ``point``,
+    ``line`` or ``polygon``. A set that is incomplete, damaged or of another type gives one row
+    with a ``reason`` instead.
     """
     member = rf"(?s)^(.*)\.({'|'.join(_MEMBERS)})\z"
     sets = (
@@ -61,7 +75,7 @@ def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
     def decode(*members: bytes | None) -> Iterator[dict[str, Any]]:
         return _records(shape_type, dict(zip(_MEMBERS, members, strict=True)))
 
-    schema = """record_no int, attributes map<string, string>,
+    schema = """record_no int, attributes map<string, string>, numeric_fields array<string>,
                 geometry array<array<struct<x: array<double>, y: array<double>>>>"""
     zipped = "transform(geometry, parts -> transform(parts, part -> arrays_zip(part.x, part.y)))"
     level = {"point": "[0][0][0]", "line": "[0]", "polygon": ""}[shape_type]
@@ -78,7 +92,10 @@ def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict
             raise ValueError(f"the .{kind} is cut off or of another format")
 
     places = struct.iter_unpack(">II", members["shx"][_HEADER_BYTES:])
-    table = _attribute_rows(members["dbf"], _charset(members["cpg"]))
+    charset = _charset(members["cpg"])
+    fields = _fields(members["dbf"], charset)
+    numeric = [field.name for field in fields if field.is_numeric]
+    table = _attribute_rows(members["dbf"], fields, charset)
     for record_no, ((offset, words), attributes) in enumerate(zip(places, table, strict=True), 1):
         if attributes is None:
             continue
@@ -86,7 +103,12 @@ def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict
         parts = _parts(members["shp"][start : start + 2 * words], shape_type)
         groups = _polygons(parts) if shape_type == "polygon" else [parts]
         shape = [[{"x": p[:, 0], "y": p[:, 1]} for p in group] for group in groups if group]
-        yield {"record_no": record_no, "attributes": attributes, "geometry": shape or None}
+        yield {
+            "record_no": record_no,
+            "attributes": attributes,
+            "numeric_fields": numeric,
+            "geometry": shape or None,
+        }
 
 
 def _charset(cpg: bytes) -> str:
@@ -95,27 +117,35 @@ def _charset(cpg: bytes) -> str:
     return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
 
 
-def _attribute_rows(dbf: bytes, charset: str) -> Iterator[dict[str, str | None] | None]:
-    """Each record's fields as text, blank ones as ``None``; ``None`` for a deleted record."""
-    n_records, start, record_size = struct.unpack_from("<4xIHH", dbf)
+def _fields(dbf: bytes, charset: str) -> list[_Field]:
     fields, offset = [], 1
-    for at in range(32, start - 1, 32):
+    for at in range(32, len(dbf), 32):
         if dbf[at] == ord("\r"):
             break
         name, kind, size = struct.unpack_from("<11sc4xB", dbf, at)
-        fields.append((name.split(b"\0")[0].decode(charset), kind, slice(offset, offset + size)))
+        place = slice(offset, offset + size)
+        fields.append(_Field(name.split(b"\0")[0].decode(charset), kind in b"NF", place))
         offset += size
-    if offset > record_size or start + n_records * record_size > len(dbf):
+    return fields
+
+
+def _attribute_rows(
+    dbf: bytes, fields: list[_Field], charset: str
+) -> Iterator[dict[str, str | None] | None]:
+    """Each record's fields as text, blank ones as ``None``; ``None`` for a deleted record."""
+    n_records, start, record_size = struct.unpack_from("<4xIHH", dbf)
+    end = start + n_records * record_size
+    if end > len(dbf) or any(field.place.stop > record_size for field in fields):
         raise ValueError("the .dbf is cut off")
 
-    for at in range(start, start + n_records * record_size, record_size):
+    for at in range(start, end, record_size):
         record = dbf[at : at + record_size]
         if record.startswith(b"*"):
             yield None
             continue
         row = {}
-        for name, kind, place in fields:
-            value = record[place].rstrip(b" ") if kind == b"C" else record[place].strip(b" ")
+        for name, is_numeric, place in fields:
+            value = record[place].strip(b" ") if is_numeric else record[place].rstrip(b" ")
             row[name] = value.decode(charset) or None
         yield row
 

@@ -1,4 +1,8 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder."""
+"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder.
+
+An hourly table may instead be the monthly CSV folder ``<name>`` that another job wrote, so jobs
+follow on from each other when their output folder is the data folder.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +12,7 @@ from pyspark.sql.types import StructType
 from roadplume import storage
 from roadplume.functions import calendar
 from roadplume.functions.geometry import LINES, POINT, POLYGONS
+from roadplume.sources import monthly_csv
 
 ROAD_HOUR_SCHEMA = "road_id bigint, year int, month int, day int, weekday int, hour int"
 
@@ -60,6 +65,9 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, months: Sequence[str] | None = None
 ) -> DataFrame:
     """The declared columns of a table, for the given ``YYYY-MM`` months or for all."""
+    if _is_monthly_csv(spark, data_dir, name):
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return monthly_csv.read_months(spark, f"{data_dir}/{name}", schema, months)
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     # A partitioned folder lists its partition columns last, declared or not.
     table = table.selectExpr(*column_names(name))
@@ -109,13 +117,28 @@ def check_columns(table: DataFrame, schema: str, name: str) -> None:
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Check the stored schemas; reading with a declared one would fill a gap with nulls."""
+    """Check the stored schemas; reading Parquet with a declared one would fill a gap with nulls."""
     for name in names:
-        read_with_attributes(spark, data_dir, name)
+        if _is_monthly_csv(spark, data_dir, name):
+            read_table(spark, data_dir, name).head()
+        else:
+            read_with_attributes(spark, data_dir, name)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
     """A number that changes when a file of these tables does. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([table_path(data_dir, name) for name in names])
+    paths = [
+        f"{data_dir}/{n}" if _is_monthly_csv(spark, data_dir, n) else table_path(data_dir, n)
+        for n in names
+    ]
+    files = reader.load(paths)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def _is_monthly_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return (
+        name in HOURLY_MEASURES
+        and storage.exists(spark, f"{data_dir}/{name}")
+        and not storage.exists(spark, table_path(data_dir, name))
+    )

@@ -46,7 +46,7 @@ def read_counts(files: DataFrame) -> DataFrame:
     return (
         decode_files(workbooks, ["content"], _count_rows, schema)
         .withColumns({"ts": _time(), **{name: whole_number(name) for name in _COUNTS}})
-        .drop("ts_is_serial", "modified_at")
+        .drop("ts_is_serial")
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadplume.functions.calendar import DATE, Date
-from roadplume.operators import periods
 from roadplume.sources.partitioned import PartitionedTable
 
 
@@ -42,19 +41,14 @@ class IncrementalTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the rows of one micro-batch."""
-        arrived = rows.selectExpr("*", f"{batch_id:d}L AS batch_id").persist()
-        try:
-            dates = periods.dates_of(arrived)
-            seen_before = self._journal.existing(dates)
-            self._journal.write(arrived)
-        finally:
-            arrived.unpersist()
+        self._journal.write(rows.selectExpr("*", f"{batch_id:d}L AS batch_id"))
+        dates = [partition[:-1] for partition in self._journal.partitions(batch_id=batch_id)]
         if not dates:
             return
 
         history = self._journal.read(dates)
         touched = history.where(f"batch_id = {batch_id:d}").select(*self._key).distinct()
-        if seen_before:
+        if batch_id > 0:
             history = history.join(touched, self._key, "left_semi")
         self._result.merge(self._compute(history.drop("batch_id"), dates), touched, dates)
 

@@ -21,6 +21,7 @@ ROWS_WITHOUT_DATA = {
     "regression_metrics": 2,
     "calibration_line": 2,
     "emission_mass_balance": 3,
+    "build_tables_from_files": 7,
     "publish_emission_maps": 15,
 }
 

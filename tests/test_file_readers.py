@@ -79,7 +79,8 @@ def test_csv_records_are_either_typed_or_quarantined(spark, charset):
     assert rows_of(scan.rejects, "path", "text") == [("a", record) for record in sorted(bad)]
 
 
-def test_csv_splitting_undoes_any_quoting(spark):
+def test_csv_splitting_undoes_any_quoting(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "_RECORDS_PER_CHUNK", 500)
     rng = random.Random(1)
     names = ["".join(rng.choices('a ,"\r\n\\路', k=rng.randint(1, 9))) for _ in range(2000)]
     names.append('long",\n' * 50_000)
