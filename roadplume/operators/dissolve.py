@@ -7,6 +7,7 @@ merges overlaps as well. Roads without a name are left out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadplume.functions.formulas import quoted
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers, segments
 
@@ -29,16 +30,11 @@ def name_summary(roads: DataFrame, projection: Projection = GAUSS_KRUGER_20) ->
 
 
 def name_attributes(roads: DataFrame) -> DataFrame:
-    """Per name: its lowest ``road_id``, the first known class in id order, and ``n_roads``."""
-    return (
-        roads.where("road_name IS NOT NULL")
-        .groupBy("road_name")
-        .agg(
-            F.expr("min(road_id) AS road_id"),
-            F.expr("min_by(road_class, IF(road_class IS NULL, NULL, road_id)) AS road_class"),
-            F.expr("count(*) AS n_roads"),
-        )
-    )
+    """Per name: its lowest ``road_id``, each attribute's first known value, and ``n_roads``."""
+    attributes = map(quoted, roads.drop("road_name", "road_id", "geometry").columns)
+    firsts = [F.expr(f"min_by({a}, IF({a} IS NULL, NULL, road_id)) AS {a}") for a in attributes]
+    named = roads.where("road_name IS NOT NULL").groupBy("road_name")
+    return named.agg(F.min("road_id").alias("road_id"), *firsts, F.count("*").alias("n_roads"))
 
 
 def dissolve(

@@ -191,10 +191,11 @@ def per_square_km(report: DataFrame, areas: DataFrame, key: str = "region_id") -
     return report.join(areas.select(key, "area_km2"), key).selectExpr(*columns)
 
 
-def apportion(emissions: DataFrame, overlay: DataFrame, key: str) -> DataFrame:
+def apportion(emissions: DataFrame, zones: CrossedZones) -> DataFrame:
     """Share every hourly row among the zones that its road crosses, by length."""
     shares = [f"nanvl({name}, NULL) * ratio AS {name}" for name in MEASURES]
-    return emissions.join(overlay, "road_id").selectExpr(*calendar.ROAD_HOUR, key, "ratio", *shares)
+    pieces = emissions.join(zones.overlay, "road_id")
+    return pieces.selectExpr(*calendar.ROAD_HOUR, zones.key, "ratio", *shares)
 
 
 def daily_zone_totals(emissions: DataFrame, overlay: DataFrame, key: str) -> DataFrame:

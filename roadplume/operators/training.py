@@ -18,6 +18,8 @@ from roadplume.operators.road_features import COMPONENTS, feature_names
 
 TIME_FEATURES = ("weekday", "hour", "cong", "season", "week")
 TARGETS = ("pcu", "small_share")
+# What was measured in a training row; its features and targets follow from these.
+OBSERVED = (*ROAD_HOUR, "cong", "small", "large")
 
 
 def sound_pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def model_features(training: DataFrame) -> list[str]:
 
     The class code is left out where the principal components already hold it.
     """
-    others = {*ROAD_HOUR, *TIME_FEATURES, *TARGETS, "small", "large"}
+    others = {*OBSERVED, *TIME_FEATURES, *TARGETS}
     if set(COMPONENTS) <= set(training.columns):
         others.add("road_class_code")
     return [name for name in training.columns if name not in others] + list(TIME_FEATURES)

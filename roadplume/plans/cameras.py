@@ -9,6 +9,7 @@ from roadplume import storage
 from roadplume.functions import calendar
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, overlay
+from roadplume.operators.matching import SearchWindow
 from roadplume.parallel import run_together
 from roadplume.sources import geojson, monthly_csv, workbooks
 from roadplume.sources.deliveries import read_deliveries
@@ -52,11 +53,15 @@ def roads_within_radius(
 
 
 def clip_to_window(
-    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: SearchWindow = SearchWindow(),
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Each camera's candidate roads with their length in its window, to review a match."""
     cameras, roads = _cameras_and_roads(spark, data_dir)
-    candidates = matching.window_candidates(cameras, roads, projection=projection).drop("pieces")
+    candidates = matching.window_candidates(cameras, roads, window, projection).drop("pieces")
     candidates = storage.materialize(candidates, "candidates")
     winners = matching.longest_candidates(candidates).withColumnRenamed("road_id", "winner")
     return candidates.join(winners, "point_id").selectExpr(
@@ -69,6 +74,7 @@ def match_points_to_roads(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    window: SearchWindow = SearchWindow(),
     projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Give each camera the road that runs longest through its window, and move it onto that.
@@ -76,7 +82,7 @@ def match_points_to_roads(
     Writes all cameras, matched or not, as WGS-84 GeoJSON to ``matched_cameras``.
     """
     cameras, roads = _cameras_and_roads(spark, data_dir)
-    matched = matching.match_points(cameras, roads, projection=projection)
+    matched = matching.match_points(cameras, roads, window, projection)
     matched = storage.materialize(matched, "matched")
     folder = storage.output_folder(spark, output_dir)
     geojson.write_layer(matched, f"{folder}/matched_cameras", mode="overwrite")

@@ -1,7 +1,7 @@
 """Jobs that load delivered files into tables.
 
-Each stores what it decoded under its own name in the output folder, and beside it, under
-``quarantine``, the path and reason of every file or record that it could not use.
+Each stores all that it decoded in the output folder, where the usable rows are those without a
+``reason``. The others are also listed under ``quarantine``, with their path and original text.
 """
 
 from collections.abc import Sequence

@@ -45,7 +45,8 @@ def publish_emission_maps(
     """
     roads = read_table(spark, data_dir, "roads")
     districts = read_with_attributes(spark, data_dir, "districts")
-    sums = EmissionSums.of(read_table(spark, data_dir, "emissions"), emissions.NAMED_ROAD_UNIT)
+    rows = read_table(spark, data_dir, "emissions", settings.months)
+    sums = EmissionSums.of(rows, emissions.NAMED_ROAD_UNIT)
     monthly, hourly, *base_layers = run_together(
         spark,
         [

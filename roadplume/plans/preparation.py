@@ -127,7 +127,7 @@ def model_targets(
 ) -> DataFrame:
     """The congested, counted road-hours that the models learn from, with both targets."""
     rows = ModelInputs.read(spark, data_dir, months, pca=False).learning_rows()
-    return rows.select(*ROAD_HOUR, "cong", "small", "large", *training.TARGETS)
+    return rows.select(*training.OBSERVED, *training.TARGETS)
 
 
 def prediction_scaffold(
@@ -135,7 +135,7 @@ def prediction_scaffold(
 ) -> DataFrame:
     """Every road in every hour of every counted date, with its calendar features."""
     volumes = read_table(spark, data_dir, "road_volumes", months)
-    return training.scaffold(read_table(spark, data_dir, "roads"), volumes)
+    return training.scaffold(spread(read_table(spark, data_dir, "roads"), "road_id"), volumes)
 
 
 def standardize(
@@ -164,7 +164,7 @@ def train_test_split(
     test_fraction: float = ForestSettings.test_fraction,
     seed: int = ForestSettings.seed,
 ) -> DataFrame:
-    """The learning rows, each marked ``train`` or ``test`` at random but repeatably."""
+    """The learning rows marked ``train`` or ``test`` at random, as the models split them."""
     rows = model_targets(spark, data_dir).drop(*training.TARGETS)
     return sampling.split(rows, test_fraction, seed)
 

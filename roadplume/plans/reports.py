@@ -1,6 +1,7 @@
 """Jobs that report NOx emissions per grid cell, district and road name."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ from roadplume.sources.tables import read_table
 
 @dataclass(frozen=True)
 class MapSettings:
-    """The grid and projection of the maps, and how their reports are scaled and labelled.
+    """The months, grid and projection of the maps, and how their reports are scaled and labelled.
 
     The day reports cover ``days`` typical days of each type; 1 gives kilograms per day.
     ``profile_date`` is stamped on the hourly profiles and filters nothing.
     """
 
+    months: Sequence[str] | None = None
     cell_width: float = CELL_SIZE_M
     cell_height: float = CELL_SIZE_M
     days: float = emissions.DAYS_PER_YEAR
@@ -35,21 +37,25 @@ class MapSettings:
         """The grid of these settings that covers ``roads``."""
         return Grid.covering(roads, self.cell_width, self.cell_height, self.projection)
 
+    def cells_over(self, roads: DataFrame) -> CrossedZones:
+        """That grid's cells as the zones of a report."""
+        return CrossedZones(overlay.overlay_grid(roads, self.grid_over(roads)), "grid_id")
+
 
 def apportion_by_length(
     spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
 ) -> DataFrame:
     """Every road-hour's emissions shared among the grid cells that the road crosses."""
-    _, cells = _by_cell(spark, data_dir, settings)
-    return emissions.apportion(read_table(spark, data_dir, "emissions"), cells.overlay, cells.key)
+    hourly = read_table(spark, data_dir, "emissions", settings.months)
+    return emissions.apportion(hourly, settings.cells_over(read_table(spark, data_dir, "roads")))
 
 
 def apportion_by_district(
     spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
 ) -> DataFrame:
     """Every road-hour's emissions shared among the districts that the road crosses."""
-    _, zones = _by_district(spark, data_dir, settings)
-    return emissions.apportion(read_table(spark, data_dir, "emissions"), zones.overlay, zones.key)
+    hourly = read_table(spark, data_dir, "emissions", settings.months)
+    return emissions.apportion(hourly, _districts(spark, data_dir, settings))
 
 
 def grid_year_total(
@@ -125,7 +131,7 @@ def road_year_total(
     Writes them with each name's geometry as WGS-84 GeoJSON to ``road_year_total``, and the grid
     over the roads, in metres, to ``grid``.
     """
-    sums, names = _by_name(spark, data_dir)
+    sums, names = _by_name(spark, data_dir, settings)
     folder = storage.output_folder(spark, output_dir)
 
     def write_totals() -> DataFrame:
@@ -145,19 +151,21 @@ def road_day_average(
     spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
 ) -> DataFrame:
     """Kilograms of NOx from typical weekdays and weekend days per road name."""
-    return emissions.day_average(*_by_name(spark, data_dir), settings.days)
+    return emissions.day_average(*_by_name(spark, data_dir, settings), settings.days)
 
 
-def road_peak_hour_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_peak_hour_average(
+    spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
+) -> DataFrame:
     """Grams of NOx in a typical morning and evening peak hour per road name."""
-    return emissions.peak_hour_average(*_by_name(spark, data_dir))
+    return emissions.peak_hour_average(*_by_name(spark, data_dir, settings))
 
 
 def road_hourly_profile(
     spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
 ) -> DataFrame:
     """Grams of NOx in each hour of a typical weekday and weekend day per road name."""
-    return emissions.hourly_profile(*_by_name(spark, data_dir), settings.profile_date)
+    return emissions.hourly_profile(*_by_name(spark, data_dir, settings), settings.profile_date)
 
 
 def emission_mass_balance(
@@ -168,10 +176,9 @@ def emission_mass_balance(
     Unknown roads and length outside all districts are lost; a road that is reported under two
     names is counted twice.
     """
-    sums, names = _by_name(spark, data_dir)
+    sums, names = _by_name(spark, data_dir, settings)
     sums = EmissionSums(sums.unit, storage.materialize(sums.monthly, "monthly"), sums.hourly)
-    _, cells = _by_cell(spark, data_dir, settings)
-    _, districts = _by_district(spark, data_dir, settings)
+    cells, districts = settings.cells_over(names.roads), _districts(spark, data_dir, settings)
 
     def mapped(layer: str, zones: Zones) -> DataFrame:
         return emissions.year_total(sums, zones).selectExpr(
@@ -210,25 +217,31 @@ def emission_hotspots(
     )
 
 
+def _districts(spark: SparkSession, data_dir: str, settings: MapSettings) -> CrossedZones:
+    lengths = spatial.overlay_regions(spark, data_dir, projection=settings.projection)
+    return CrossedZones(storage.materialize(lengths, "overlay"), "region_id")
+
+
 def _by_cell(
     spark: SparkSession, data_dir: str, settings: MapSettings
 ) -> tuple[EmissionSums, CrossedZones]:
-    roads = read_table(spark, data_dir, "roads")
-    cells = CrossedZones(overlay.overlay_grid(roads, settings.grid_over(roads)), "grid_id")
-    return EmissionSums.of(read_table(spark, data_dir, "emissions")), cells
+    hourly = read_table(spark, data_dir, "emissions", settings.months)
+    return EmissionSums.of(hourly), settings.cells_over(read_table(spark, data_dir, "roads"))
 
 
 def _by_district(
     spark: SparkSession, data_dir: str, settings: MapSettings
 ) -> tuple[EmissionSums, CrossedZones]:
-    lengths = spatial.overlay_regions(spark, data_dir, projection=settings.projection)
-    districts = CrossedZones(storage.materialize(lengths, "overlay"), "region_id")
-    return EmissionSums.of(read_table(spark, data_dir, "emissions")), districts
+    hourly = read_table(spark, data_dir, "emissions", settings.months)
+    return EmissionSums.of(hourly), _districts(spark, data_dir, settings)
 
 
-def _by_name(spark: SparkSession, data_dir: str) -> tuple[EmissionSums, RoadNames]:
+def _by_name(
+    spark: SparkSession, data_dir: str, settings: MapSettings
+) -> tuple[EmissionSums, RoadNames]:
+    hourly = read_table(spark, data_dir, "emissions", settings.months)
     names = RoadNames(read_table(spark, data_dir, "roads"))
-    return EmissionSums.of(read_table(spark, data_dir, "emissions"), names.unit), names
+    return EmissionSums.of(hourly, names.unit), names
 
 
 def _density(report: DataFrame, data_dir: str, settings: MapSettings) -> DataFrame:

@@ -1,8 +1,9 @@
 """Each road's yearly NOx estimate, brought up to date as monthly batches arrive."""
 
 import hashlib
-import uuid
-from collections.abc import Sequence
+import time
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions import calendar
-from roadplume.operators import emissions, periods
+from roadplume.operators import emissions
 from roadplume.operators.emissions import MEASURES, EmissionSums
 from roadplume.parallel import run_together
 from roadplume.sources.stages import Stages
@@ -28,32 +29,49 @@ def refresh_year_totals(
 ) -> DataFrame:
     """Add new months to each road's yearly NOx estimate, keeping the estimate after each month.
 
-    By default the months that ``output_dir`` does not have yet are added. Naming ``months`` takes
-    those afresh, in place of what they contributed before. A month's emissions are reduced once
-    to ``month_totals``; the estimates in ``running_totals`` are then rolled forward from there, so
-    no earlier month's emissions are read again and a stopped run goes on where it was.
+    A month is taken in if ``output_dir`` lacks it or one of its files is newer than the last run,
+    and it replaces what it contributed before. ``months`` takes exactly those afresh instead.
+    Each month is reduced once to ``month_totals`` and the estimates in ``running_totals`` are
+    rolled forward from there, so no earlier month's emissions are read again and a stopped run
+    goes on where it was.
     """
     folder = storage.output_folder(spark, output_dir)
     hourly = read_table(spark, data_dir, "emissions")
-    # Each run is a version of its own, by which the estimates notice a replaced month.
-    contributions = Stages(spark, f"{folder}/month_totals", uuid.uuid4().hex)
-    unseen = ~calendar.in_months(_versions(contributions))
-    due = unseen if months is None else calendar.in_months(months)
-    summary = storage.materialize(EmissionSums.of(hourly.where(due)).monthly, "monthly")
+    contributions = Stages(spark, f"{folder}/month_totals")
     if months is None:
-        months = [calendar.format_month(*month) for month in periods.months_of(summary)]
-
-    def store_month(month: str) -> None:
-        own = summary.where(calendar.in_months([month]))
-        contributions.table(month, lambda: emissions.totals(own, emissions.ROAD_UNIT))
-
-    run_together(spark, [partial(store_month, month) for month in set(months)])
+        progress = f"{contributions.folder}/_read_until.json"
+        read_until = storage.read_json(spark, progress) or 0
+        arrivals = _arrivals(hourly, _versions(contributions), read_until)
+        _store_months(hourly, arrivals, contributions)
+        storage.write_json(spark, progress, max([read_until, *arrivals.values()]))
+    else:
+        _store_months(hourly, dict.fromkeys(months, time.time_ns()), contributions)
     running = _roll_forward(contributions, f"{folder}/running_totals")
     return emissions.convert_grams(running, "t", emissions.TONNES_A_YEAR_PER_DAILY_GRAM)
 
 
+def _arrivals(hourly: DataFrame, known: Iterable[str], read_until: int) -> dict[str, int]:
+    """The months that are new or have new files, each with the time of its latest file."""
+    stamped = hourly.withColumn("written", F.expr("unix_millis(_metadata.file_modification_time)"))
+    # As two filters, each can skip whole files.
+    due = stamped.where(~calendar.in_months(known)).union(stamped.where(f"written > {read_until}"))
+    return dict(due.groupBy(calendar.month_label()).max("written").collect())
+
+
+def _store_months(hourly: DataFrame, deliveries: dict[str, int], contributions: Stages) -> None:
+    """Reduce the months in one pass, and store each under the version of its delivery."""
+    rows = hourly.where(calendar.in_months(deliveries))
+    summary = storage.materialize(EmissionSums.of(rows).monthly, "monthly")
+
+    def store(month: str) -> None:
+        own = emissions.totals(summary.where(calendar.in_months([month])), emissions.ROAD_UNIT)
+        replace(contributions, version=str(deliveries[month])).table(month, lambda: own)
+
+    run_together(hourly.sparkSession, [partial(store, month) for month in deliveries])
+
+
 def _versions(contributions: Stages) -> dict[str, str]:
-    """The finished months in calendar order, each with the run that delivered it."""
+    """The finished months in calendar order, each with the version of its delivery."""
     months = storage.list_names(contributions.spark, contributions.folder)
     versions = {month: contributions.finished_version(month) for month in months}
     return {month: version for month, version in versions.items() if version}

@@ -25,10 +25,9 @@ def modelled_grid_year_total(
     Lower factors show where a cleaner fleet would help most.
     """
     hourly = traffic.flows_to_emissions(
-        spark, data_dir, factors=factors, projection=settings.projection
+        spark, data_dir, months=settings.months, factors=factors, projection=settings.projection
     )
-    roads = read_table(spark, data_dir, "roads")
-    cells = CrossedZones(overlay.overlay_grid(roads, settings.grid_over(roads)), "grid_id")
+    cells = settings.cells_over(read_table(spark, data_dir, "roads"))
     return emissions.year_total(EmissionSums.of(hourly), cells)
 
 
@@ -46,6 +45,6 @@ def planned_zone_density(
     plans = storage.materialize(latest, "plans")
     roads = read_table(spark, data_dir, "roads")
     lengths = overlay.overlay_regions(roads, plans, projection=settings.projection)
-    sums = EmissionSums.of(read_table(spark, data_dir, "emissions"))
+    sums = EmissionSums.of(read_table(spark, data_dir, "emissions", settings.months))
     yearly = emissions.year_total(sums, CrossedZones(lengths, "region_id"))
     return emissions.per_square_km(yearly, layers.measure_polygons(plans, settings.projection))

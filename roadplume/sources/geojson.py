@@ -14,12 +14,13 @@ from roadplume.functions import geometry
 from roadplume.functions.formulas import let, quoted, with_costly_column
 from roadplume.functions.values import strict_json, whole_number
 from roadplume.operators.layers import nesting
-from roadplume.parallel import spread
 from roadplume.sources.deliveries import reject
 
 # How many arrays surround a position in each type's coordinates.
 _NESTING = {"Point": 0, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 _FEATURE = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
+# The features of one large file are shared among tasks in chunks of this many.
+_FEATURES_PER_CHUNK = 1_000
 
 
 def read_collections(files: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def read_collections(files: DataFrame) -> DataFrame:
     """
     text = r"regexp_replace(try_validate_utf8(string(content)), r'^\uFEFF', '')"
     collections = with_costly_column(
-        spread(files.where(F.col("path").endswith(".geojson")), "path"),
+        files.where(F.col("path").endswith(".geojson")),
         "collection",
         strict_json(text, "struct<type: string, features: array<string>>"),
     ).selectExpr(
@@ -43,9 +44,9 @@ def read_collections(files: DataFrame) -> DataFrame:
     ).selectExpr(
         "* EXCEPT (features)", "posexplode(coalesce(features, array(NULL))) AS (position, feature)"
     )
-    return parse_features(
-        features.selectExpr("* EXCEPT (position)", "position + 1 AS feature_no")
-    ).drop("feature")
+    numbered = features.selectExpr("* EXCEPT (position)", "position + 1 AS feature_no")
+    dealt_out = numbered.repartition("path", F.expr(f"feature_no DIV {_FEATURES_PER_CHUNK}"))
+    return parse_features(dealt_out).drop("feature")
 
 
 def read_cameras(files: DataFrame) -> DataFrame:

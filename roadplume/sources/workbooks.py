@@ -88,7 +88,7 @@ def _sheets(book: zipfile.ZipFile) -> Iterator[tuple[str, str]]:
     links = _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
     for sheet in _elements(book, "xl/workbook.xml", "sheet"):
-        attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+        attributes = {_local(name): value for name, value in sheet.attrib.items()}
         part = posixpath.normpath(posixpath.join("/xl", targets[attributes["id"]]))
         yield attributes["name"], part.lstrip("/")
 
@@ -105,10 +105,8 @@ def _rows(
             address = cell.get("r")
             position = _column_number(address) if address else position + 1
             kind = cell.get("t", "n")
-            text = cell.findtext("{*}v")
-            if kind == "inlineStr":
-                text = "".join(map(_rich_text, cell.iterfind("{*}is")))
-            elif kind == "s" and text:
+            text = _rich_text(cell)
+            if kind == "s" and text:
                 text = strings[int(text)]
             if text:
                 cells[position] = _Cell(text, kind == "n")
@@ -119,15 +117,26 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTre
     """Stream a part's elements of one kind, so that a large sheet is never held as a tree."""
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if _local(element.tag) == tag:
                 yield element
                 element.clear()
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    """A string's text over all its formatting runs, without its phonetic guides."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(run.text or "" for run in runs)
+def _rich_text(element: ElementTree.Element) -> str:
+    """The text of a cell or string over all its runs, without formulas and phonetic guides."""
+    text = ""
+    for child in element:
+        tag = _local(child.tag)
+        if tag in ("v", "t"):
+            text += child.text or ""
+        elif tag in ("is", "r"):
+            text += _rich_text(child)
+    return text
+
+
+def _local(name: str) -> str:
+    """An XML name without its namespace, which differs between editions of the format."""
+    return name.rpartition("}")[2]
 
 
 def _column_number(address: str) -> int:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from roadplume import storage
 from roadplume.functions import traffic
 from roadplume.functions.calendar import DATE, MONTH, ROAD_DAY, ROAD_HOUR, Date
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import emissions, overlay, road_features, training
 from roadplume.operators.forest import ForestSettings
+from roadplume.operators.grid import CELL_SIZE_M, Grid
 from roadplume.plans.network import stored_models
 from roadplume.plans.preparation import ModelInputs
-from roadplume.plans.reports import MapSettings
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_stream, read_table
 from roadplume.streaming.incremental import IncrementalTable, run
@@ -49,7 +50,9 @@ def stream_grid_daily_emissions(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
-    settings: MapSettings = MapSettings(),
+    width: float = CELL_SIZE_M,
+    height: float = CELL_SIZE_M,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Keep each grid cell's daily NOx in ``cell_days`` up to date as emissions arrive.
 
@@ -58,7 +61,8 @@ def stream_grid_daily_emissions(
     path = f"{storage.output_folder(spark, output_dir)}/cell_days"
     roads = read_table(spark, data_dir, "roads")
     lengths = Stages(spark, f"{path}_inputs").table(
-        "overlay", lambda: overlay.overlay_grid(roads, settings.grid_over(roads))
+        "overlay",
+        lambda: overlay.overlay_grid(roads, Grid.covering(roads, width, height, projection)),
     )
     hourly = read_stream(spark, data_dir, "emissions")
     cell_day = ["grid_id", *DATE]

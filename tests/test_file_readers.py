@@ -42,6 +42,21 @@ def test_sheets_are_stacked_by_heading(spark, shared):
     ]
 
 
+def test_formatting_runs_formulas_and_cells_without_address(spark):
+    sheet = """<worksheet><sheetData>
+        <row><c t="inlineStr"><is><t>卡口名称</t></is></c><c t="str"><v>交通流量</v></c></row>
+        <row><c t="s"><v>0</v></c><c><f>6*7</f><v>42</v></c></row></sheetData></worksheet>"""
+    runs = "<r><rPr/><t>North </t></r><r><t>gate</t></r><rPh><t>guide</t></rPh>"
+    parts = {
+        "xl/workbook.xml": '<workbook><sheets><sheet name="s" id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<all><Relationship Id="a" Target="/xl/one.xml"/></all>',
+        "xl/sharedStrings.xml": f"<sst><si>{runs}</si></sst>",
+        "xl/one.xml": sheet,
+    }
+    rows = workbooks.read_counts(files(spark, {"a.xlsx": archive(parts)}))
+    assert rows_of(rows, "row_no", "site", "total") == [(2, "North gate", 42)]
+
+
 def test_a_damaged_workbook_gives_no_rows_at_all(spark):
     sound = workbook({"s": [["卡口名称"], ["a"]]})
     delivered = {

@@ -17,7 +17,7 @@ A, B, C = (0, 0), (30, 40), (30, 100)
 
 def test_only_identical_lines_are_gathered_once(spark):
     roads = [
-        road(5, [A, B], [B, C], name="High St", road_class="rd01"),
+        (*road(5, [A, B], [B, C], name="High St", road_class="rd01"), 7.5, 50.0),
         road(3, [A, B], name="High St"),
         road(4, [B, A], name="High St", road_class="rd04"),
         road(6, [A, B], name="High St "),
@@ -27,9 +27,9 @@ def test_only_identical_lines_are_gathered_once(spark):
     ]
     layer = frame(spark, "roads", roads)
     assert rows_of(dissolve.name_summary(layer, METRES)) == [
-        ("", 7, None, 2, 0, 0, 0),
-        ("High St", 3, "rd04", 3, 3, 6, 160),
-        ("High St ", 6, None, 1, 1, 2, 50),
+        ("", 7, None, None, None, 2, 0, 0, 0),
+        ("High St", 3, "rd04", 7.5, 50, 3, 3, 6, 160),
+        ("High St ", 6, None, None, None, 1, 1, 2, 50),
     ]
     assert rows_of(dissolve.dissolve(layer), "road_name", "part_no", "geometry") == [
         ("", 1, []),

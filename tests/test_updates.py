@@ -5,7 +5,19 @@ import pytest
 
 from roadplume.plans import running_totals, running_totals_sql, updates
 from roadplume.sources.partitioned import PartitionedTable
-from tests.builders import METRES, NAN, NOON, at, data_folder, frame, line, point, road, shapefile
+from tests.builders import (
+    METRES,
+    NAN,
+    NOON,
+    add_file,
+    at,
+    data_folder,
+    frame,
+    line,
+    point,
+    road,
+    shapefile,
+)
 from tests.comparing import assert_same_rows, file_stamps, rows_of, run_sql
 
 LATER = NOON + datetime.timedelta(hours=1)
@@ -127,6 +139,17 @@ def test_months_can_arrive_alone_out_of_order_and_again(spark, tmp_path):
     assert file_stamps(tmp_path / "running_totals" / "2020-09") == september
 
 
+def test_a_late_file_brings_its_month_up_to_date(spark, tmp_path):
+    data = data_folder(tmp_path, emissions=SEPTEMBER + NOVEMBER + MARCH)
+    running_totals.refresh_year_totals(spark, data, tmp_path)
+    march = file_stamps(tmp_path / "month_totals" / "2021-03")
+    add_file(data, "emissions", [grams(1, "2020-11-01", 3), grams(4, "2020-11-02", 8)])
+    expected = run_sql(data, running_totals_sql.REFRESH_YEAR_TOTALS)
+    for _ in range(2):
+        assert_same_rows(running_totals.refresh_year_totals(spark, data, tmp_path), expected)
+    assert file_stamps(tmp_path / "month_totals" / "2021-03") == march
+
+
 def test_a_stopped_refresh_goes_on_from_the_last_finished_month(spark, tmp_path, monkeypatch):
     data = data_folder(tmp_path, emissions=SEPTEMBER + NOVEMBER + MARCH)
     write_sum = running_totals._write_sum
