@@ -13,16 +13,16 @@ from roadplume.functions.geometry import point
 CHINA_LNG = (72.004, 137.8347)
 CHINA_LAT = (0.8293, 55.8271)
 
-# The GCJ-02 offset in metres: a trend plus sine waves of (amplitude, period in degrees), in terms
-# of x and y, the degrees east and north of its origin. It is laid out on the Krasovsky ellipsoid.
+# The GCJ-02 offset in metres, in terms of x and y, the degrees east and north of its origin: a
+# trend plus waves a * sin(k * pi * degrees), given as (a, k). It lies on the Krasovsky ellipsoid.
 _GCJ_ORIGIN = (105, 35)
 _EAST_TREND = "300 + {x} + 2 * {y} + 0.1D * {x} * {x} + 0.1D * {x} * {y} + 0.1D * sqrt(abs({x}))"
 _NORTH_TREND = (
     "-100 + 2 * {x} + 3 * {y} + 0.2D * {y} * {y} + 0.1D * {x} * {y} + 0.2D * sqrt(abs({x}))"
 )
-_SHARED_WAVES = ((20, 1 / 3), (20, 1))
-_EAST_WAVES = ((20, 2), (40, 6), (150, 24), (300, 60))
-_NORTH_WAVES = ((20, 2), (40, 6), (160, 24), (320, 60))
+_SHARED_WAVES = ((20, 6), (20, 2))
+_EAST_WAVES = ((20, 1), (40, 1 / 3), (150, 1 / 12), (300, 1 / 30))
+_NORTH_WAVES = ((20, 1), (40, 1 / 3), (160, 1 / 12), (320, 1 / 30))
 _WAVE_WEIGHT = 2 / 3
 _KRASOVSKY_AXIS = 6378245.0
 _KRASOVSKY_E2 = 0.00669342162296594323
@@ -134,8 +134,7 @@ def _gcj_offset(p: str) -> tuple[str, str]:
 
 def _waves(degrees: str, waves: tuple[tuple[float, float], ...]) -> str:
     return " + ".join(
-        f"{double(_WAVE_WEIGHT * amplitude)} * sin({double(math.tau / period)} * {degrees})"
-        for amplitude, period in waves
+        f"{double(_WAVE_WEIGHT * a)} * sin({double(k * math.pi)} * {degrees})" for a, k in waves
     )
 
 
