@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_BYTES_PER_TASK = 32 * 2**20
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
@@ -18,9 +20,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` ahead of costly per-row work, if they come from few files.
+    """Deal rows out by ``keys`` ahead of costly per-row work, if they come from few small files.
 
-    A table of many files already has a task for every core and is not shuffled.
+    A table of many or large files already has a task for every core and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(estimated_bytes) >= cores * _BYTES_PER_TASK or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, *keys)

@@ -37,7 +37,7 @@ def build_tables_from_files(
 
     def build(name: str) -> DataFrame:
         under, convert = sources[name]
-        keep_good = partial(load, output_dir=folder, name=f"delivered_{name}")
+        keep_good = partial(load, output_dir=folder, name=f"decoded_{name}")
         rows = convert(read_deliveries(spark, data_dir, under), keep_good)
         table = storage.store(rows, tables.table_path(f"{folder}/tables", name))
         return table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")

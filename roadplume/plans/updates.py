@@ -28,7 +28,7 @@ def upsert_congestion(
     """
     folder = storage.output_folder(spark, output_dir)
     records = delimited.read_congestion(read_deliveries(spark, data_dir, "congestion"))
-    delivered = load(delimited.require_key(records), folder, "delivered_congestion")
+    delivered = load(delimited.require_key(records), folder, "congestion_updates")
     changes = merging.latest_per_key(delivered, ROAD_HOUR, [*LATEST_FILE, "cong"], ["cong"])
 
     stored = read_table(spark, data_dir, "congestion").withColumn("cong", nan_to_null("cong"))
@@ -60,7 +60,7 @@ def upsert_road_layer(
     """
     folder = storage.output_folder(spark, output_dir)
     records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"))
-    delivered = load(reject(records, "road_id IS NULL", "no_road_id"), folder, "delivered_roads")
+    delivered = load(reject(records, "road_id IS NULL", "no_road_id"), folder, "road_updates")
     changes = merging.latest_per_key(
         delivered,
         ["road_id"],

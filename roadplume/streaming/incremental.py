@@ -1,10 +1,10 @@
 """Keeping a stored result equal to what a batch job would give on all rows so far.
 
 Uploads come months late and must still count, so no watermark could ever expire streaming state;
-it would grow to the size of the whole feed. The rows are therefore kept in a Parquet journal by
-date. Each micro-batch recomputes only the keys that it touches, from the journal of their dates,
-and merges them into the result. Both writes can be replayed, so a restart loses and doubles
-nothing.
+it would grow to the size of the whole feed. The rows are therefore kept in a Parquet journal, in
+slices by date and hash bucket. Each micro-batch recomputes only the keys that it touches, from
+their slices of the journal, and merges them into the same slices of the result. Both writes can be
+replayed, so a restart loses and doubles nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,16 +12,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadplume import storage
 from roadplume.functions.calendar import DATE, Date
 from roadplume.sources.partitioned import PartitionedTable
 
+_SLICE = [*DATE, "bucket"]
+# The size of the cluster at the first start stands in for the size of the feed.
+_CORES_PER_BUCKET = 32
+
 
 class IncrementalTable:
-    """A result table under ``path``, partitioned by date, and the journal behind it.
+    """A result table under ``path`` and the journal behind it.
 
     ``rows`` is any DataFrame with the columns of the rows to come. ``compute`` is given such
-    rows and their dates and returns their result. It must treat each value of ``key``, which
-    includes the date, by itself.
+    rows and their dates and returns their result. It must treat each value of ``key`` by itself.
+    The key includes the date and begins with the site, road or cell that chooses the bucket.
     """
 
     def __init__(
@@ -34,30 +39,47 @@ class IncrementalTable:
     ) -> None:
         self._key = list(key)
         self._compute = compute
-        entry = rows.selectExpr("*", "0L AS batch_id").schema
-        self._journal = PartitionedTable(spark, f"{path}_journal", entry, [*DATE, "batch_id"])
-        result = compute(self._journal.read([]).drop("batch_id"), []).schema
-        self._result = PartitionedTable(spark, path, result, DATE)
+        self._bucket = f"pmod(hash({key[0]}), {_n_buckets(spark, f'{path}_journal')}) AS bucket"
+        entry = rows.selectExpr("*", self._bucket, "0L AS batch_id").schema
+        self._journal = PartitionedTable(spark, f"{path}_journal", entry, [*_SLICE, "batch_id"])
+        result = self._result_of(self._journal.read([]), []).schema
+        self._result = PartitionedTable(spark, path, result, _SLICE)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the rows of one micro-batch."""
-        self._journal.write(rows.selectExpr("*", f"{batch_id:d}L AS batch_id"))
-        dates = [partition[:-1] for partition in self._journal.partitions(batch_id=batch_id)]
-        if not dates:
+        self._journal.write(rows.selectExpr("*", self._bucket, f"{batch_id:d}L AS batch_id"))
+        arrived = self._journal.partitions(batch_id=batch_id)
+        if not arrived:
             return
 
-        history = self._journal.read(dates)
-        touched = history.where(f"batch_id = {batch_id:d}").select(*self._key).distinct()
+        touched = self._journal.read(arrived).select(*self._key).distinct()
+        slices = [partition[:-1] for partition in arrived]
+        history = self._journal.read(slices)
         if batch_id > 0:
             history = history.join(touched, self._key, "left_semi")
-        self._result.merge(self._compute(history.drop("batch_id"), dates), touched, dates)
+        dates = sorted({partition[:-1] for partition in slices})
+        self._result.merge(self._result_of(history, dates), touched, slices)
 
     def read(self) -> DataFrame:
         """The result as it stands."""
-        return self._result.read()
+        return self._result.read().drop("bucket")
+
+    def _result_of(self, history: DataFrame, dates: list[Date]) -> DataFrame:
+        rows = history.drop("bucket", "batch_id")
+        return self._compute(rows, dates).selectExpr("*", self._bucket)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
     """Work off all files that have arrived, or with ``interval`` keep looking for new ones."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+
+
+def _n_buckets(spark: SparkSession, journal: str) -> int:
+    """Chosen once and then kept, so that a key stays in its bucket across restarts."""
+    path = f"{journal}/_buckets.json"
+    n_buckets = storage.read_json(spark, path)
+    if n_buckets is None:
+        n_buckets = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        storage.write_json(spark, path, n_buckets)
+    return n_buckets

@@ -11,7 +11,7 @@ from roadplume.plans.preparation import ModelInputs
 from roadplume.plans.preparation_sql import ROAD_HOUR
 from roadplume.sources.partitioned import PartitionedTable
 from roadplume.sources.tables import SCHEMAS, table_path
-from roadplume.streaming import counts, counts_sql, hourly, hourly_sql
+from roadplume.streaming import counts, counts_sql, hourly, hourly_sql, incremental
 from tests.builders import METRES, add_file, at, data_folder, point, road, upload
 from tests.comparing import assert_same_rows, file_stamps, rows_of, run_sql
 
@@ -74,6 +74,21 @@ def test_a_repeat_in_a_later_batch_counts_once(spark, tmp_path):
     assert rows_of(set_aside, "reason") == [("no_time",)]
 
 
+def test_a_late_upload_rewrites_only_its_own_slice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_n_buckets", lambda *_: 3)
+    times = ["2020-09-01 08:00", "2020-09-02 08:00"]
+    uploads = [upload(f"site {i}", time, 1, 0) for i in range(30) for time in times]
+    data = data_folder(tmp_path, camera_counts=uploads)
+    counts.stream_hourly_site_counts(spark, data, tmp_path)
+    before = file_stamps(tmp_path / "site_hours")
+
+    add_file(data, "camera_counts", [upload("site 7", "2020-09-01 08:30", 5, 0)])
+    hours = counts.stream_hourly_site_counts(spark, data, tmp_path)
+    assert_same_rows(hours, run_sql(data, counts_sql.HOURLY_SITE_COUNTS))
+    untouched = before.items() & file_stamps(tmp_path / "site_hours").items()
+    assert (len(before), len(untouched)) == (6, 5)
+
+
 def test_late_counts_withdraw_an_alert(spark, tmp_path):
     data = data_folder(
         tmp_path,

@@ -50,7 +50,7 @@ def test_the_latest_congestion_record_replaces_all_rows_of_its_key(spark, tmp_pa
         at(2, "2020-09-01", 0, 4.0, "inserted"),
     ]
     assert rows_of(updates.upsert_congestion(spark, data, tmp_path)) == expected
-    assert quarantined(spark, tmp_path, "delivered_congestion") == [
+    assert quarantined(spark, tmp_path, "congestion_updates") == [
         ("congestion/c/congestion_2020_09.csv", "incomplete_key")
     ]
 
