@@ -32,9 +32,6 @@ def box(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
 
 def map_vertices(geometry: str, depth: int, *steps: VertexFormula) -> str:
     """Put every vertex through ``steps`` in turn; ``depth`` counts the arrays around a vertex."""
-    if depth == 0:
-        mapped = map_vertices(f"array({geometry})", 1, *steps)
-        return f"IF({geometry} IS NULL, NULL, {mapped}[0])"
     if depth > 1:
         part = f"part{depth}"
         return f"transform({geometry}, {part} -> {map_vertices(part, depth - 1, *steps)})"

@@ -17,7 +17,7 @@ PART = ["road_name", "part_no"]
 
 
 def name_summary(roads: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
-    """Per name: its lowest ``road_id``, its first known class, and its distinct lines' size."""
+    """The ``name_attributes`` with the number, vertices and length of the distinct lines."""
     lines = _distinct_lines(roads).where("line IS NOT NULL")
     single = lines.selectExpr("road_name", "array(line) AS geometry")
     measures = ["n_lines", "n_vertices", "length_m"]
@@ -84,11 +84,9 @@ def _distinct_lines(roads: DataFrame) -> DataFrame:
 
     Roads without a line leave one null line, which keeps their name in the layer.
     """
-    padded = roads.where("road_name IS NOT NULL").selectExpr(
-        "road_name", "road_id", "IF(array_size(geometry) > 0, geometry, array(NULL)) AS geometry"
-    )
+    named = roads.where("road_name IS NOT NULL").select("road_name", "road_id", "geometry")
     return (
-        segments.split_lines(padded)
+        segments.split_lines(named)
         .groupBy("road_name", "line")
         .agg(F.expr("min(struct(road_id, line_no)) AS place"))
     )

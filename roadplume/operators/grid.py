@@ -36,7 +36,7 @@ class Grid:
         """The grid that starts at the south-west corner of a layer in degrees and covers it."""
         if width <= 0 or height <= 0:
             raise ValueError("A cell's width and height must be positive.")
-        bounds = layers.extent(layers.to_metres(layer, projection)).first()
+        bounds = layers.extent(layer, projection).first()
         if bounds.xmin is None:
             return cls(0.0, 0.0, width, height, 0, 0, projection)
         nx = max(1, math.ceil((bounds.xmax - bounds.xmin) / width))

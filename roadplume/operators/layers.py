@@ -1,12 +1,15 @@
 """Whole-layer operations on a ``geometry`` column of points, lines or polygons."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadplume.functions import datums, geometry
+from roadplume.functions.formulas import with_costly_column
+from roadplume.functions.geometry import VertexFormula
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 
 WGS84, GCJ02, BD09 = "WGS-84", "GCJ-02", "BD-09"
@@ -82,18 +85,19 @@ def feature_vertices(features: DataFrame, *keep: str) -> DataFrame:
     return rows.fillna(0, ["polygon_no", "line_no", "vertex_no"])
 
 
-def extent(layer: DataFrame) -> DataFrame:
-    """One row: the layer's numbers of features and vertices and its bounds, null if empty."""
-    points = "filter(array(geometry), shape -> shape IS NOT NULL)"
+def extent(layer: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
+    """One row: the layer's numbers of features and vertices and its bounds in metres, if any."""
+    points = "IF(geometry IS NULL, NULL, array(geometry))"
     for _ in range(nesting(layer)):
         points = f"flatten({points})"
-    return layer.selectExpr(f"{points} AS points").selectExpr(
-        "count(*) AS n_features",
-        f"coalesce(sum({geometry.count_of('points')}), 0) AS n_vertices",
-        "min(array_min(points.x)) AS xmin",
-        "min(array_min(points.y)) AS ymin",
-        "max(array_max(points.x)) AS xmax",
-        "max(array_max(points.y)) AS ymax",
+    each = layer.selectExpr(f"posexplode_outer({points}) AS (position, geometry)")
+    return to_metres(each, projection).selectExpr(
+        "count_if(nvl(position, 0) = 0) AS n_features",
+        "count(position) AS n_vertices",
+        "min(geometry.x) AS xmin",
+        "min(geometry.y) AS ymin",
+        "max(geometry.x) AS xmax",
+        "max(geometry.y) AS ymax",
     )
 
 
@@ -122,6 +126,27 @@ def measure_polygons(
     )
 
 
-def _map_vertices(layer: DataFrame, steps: list[geometry.VertexFormula]) -> DataFrame:
-    mapped = geometry.map_vertices("geometry", nesting(layer), *steps)
-    return layer.withColumn("geometry", F.expr(mapped))
+def move_points(rows: DataFrame, steps: Sequence[VertexFormula], *columns: str) -> DataFrame:
+    """Put point columns through ``steps``.
+
+    With a projection for each step this compiles, and is several times faster than the lambdas
+    that nested geometry needs.
+    """
+
+    def moved(step: VertexFormula, name: str) -> Column:
+        return F.expr(f"IF({name} IS NULL, NULL, {step(name)})")
+
+    if not steps:
+        return rows
+    for step in steps[:-1]:
+        rows = rows.withColumns({name: moved(step, name) for name in columns})
+    for name in columns:
+        rows = with_costly_column(rows, name, moved(steps[-1], name))
+    return rows
+
+
+def _map_vertices(layer: DataFrame, steps: Sequence[VertexFormula]) -> DataFrame:
+    depth = nesting(layer)
+    if depth == 0:
+        return move_points(layer, steps, "geometry")
+    return layer.withColumn("geometry", F.expr(geometry.map_vertices("geometry", depth, *steps)))

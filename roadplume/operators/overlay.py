@@ -5,13 +5,13 @@ road's whole length. A stretch along a border belongs to the zone east of it, or
 the border runs east-west, so neighbours never count it twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions import geometry
 from roadplume.functions.formulas import array_sum, double, with_costly_column
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
-from roadplume.operators import layers, segments
+from roadplume.operators import segments
 from roadplume.operators.grid import Grid
 from roadplume.operators.joins import broadcast_if_small
 from roadplume.parallel import spread
@@ -26,15 +26,13 @@ _BANDS_PER_EDGE = 3
 
 def overlay_grid(roads: DataFrame, grid: Grid) -> DataFrame:
     """Cut roads in degrees by the cells of ``grid``. It is arithmetic alone, without a join."""
-    pieces = segments.cut_by_cells(
-        _road_segments(roads, grid.projection), grid.width, grid.height, (grid.xmin, grid.ymin)
-    )
-    return _sum_per_zone(
-        pieces.selectExpr(
-            "*", f"{grid.cell_id('ix', 'iy')} AS grid_id", "greatest(t1 - t0, 0D) AS fraction"
-        ),
-        "grid_id",
+    road_segments = segments.road_segments(roads, grid.projection)
+    pieces = segments.cut_by_cells(road_segments, grid.width, grid.height, (grid.xmin, grid.ymin))
+    in_cells = pieces.selectExpr(
+        "*", f"{grid.cell_id('ix', 'iy')} AS grid_id", "greatest(t1 - t0, 0D) AS fraction"
     )
+    road_m = F.sum("length_m").over(Window.partitionBy("road_id"))
+    return _ratios(_lengths(in_cells, "grid_id").withColumn("road_m", road_m), "grid_id")
 
 
 def overlay_regions(
@@ -58,30 +56,22 @@ def overlay_regions(
     blocks = broadcast_if_small(_blocks(polygons), n_polygons * _BLOCKS_PER_POLYGON)
     edges = broadcast_if_small(_banded_edges(polygons, key), n_vertices * _BANDS_PER_EDGE)
 
-    lines = spread(roads.select("road_id", "geometry"), "road_id")
-    road_segments = _road_segments(lines, projection)
+    road_segments = segments.road_segments(roads, projection)
     pairs = _pieces_near(road_segments, blocks).join(edges, [key, "polygon_no", "band"])
     each_once = pairs.where("band = greatest(first_piece_band, first_edge_band)")
-    return _sum_per_zone(_signed_fraction_west_of_edge(each_once), key)
+    inside = _lengths(_signed_fraction_west_of_edge(each_once), key)
+    whole = road_segments.groupBy("road_id").agg(F.expr(f"sum({segments.LENGTH}) AS road_m"))
+    return _ratios(inside.join(whole, "road_id"), key)
 
 
-def _road_segments(roads: DataFrame, projection: Projection) -> DataFrame:
-    """Segments in metres, each with ``road_m``, the length of its whole road."""
-    metric = layers.to_metres(roads.select("road_id", "geometry"), projection)
-    measured = metric.selectExpr("*", f"{geometry.length('geometry')} AS road_m")
-    return segments.split_segments(segments.split_lines(measured)).where("x0 != x1 OR y0 != y1")
+def _lengths(pieces: DataFrame, key: str) -> DataFrame:
+    length = F.expr(f"sum(fraction * {segments.LENGTH}) AS length_m")
+    return pieces.groupBy("road_id", key).agg(length)
 
 
-def _sum_per_zone(pieces: DataFrame, key: str) -> DataFrame:
-    return (
-        pieces.groupBy("road_id", key)
-        .agg(
-            F.expr(f"sum(fraction * {segments.LENGTH}) AS length_m"),
-            F.expr("max(road_m) AS road_m"),
-        )
-        .where(f"length_m >= {double(geometry.TOLERANCE_M)}")
-        .selectExpr("road_id", key, "length_m", "length_m / road_m AS ratio")
-    )
+def _ratios(lengths: DataFrame, key: str) -> DataFrame:
+    without_slivers = lengths.where(f"length_m >= {double(geometry.TOLERANCE_M)}")
+    return without_slivers.selectExpr("road_id", key, "length_m", "length_m / road_m AS ratio")
 
 
 def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame:

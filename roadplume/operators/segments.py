@@ -4,10 +4,15 @@ Keying segments by cell turns every spatial join into an equi-join. A segment ru
 ``(x0, y0)`` to ``(x1, y1)``; ``t0`` and ``t1`` mark a stretch of it as fractions of its length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.formulas import double
+from roadplume.functions.geometry import VertexFormula
+from roadplume.functions.projection import Projection
+from roadplume.operators import layers
 
 LENGTH = "hypot(x1 - x0, y1 - y0)"
 
@@ -17,17 +22,26 @@ def position(axis: str, fraction: str) -> str:
     return f"({axis}0 + {fraction} * ({axis}1 - {axis}0))"
 
 
+def road_segments(roads: DataFrame, projection: Projection) -> DataFrame:
+    """The segments of a road layer in metres, with ``road_id``, ``line_no`` and ``segment_no``."""
+    return split_segments(split_lines(roads.select("road_id", "geometry")), projection.forward())
+
+
 def split_lines(layer: DataFrame) -> DataFrame:
-    """Replace ``geometry`` by one row per ``line``, with its ``line_no`` from 1."""
-    numbered = "transform(geometry, (line, i) -> struct(i + 1 AS line_no, line AS line))"
-    return layer.selectExpr("* EXCEPT (geometry)", f"inline({numbered})")
+    """Replace ``geometry`` by one row per ``line``, numbered from 1, or by one null line."""
+    lines = layer.selectExpr("* EXCEPT (geometry)", "posexplode_outer(geometry) AS (index, line)")
+    return lines.selectExpr("* EXCEPT (index)", "nvl(index, 0) + 1 AS line_no")
 
 
-def split_segments(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by one row per segment, with its ``segment_no`` from 1."""
-    numbered = """transform(slice(line, 2, size(line)), (next, i) -> struct(
-        i + 1 AS segment_no, line[i].x AS x0, line[i].y AS y0, next.x AS x1, next.y AS y1))"""
-    return lines.selectExpr("* EXCEPT (line)", f"inline({numbered})")
+def split_segments(lines: DataFrame, steps: Sequence[VertexFormula] = ()) -> DataFrame:
+    """Replace ``line`` by one row per segment, numbered from 1, its ends put through ``steps``."""
+    ends = "arrays_zip(slice(line, 1, greatest(size(line) - 1, 0)), slice(line, 2, size(line)))"
+    pairs = lines.selectExpr("* EXCEPT (line)", f"posexplode({ends}) AS (index, ends)").selectExpr(
+        "* EXCEPT (index, ends)", "index + 1 AS segment_no", "ends.`0` AS head", "ends.`1` AS tail"
+    )
+    return layers.move_points(pairs, steps, "head", "tail").selectExpr(
+        "* EXCEPT (head, tail)", "head.x AS x0", "head.y AS y0", "tail.x AS x1", "tail.y AS y1"
+    )
 
 
 def cut_by_cells(

@@ -17,8 +17,8 @@ def layer_bounds(
     """The size and the extent in metres of the road layer and of the district layer."""
 
     def bounds(name: str) -> DataFrame:
-        metric = layers.to_metres(read_table(spark, data_dir, name), projection)
-        return layers.extent(metric).selectExpr(f"'{name}' AS layer", "*")
+        extent = layers.extent(read_table(spark, data_dir, name), projection)
+        return extent.selectExpr(f"'{name}' AS layer", "*")
 
     return bounds("roads").union(bounds("districts"))
 

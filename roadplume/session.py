@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Forest training ships large arrays of split statistics between tasks.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # One spatial job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, the same classes are compiled more than once.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,8 @@ from roadplume.functions.geometry import POINT
 from roadplume.functions.projection import TransverseMercator
 from roadplume.operators import layers
 from roadplume.operators.layers import BD09, GCJ02, WGS84
-from tests.builders import NAN, frame, point, road, square
+from roadplume.sources.tables import read_table
+from tests.builders import METRES, NAN, frame, point, road, square
 from tests.comparing import rows_of
 
 CITY = [(117.08, 34.93), (116.4, 39.9), (121.5, 31.2), (87.6, 43.8)]
@@ -65,7 +66,15 @@ def test_every_kind_of_layer_projects_and_comes_back(spark):
         back = layers.to_degrees(layers.to_metres(layer))
         assert back.dtypes == layer.dtypes
         assert back.where("geometry IS NULL").count() == layer.where("geometry IS NULL").count()
-        assert layers.extent(back).first() == pytest.approx(layers.extent(layer).first(), abs=1e-10)
+        before, after = (layers.extent(each, METRES).first() for each in (layer, back))
+        assert after == pytest.approx(before, abs=1e-10)
+
+
+def test_a_vertex_projects_to_the_same_bits_alone_and_in_its_line(spark, small_dir):
+    """Only then does a road that shares a border's vertices lie exactly on it."""
+    roads = read_table(spark, small_dir, "roads")
+    alone = layers.to_metres(layers.vertices(roads, "road_id"))
+    assert rows_of(alone) == rows_of(layers.vertices(layers.to_metres(roads), "road_id"))
 
 
 def test_impossible_positions_have_no_metres(spark):
