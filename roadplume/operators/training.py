@@ -24,19 +24,13 @@ OBSERVED = (*ROAD_HOUR, "cong", "small", "large")
 
 def sound_pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     """Every pairing of ``cong`` with counts of the same road-hour, except on faulty road-days."""
-    pairs = _pairs(congestion, volumes)
-    return pairs.join(_judged_days(pairs).where("faulty"), ROAD_DAY, "left_anti")
-
-
-def sound_days(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The training table's ``n_rows`` and vehicles per road-day, found without building it."""
-    days = _judged_days(_pairs(congestion, volumes))
-    return days.where("NOT faulty").join(roads.select("road_id"), "road_id")
-
-
-def training_dates(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> list[Date]:
-    """The dates that the training table has."""
-    return periods.dates_of(sound_days(roads, congestion, volumes))
+    pairs = join_hourly(congestion, volumes).select(
+        *ROAD_HOUR, nan_to_null("cong").alias("cong"), "small", "large"
+    )
+    # Judging the days by an aggregate, not a filter, lets both uses share the join's shuffles.
+    n_faulty = F.count_if(traffic.is_congested() & (traffic.pcu() == 0)).alias("n_faulty")
+    faulty_days = pairs.groupBy(*ROAD_DAY).agg(n_faulty).where("n_faulty > 0")
+    return pairs.join(faulty_days, ROAD_DAY, "left_anti")
 
 
 def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -45,8 +39,8 @@ def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     return join_hourly(volumes.where(traffic.pcu() == 0), jams, how="left_semi")
 
 
-def faulty_day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per faulty day of a known road: ``n_pairs``, ``n_faulty`` and ``first_faulty_hour``.
+def day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per known road and date: ``n_pairs``, ``n_faulty``, ``first_faulty_hour`` and vehicles.
 
     Pairs are counted by multiplying each side's rows per hour, not by forming them.
     """
@@ -54,7 +48,10 @@ def faulty_day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFra
         F.count("*").alias("n_indices"), F.count_if(traffic.is_congested()).alias("n_congested")
     )
     counts = volumes.groupBy(*ROAD_HOUR).agg(
-        F.count("*").alias("n_counts"), F.count_if(traffic.pcu() == 0).alias("n_silent")
+        F.count("*").alias("n_counts"),
+        F.count_if(traffic.pcu() == 0).alias("n_silent"),
+        F.sum("small").alias("small"),
+        F.sum("large").alias("large"),
     )
     return (
         join_hourly(indices, counts)
@@ -63,12 +60,18 @@ def faulty_day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFra
             F.expr("sum(n_indices * n_counts) AS n_pairs"),
             F.expr("sum(n_congested * n_silent) AS n_faulty"),
             F.expr("min(IF(n_congested * n_silent > 0, hour, NULL)) AS first_faulty_hour"),
+            F.expr("sum(n_indices * small) AS small"),
+            F.expr("sum(n_indices * large) AS large"),
         )
-        .where("n_faulty > 0")
         .join(roads.select("road_id"), "road_id")
     )
 
 
+def training_dates(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> list[Date]:
+    """The dates that the training table has, found without building it."""
+    return periods.dates_of(day_summary(roads, congestion, volumes).where("n_faulty = 0"))
+
+
 def training_rows(features: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     """Sound pairs with their road's ``features``, ``season`` and ``week``."""
     pairs = sound_pairs(congestion, volumes)
@@ -132,23 +135,6 @@ def scaffold(roads: DataFrame, dated: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
-    return join_hourly(congestion, volumes).select(
-        *ROAD_HOUR, nan_to_null("cong").alias("cong"), "small", "large"
-    )
-
-
-def _judged_days(pairs: DataFrame) -> DataFrame:
-    """Whether each road-day is ``faulty``. Unlike a filter, this reuses the pairs' shuffles."""
-    n_faulty = F.count_if(traffic.is_congested() & (traffic.pcu() == 0))
-    return pairs.groupBy(*ROAD_DAY).agg(
-        (n_faulty > 0).alias("faulty"),
-        F.count("*").alias("n_rows"),
-        F.sum("small").alias("small"),
-        F.sum("large").alias("large"),
-    )
-
-
 def _with_features(rows: DataFrame, features: DataFrame, *measures: str) -> DataFrame:
     return rows.join(features, "road_id").select(
         *ROAD_HOUR,

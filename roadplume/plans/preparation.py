@@ -119,7 +119,8 @@ def faulty_road_days(
     """The road-days that training leaves out because a counter saw nothing in a jam."""
     names = ("congestion", "road_volumes")
     congestion, volumes = (read_table(spark, data_dir, name, months) for name in names)
-    return training.faulty_day_summary(read_table(spark, data_dir, "roads"), congestion, volumes)
+    days = training.day_summary(read_table(spark, data_dir, "roads"), congestion, volumes)
+    return days.where("n_faulty > 0").drop("small", "large")
 
 
 def model_targets(

@@ -37,12 +37,12 @@ def vehicle_mix(
     spark: SparkSession, data_dir: str, *, months: Sequence[str] | None = None
 ) -> DataFrame:
     """The share of large vehicles per month, as counted and as estimated; they should be close."""
-    days = training.sound_days(
+    days = training.day_summary(
         read_table(spark, data_dir, "roads"),
         read_table(spark, data_dir, "congestion", months),
         read_table(spark, data_dir, "road_volumes", months),
     )
-    counted = flows.vehicle_mix(days, "small", "large", "n_rows")
+    counted = flows.vehicle_mix(days.where("n_faulty = 0"), "small", "large", "n_pairs")
     estimated = flows.vehicle_mix(_flows(spark, data_dir, months), "small_flow", "large_flow")
     return counted.selectExpr("'counted' AS source", "*").union(
         estimated.selectExpr("'estimated' AS source", "*")
