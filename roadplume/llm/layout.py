@@ -1,6 +1,8 @@
 """Dealing rows out evenly: key ranges without a global sort, and joins that survive hot keys."""
 
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,32 +77,47 @@ def lookup(
     rows: DataFrame,
     stored: DataFrame,
     keys: Sequence[str],
-    spread_by: Column,
+    spread_by: Column | str,
     how: str = "left",
+    *,
     key_counts: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
-    """Join ``rows`` to a written table with few rows per key, however often a key is in ``rows``.
-
-    A table that proves small is broadcast. Otherwise both sides are shuffled, and a key with more
-    than one partition's share of ``rows`` is dealt over several lanes by ``spread_by``. There are
-    fewer such keys than partitions, which bounds their broadcast. ``key_counts``, with the keys
-    and their ``count`` in ``rows``, saves counting them.
-    """
-    keys = list(keys)
+    """Join ``rows`` to a written table: a broadcast if it proves small, else ``salted_join``."""
     if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), keys, how)
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, spread_by, how, key_counts=key_counts, strategy=strategy)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
+    *,
+    key_counts: DataFrame | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """Left or inner join to a table with few rows per key, however often a key is in ``rows``.
 
+    A key with more than one partition's share of ``rows`` is dealt over several lanes by
+    ``spread_by``, and so is a null key. There are fewer hot keys than partitions, which bounds
+    their broadcast. ``key_counts``, with the keys and their ``count``, saves counting them.
+    """
+    keys, partitions = list(keys), shuffle_partitions(rows)
     if key_counts is None:
         total, key_counts = rows.count(), rows.groupBy(keys).count()
     else:
         total = key_counts.agg(F.sum("count")).first()[0] or 0
-    share = max(total // shuffle_partitions(rows), _LEAST_ROWS_PER_LANE)
+    share = max(total // partitions, _LEAST_ROWS_PER_LANE)
     lane = unused_name(rows, "lane")
     hot = key_counts.where(F.col("count") > share)
     hot = F.broadcast(hot.select(*keys, F.ceil(2 * F.col("count") / share).alias(lane)))
 
-    lanes = F.coalesce(F.col(lane), F.lit(1))
+    keyless = reduce(operator.or_, map(F.isnull, keys))
+    lanes = F.when(keyless, partitions).otherwise(F.coalesce(lane, F.lit(1)))
     dealt = rows.join(hot, keys, "left").withColumn(lane, F.pmod(F.xxhash64(spread_by), lanes))
-    repeated = stored.join(hot, keys, "left")
+    repeated = table.where(~keyless).join(hot, keys, "left")
     repeated = repeated.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated.hint("shuffle_hash"), [*keys, lane], how).drop(lane)
+    return dealt.join(repeated.hint(strategy), [*keys, lane], how).drop(lane)

@@ -1,6 +1,6 @@
 """Handing texts to numpy inside a task, a bounded stretch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +19,21 @@ def whole_text(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def row_runs(
+    batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of rows, each with at most ``run_bytes`` of ``text`` plus one text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        run_of_row = (np.cumsum(sizes) - sizes) // run_bytes
+        starts = [0, *np.flatnonzero(np.diff(run_of_row)) + 1]
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield batch[start:stop]
+
+
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of ``texts``, each of at most ``run_bytes`` plus one text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    run_of_text = (np.cumsum(sizes) - sizes) // run_bytes
-    starts = [0, *np.flatnonzero(np.diff(run_of_text)) + 1]
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:stop]
+    """``row_runs`` for a single array of texts."""
+    return (run["text"] for run in row_runs([pa.record_batch({"text": texts})], run_bytes))
 
 
 def map_texts(

@@ -120,6 +120,6 @@ def _confirm(suspects: DataFrame, hits: str, listed: DataFrame) -> DataFrame:
     """The winning rule for each distinct set of possible hits that holds a true one."""
     possible = suspects.select(hits).distinct()
     possible = possible.select(hits, F.posexplode(hits).alias("place", "rule"))
-    confirmed = layout.lookup(possible, listed, ["rule"], spread_by=F.col(hits), how="inner")
+    confirmed = layout.lookup(possible, listed, ["rule"], hits, "inner", strategy="shuffle_hash")
     best = F.max(F.struct(F.length("rule"), "place", "rule", "verdict")).alias("best")
     return confirmed.groupBy(hits).agg(best).select(hits, "best.rule", "best.verdict")
