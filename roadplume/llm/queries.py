@@ -5,8 +5,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadplume.llm import language, mixing, sharding, tables, url_filter
+from roadplume.llm import (
+    embedding_dedup,
+    jaccard_join,
+    language,
+    mixing,
+    piece_encoding,
+    quality,
+    sharding,
+    tables,
+    toxicity,
+    url_filter,
+)
+from roadplume.llm.piece_model import PieceModel
+from roadplume.llm.pigeonhole import Similarity
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 SHARD_COUNT = 24
 SOURCE_WEIGHTS = (1, 2, 3)
 # Verdict, host and path.
@@ -41,6 +56,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links, at a Jaccard similarity of 85% over 4-word shingles."""
+    docs = tables.read_documents(spark, data_dir)
+    return jaccard_join.link_documents(docs, Similarity(shingle_words=4, percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the held-out ones."""
+    docs = tables.read_documents(spark, data_dir)
+    labels = tables.read(spark, data_dir, "labels").where(~tables.held_out())
+    model = toxicity.train_from_labels(docs.where(~tables.held_out()), labels)
+    return _predictions(toxicity.score_toxicity(docs, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that never saw held-out labels."""
+    docs = tables.read_documents(spark, data_dir)
+    labels = tables.read(spark, data_dir, "labels").where(~tables.held_out())
+    return _predictions(quality.score_quality(docs, quality.train_quality(docs, labels)), GOOD_FROM)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    docs = tables.read_documents(spark, data_dir).select("doc_id", "text")
+    return piece_encoding.encode_verified(docs, PieceModel.load(model_path)).drop("text")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group and links among those of its label, at a cosine of 0.93."""
+    search = embedding_dedup.VectorSearch(threshold=0.93)
+    vectors = tables.read(spark, data_dir, "embeddings")
+    return embedding_dedup.link_vectors(vectors, search, group_col="label")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page; a page that no rule fits is allowed."""
     pages = tables.read(spark, data_dir, "pages").select("page_id", "url")
@@ -55,3 +104,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(docs, SHARD_COUNT)
     placed = placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", tables.held_out().alias("held_out"), "score", predicted)
