@@ -7,7 +7,7 @@ the classifiers find their ``labels``. All but the last return the columns that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadplume import parallel, storage
+from roadplume import storage
 from roadplume.llm import jaccard_join, mixing, piece_encoding, quality, queries, tables, toxicity
 from roadplume.llm.piece_model import PieceModel
 from roadplume.llm.pigeonhole import Similarity
@@ -15,7 +15,7 @@ from roadplume.llm.pigeonhole import Similarity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that are more likely toxic than not; without labels all stay."""
-    docs = parallel.spread(docs, "doc_id")
+    docs = tables.ready_for_text_work(docs)
     model = toxicity.train_from_labels(docs, tables.read(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(_packed(docs), model)
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the quality classifier rejects; without labels all stay."""
-    docs = parallel.spread(docs, "doc_id")
+    docs = tables.ready_for_text_work(docs)
     model = quality.train_quality(docs, tables.read(spark, sf_dir, "labels"))
     scored = quality.score_quality(_packed(docs), model)
     return scored.where(F.col("score") >= queries.GOOD_FROM).select("document.*")
@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies; texts without words all stay."""
     similarity = Similarity(shingle_words=5, percent=80)
-    return jaccard_join.drop_near_duplicates(parallel.spread(docs, "doc_id"), similarity)
+    return jaccard_join.drop_near_duplicates(tables.ready_for_text_work(docs), similarity)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, and say if they decode to it again."""
-    docs = parallel.spread(docs, "doc_id")
+    docs = tables.ready_for_text_work(docs)
     return piece_encoding.encode_verified(docs, PieceModel.load()).drop("text")
 
 

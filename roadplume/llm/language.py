@@ -7,6 +7,7 @@ proportions for as long as each raises the likelihood by more than a penalty (af
 Baldwin, "Automatic detection and language identification of multilingual documents", 2014).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _GRAM_BYTES = (2, 3, 4)
+_MULTIPLIER = np.uint32(0x9E3779B1)
 _BUCKET_BITS = 17
 _BUCKETS = 2**_BUCKET_BITS
 # The share of a language's n-grams that is taken from the mean of all languages.
@@ -39,18 +41,19 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted ``languages`` and, for each, the log probability of every n-gram bucket."""
+    """The sorted ``languages``, and for every n-gram bucket its log probability in each."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
     def word_likelihoods(self, words: Words) -> np.ndarray:
         """Languages by words: each word's likelihood relative to that in its best language."""
-        buckets, owners = _grams(words.vocabulary)
-        sums = np.array([np.bincount(owners, row[buckets]) for row in self.log_probabilities])
+        buckets, sizes = _grams(words.vocabulary)
+        per_position = sum(self.log_probabilities.take(row, axis=0) for row in buckets)
+        sums = np.add.reduceat(per_position, np.cumsum(sizes) - sizes).T.copy()
         # Every byte is counted once for each n-gram length.
-        relative = np.exp((sums - sums.max(axis=0)) / len(_GRAM_BYTES))
-        return np.maximum(relative, 1 / _MAX_WORD_ODDS).astype(np.float32).take(words.codes, axis=1)
+        relative = (sums - sums.max(axis=0)) / len(_GRAM_BYTES)
+        return np.exp(np.maximum(relative, -math.log(_MAX_WORD_ODDS))).take(words.codes, axis=1)
 
 
 def train_languages(
@@ -71,7 +74,7 @@ def train_languages(
         raise ValueError(f"Column {lang_col} holds more than {MAX_LANGUAGES} languages.")
     languages = tuple(sorted(row.lang for row in found))
     if not languages:
-        return LanguageModel((), np.zeros((0, _BUCKETS), np.float32))
+        return LanguageModel((), np.zeros((_BUCKETS, 0), np.float32))
 
     table = totals.toArrow()
     counts = np.zeros((len(languages), _BUCKETS))
@@ -80,7 +83,7 @@ def train_languages(
     own = counts / counts.sum(axis=1, keepdims=True)
     background = (own.mean(axis=0) + 1 / _BUCKETS) / 2
     smoothed = (1 - _BORROWED) * own + _BORROWED * background
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32))
+    return LanguageModel(languages, np.log(smoothed).T.astype(np.float32, order="C"))
 
 
 def identify_languages(
@@ -104,19 +107,16 @@ def identify_languages(
     return docs.withColumn(name, mixture).withColumns(results).drop(name)
 
 
-def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every n-gram of the words with a space at both ends, and the word it is in."""
-    words = text.as_bytes(vocabulary)
-    data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
-    owners = np.repeat(np.arange(len(words)), pc.binary_length(vocabulary).to_numpy() + 2)
-    packed, buckets, homes = data[: len(owners)], [], []
-    for length in range(2, max(_GRAM_BYTES) + 1):
-        packed = packed[:-1] << 8 | data[length - 1 : len(owners)]
-        if length in _GRAM_BYTES:
-            inside = owners[: len(packed)] == owners[length - 1 :]
-            buckets.append(text.scramble(packed[inside]) >> (64 - _BUCKET_BITS))
-            homes.append(owners[: len(packed)][inside])
-    return np.concatenate(buckets).astype(np.intp), np.concatenate(homes)
+def _grams(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Per n-gram length, the bucket at each position of each word; and the words' positions.
+
+    A word is read from the space before it, and its last n-grams are filled up with spaces.
+    """
+    data = b" " + b"   ".join(text.as_bytes(vocabulary)) + b"   "
+    windows = np.ndarray(len(data) - 3, "<u4", data, strides=1)
+    windows = windows[(windows & 0xFFFF) != int.from_bytes(b"  ")]
+    buckets = [((windows & (256**n - 1)) * _MULTIPLIER) >> (32 - _BUCKET_BITS) for n in _GRAM_BYTES]
+    return buckets, pc.binary_length(vocabulary).to_numpy() + 1
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +125,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(_BUCKETS)
             for run in text.runs(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words = Words.of_letters(run)
-                buckets, owners = _grams(words.vocabulary)
-                counts += np.bincount(buckets, np.bincount(words.codes)[owners], _BUCKETS)
+                buckets, sizes = _grams(words.vocabulary)
+                uses = np.repeat(np.bincount(words.codes).astype(float), sizes)
+                counts += sum(np.bincount(row, uses, _BUCKETS) for row in buckets)
             seen = np.flatnonzero(counts).astype(np.int32)
             grams = counts[seen].astype(np.int64)
             yield pa.record_batch(

@@ -8,6 +8,8 @@ from roadplume.sources.tables import table_path
 
 FOLDS = 5
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with all its columns."""
@@ -15,8 +17,20 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents``, dealt out to all cores if it is one small file."""
-    return parallel.spread(read(spark, data_dir, "documents"), "doc_id")
+    """``documents``, ready for work on their texts."""
+    return ready_for_text_work(read(spark, data_dir, "documents"))
+
+
+def ready_for_text_work(docs: DataFrame) -> DataFrame:
+    """Deal one small file out to all cores, and have texts sent to Python in small batches.
+
+    Spark's default lets a batch of long texts grow beyond the buffers that it reuses. The session's
+    batch size is lowered only if the user has not set it, and no result depends on it.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return parallel.spread(docs, "doc_id")
 
 
 def held_out() -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 RUN_BYTES = 2**21
 
-_NOT_LETTERS = r"[^\p{L}\p{M}]+"
+# Blanking ASCII by table leaves the regular expression few matches, each of which is slow.
+_BLANK_ASCII_NON_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+_OTHER_NON_LETTERS = r"[^\p{L}\p{M}\x00-\x7F]+"
 
 
 def whole_text(column: Column | str) -> Column:
@@ -52,7 +54,7 @@ def map_texts(
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -88,13 +90,11 @@ class Words:
     @classmethod
     def of_letters(cls, texts: pa.Array) -> "Words":
         """Lower-cased runs of letters and their accents."""
-        written = cls.between_spaces(texts)
-        lowered = pc.utf8_lower(written.vocabulary)
-        parts = cls.between_spaces(pc.replace_substring_regex(lowered, _NOT_LETTERS, " "))
-        nested = pa.LargeListArray.from_arrays(parts.offsets, parts.codes)
-        ends = np.concatenate([[0], np.cumsum(parts.lengths[written.codes])])
-        codes = nested.take(written.codes).flatten().to_numpy()
-        return cls(parts.vocabulary, codes, np.diff(ends[written.offsets]))
+        lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_NON_LETTERS, " "))
+        *layout, content = lowered.buffers()
+        blanked = pa.py_buffer(content.to_pybytes().translate(_BLANK_ASCII_NON_LETTERS))
+        letters = pa.Array.from_buffers(lowered.type, len(lowered), [*layout, blanked])
+        return cls._from_lists(pc.ascii_split_whitespace(letters))
 
     @property
     def offsets(self) -> np.ndarray:
