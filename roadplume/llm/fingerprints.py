@@ -88,16 +88,18 @@ class OrderMinHash:
         """Members by tuples: the elements that come first in each random order.
 
         Order ``j`` ranks an element by ``a + j * b``, where ``a`` and ``b`` are the halves of its
-        hash. That costs two operations per order and element, instead of a new hash.
+        hash. That costs one addition per order and element, instead of a new hash.
         """
         base, stride = elements.astype(np.uint32), (elements >> 32).astype(np.uint32)
         chosen = np.empty((min(self.tuple_size, len(elements)), self.tuple_count), np.intp)
-        step = max(_RANKS_AT_ONCE // len(elements), 1)
+        step = min(max(_RANKS_AT_ONCE // len(elements), 1), self.tuple_count)
         for first in range(0, self.tuple_count, step):
-            orders = np.arange(first, min(first + step, self.tuple_count), dtype=np.uint32)
-            ranks = orders[:, None] * stride
-            ranks += base
+            ranks = np.empty((min(step, self.tuple_count - first), len(elements)), np.uint32)
+            ranks[0], filled = base + first * stride, 1
+            while len(more := ranks[filled : 2 * filled]):
+                np.add(ranks[: len(more)], filled * stride, out=more)
+                filled *= 2
             for members in chosen:
-                members[orders] = winners = ranks.argmin(axis=1)
-                ranks[orders - first, winners] = np.iinfo(np.uint32).max
+                members[first : first + step] = winners = ranks.argmin(axis=1)
+                ranks[np.arange(len(ranks)), winners] = 2**32 - 1
         return chosen
