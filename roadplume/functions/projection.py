@@ -73,10 +73,11 @@ class TransverseMercator:
     scale: float = 1.0
     false_easting: float = 500_000.0
     false_northing: float = 0.0
+    origin_latitude: float = 0.0
 
     def forward(self) -> list[VertexFormula]:
         """The steps from degrees to metres. An impossible position gets null coordinates."""
-        e = double(2 * math.sqrt(self._third_flattening) / (1 + self._third_flattening))
+        e = double(self._eccentricity)
 
         def conformal(p: str) -> str:
             sine = f"sin(radians({p}.y))"
@@ -94,7 +95,7 @@ class TransverseMercator:
             x, y = self._corrected(p, _SPHERE_TO_PLANE)
             return point(
                 f"{double(self.false_easting)} + {double(self._radius)} * ({x})",
-                f"{double(self.false_northing)} + {double(self._radius)} * ({y})",
+                f"{double(self._equator_northing)} + {double(self._radius)} * ({y})",
             )
 
         return [conformal, spherical, metres]
@@ -105,7 +106,7 @@ class TransverseMercator:
         def unit(p: str) -> str:
             return point(
                 f"({p}.x - {double(self.false_easting)}) / {double(self._radius)}",
-                f"({p}.y - {double(self.false_northing)}) / {double(self._radius)}",
+                f"({p}.y - {double(self._equator_northing)}) / {double(self._radius)}",
             )
 
         def spherical(p: str) -> str:
@@ -133,14 +134,30 @@ class TransverseMercator:
         n = self._third_flattening
         return self.scale * self.semi_major_axis / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
 
-    def _harmonics(self, series: Series) -> list[tuple[str, str]]:
+    @property
+    def _eccentricity(self) -> float:
+        return 2 * math.sqrt(self._third_flattening) / (1 + self._third_flattening)
+
+    @property
+    def _equator_northing(self) -> float:
+        """The false northing less the meridian's arc up to the latitude of origin."""
+        e, latitude = self._eccentricity, math.radians(self.origin_latitude)
+        isometric = math.asinh(math.tan(latitude)) - e * math.atanh(e * math.sin(latitude))
+        conformal = math.atan(math.sinh(isometric))
+        ripple = sum(c * math.sin(k * conformal) for k, c in self._coefficients(_SPHERE_TO_PLANE))
+        return self.false_northing - self._radius * (conformal + ripple)
+
+    def _coefficients(self, series: Series) -> list[tuple[int, float]]:
         """Each harmonic's multiple of the angle and its coefficient on this ellipsoid."""
         n = self._third_flattening
         return [
-            (double(2 * j), double(sum(factor * n**power for power, factor in enumerate(row, 1))))
+            (2 * j, sum(factor * n**power for power, factor in enumerate(row, 1)))
             for j, row in enumerate(series, 1)
         ]
 
+    def _harmonics(self, series: Series) -> list[tuple[str, str]]:
+        return [(double(k), double(c)) for k, c in self._coefficients(series)]
+
     def _corrected(self, p: str, series: Series) -> tuple[str, str]:
         harmonics = self._harmonics(series)
         east = " + ".join(f"{c} * cos({k} * {p}.y) * sinh({k} * {p}.x)" for k, c in harmonics)

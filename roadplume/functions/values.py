@@ -30,9 +30,11 @@ def strict_json(text: str, schema: str) -> Column:
     """``text`` parsed as the type ``schema``; null unless all of it is valid JSON of that shape.
 
     ``from_json`` alone keeps what it read before a fault and ignores anything after the first
-    value, so the text is embedded in a document whose last field has to be reached.
+    value, so the text is embedded in a document whose last field has to be reached. It must also
+    make an array of one element, or it could bring fields of its own into that document.
     """
     parsed = f"""from_json(concat('{{"document":', {text}, ',"complete":true}}'),
                            'document {schema}, complete boolean, fault string', {_STRICT_JSON})"""
-    sound = "IF(parsed.complete AND parsed.fault IS NULL, parsed.document, NULL)"
+    single = f"json_array_length(concat('[', {text}, ']')) = 1"
+    sound = f"IF(parsed.complete AND parsed.fault IS NULL AND {single}, parsed.document, NULL)"
     return F.expr(let("parsed", parsed, sound))

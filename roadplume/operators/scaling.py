@@ -48,10 +48,8 @@ def principal_components(
 
     The columns must have no nulls. Scores are centred, and each component is signed so that its
     largest loading is positive. Scaling is linear, so it is applied to the covariance matrix and
-    one pass over the rows is enough.
+    one pass over the rows is enough. Components beyond the number of columns are 0.
     """
-    if len(outputs) > len(columns):
-        raise ValueError(f"{len(columns)} columns have no {len(outputs)} principal components.")
     pairs = combinations_with_replacement(map(quoted, columns), 2)
     upper_triangle = f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})"
     statistics = [_per_column(name, columns) for name in ("min", "max", "avg")]
@@ -65,7 +63,7 @@ def principal_components(
     matrix[np.triu_indices(len(columns))] = covariances
     axes = np.linalg.eigh(matrix * np.outer(scale, scale), UPLO="U").eigenvectors.T[::-1]
 
-    scores = {}
+    scores = dict.fromkeys(outputs, F.lit(0.0))
     for output, axis in zip(outputs, axes, strict=False):
         weights = axis * np.sign(axis[np.abs(axis).argmax()]) * scale
         terms = [

@@ -1,75 +1,105 @@
 """Starting from files: a data folder made of nothing but workbooks, CSV, GeoJSON and shapefiles."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
+from roadplume.functions.calendar import ROAD_HOUR
+from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import merging
 from roadplume.parallel import run_together
-from roadplume.plans.ingest import load
+from roadplume.plans.ingest import load, load_latest_districts, load_shapes
 from roadplume.sources import delimited, geojson, shapefiles, tables, workbooks
-from roadplume.sources.deliveries import LATEST_FILE, read_deliveries, reject
-
-Step = Callable[[DataFrame], DataFrame]
+from roadplume.sources.deliveries import LATEST_FILE, read_csv_deliveries, read_deliveries, reject
+from roadplume.sources.headings import Headings
 
 
 def build_tables_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    headings: Headings = Headings(),
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Turn the delivered files into the data folder ``tables``, and give each table's size.
 
     Files are taken from ``roads``, ``zones``, ``points``, ``workbooks``, ``volumes``,
-    ``congestion`` and ``nox``. A road, district or camera is its latest record, a road's numeric
-    attributes become its features, and records without a key or a real date go to ``quarantine``.
+    ``congestion`` and ``nox``. A road, district, camera or congestion index is its latest record,
+    a road's numeric attributes become its features, and records without a key or a real date go to
+    ``quarantine``. Without ``volumes``, the table is left for ``hourly_road_volume`` to write.
     """
     folder = storage.output_folder(spark, output_dir)
-    sources = {
-        "roads": ("roads", _roads),
-        "districts": ("zones", _districts),
-        "cameras": ("points", _cameras),
-        "camera_counts": ("workbooks", _counts),
-        "road_volumes": ("volumes", partial(_hourly, delimited.read_volumes)),
-        "congestion": ("congestion", partial(_hourly, delimited.read_congestion)),
-        "emissions": ("nox", partial(_hourly, delimited.read_emissions)),
-    }
+    delivered = _Delivered(spark, data_dir, folder, headings, projection)
+    names = ["roads", "districts", "cameras", "camera_counts", "congestion", "emissions"]
+    had_volumes = storage.exists(spark, tables.table_path(f"{folder}/tables", "road_volumes"))
+    if had_volumes or not delivered.files("volumes").isEmpty():
+        names.append("road_volumes")
 
     def build(name: str) -> DataFrame:
-        under, convert = sources[name]
-        keep_good = partial(load, output_dir=folder, name=f"decoded_{name}")
-        rows = convert(read_deliveries(spark, data_dir, under), keep_good)
+        rows = getattr(delivered, name)()
         table = storage.store(rows, tables.table_path(f"{folder}/tables", name))
         return table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
 
-    return reduce(DataFrame.union, run_together(spark, [partial(build, name) for name in sources]))
-
-
-def _roads(files: DataFrame, keep_good: Step) -> DataFrame:
-    records = keep_good(reject(shapefiles.read_roads(files), "road_id IS NULL", "no_road_id"))
-    values = ["road_name", "road_class", "geometry", "attributes"]
-    latest = merging.latest_per_key(records, ["road_id"], [*LATEST_FILE, "record_no"], values)
-    return latest.withColumns(shapefiles.numeric_attributes(records)).drop("attributes")
-
-
-def _districts(files: DataFrame, keep_good: Step) -> DataFrame:
-    incomplete = "region_id IS NULL OR geometry IS NULL"
-    records = keep_good(reject(shapefiles.read_zones(files), incomplete, "no_name_or_shape"))
-    return merging.latest_per_key(records, ["region_id"], [*LATEST_FILE, "record_no"], ["geometry"])
-
-
-def _cameras(files: DataFrame, keep_good: Step) -> DataFrame:
-    records = keep_good(geojson.read_cameras(files))
-    values = ["site", "direction", "geometry"]
-    return merging.latest_per_key(records, ["point_id"], [*LATEST_FILE, "feature_no"], values)
-
-
-def _counts(files: DataFrame, keep_good: Step) -> DataFrame:
-    records = keep_good(workbooks.read_counts(files)).withColumnRenamed("modified_at", "loaded_at")
-    return records.select(*tables.column_names("camera_counts"))
-
-
-def _hourly(read: Step, files: DataFrame, keep_good: Step) -> DataFrame:
-    no_date = "try_make_timestamp_ntz(year, month, day, 0, 0, 0) IS NULL"
-    records = reject(delimited.require_key(read(files)), no_date, "impossible_date")
-    return keep_good(records).drop("path", "modified_at")
+    return reduce(DataFrame.union, run_together(spark, [partial(build, name) for name in names]))
+
+
+@dataclass(frozen=True)
+class _Delivered:
+    """The deliveries of a data folder, with a method for each table that they make."""
+
+    spark: SparkSession
+    data_dir: str
+    folder: str
+    headings: Headings
+    projection: Projection
+
+    def files(self, under: str) -> DataFrame:
+        return read_deliveries(self.spark, self.data_dir, under)
+
+    def roads(self) -> DataFrame:
+        records = shapefiles.read_roads(self.files("roads"), self.headings)
+        records = reject(records, "road_id IS NULL", "no_road_id")
+        records = load_shapes(records, self.folder, "decoded_roads", self.projection)
+        values = ["road_name", "road_class", "geometry", "attributes"]
+        latest = merging.latest_per_key(records, ["road_id"], [*LATEST_FILE, "record_no"], values)
+        features = shapefiles.numeric_attributes(records, self.headings)
+        return latest.withColumns(features).drop("attributes")
+
+    def districts(self) -> DataFrame:
+        files = self.files("zones")
+        return load_latest_districts(files, self.folder, self.headings, self.projection)
+
+    def cameras(self) -> DataFrame:
+        records = load(geojson.read_cameras(self.files("points")), self.folder, "decoded_cameras")
+        values = ["site", "direction", "geometry"]
+        return merging.latest_per_key(records, ["point_id"], [*LATEST_FILE, "feature_no"], values)
+
+    def camera_counts(self) -> DataFrame:
+        records = workbooks.read_counts(self.files("workbooks"))
+        counts = load(records, self.folder, "decoded_camera_counts")
+        counts = counts.withColumnRenamed("modified_at", "loaded_at")
+        return counts.select(*tables.column_names("camera_counts"))
+
+    def road_volumes(self) -> DataFrame:
+        records = delimited.read_volumes(self._csv_files("volumes"), self.headings)
+        return self._hourly(records, "road_volumes").drop(*LATEST_FILE)
+
+    def congestion(self) -> DataFrame:
+        records = delimited.read_congestion(self._csv_files("congestion"), headings=self.headings)
+        indices, values = self._hourly(records, "congestion"), ["cong", "norm_cong"]
+        return merging.latest_per_key(indices, ROAD_HOUR, [*LATEST_FILE, *values], values)
+
+    def emissions(self) -> DataFrame:
+        records = delimited.read_emissions(self._csv_files("nox"), self.headings)
+        return self._hourly(records, "emissions").drop(*LATEST_FILE)
+
+    def _csv_files(self, under: str) -> DataFrame:
+        return read_csv_deliveries(self.spark, self.data_dir, under)
+
+    def _hourly(self, records: DataFrame, name: str) -> DataFrame:
+        no_date = "try_make_timestamp_ntz(year, month, day, 0, 0, 0) IS NULL"
+        records = reject(delimited.require_key(records), no_date, "impossible_date")
+        return load(records, self.folder, f"decoded_{name}")

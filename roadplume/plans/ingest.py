@@ -9,9 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
+from roadplume.functions.projection import GAUSS_KRUGER_20, AlreadyMetric, Projection
+from roadplume.operators import merging
 from roadplume.operators.layers import feature_vertices
 from roadplume.sources import delimited, geojson, shapefiles, workbooks
-from roadplume.sources.deliveries import read_deliveries, separate
+from roadplume.sources.deliveries import (
+    LATEST_FILE,
+    read_csv_deliveries,
+    read_deliveries,
+    reject,
+    separate,
+)
+from roadplume.sources.headings import Headings
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,10 +30,14 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def scan_emission_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """Hourly emissions from the GB18030 files delivered under ``nox``."""
-    records = delimited.read_emissions(read_deliveries(spark, data_dir, "nox"))
+    records = delimited.read_emissions(read_csv_deliveries(spark, data_dir, "nox"), headings)
     return load(records, output_dir, "delivered_emissions").drop("modified_at")
 
 
@@ -34,9 +47,11 @@ def scan_months(
     output_dir: str | None = None,
     *,
     months: Sequence[str] | None = ("2020-09",),
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """The monthly files delivered under ``congestion``, stacked by column name."""
-    records = delimited.read_congestion(read_deliveries(spark, data_dir, "congestion"), months)
+    files = read_csv_deliveries(spark, data_dir, "congestion")
+    records = delimited.read_congestion(files, months, headings)
     return load(records, output_dir, "delivered_congestion").drop("modified_at")
 
 
@@ -51,10 +66,14 @@ def scan_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def scan_road_shapefiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """The vertices of the shapefiles delivered under ``roads``; whole roads are stored."""
-    records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"))
+    records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"), headings)
     roads = load(records, output_dir, "delivered_roads")
     nested = roads.selectExpr("* EXCEPT (geometry)", "array(geometry) AS geometry")
     described = ["road_id", "road_name", "road_class"]
@@ -64,10 +83,14 @@ def scan_road_shapefiles(
 
 
 def scan_zone_shapefiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """The vertices of the shapefiles delivered under ``zones``, sorted into polygons and holes."""
-    records = shapefiles.read_zones(read_deliveries(spark, data_dir, "zones"))
+    records = shapefiles.read_zones(read_deliveries(spark, data_dir, "zones"), headings)
     zones = load(records, output_dir, "delivered_zones")
     return feature_vertices(zones, "path", "record_no", "region_id").selectExpr(
         "path", "record_no", "polygon_no", "line_no AS ring_no", "vertex_no", "region_id", "x", "y"
@@ -80,3 +103,22 @@ def load(records: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     scan = separate(storage.store(records, f"{folder}/{name}"))
     storage.store(scan.rejects, f"{folder}/quarantine/{name}")
     return scan.rows
+
+
+def load_shapes(
+    records: DataFrame, output_dir: str | None, name: str, projection: Projection = GAUSS_KRUGER_20
+) -> DataFrame:
+    """``load`` shapefile records in WGS-84, unless ``projection`` has the layers in metres."""
+    if isinstance(projection, AlreadyMetric):
+        return load(records, output_dir, name)
+    return shapefiles.to_wgs84(load(shapefiles.require_known_system(records), output_dir, name))
+
+
+def load_latest_districts(
+    files: DataFrame, output_dir: str | None, headings: Headings, projection: Projection
+) -> DataFrame:
+    """Each district's latest shape. A record without a name or a shape is set aside first."""
+    incomplete = "region_id IS NULL OR geometry IS NULL"
+    records = reject(shapefiles.read_zones(files, headings), incomplete, "no_name_or_shape")
+    zones = load_shapes(records, output_dir, "decoded_districts", projection)
+    return merging.latest_per_key(zones, ["region_id"], [*LATEST_FILE, "record_no"], ["geometry"])

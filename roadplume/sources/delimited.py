@@ -1,18 +1,28 @@
 """Delivered CSV files, each with a header and a column order of its own.
 
-Spark's CSV source matches columns by position, so the records are split here, with regular
-expressions inside the JVM, and their fields are picked by name.
+Spark's CSV source matches columns by position and lacks GB18030. So a file is streamed through a
+small decoder that cuts it into chunks, the chunks are dealt out, and their records are split inside
+the JVM, where the fields are picked by name.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadplume.functions import calendar
 from roadplume.functions.formulas import with_costly_column
-from roadplume.sources.deliveries import decode_files, reject
+from roadplume.sources import csv_chunks
+from roadplume.sources.deliveries import reject
+from roadplume.sources.headings import Headings
 
 
 class Field(NamedTuple):
@@ -23,53 +33,38 @@ class Field(NamedTuple):
     type: str
 
 
-_ROAD_HOUR_FIELDS = (
-    Field("OBJECTID", "road_id", "bigint"),
-    *[Field(name, name, "int") for name in ("year", "month", "day", "weekday", "hour")],
-)
-EMISSION_FIELDS = (
-    *_ROAD_HOUR_FIELDS,
-    Field("PathName", "road_name", "string"),
-    Field("sp1", "small_g", "double"),
-    Field("sp2", "large_g", "double"),
-    Field("sp_total", "total_g", "double"),
-)
-CONGESTION_FIELDS = (
-    *_ROAD_HOUR_FIELDS,
-    Field("cong", "cong", "double"),
-    Field("norm_cong", "norm_cong", "double"),
-)
-VOLUME_FIELDS = (
-    *_ROAD_HOUR_FIELDS,
-    Field("小型汽车号牌", "small", "bigint"),
-    Field("大型汽车号牌", "large", "bigint"),
-)
-
-# A quote opens a field only if it is properly closed, so a stray one spoils no other record.
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\r?\z)'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = f"(?>{_QUOTED}|{_BARE})"
-_RECORD = rf'[^"\r\n]++(?=\r?\n)|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
-_RECORDS_PER_CHUNK = 10_000
-
-
-def read_emissions(files: DataFrame) -> DataFrame:
+_TIME_FIELDS = [Field(name, name, "int") for name in ("year", "month", "day", "weekday", "hour")]
+_CHUNK_BYTES = 2**19
+_CHUNKS = """path string, modified_at timestamp_ntz, chunk_no bigint, chunk string,
+             positions array<int>, n_headings int, reason string"""
+
+
+def read_emissions(
+    files: DataFrame, headings: Headings = Headings(), *, require_headings: bool = False
+) -> DataFrame:
     """Hourly emissions from the GB18030 ``.csv`` files among ``files``."""
-    return read_csv(files.where(F.col("path").endswith(".csv")), EMISSION_FIELDS, "GB18030")
+    measures = dict.fromkeys(("small_g", "large_g", "total_g"), "double")
+    fields = _hourly_fields(headings, road_name="string", **measures)
+    required = [field.heading for field in fields] if require_headings else []
+    return read_csv(files.where(F.col("path").endswith(".csv")), fields, "GB18030", required)
 
 
-def read_volumes(files: DataFrame) -> DataFrame:
+def read_volumes(files: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """Vehicles per road and hour from the ``.csv`` files among ``files``."""
-    return read_csv(files.where(F.col("path").endswith(".csv")), VOLUME_FIELDS)
+    fields = _hourly_fields(headings, small="bigint", large="bigint")
+    return read_csv(files.where(F.col("path").endswith(".csv")), fields)
 
 
-def read_congestion(files: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+def read_congestion(
+    files: DataFrame, months: Sequence[str] | None = None, headings: Headings = Headings()
+) -> DataFrame:
     """The files named ``congestion_YYYY_MM.csv``; those of other months are not parsed."""
     stamps = r"\d{4}_\d\d"
     if months is not None:
         stamps = "|".join(f"{y:04d}_{m:02d}" for y, m in map(calendar.parse_month, months))
     named = files.where(F.col("path").rlike(rf"(^|/)congestion_({stamps})\.csv\z"))
-    return read_csv(named, CONGESTION_FIELDS)
+    fields = [*_hourly_fields(headings, cong="double"), Field("norm_cong", "norm_cong", "double")]
+    return read_csv(named, fields)
 
 
 def require_key(records: DataFrame) -> DataFrame:
@@ -78,18 +73,23 @@ def require_key(records: DataFrame) -> DataFrame:
     return reject(records, keyless, "incomplete_key")
 
 
-def read_csv(files: DataFrame, fields: Sequence[Field], charset: str = "UTF-8") -> DataFrame:
+def read_csv(
+    files: DataFrame, fields: Sequence[Field], charset: str = "UTF-8", required: Sequence[str] = ()
+) -> DataFrame:
     """One row per record, with ``path``, ``modified_at``, the ``fields`` and a ``reason``.
 
     An empty field, a NaN and a column that a file lacks are null. A record with the wrong number
-    of fields or an unreadable number has a ``reason`` and its original ``text``.
+    of fields, an unreadable number or bytes outside the charset has a ``reason`` and its ``text``.
+    A file that lacks a ``required`` heading gives one such row and no records.
     """
-    records = _records(_decoded(files, charset), fields)
+    split = f"nvl2(reason, array(chunk), regexp_extract_all(chunk, r'{csv_chunks.RECORD}', 0))"
+    chunks = _chunks(files, [field.heading for field in fields], charset, required)
+    records = chunks.selectExpr("* EXCEPT (chunk)", f"explode({split}) AS record")
     texts = with_costly_column(records, "values", F.expr(_values("record"))).selectExpr(
         "path",
         "modified_at",
         "record",
-        "size(values) = n_headings AS complete",
+        "nvl(reason, IF(size(values) = n_headings, NULL, 'wrong_field_count')) AS fault",
         *[f"get(values, positions[{i}]) AS {field.name}_text" for i, field in enumerate(fields)],
     )
     faults = " ".join(
@@ -98,7 +98,7 @@ def read_csv(files: DataFrame, fields: Sequence[Field], charset: str = "UTF-8")
     )
     return (
         texts.selectExpr("*", *[f"{_typed(field)} AS {field.name}" for field in fields])
-        .selectExpr("*", f"CASE WHEN NOT complete THEN 'wrong_field_count' {faults} END AS reason")
+        .selectExpr("*", f"nvl(fault, CASE {faults} END) AS reason")
         .selectExpr(
             "path",
             "modified_at",
@@ -109,47 +109,45 @@ def read_csv(files: DataFrame, fields: Sequence[Field], charset: str = "UTF-8")
     )
 
 
-def _decoded(files: DataFrame, charset: str) -> DataFrame:
-    """Add each file's ``text``; a byte that the charset lacks becomes U+FFFD."""
-    if charset.upper() == "UTF-8":
-        return files.selectExpr("path", "modified_at", "make_valid_utf8(string(content)) AS text")
-
-    # Spark decodes only a handful of charsets, and GB18030 is not among them.
-    def decode(content: bytes) -> Iterator[dict[str, str]]:
-        yield {"text": content.decode(charset, errors="replace")}
-
-    return decode_files(files, ["content"], decode, "text string")
+def _hourly_fields(headings: Headings, **types: str) -> list[Field]:
+    named = [Field(getattr(headings, name), name, kind) for name, kind in types.items()]
+    return [Field(headings.road_id, "road_id", "bigint"), *_TIME_FIELDS, *named]
 
 
-def _records(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per record, with its file's ``n_headings`` and the ``positions`` of the fields.
+def _chunks(
+    files: DataFrame, wanted: Sequence[str], charset: str, required: Sequence[str]
+) -> DataFrame:
+    """The files as chunks of whole records, dealt out so that many tasks share a large file."""
+    # The decoder travels with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(csv_chunks)
+    output, step = StructType.fromDDL(_CHUNKS), _CHUNK_BYTES
+    arrow_schema = to_arrow_schema(output)
 
-    Records are dealt out in chunks, so that many tasks share the work on one large file.
-    """
-    lines = F.expr(rf"regexp_extract_all(regexp_replace(text, r'^\uFEFF', ''), r'{_RECORD}', 0)")
-    wanted = F.lit([field.heading for field in fields])
-    chunks = f"""transform(sequence(1, greatest(size(lines), 1), {_RECORDS_PER_CHUNK}),
-                           done -> slice(lines, done + 1, {_RECORDS_PER_CHUNK}))"""
-    return (
-        with_costly_column(texts, "lines", lines)
-        .selectExpr("*", f"{_values('get(lines, 0)')} AS headings")
-        .withColumn("positions", F.transform(wanted, _position_among_headings))
-        .selectExpr("path", "modified_at", "lines", "positions", "size(headings) AS n_headings")
-        .selectExpr("* EXCEPT (lines)", f"posexplode({chunks}) AS (chunk_no, chunk)")
-        .repartition("path", "chunk_no")
-        .selectExpr("* EXCEPT (chunk_no, chunk)", "explode(chunk) AS record")
-    )
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+            for start, end in zip([0, *ends], ends):
+                (file,) = batch.select(["path", "modified_at"]).slice(start, 1).to_pylist()
+                content = b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
+                yield from ((file, content[at : at + step]) for at in range(0, len(content), step))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, own in groupby(pieces(batches), itemgetter(0)):
+            rows = csv_chunks.chunk_rows(map(itemgetter(1), own), charset, wanted, required, step)
+            for number, row in enumerate(rows):
+                yield pa.RecordBatch.from_pylist([file | row | {"chunk_no": number}], arrow_schema)
 
-def _position_among_headings(heading: Column) -> Column:
-    return (F.array_position("headings", heading) - 1).cast("int")
+    if "piece" in files.columns:
+        files = files.repartition("path").sortWithinPartitions("path", "piece")
+    chunks = files.select("path", "modified_at", "content").mapInArrow(cut, output)
+    return chunks.repartition("path", "chunk_no")
 
 
 def _values(record: str) -> str:
     """SQL for a record's fields without their quotes; most records need only a plain split."""
     unquoted = """IF(startswith(v, '"') AND endswith(v, '"') AND v != '"',
                      replace(substr(v, 2, length(v) - 2), '""', '"'), v)"""
-    found = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    found = f"regexp_extract_all(concat(',', {record}), r',({csv_chunks.FIELD})', 1)"
     return f"""IF(contains({record}, '"'), transform({found}, v -> {unquoted}),
                   split({record}, ','))"""
 

@@ -4,6 +4,7 @@ All file readers take that table, so thousands of deliveries are decoded side by
 executors, and a broken file is reported instead of failing the job.
 """
 
+import lzma
 import struct
 import sys
 import zipfile
@@ -26,6 +27,7 @@ from roadplume.sources import tables
 LATEST_FILE = ("modified_at", "path")
 
 _ROWS_PER_BATCH = 10_000
+_MAX_WHOLE_CSV_BYTES = 64 * 2**20
 # What the standard library raises on damaged archives, XML, text and binary records.
 _DAMAGE = (
     ValueError,
@@ -33,6 +35,9 @@ _DAMAGE = (
     SyntaxError,
     EOFError,
     RuntimeError,
+    OSError,
+    OverflowError,
+    lzma.LZMAError,
     struct.error,
     zlib.error,
     zipfile.BadZipFile,
@@ -58,15 +63,32 @@ def read_deliveries(spark: SparkSession, data_dir: str, under: str | None = None
     return files.where(files.path.startswith(f"{under}/")) if under else files
 
 
+def read_csv_deliveries(spark: SparkSession, data_dir: str, under: str) -> DataFrame:
+    """``read_deliveries`` for the CSV reader, which takes a file in any number of pieces.
+
+    A large loose file comes line by line, in the order of ``piece``, and so has no size limit.
+    """
+    if storage.exists(spark, tables.table_path(data_dir, "raw_files")):
+        return read_deliveries(spark, data_dir, under)
+    folder = f"{data_dir}/raw_files"
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    is_large = F.col("_metadata.file_size") > _MAX_WHOLE_CSV_BYTES
+    piece = "(_metadata.file_block_start, monotonically_increasing_id()) AS piece"
+    whole = spark.read.load(folder, "binaryFile", **options).where(~is_large)
+    lines = spark.read.load(folder, "text", lineSep="\n", **options).where(is_large)
+    columns = [*_origin(spark, folder), piece]
+    in_folder = F.expr(_relative_path(spark, folder)).startswith(f"{under}/")
+    return (
+        whole.where(in_folder)
+        .selectExpr(*columns, "content")
+        .union(lines.where(in_folder).selectExpr(*columns, "concat(binary(value), X'0A')"))
+    )
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files under ``folder``, with paths relative to it."""
-    prefix_length = len(storage.qualified(spark, folder).rstrip("/") + "/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
-        f"substring(path, {prefix_length + 1}) AS path",
-        "cast(modificationTime AS timestamp_ntz) AS modified_at",
-        "content",
-    )
+    return files.selectExpr(*_origin(spark, folder), "content")
 
 
 def reject(records: DataFrame, condition: str, reason: str) -> DataFrame:
@@ -118,3 +140,14 @@ def decode_files(
                 yield from decode_one(batch.slice(index, 1).to_pylist()[0])
 
     return files.select("path", "modified_at", *contents).mapInArrow(decode_all, output)
+
+
+def _origin(spark: SparkSession, folder: str) -> list[str]:
+    modified_at = "cast(_metadata.file_modification_time AS timestamp_ntz) AS modified_at"
+    return [f"{_relative_path(spark, folder)} AS path", modified_at]
+
+
+def _relative_path(spark: SparkSession, folder: str) -> str:
+    """SQL for a file's path below ``folder``. Spark reports it with percent escapes."""
+    prefix_length = len(storage.qualified(spark, folder).rstrip("/") + "/")
+    return f"substring(url_decode(replace(_metadata.file_path, '+', '%2B')), {prefix_length + 1})"

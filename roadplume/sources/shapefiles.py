@@ -3,17 +3,24 @@
 import codecs
 import struct
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.geometry import POLYGONS
+from roadplume.functions.projection import TransverseMercator
 from roadplume.functions.values import whole_number
-from roadplume.sources.deliveries import decode_files
+from roadplume.operators import layers
+from roadplume.sources import prj
+from roadplume.sources.deliveries import decode_files, reject
+from roadplume.sources.headings import Headings
 
-_MEMBERS = ("shp", "shx", "dbf", "cpg")
+_REQUIRED = ("shp", "shx", "dbf", "cpg")
+_MEMBERS = (*_REQUIRED, "prj")
 # The format's shape types; those above 10 add heights or measures, which are ignored.
 _SHAPE_TYPES = {
     **dict.fromkeys((1, 11, 21), "point"),
@@ -30,27 +37,45 @@ class _Field(NamedTuple):
     place: slice
 
 
-def read_roads(files: DataFrame) -> DataFrame:
+def read_roads(files: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """One row per road record: ``road_id``, ``road_name``, ``road_class`` and its lines."""
-    return read_shapefiles(files, "line").withColumns(
-        {
-            "road_id": whole_number("attributes['OBJECTID']"),
-            "road_name": F.expr("attributes['PathName']"),
-            "road_class": F.expr("attributes['rdClass']"),
-        }
-    )
+    names = ("road_id", "road_name", "road_class")
+    texts = {name: F.col("attributes")[getattr(headings, name)] for name in names}
+    records = read_shapefiles(files, "line").withColumns(texts)
+    return records.withColumn("road_id", whole_number("road_id"))
 
 
-def numeric_attributes(records: DataFrame) -> dict[str, Column]:
+def numeric_attributes(records: DataFrame, headings: Headings = Headings()) -> dict[str, Column]:
     """A double column for each numeric field that the files have, except the id."""
     fields = records.select(F.explode("numeric_fields")).distinct().collect()
-    names = sorted({name for (name,) in fields} - {"OBJECTID"})
+    names = sorted({name for (name,) in fields} - {headings.road_id})
     return {name: F.col("attributes")[name].try_cast("double") for name in names}
 
 
-def read_zones(files: DataFrame) -> DataFrame:
+def read_zones(files: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """One row per district record: its name as ``region_id`` and its polygons."""
-    return read_shapefiles(files, "polygon").withColumn("region_id", F.expr("attributes['县']"))
+    name = F.col("attributes")[headings.region_id]
+    return read_shapefiles(files, "polygon").withColumn("region_id", name)
+
+
+def require_known_system(records: DataFrame) -> DataFrame:
+    """Give a ``reason`` to the lines or polygons that ``to_wgs84`` could not place.
+
+    Their ``.prj`` is of another kind, or they should be in degrees and plainly are not.
+    """
+    vertices = {2: "flatten(geometry)", 3: "flatten(flatten(geometry))"}[layers.nesting(records)]
+    not_degrees = f"crs IS NULL AND exists({vertices}, p -> abs(p.x) > 360 OR abs(p.y) > 90)"
+    known = records.withColumn("reason", F.coalesce("reason", "crs_fault"))
+    return reject(known, not_degrees, "not_in_degrees")
+
+
+def to_wgs84(stored: DataFrame) -> DataFrame:
+    """Convert stored records from their sets' coordinate systems, without a datum shift."""
+    parts = [stored.where("crs IS NULL")]
+    for (crs,) in stored.select("crs").dropna().distinct().collect():
+        own = stored.where(F.col("crs") == F.struct(*map(F.lit, crs)))
+        parts.append(layers.to_degrees(own, TransverseMercator("as delivered", **crs.asDict())))
+    return reduce(DataFrame.unionByName, parts).drop("crs", "crs_fault")
 
 
 def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
@@ -59,8 +84,10 @@ def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
     Rows have the .shp's ``path`` and ``modified_at``, ``record_no``, all ``attributes`` as text,
     the names of the ``numeric_fields``, and a ``geometry`` of the ``shape_type``: ``point``,
     ``line`` or ``polygon``. A set that is incomplete, damaged or of another type gives one row
-    with a ``reason`` instead.
+    with a ``reason`` instead. Coordinates are as stored: ``crs`` holds the projection of the set's
+    .prj, if it has one, and ``crs_fault`` says why that file is of no use.
     """
+    cloudpickle.register_pickle_by_value(prj)
     member = rf"(?s)^(.*)\.({'|'.join(_MEMBERS)})\z"
     sets = (
         files.where(F.col("path").rlike(member))
@@ -75,8 +102,9 @@ def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
     def decode(*members: bytes | None) -> Iterator[dict[str, Any]]:
         return _records(shape_type, dict(zip(_MEMBERS, members, strict=True)))
 
-    schema = """record_no int, attributes map<string, string>, numeric_fields array<string>,
-                geometry array<array<struct<x: array<double>, y: array<double>>>>"""
+    schema = f"""record_no int, attributes map<string, string>, numeric_fields array<string>,
+                 geometry array<array<struct<x: array<double>, y: array<double>>>>,
+                 crs {prj.PROJECTED}, crs_fault string"""
     zipped = "transform(geometry, parts -> transform(parts, part -> arrays_zip(part.x, part.y)))"
     level = {"point": "[0][0][0]", "line": "[0]", "polygon": ""}[shape_type]
     records = decode_files(sets, _MEMBERS, decode, schema)
@@ -84,7 +112,7 @@ def read_shapefiles(files: DataFrame, shape_type: str) -> DataFrame:
 
 
 def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict[str, Any]]:
-    if absent := [f".{kind}" for kind, content in members.items() if content is None]:
+    if absent := [f".{kind}" for kind in _REQUIRED if members[kind] is None]:
         raise ValueError(f"the set lacks its {' and '.join(absent)}")
     for kind in ("shp", "shx"):
         code, words = struct.unpack_from(">i20xi", members[kind])
@@ -92,7 +120,7 @@ def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict
             raise ValueError(f"the .{kind} is cut off or of another format")
 
     places = struct.iter_unpack(">II", members["shx"][_HEADER_BYTES:])
-    charset = _charset(members["cpg"])
+    charset, system = _charset(members["cpg"]), _system(members["prj"])
     fields = _fields(members["dbf"], charset)
     numeric = [field.name for field in fields if field.is_numeric]
     table = _attribute_rows(members["dbf"], fields, charset)
@@ -108,9 +136,17 @@ def _records(shape_type: str, members: dict[str, bytes | None]) -> Iterator[dict
             "attributes": attributes,
             "numeric_fields": numeric,
             "geometry": shape or None,
+            **system,
         }
 
 
+def _system(content: bytes | None) -> dict[str, Any]:
+    try:
+        return {"crs": prj.parse(content.decode(errors="replace")) if content else None}
+    except ValueError as error:
+        return {"crs_fault": f"unknown_system: {error}"}
+
+
 def _charset(cpg: bytes) -> str:
     """The codec that a .cpg file names, by name or by code page number."""
     name = cpg.decode("utf-8-sig").strip()

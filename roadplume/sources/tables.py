@@ -6,11 +6,13 @@ follow on from each other when their output folder is the data folder.
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from roadplume import storage
 from roadplume.functions import calendar
+from roadplume.functions.formulas import quoted
 from roadplume.functions.geometry import LINES, POINT, POLYGONS
 from roadplume.sources import monthly_csv
 
@@ -30,6 +32,11 @@ SCHEMAS = {
     ),
     "road_volumes": f"{ROAD_HOUR_SCHEMA}, small bigint, large bigint",
     "congestion": f"{ROAD_HOUR_SCHEMA}, cong double",
+    "congestion_backfill": f"{ROAD_HOUR_SCHEMA}, cong double",
+    "emission_factors": (
+        "factor_id bigint, vehicle_size string, road_class_code int, cong_from double,"
+        " g_per_km double"
+    ),
     "emissions": (
         f"{ROAD_HOUR_SCHEMA}, road_name string, small_g double, large_g double, total_g double"
     ),
@@ -51,6 +58,9 @@ HOURLY_MEASURES = {
     "share_predictions": ["pred_share"],
 }
 
+# SQL for a number that tells the file of a row from any other, and from its earlier versions.
+FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
@@ -62,15 +72,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, months: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    months: Sequence[str] | None = None,
+    *,
+    extra_numbers: bool = False,
 ) -> DataFrame:
-    """The declared columns of a table, for the given ``YYYY-MM`` months or for all."""
+    """The declared columns of a table, for the given ``YYYY-MM`` months or for all.
+
+    ``extra_numbers`` adds its other numeric columns. A missing column raises ``SchemaError``.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
     if _is_monthly_csv(spark, data_dir, name):
-        schema = StructType.fromDDL(SCHEMAS[name])
         return monthly_csv.read_months(spark, f"{data_dir}/{name}", schema, months)
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    others = _check_declared(spark, data_dir, name)
+    if extra_numbers:
+        schema = StructType([*schema, *(f for f in others if isinstance(f.dataType, NumericType))])
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
     # A partitioned folder lists its partition columns last, declared or not.
-    table = table.selectExpr(*column_names(name))
+    table = table.selectExpr(*map(quoted, schema.fieldNames()))
     if months is None:
         return table
     if "ts" in table.columns:
@@ -89,6 +110,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A table as a stream of the files that arrive in its folder."""
+    _check_declared(spark, data_dir, name)
     path = table_path(data_dir, name)
     if storage.is_file(spark, path):
         # The file source refuses a lone file, but it takes a pattern that matches one.
@@ -117,7 +139,7 @@ def check_columns(table: DataFrame, schema: str, name: str) -> None:
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Check the stored schemas; reading Parquet with a declared one would fill a gap with nulls."""
+    """Check the stored columns and their types, before a long job does any work."""
     for name in names:
         if _is_monthly_csv(spark, data_dir, name):
             read_table(spark, data_dir, name).head()
@@ -125,15 +147,35 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
             read_with_attributes(spark, data_dir, name)
 
 
+def location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The full path of the file or folder that ``read_table`` reads."""
+    is_csv = _is_monthly_csv(spark, data_dir, name)
+    return storage.qualified(spark, f"{data_dir}/{name}" if is_csv else table_path(data_dir, name))
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file, on which ``FILE_STAMP`` can be selected without opening it."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
-    """A number that changes when a file of these tables does. No file is opened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    paths = [
-        f"{data_dir}/{n}" if _is_monthly_csv(spark, data_dir, n) else table_path(data_dir, n)
-        for n in names
-    ]
-    files = reader.load(paths)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    """A number that changes when a file of these tables does."""
+    files = list_files(spark, [location(spark, data_dir, name) for name in names])
+    return files.selectExpr(f"bit_xor({FILE_STAMP})").first()[0]
+
+
+def _check_declared(spark: SparkSession, data_dir: str, name: str) -> list[StructField]:
+    """Require the declared columns, which Spark would fill with nulls, and return the others."""
+    try:
+        stored = spark.read.parquet(table_path(data_dir, name)).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
+    declared, found = column_names(name), {field.name.lower(): field for field in stored}
+    if missing := [column for column in declared if column not in found]:
+        raise SchemaError(f"Table {name} lacks the columns {', '.join(missing)}.")
+    return [field for column, field in found.items() if column not in declared]
 
 
 def _is_monthly_csv(spark: SparkSession, data_dir: str, name: str) -> bool:

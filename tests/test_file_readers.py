@@ -10,7 +10,7 @@ import pytest
 
 from roadplume.operators.layers import feature_vertices
 from roadplume.plans import ingest
-from roadplume.sources import delimited, geojson, shapefiles, workbooks
+from roadplume.sources import delimited, deliveries, geojson, shapefiles, workbooks
 from roadplume.sources.delimited import Field
 from roadplume.sources.deliveries import separate
 from tests.builders import archive, files, line, ring, shapefile, square, workbook
@@ -73,6 +73,18 @@ def test_a_damaged_workbook_gives_no_rows_at_all(spark):
     assert rejected == set(delivered) - {"sound.xlsx", "notes.txt"}
 
 
+def test_no_flipped_byte_in_a_workbook_fails_the_job(spark):
+    sound = workbook({"s": [["卡口名称"], ["a"]]})
+    # Among them, the values that make an archive claim bzip2 or LZMA compression.
+    damaged = {
+        f"{place}-{value}.xlsx": sound[:place] + bytes([value]) + sound[place + 1 :]
+        for place in range(len(sound))
+        for value in (12, 14, 255)
+    }
+    records = workbooks.read_counts(files(spark, damaged))
+    assert records.where("reason LIKE '%Invalid data stream%'").count() > 0
+
+
 FIELDS = [Field("ID", "id", "int"), Field("名称", "name", "string"), Field("v", "v", "double")]
 
 
@@ -95,7 +107,7 @@ def test_csv_records_are_either_typed_or_quarantined(spark, charset):
 
 
 def test_csv_splitting_undoes_any_quoting(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "_RECORDS_PER_CHUNK", 500)
+    monkeypatch.setattr(delimited, "_CHUNK_BYTES", 500)
     rng = random.Random(1)
     names = ["".join(rng.choices('a ,"\r\n\\路', k=rng.randint(1, 9))) for _ in range(2000)]
     names.append('long",\n' * 50_000)
@@ -105,6 +117,32 @@ def test_csv_splitting_undoes_any_quoting(spark, monkeypatch):
     assert rows_of(scan.rows, "id", "name") == list(enumerate(names))
 
 
+@pytest.mark.parametrize("charset", ["UTF-8", "GB18030"])
+def test_bytes_outside_the_charset_spoil_only_their_record(spark, charset):
+    content = 'ID,名称\n1,"a\n\ufffd"\n2,'.encode(charset) + b"\xff\r\n3,c"
+    scan = separate(delimited.read_csv(files(spark, {"a": content}), FIELDS, charset))
+    assert rows_of(scan.rows, "id", "name") == [(1, "a\n\ufffd"), (3, "c")]
+    assert rows_of(scan.rejects) == [("a", "bad_encoding", "2,\ufffd")]
+
+
+def test_a_large_loose_file_is_streamed_and_gives_the_same_records(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    records = [f"{i},{''.join(rng.choices('a,\"\r\n𡶴', k=rng.randint(0, 5)))}" for i in range(3000)]
+    content = "\r\n".join(["\ufeffID,名称", *records]).encode("GB18030") + b"\n9,\xff\n10,end"
+    whole = rows_of(delimited.read_csv(files(spark, {"nox/a+%.csv": content}), FIELDS, "GB18030"))
+
+    (tmp_path / "raw_files" / "nox").mkdir(parents=True)
+    (tmp_path / "raw_files" / "nox" / "a+%.csv").write_bytes(content)
+    monkeypatch.setattr(deliveries, "_MAX_WHOLE_CSV_BYTES", 1000)
+    monkeypatch.setattr(delimited, "_CHUNK_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    pieces = deliveries.read_csv_deliveries(session, tmp_path, "nox")
+    streamed = rows_of(delimited.read_csv(pieces, FIELDS, "GB18030").drop("modified_at"))
+    assert streamed == [(path, *values) for path, _, *values in whole]
+
+
 def test_months_are_chosen_by_file_name_from_loose_files(spark, tmp_path):
     names = ["congestion_2020_09.csv", "congestion_2020_11.csv", "old_congestion_2020_09.csv"]
     for top in ("congestion", "elsewhere"):
@@ -156,7 +194,7 @@ def test_geojson_vertices_are_numbered_at_every_level(spark):
 def test_invalid_geojson_files_are_listed(spark):
     sound = collection(None, PntID=7, address='路"口 ')
     not_utf8 = sound.replace(b"7", b'"\xff"')
-    invalid = [sound[:-2], sound + b"]", b"", b'{"type": "Feature"}', not_utf8]
+    invalid = [sound[:-2], sound + b"]", b"", b'{"type": "Feature"}', not_utf8, sound + b',"x":1']
     delivered = {f"{i}.geojson": content for i, content in enumerate(invalid)}
     records = geojson.read_collections(
         files(spark, {**delivered, "sound.geojson": sound, "none.geojson": collection()})

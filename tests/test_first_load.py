@@ -1,3 +1,6 @@
+import pytest
+
+from roadplume.functions.calendar import ROAD_HOUR
 from roadplume.operators.forest import ForestSettings
 from roadplume.plans import cameras, first_load, ingest, models, reports, traffic
 from roadplume.plans.reports import MapSettings
@@ -13,10 +16,14 @@ def test_the_sample_deliveries_make_valid_tables(spark, small_dir, tmp_path):
     assert sizes["roads"] == road_ids.dropna().count()
     assert sizes["camera_counts"] == ingest.scan_workbooks(spark, small_dir).count()
     assert sizes["emissions"] == ingest.scan_emission_csv(spark, small_dir).count()
-    assert sizes["congestion"] == ingest.scan_months(spark, small_dir, months=None).count()
+    delivered_hours = ingest.scan_months(spark, small_dir, months=None).select(*ROAD_HOUR)
+    assert sizes["congestion"] == delivered_hours.distinct().count()
 
 
-def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(spark, tmp_path):
+@pytest.mark.parametrize("only_workbooks_and_classes", [False, True])
+def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(
+    spark, tmp_path, only_workbooks_and_classes
+):
     fields = {"OBJECTID": "N", "PathName": "C", "rdClass": "C", "width": "N"}
     roads = [(1, "High St", "rd03", 9.5, [line((0, 0), (900, 0))])]
     roads += [(2, None, "rd05", 4, [line((0, 500), (900, 500))])]
@@ -38,21 +45,26 @@ def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(spark, tmp_path)
         **shapefile("zones/zones", 5, {"县": "C"}, [("town", [square(-500, -500, 2000)[::-1]])]),
         "workbooks/a.xlsx": workbook({"s": [headings, ["gate", "2020-09-01 08:00:00", 7, 3]]}),
     }
+    pcu, small = 100, 80
+    if only_workbooks_and_classes:
+        del delivered["volumes/202009.csv"], fields["width"]
+        delivered |= shapefile("roads/roads", 3, fields, [(*road[:3], road[4]) for road in roads])
+        pcu, small = 13, 7
     for path, content in delivered.items():
         (tmp_path / "raw_files" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "raw_files" / path).write_bytes(content)
 
-    first_load.build_tables_from_files(spark, tmp_path, tmp_path)
+    first_load.build_tables_from_files(spark, tmp_path, tmp_path, projection=METRES)
     data = tmp_path / "tables"
-    volumes = cameras.hourly_road_volume(spark, data, projection=METRES)
+    volumes = cameras.hourly_road_volume(spark, data, data, projection=METRES)
     assert rows_of(volumes, "road_id", "hour", "small", "large") == [(1, 8, 7, 3)]
     for step in (models.model_volume, models.model_small_share):
         step(spark, data, data, settings=ForestSettings(trees=2))
     flows = traffic.final_flows(spark, data)
     assert rows_of(flows, "road_name", "hour", "road_class_label", "pcu", "small_flow") == [
-        ("High St", 8, "省道", 100, 80),
-        ("High St", 9, "省道", 100, 80),
-        ("NoName", 8, "乡镇道路", 100, 80),
+        ("High St", 8, "省道", pcu, pytest.approx(small)),
+        ("High St", 9, "省道", pcu, pytest.approx(small)),
+        ("NoName", 8, "乡镇道路", pcu, pytest.approx(small)),
     ]
     density = reports.region_year_density(spark, data, settings=MapSettings(projection=METRES))
     assert rows_of(density, "region_id", "total_t_per_km2") == [("town", 365)]
