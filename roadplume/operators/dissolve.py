@@ -4,16 +4,19 @@ Lines count as the same only if they have the same vertices in the same order; `
 merges overlaps as well. Roads without a name are left out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadplume.functions.formulas import quoted
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import layers, segments
 
-# About 25 MB of GeoJSON, which a task and a map tool can both hold as one feature.
-MAX_FEATURE_VERTICES = 1_000_000
-PART = ["road_name", "part_no"]
+# A feature is one value, which Spark limits to 2 GiB; a vertex takes up to 50 bytes as text.
+MAX_FEATURE_VERTICES = 40_000_000
+
+
+class FeatureTooLargeError(ValueError):
+    """A name has more vertices than one feature can hold."""
 
 
 def name_summary(roads: DataFrame, projection: Projection = GAUSS_KRUGER_20) -> DataFrame:
@@ -38,45 +41,33 @@ def name_attributes(roads: DataFrame) -> DataFrame:
 
 
 def dissolve(
-    roads: DataFrame, attributes: DataFrame | None = None, max_vertices: int = MAX_FEATURE_VERTICES
+    roads: DataFrame, attributes: DataFrame | None = None, line: str = "line"
 ) -> DataFrame:
-    """Add ``part_no`` and the name's distinct lines, in road order, to each row of ``attributes``.
+    """Add the name's distinct lines, in road order, as ``geometry`` to each row of ``attributes``.
 
-    These are by default the ``name_attributes``. A name has one part unless it has more than
-    ``max_vertices``. Its lines are then dealt out over as many parts as keep each near that
-    size, so that no task gathers the whole of a dominant name.
+    These are by default the ``name_attributes``. ``line`` is SQL for the form in which a line is
+    gathered: encoding it there is spread over all tasks, and a dominant name's task only joins the
+    results. A name beyond ``MAX_FEATURE_VERTICES`` raises ``FeatureTooLargeError``.
     """
-    # At most one row per ``max_vertices`` of the layer, a millionth of it, so it can be broadcast.
-    oversized = F.broadcast(
-        roads.groupBy("road_name")
-        .agg(
-            F.expr(f"int(ceil(sum(array_size(flatten(geometry))) / {max_vertices})) AS n_parts"),
-            F.expr("min(road_id) AS first_road"),
+    lines = _distinct_lines(roads)
+    # Counting with repeats needs no shuffle of lines and nearly always settles the matter.
+    if _oversized(roads, "flatten(geometry)") and (found := _oversized(lines, "line")):
+        raise FeatureTooLargeError(
+            f"The roads named {found.road_name!r} have {found.n_vertices} vertices, too many for"
+            " one feature. Give its stretches names of their own, or map it by road section."
         )
-        .where("n_parts > 1")
-    )
-    part_no = """IF(n_parts IS NULL OR (place.road_id = first_road AND place.line_no = 1),
-                    1, pmod(hash(place), n_parts) + 1)"""
-    in_order = "sort_array(collect_list(IF(line IS NULL, NULL, struct(place, line)))).line"
-    parts = (
-        _distinct_lines(roads)
-        .join(oversized, "road_name", "left")
-        .groupBy("road_name", F.expr(f"{part_no} AS part_no"))
-        .agg(F.expr(f"{in_order} AS geometry"))
-    )
-    return (
-        (name_attributes(roads) if attributes is None else attributes)
-        .join(oversized, "road_name", "left")
-        .selectExpr(
-            "* EXCEPT (n_parts, first_road)", "explode(sequence(1, nvl(n_parts, 1))) AS part_no"
-        )
-        .join(parts, PART)
+    gathered = (
+        lines.selectExpr("road_name", f"IF(line IS NULL, NULL, (place, {line} AS line)) AS placed")
+        .groupBy("road_name")
+        .agg(F.expr("sort_array(collect_list(placed)).line AS geometry"))
     )
+    attributes = name_attributes(roads) if attributes is None else attributes
+    return attributes.join(gathered, "road_name")
 
 
-def join_parts(report: DataFrame, dissolved: DataFrame) -> DataFrame:
-    """Join rows per name to the dissolved layer, without bringing a name's parts together."""
-    return report.join(dissolved.select(*PART), "road_name").join(dissolved, PART)
+def _oversized(rows: DataFrame, vertices: str) -> Row | None:
+    sizes = rows.groupBy("road_name").agg(F.expr(f"sum(array_size({vertices})) AS n_vertices"))
+    return sizes.where(f"n_vertices > {MAX_FEATURE_VERTICES}").first()
 
 
 def _distinct_lines(roads: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def _region_layer(roads: DataFrame, districts: DataFrame, settings: MapSettings)
 
 
 def _road_layer(roads: DataFrame) -> _BaseLayer:
-    outlines = _encoded(dissolve.dissolve(roads))
-    return _BaseLayer("road", RoadNames(roads), partial(dissolve.join_parts, dissolved=outlines))
+    outlines = _encoded(dissolve.dissolve(roads, line=geojson.LINE_TEXT))
+    return _BaseLayer("road", RoadNames(roads), lambda report: report.join(outlines, "road_name"))
 
 
 def _encoded(layer: DataFrame) -> DataFrame:
@@ -116,9 +116,9 @@ def _features(sums: EmissionSums, base: _BaseLayer, settings: MapSettings) -> Da
 
 
 def _index(spark: SparkSession, path: str) -> DataFrame:
-    """Count what was written. The parts of an oversized road name repeat its total."""
+    """Count what was written."""
     fields = [f"{key} string" for key in _ZONE_KEYS] + [f"{name} double" for name in _TOTALS]
-    wanted = f"properties struct<{', '.join(fields)}, part_no int>"
+    wanted = f"properties struct<{', '.join(fields)}>"
     written = (
         spark.read.text(path, recursiveFileLookup=True)
         .select(
@@ -130,7 +130,7 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_features"),
             F.expr(f"count(DISTINCT coalesce({', '.join(_ZONE_KEYS)})) AS n_zones"),
-            F.expr(f"sum(IF(part_no > 1, 0, coalesce({', '.join(_TOTALS)}))) AS total_sum"),
+            F.expr(f"sum(coalesce({', '.join(_TOTALS)})) AS total_sum"),
         )
     )
     return (

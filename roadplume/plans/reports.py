@@ -136,7 +136,7 @@ def road_year_total(
 
     def write_totals() -> DataFrame:
         totals = storage.materialize(emissions.year_total(sums, names), "totals")
-        layer = dissolve.dissolve(names.roads, totals)
+        layer = dissolve.dissolve(names.roads, totals, geojson.LINE_TEXT)
         geojson.write_layer(layer, f"{folder}/road_year_total", mode="overwrite")
         return totals
 

@@ -92,7 +92,8 @@ def dissolve_by_name(
     """
     roads = read_table(spark, data_dir, "roads")
     folder = storage.output_folder(spark, output_dir)
-    geojson.write_layer(dissolve.dissolve(roads), f"{folder}/named_roads", mode="overwrite")
+    layer = dissolve.dissolve(roads, line=geojson.LINE_TEXT)
+    geojson.write_layer(layer, f"{folder}/named_roads", mode="overwrite")
     return dissolve.name_summary(roads, projection)
 
 

@@ -1,4 +1,4 @@
-"""Reading delivered GeoJSON feature collections, and writing layers as one feature per line.
+"""Reading and writing GeoJSON, as feature collections or as one feature per line.
 
 A collection is one JSON value that only one task can write or read. With a feature per line
 (GeoJSONSeq, which GDAL and QGIS open) every task handles its own share.
@@ -10,17 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadplume import storage
 from roadplume.functions import geometry
 from roadplume.functions.formulas import let, quoted, with_costly_column
 from roadplume.functions.values import strict_json, whole_number
 from roadplume.operators.layers import nesting
 from roadplume.sources.deliveries import reject
 
+# SQL for the coordinates of one ``line``. An array of such texts is accepted as line geometry.
+LINE_TEXT = "to_json(transform(line, p -> array(p.x, p.y)))"
+
 # How many arrays surround a position in each type's coordinates.
 _NESTING = {"Point": 0, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 _FEATURE = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
 # The features of one large file are shared among tasks in chunks of this many.
 _FEATURES_PER_CHUNK = 1_000
+_FEATURES_PER_COLLECTION = 20_000
 
 
 def read_collections(files: DataFrame) -> DataFrame:
@@ -49,14 +54,33 @@ def read_collections(files: DataFrame) -> DataFrame:
     return parse_features(dealt_out).drop("feature")
 
 
-def read_cameras(files: DataFrame) -> DataFrame:
-    """Features as cameras with a point ``geometry``; one without id or point has a ``reason``."""
+def read_cameras(files: DataFrame, *, keep_unplaced: bool = False) -> DataFrame:
+    """Features as cameras with a point ``geometry``; one without id or point has a ``reason``.
+
+    With ``keep_unplaced``, a feature that has no geometry at all is a camera without a position.
+    """
     features = read_collections(files).withColumns(camera_properties())
     features = reject(features, "point_id IS NULL", "no_point_id")
-    features = reject(features, "geometry_type IS DISTINCT FROM 'Point'", "not_a_point")
+    other_shape = f"nvl(geometry_type != 'Point', {not keep_unplaced})"
+    features = reject(features, other_shape, "not_a_point")
     return features.withColumn("geometry", F.expr("get(flatten(flatten(geometry)), 0)"))
 
 
+def write_cameras(cameras: DataFrame, path: str) -> None:
+    """Replace the ``.geojson`` feature collections at ``path``, which ``read_cameras`` loads back.
+
+    Each holds few enough cameras to be opened and corrected by hand.
+    """
+    layer = cameras.withColumnsRenamed({"point_id": "PntID", "site": "address"})
+    feature = feature_text([name for name in layer.columns if name != "geometry"])
+    features = F.array_join(F.sort_array(F.collect_list(feature)), ",\n")
+    text = F.concat(F.lit('{"type":"FeatureCollection","features":[\n'), features, F.lit("\n]}"))
+    file_no = F.pmod(F.hash("PntID"), F.lit(layer.count() // _FEATURES_PER_COLLECTION + 1))
+    collections = encode_geometry(layer).groupBy(file_no).agg(text.alias("text")).select("text")
+    collections.write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    storage.change_extension(layer.sparkSession, path, ".txt", ".geojson")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``feature`` texts that ``write_layer`` wrote, with any partition columns."""
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "feature")
@@ -118,6 +142,12 @@ def encode_geometry(layer: DataFrame) -> DataFrame:
     def text(kind: str, coordinates: str) -> str:
         return f"to_json(named_struct('type', '{kind}', 'coordinates', {coordinates}))"
 
+    if dict(layer.dtypes)["geometry"] == "array<string>":
+        lines, count = F.array_join("geometry", ","), F.array_size("geometry")
+        single = F.concat(F.lit('{"type":"LineString","coordinates":'), lines, F.lit("}"))
+        several = F.concat(F.lit('{"type":"MultiLineString","coordinates":['), lines, F.lit("]}"))
+        return layer.withColumn("geometry", F.when(count == 1, single).when(count > 1, several))
+
     depth = nesting(layer)
     if depth == 0:
         finite = "abs(geometry.x + geometry.y) < double('Infinity')"

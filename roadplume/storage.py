@@ -92,6 +92,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files just written to ``folder`` another extension.
+
+    A local file's checksum keeps the old name, so the file can be edited and still be read.
+    """
+    file_system, _ = _locate(spark, folder)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    for name in list_names(spark, folder):
+        if name.startswith("part-") and name.endswith(old):
+            stem = f"{folder}/{name.removesuffix(old)}"
+            if not file_system.rename(_locate(spark, stem + old)[1], _locate(spark, stem + new)[1]):
+                raise OSError(f"Could not rename {stem}{old}.")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one small JSON document."""
     file_system, location = _locate(spark, path)

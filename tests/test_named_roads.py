@@ -9,6 +9,7 @@ import pytest
 
 from roadplume.operators import dissolve, line_union
 from roadplume.plans import spatial
+from roadplume.sources import geojson
 from tests.builders import METRES, frame, road
 from tests.comparing import rows_of, written_features
 
@@ -31,23 +32,33 @@ def test_only_identical_lines_are_gathered_once(spark):
         ("High St", 3, "rd04", 7.5, 50, 3, 3, 6, 160),
         ("High St ", 6, None, None, None, 1, 1, 2, 50),
     ]
-    assert rows_of(dissolve.dissolve(layer), "road_name", "part_no", "geometry") == [
-        ("", 1, []),
-        ("High St", 1, [[A, B], [B, A], [B, C]]),
-        ("High St ", 1, [[A, B]]),
+    assert rows_of(dissolve.dissolve(layer), "road_name", "geometry") == [
+        ("", []),
+        ("High St", [[A, B], [B, A], [B, C]]),
+        ("High St ", [[A, B]]),
     ]
 
 
-def test_a_dominant_name_is_split_into_parts_that_hold_every_line(spark):
-    lines = [[(i, 0), (i, 1)] for i in range(300)]
-    roads = [road(i, line, name="Ring") for i, line in enumerate(lines)]
-    roads += [road(-1, name="Ring"), road(999, [A, B], name="Lane")]
-    parts = dissolve.dissolve(frame(spark, "roads", roads), max_vertices=100).collect()
-    ring = [part for part in parts if part.road_name == "Ring"]
-    assert sorted(part.part_no for part in ring) == [1, 2, 3, 4, 5, 6]
-    assert max(len(part.geometry) for part in ring) < 100
-    assert sorted(line for part in ring for line in part.geometry) == lines
-    assert len(parts) == len(ring) + 1
+def test_a_name_with_over_a_million_vertices_is_one_feature_with_its_total_once(spark, tmp_path):
+    vertices = "transform(sequence(1, 1000), i -> named_struct('x', double(i), 'y', double(id)))"
+    roads = spark.range(1100).selectExpr(
+        "id AS road_id", "'Ring' AS road_name", f"array({vertices}) AS geometry"
+    )
+    totals = frame(spark, "road_name string, total_t double", [("Ring", 730)])
+    geojson.write_layer(dissolve.dissolve(roads, totals, geojson.LINE_TEXT), f"{tmp_path}/map")
+    (feature,) = written_features(tmp_path / "map")
+    assert feature["properties"] == {"road_name": "Ring", "total_t": 730}
+    assert [line[-1] for line in feature["geometry"]["coordinates"]] == [
+        [1000, road_id] for road_id in range(1100)
+    ]
+
+
+def test_a_name_that_no_feature_can_hold_is_a_clear_error(spark, monkeypatch):
+    monkeypatch.setattr(dissolve, "MAX_FEATURE_VERTICES", 3)
+    copies = [road(i, [A, B], name="Ring") for i in range(5)]
+    assert dissolve.dissolve(frame(spark, "roads", copies)).count() == 1
+    with pytest.raises(dissolve.FeatureTooLargeError, match="'Ring' have 4 vertices"):
+        dissolve.dissolve(frame(spark, "roads", [*copies, road(9, [B, C], name="Ring")]))
 
 
 def test_the_dissolved_layer_is_written(spark, small_dir, tmp_path):
