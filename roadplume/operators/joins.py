@@ -7,12 +7,15 @@ into many rows, so it would broadcast sides that are a hundred times larger than
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadplume.functions.calendar import ROAD_HOUR
 
 # Some 100 MB in memory for rows of a dozen numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_LANES = 64
+
 
 def join_hourly(
     left: DataFrame, right: DataFrame, key: Sequence[str] = ROAD_HOUR, how: str = "inner"
@@ -24,3 +27,16 @@ def join_hourly(
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark a join side of ``at_most`` rows for a broadcast if that is few, else for a shuffle."""
     return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")
+
+
+def join_on_busy_key(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join many ``rows`` to a far smaller written table, although one key may dominate them.
+
+    A table that is too large to broadcast is repeated in several lanes, over which every key's
+    rows are dealt by ``spread_by``.
+    """
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    dealt = rows.withColumn("lane", F.expr(f"pmod(hash({spread_by}), {_LANES})"))
+    repeated = stored.withColumn("lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
+    return dealt.join(repeated.hint("merge"), [key, "lane"]).drop("lane")

@@ -5,22 +5,24 @@ road's whole length. A stretch along a border belongs to the zone east of it, or
 the border runs east-west, so neighbours never count it twice.
 """
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadplume import storage
 from roadplume.functions import geometry
 from roadplume.functions.formulas import array_sum, double, with_costly_column
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
-from roadplume.operators import segments
+from roadplume.operators import joins, segments
 from roadplume.operators.grid import Grid
-from roadplume.operators.joins import broadcast_if_small
 from roadplume.parallel import spread
 
 # A polygon is filed under the largest of these square blocks that is no larger than itself, so
 # that it covers few blocks and a block holds few polygons, however much their sizes differ.
 _BLOCK_SIZES_M = "array(512, 4096, 32768, 262144, 2097152)"
-# The most rows that filing gives: per polygon, and per edge on average.
-_BLOCKS_PER_POLYGON = 9 * 9
+# The most rows that filing gives per edge, on average.
 _BANDS_PER_EDGE = 3
 
 
@@ -48,22 +50,37 @@ def overlay_regions(
     over the edges at its latitudes, of its length west of each edge. That is one join and one
     sum: crossings need no sorting, and holes and touching vertices need no cases of their own.
     """
-    n_polygons, n_vertices = regions.selectExpr(
-        f"coalesce(sum({geometry.count_of('geometry')}), 0)",
-        f"coalesce(sum({geometry.count_of('flatten(flatten(geometry))')}), 0)",
-    ).first()
     polygons = _polygons(spread(regions.select(key, "geometry"), key), key, projection)
-    blocks = broadcast_if_small(_blocks(polygons), n_polygons * _BLOCKS_PER_POLYGON)
-    edges = broadcast_if_small(_banded_edges(polygons, key), n_vertices * _BANDS_PER_EDGE)
-
+    polygons = storage.materialize(polygons, "polygons")
     road_segments = segments.road_segments(roads, projection)
-    pairs = _pieces_near(road_segments, blocks).join(edges, [key, "polygon_no", "band"])
+
+    def near_edges(strategy: str, block_sizes: list[int]) -> DataFrame:
+        own = polygons.where(F.col("block_m").isin(block_sizes))
+        pieces = _pieces_near(road_segments, _blocks(own).hint(strategy), block_sizes)
+        return pieces.join(_banded_edges(own, key).hint(strategy), [key, "polygon_no", "band"])
+
+    pairs = reduce(DataFrame.union, starmap(near_edges, _join_strategies(polygons).items()))
     each_once = pairs.where("band = greatest(first_piece_band, first_edge_band)")
     inside = _lengths(_signed_fraction_west_of_edge(each_once), key)
     whole = road_segments.groupBy("road_id").agg(F.expr(f"sum({segments.LENGTH}) AS road_m"))
     return _ratios(inside.join(whole, "road_id"), key)
 
 
+def _join_strategies(polygons: DataFrame) -> dict[str, list[int]]:
+    """The block sizes in use, by whether their polygons are broadcast or joined by sorting.
+
+    The coarsest are broadcast first: they are few, and a shuffle would put a city under one key.
+    """
+    n_blocks = "((xmax - xmin) / block_m + 2) * ((ymax - ymin) / block_m + 2)"
+    n_rows = F.expr(f"sum(nvl({n_blocks}, 0) + {_BANDS_PER_EDGE} * size(flatten(geometry)))")
+    strategies, room = {}, joins.MAX_BROADCAST_ROWS
+    for size, rows in sorted(polygons.groupBy("block_m").agg(n_rows).collect(), reverse=True):
+        fits = rows <= room
+        strategies.setdefault("broadcast" if fits else "merge", []).append(size)
+        room -= rows if fits else 0
+    return strategies or {"broadcast": []}
+
+
 def _lengths(pieces: DataFrame, key: str) -> DataFrame:
     length = F.expr(f"sum(fraction * {segments.LENGTH}) AS length_m")
     return pieces.groupBy("road_id", key).agg(length)
@@ -75,7 +92,7 @@ def _ratios(lengths: DataFrame, key: str) -> DataFrame:
 
 
 def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame:
-    """One row per polygon: its rings in metres, its bounds and the height of its bands.
+    """One row per polygon: its rings in metres, its bounds, and its band height and block size.
 
     A band is twice as high as the polygon's mean edge, which keeps few edges in each band and
     each edge in few bands.
@@ -84,7 +101,7 @@ def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame
     metric = F.expr(geometry.map_vertices("geometry", 2, *projection.forward()))
     rise = geometry.sum_over_edges("ring", lambda a, b: f"abs({b}.y - {a}.y)")
     total_rise = array_sum(f"transform(geometry, ring -> {rise})")
-    return with_costly_column(single, "geometry", metric).selectExpr(
+    bounded = with_costly_column(single, "geometry", metric).selectExpr(
         "*",
         "array_min(geometry[0].x) AS xmin",
         "array_min(geometry[0].y) AS ymin",
@@ -92,22 +109,24 @@ def _polygons(regions: DataFrame, key: str, projection: Projection) -> DataFrame
         "array_max(geometry[0].y) AS ymax",
         f"greatest(2 * {total_rise} / size(flatten(geometry)), 0.001D) AS band_m",
     )
+    extent = "greatest(xmax - xmin, ymax - ymin)"
+    fitting = f"filter({_BLOCK_SIZES_M}, (m, i) -> i = 0 OR m <= {extent})"
+    return bounded.selectExpr("*", f"array_max({fitting}) AS block_m")
 
 
 def _blocks(polygons: DataFrame) -> DataFrame:
     """Each polygon's bounds, once for every block of its size that they reach."""
-    extent = "greatest(xmax - xmin, ymax - ymin)"
-    fitting = f"filter({_BLOCK_SIZES_M}, (m, i) -> i = 0 OR m <= {extent})"
     return (
-        polygons.selectExpr("* EXCEPT (geometry)", f"array_max({fitting}) AS block_m")
+        polygons.drop("geometry")
         .selectExpr("*", "explode(sequence(floor(xmin / block_m), floor(xmax / block_m))) AS ix")
         .selectExpr("*", "explode(sequence(floor(ymin / block_m), floor(ymax / block_m))) AS iy")
     )
 
 
-def _pieces_near(road_segments: DataFrame, blocks: DataFrame) -> DataFrame:
+def _pieces_near(road_segments: DataFrame, blocks: DataFrame, block_sizes: list[int]) -> DataFrame:
     """Stretches of road within the bounds of each polygon, once for each band they reach."""
-    at_each_size = road_segments.selectExpr("*", f"explode({_BLOCK_SIZES_M}) AS block_m")
+    sizes = F.lit(block_sizes).cast("array<int>")
+    at_each_size = road_segments.withColumn("block_m", F.explode(sizes))
     pieces = segments.cut_by_cells(at_each_size, "block_m", "block_m")
     ends = f"{segments.position('y', 't0')}, {segments.position('y', 't1')}"
     slack = double(geometry.TOLERANCE_M)
