@@ -1,6 +1,9 @@
 """Which months or dates a table has. The calendar keeps these lists short, however large it is."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadplume.functions.calendar import DATE, MONTH, Date, Month
 
@@ -13,3 +16,16 @@ def months_of(rows: DataFrame) -> list[Month]:
 def dates_of(rows: DataFrame) -> list[Date]:
     """The distinct (year, month, day) in order."""
     return sorted(map(tuple, rows.select(*DATE).distinct().collect()))
+
+
+def month_fingerprints(*tables: DataFrame) -> dict[Month, str]:
+    """Per month, a text that changes with any of its rows in any table, whatever their order."""
+
+    def hashes(number: int, rows: DataFrame) -> DataFrame:
+        # A hash skips nulls, so their places are hashed too.
+        identity = F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(*MONTH, identity.cast("decimal(38)").alias("hash"))
+
+    stacked = reduce(DataFrame.union, [hashes(*table) for table in enumerate(tables)])
+    sums = stacked.groupBy(*MONTH).sum("hash").collect()
+    return {(year, month): str(total) for year, month, total in sums}

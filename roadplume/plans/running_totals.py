@@ -2,9 +2,11 @@
 
 import hashlib
 import time
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from roadplume.functions import calendar
 from roadplume.operators import emissions
 from roadplume.operators.emissions import MEASURES, EmissionSums
 from roadplume.parallel import run_together
+from roadplume.sources import tables
 from roadplume.sources.stages import Stages
-from roadplume.sources.tables import read_table
 
 _CONTRIBUTION = "road_id bigint, n_days int, small_g double, large_g double, total_g double"
 
@@ -29,33 +31,44 @@ def refresh_year_totals(
 ) -> DataFrame:
     """Add new months to each road's yearly NOx estimate, keeping the estimate after each month.
 
-    A month is taken in if ``output_dir`` lacks it or one of its files is newer than the last run,
-    and it replaces what it contributed before. ``months`` takes exactly those afresh instead.
+    A month is taken in if its files differ in path, size or time from those that it was last made
+    of, and it replaces what it contributed before. One whose files were all removed is withdrawn,
+    while months from another data folder stay. ``months`` takes exactly those afresh instead.
     Each month is reduced once to ``month_totals`` and the estimates in ``running_totals`` are
     rolled forward from there, so no earlier month's emissions are read again and a stopped run
     goes on where it was.
     """
     folder = storage.output_folder(spark, output_dir)
-    hourly = read_table(spark, data_dir, "emissions")
+    hourly = tables.read_table(spark, data_dir, "emissions")
     contributions = Stages(spark, f"{folder}/month_totals")
     if months is None:
-        progress = f"{contributions.folder}/_read_until.json"
-        read_until = storage.read_json(spark, progress) or 0
-        arrivals = _arrivals(hourly, _versions(contributions), read_until)
-        _store_months(hourly, arrivals, contributions)
-        storage.write_json(spark, progress, max([read_until, *arrivals.values()]))
+        _follow_files(hourly, tables.location(spark, data_dir, "emissions"), contributions)
     else:
         _store_months(hourly, dict.fromkeys(months, time.time_ns()), contributions)
     running = _roll_forward(contributions, f"{folder}/running_totals")
     return emissions.convert_grams(running, "t", emissions.TONNES_A_YEAR_PER_DAILY_GRAM)
 
 
-def _arrivals(hourly: DataFrame, known: Iterable[str], read_until: int) -> dict[str, int]:
-    """The months that are new or have new files, each with the time of its latest file."""
-    stamped = hourly.withColumn("written", F.expr("unix_millis(_metadata.file_modification_time)"))
-    # As two filters, each can skip whole files.
-    due = stamped.where(~calendar.in_months(known)).union(stamped.where(f"written > {read_until}"))
-    return dict(due.groupBy(calendar.month_label()).max("written").collect())
+def _follow_files(hourly: DataFrame, source: str, contributions: Stages) -> None:
+    """Bring the months in line with the table's files; only unknown files are asked for theirs."""
+    spark, path = hourly.sparkSession, f"{contributions.folder}/_months_of_files.json"
+    earlier = (storage.read_json(spark, path) or {}).get(source, {})
+    file = F.expr(f"string({tables.FILE_STAMP})")
+    present = tables.list_files(spark, [source]).select(file).collect()
+    months_of = {stamp: earlier.get(stamp, []) for (stamp,) in present}
+    if unknown := months_of.keys() - earlier:
+        arrived = hourly.where(f"{tables.FILE_STAMP} IN ({', '.join(unknown)})")
+        months_of |= arrived.groupBy(file).agg(F.collect_set(calendar.month_label())).collect()
+
+    versions = Counter()
+    for stamp, months in months_of.items():
+        versions.update(dict.fromkeys(months, int(stamp)))
+    finished = _versions(contributions)
+    if due := {month: v for month, v in versions.items() if finished.get(month) != str(v)}:
+        _store_months(hourly, due, contributions)
+    for month in set(chain(*earlier.values())) - versions.keys():
+        contributions.withdraw(month)
+    storage.write_json(spark, path, {source: months_of})
 
 
 def _store_months(hourly: DataFrame, deliveries: dict[str, int], contributions: Stages) -> None:

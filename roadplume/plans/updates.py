@@ -11,38 +11,37 @@ from roadplume.functions.calendar import MONTH, ROAD_HOUR
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.functions.values import nan_to_null
 from roadplume.operators import layers, matching, merging, periods
-from roadplume.plans.ingest import load
+from roadplume.plans.ingest import load, load_shapes
 from roadplume.sources import delimited, geojson, shapefiles
-from roadplume.sources.deliveries import LATEST_FILE, read_deliveries, reject
+from roadplume.sources.deliveries import LATEST_FILE, read_csv_deliveries, read_deliveries, reject
+from roadplume.sources.headings import Headings
 from roadplume.sources.partitioned import PartitionedTable
 from roadplume.sources.tables import read_table, read_with_attributes
 
 
 def upsert_congestion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """Merge the files delivered under ``congestion`` into the congestion table.
 
     The latest record of a road-hour replaces all its stored rows. The result is kept per month in
-    ``merged_congestion``; a month that is there already is rewritten only if it has deliveries.
+    ``merged_congestion``, where a rerun rewrites only the months whose rows or changes differ.
     """
     folder = storage.output_folder(spark, output_dir)
-    records = delimited.read_congestion(read_deliveries(spark, data_dir, "congestion"))
-    delivered = load(delimited.require_key(records), folder, "congestion_updates")
+    files = read_csv_deliveries(spark, data_dir, "congestion")
+    records = delimited.require_key(delimited.read_congestion(files, headings=headings))
+    delivered = load(records, folder, "congestion_updates")
     changes = merging.latest_per_key(delivered, ROAD_HOUR, [*LATEST_FILE, "cong"], ["cong"])
+    changes = storage.materialize(changes, "changes")
 
     stored = read_table(spark, data_dir, "congestion").withColumn("cong", nan_to_null("cong"))
-    merged = merging.replace_rows(stored, storage.materialize(changes, "changes"), ROAD_HOUR)
+    merged = merging.replace_rows(stored, changes, ROAD_HOUR)
     table = PartitionedTable(spark, f"{folder}/merged_congestion", merged.schema, MONTH)
-
-    # The list of months is written last, so it never names one that is only half there.
-    months_path = f"{table.path}/_complete_months.json"
-    complete = set(map(tuple, storage.read_json(spark, months_path) or []))
-    if complete:
-        for year, month in complete - set(periods.months_of(delivered)):
-            merged = merged.where(f"year != {year} OR month != {month}")
-    table.write(merged, rebalance=False)
-    storage.write_json(spark, months_path, table.partitions())
+    table.refresh(merged, periods.month_fingerprints(stored, changes))
     return table.read()
 
 
@@ -52,6 +51,7 @@ def upsert_road_layer(
     output_dir: str | None = None,
     *,
     projection: Projection = GAUSS_KRUGER_20,
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """Merge the shapefiles delivered under ``roads`` into the road layer.
 
@@ -59,8 +59,9 @@ def upsert_road_layer(
     whole layer is written to ``merged_roads``.
     """
     folder = storage.output_folder(spark, output_dir)
-    records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"))
-    delivered = load(reject(records, "road_id IS NULL", "no_road_id"), folder, "road_updates")
+    records = shapefiles.read_roads(read_deliveries(spark, data_dir, "roads"), headings)
+    records = reject(records, "road_id IS NULL", "no_road_id")
+    delivered = load_shapes(records, folder, "road_updates", projection)
     changes = merging.latest_per_key(
         delivered,
         ["road_id"],

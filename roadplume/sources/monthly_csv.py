@@ -5,8 +5,9 @@ Every file holds all the columns, ``year`` and ``month`` too, so it can be hande
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,24 +26,27 @@ _DIALECT = {
 }
 # A file whose text may hold line breaks cannot be split on reading, so none may grow large.
 _ROWS_PER_FILE = 2_000_000
+_SCHEMA_FILE = "_schema.json"
 
 
-def write_months(rows: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
-    """Replace the months that ``rows`` has and leave the others untouched. NaN is written as null.
+def write_months(
+    rows: DataFrame,
+    path: str,
+    months: Sequence[str] | None = None,
+    inputs: Sequence[DataFrame] = (),
+) -> None:
+    """Replace a run's own months and leave the others untouched. NaN is written as null.
 
-    Any of ``months`` that was written before but now has no rows is left empty.
+    Its own months are those of ``rows``, and ``months`` or else those of its ``inputs``. One that
+    was written before but now has no rows is left empty.
     """
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    labelled = rows.withColumns(
-        {
-            "period": F.coalesce(calendar.month_label(), F.lit("undated")),
-            **{name: nan_to_null(quoted(name)) for name in doubles},
-        }
-    )
-    # A month that is rewritten loses this mark along with its old files.
     spark = rows.sparkSession
-    folders = [_folder(path, month) for month in months or ()]
-    marks = {folder: f"{folder}/_outdated" for folder in folders if storage.exists(spark, folder)}
+    labelled = _without_nan(rows).withColumn("period", _period())
+    outdated = set(stored_months(spark, path))
+    if outdated:
+        outdated &= set(months_in(*inputs) if months is None else months)
+    # A month that is rewritten loses this mark along with its old files.
+    marks = {f"{path}/period={month}": f"{path}/period={month}/_outdated" for month in outdated}
     for mark in marks.values():
         storage.write_json(spark, mark, True)
 
@@ -51,12 +55,21 @@ def write_months(rows: DataFrame, path: str, months: Sequence[str] | None = None
     for folder, mark in marks.items():
         if storage.exists(spark, mark):
             rows.limit(0).write.options(**_DIALECT).csv(folder, mode="overwrite")
+    storage.write_json(spark, f"{path}/{_SCHEMA_FILE}", rows.schema.jsonValue())
 
 
 def read_months(
-    spark: SparkSession, path: str, schema: StructType, months: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    months: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Stack the given months, or all; the folders of other months are not read."""
+    """Stack the given months, or all, with ``schema`` or the one that they were written with."""
+    if schema is None:
+        written = storage.read_json(spark, f"{path}/{_SCHEMA_FILE}")
+        if written is None:
+            raise FileNotFoundError(f"No monthly table at {path}.")
+        schema = StructType.fromJson(written)
     has_text = any(field.dataType == StringType() for field in schema)
     # With a null marker that no text can equal, a bare empty field is null and "" stays empty.
     reader = spark.read.options(
@@ -72,11 +85,36 @@ def read_months(
     return rows.drop("period")
 
 
-def publish(rows: DataFrame, path: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Write ``rows`` per month and return those months as they are now stored."""
-    write_months(rows, path, months)
-    return read_months(rows.sparkSession, path, rows.schema, months)
+def publish(
+    rows: DataFrame,
+    path: str,
+    months: Sequence[str] | None = None,
+    inputs: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """``write_months``, returning the same rows from a Parquet copy that needs no parsing."""
+    table = storage.materialize(_without_nan(rows), "monthly")
+    write_months(table, path, months, inputs)
+    return table
+
+
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """The months that have a folder."""
+    names = storage.list_names(spark, path)
+    return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+
+
+def months_in(*tables: DataFrame) -> list[str]:
+    """The months that any of the tables has rows in, named as their folders are."""
+    if not tables:
+        return []
+    periods = reduce(DataFrame.union, [table.select(_period()) for table in tables])
+    return sorted(period for (period,) in periods.distinct().collect())
 
 
-def _folder(path: str, month: str) -> str:
-    return f"{path}/period={calendar.format_month(*calendar.parse_month(month))}"
+def _period() -> Column:
+    return F.coalesce(calendar.month_label(), F.lit("undated"))
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: nan_to_null(quoted(name)) for name in doubles})

@@ -1,6 +1,6 @@
 """Parquet tables that are updated a partition at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,9 @@ class PartitionedTable:
         """Those of ``partitions`` that have been written."""
         return [p for p in partitions if storage.exists(self.spark, self._folder(p))]
 
-    def partitions(self, **fixed: int) -> list[Partition]:
-        """All written partitions, or those with the ``fixed`` values, from the folder names."""
-        levels = [f"{name}={fixed.get(name, '*')}" for name in self.partition_by]
+    def partitions(self) -> list[Partition]:
+        """All written partitions, from the folder names."""
+        levels = [f"{name}=*" for name in self.partition_by]
         folders = storage.matching(self.spark, "/".join([self.path, *levels]))
         named = [folder.split("/")[-len(levels) :] for folder in folders]
         return sorted(tuple(int(name.partition("=")[2]) for name in names) for names in named)
@@ -54,6 +54,23 @@ class PartitionedTable:
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+    def refresh(self, rows: DataFrame, versions: Mapping[Partition, str]) -> None:
+        """Make the table equal to ``rows``, writing only the partitions whose version has changed.
+
+        ``versions`` covers exactly the partitions of ``rows``. A partition's version is withdrawn
+        while it is written, so one that is only half there is written again.
+        """
+        manifest = f"{self.path}/_versions.json"
+        written = {tuple(p): text for p, text in storage.read_json(self.spark, manifest) or []}
+        wanted = dict.fromkeys(self.partitions(), "empty") | dict(versions)
+        intact = {p: version for p, version in wanted.items() if written.get(p) == version}
+        storage.write_json(self.spark, manifest, list(intact.items()))
+        if changed := versions.keys() - intact:
+            tests = [" AND ".join(self._levels(partition)) for partition in changed]
+            self.write(rows.where(" OR ".join(tests)), rebalance=False)
+        self._empty(wanted.keys() - versions - intact.keys())
+        storage.write_json(self.spark, manifest, list(wanted.items()))
+
     def merge(self, rows: DataFrame, keys: DataFrame, partitions: Sequence[Partition]) -> None:
         """Replace the stored rows that match ``keys`` by ``rows``; both lie in ``partitions``.
 
@@ -80,12 +97,18 @@ class PartitionedTable:
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
         self.write(rows)
-        nothing = rows.drop(*self.partition_by).limit(0)
         filled = rows.select(*self.partition_by).distinct().collect()
-        for emptied in set(map(tuple, replaced)) - set(map(tuple, filled)):
-            nothing.write.parquet(self._folder(emptied), mode="overwrite")
+        self._empty(set(map(tuple, replaced)) - set(map(tuple, filled)))
         storage.write_json(self.spark, f"{staged}/replaces.json", [])
 
+    def _empty(self, partitions: Iterable[Partition]) -> None:
+        for partition in partitions:
+            nothing = self.read([]).drop(*self.partition_by)
+            nothing.write.parquet(self._folder(partition), mode="overwrite")
+
     def _folder(self, partition: Partition) -> str:
+        return "/".join([self.path, *self._levels(partition)])
+
+    def _levels(self, partition: Partition) -> list[str]:
         levels = zip(self.partition_by, partition, strict=False)
-        return "/".join([self.path, *[f"{name}={value:d}" for name, value in levels]])
+        return [f"{name}={value:d}" for name, value in levels]

@@ -2,7 +2,8 @@
 
 Like all streaming jobs here, they work off the files that have arrived and return the stored
 table; started again with the same ``output_dir``, they go on with the new files. Given an
-``interval`` such as ``"1 minute"``, they keep running.
+``interval`` such as ``"1 minute"``, they keep running. ``buckets`` cuts each stored day into
+slices; choose it so that a slice has a few hundred megabytes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from roadplume.functions import calendar
 from roadplume.functions.calendar import DATE, ROAD_DAY, Date
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, training
+from roadplume.operators.joins import join_on_busy_key
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_stream, read_table
-from roadplume.streaming.incremental import IncrementalTable, run
+from roadplume.streaming.incremental import BUCKETS, IncrementalTable, run
 
 _TASKS_PER_SITE = 32
 
@@ -56,6 +58,7 @@ def stream_hourly_site_counts(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``site_hours`` up to date while uploads arrive late or twice.
 
@@ -71,7 +74,8 @@ def stream_hourly_site_counts(
     def hourly(history: DataFrame, _dates: list[Date]) -> DataFrame:
         return counts.site_hours(history.distinct()).withColumns(calendar.date_parts("hour_start"))
 
-    table = IncrementalTable(spark, path, dated(uploads), ["site", "hour_start", *DATE], hourly)
+    site_hour = ["site", "hour_start", *DATE]
+    table = IncrementalTable(spark, path, dated(uploads), site_hour, hourly, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         storage.store(counts.set_aside(batch), f"{path}_set_aside/batch_id={batch_id}")
@@ -87,6 +91,7 @@ def stream_faulty_days(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
+    buckets: int = BUCKETS,
     projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
     """Keep an alert in ``faulty_days`` for each day a road's cameras saw nothing in a jam.
@@ -105,7 +110,8 @@ def stream_faulty_days(
 
     def on_roads(batch: DataFrame) -> DataFrame:
         records = counts.sound_uploads(batch).select(*counts.RECORD)
-        return records.join(sites, "site").withColumns(calendar.hour_parts("ts"))
+        placed = join_on_busy_key(records, sites, "site", spread_by="ts")
+        return placed.withColumns(calendar.hour_parts("ts"))
 
     def alerts(history: DataFrame, dates: list[Date]) -> DataFrame:
         volumes = counts.sum_per_road_hour(history.distinct())
@@ -117,7 +123,7 @@ def stream_faulty_days(
             )
         )
 
-    table = IncrementalTable(spark, path, on_roads(uploads), ROAD_DAY, alerts)
+    table = IncrementalTable(spark, path, on_roads(uploads), ROAD_DAY, alerts, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(on_roads(batch), batch_id)

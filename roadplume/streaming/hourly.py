@@ -14,7 +14,7 @@ from roadplume.plans.network import stored_models
 from roadplume.plans.preparation import ModelInputs
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_stream, read_table
-from roadplume.streaming.incremental import IncrementalTable, run
+from roadplume.streaming.incremental import BUCKETS, IncrementalTable, run
 
 
 def stream_training_rows(
@@ -23,6 +23,7 @@ def stream_training_rows(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Pair the volume and congestion feeds into ``training_rows``, whichever arrives first.
 
@@ -39,7 +40,7 @@ def stream_training_rows(
         counted = history.where("is_volume").select(*ROAD_HOUR, "small", "large")
         return training.sound_pairs(indices, counted).join(roads, "road_id")
 
-    table = IncrementalTable(spark, path, feeds, ROAD_DAY, pairs)
+    table = IncrementalTable(spark, path, feeds, ROAD_DAY, pairs, buckets)
     run(feeds.writeStream.foreachBatch(table.add), f"{path}_checkpoint", interval)
     return table.read()
 
@@ -50,6 +51,7 @@ def stream_grid_daily_emissions(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
+    buckets: int = BUCKETS,
     width: float = CELL_SIZE_M,
     height: float = CELL_SIZE_M,
     projection: Projection = GAUSS_KRUGER_20,
@@ -74,7 +76,7 @@ def stream_grid_daily_emissions(
         sums = [F.sum(name).alias(name) for name in ("n_rows", *emissions.MEASURES)]
         return history.groupBy(*cell_day).agg(*sums)
 
-    table = IncrementalTable(spark, path, subtotals(hourly), cell_day, totals)
+    table = IncrementalTable(spark, path, subtotals(hourly), cell_day, totals, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(subtotals(batch), batch_id)

@@ -5,6 +5,9 @@ it would grow to the size of the whole feed. The rows are therefore kept in a Pa
 slices by date and hash bucket. Each micro-batch recomputes only the keys that it touches, from
 their slices of the journal, and merges them into the same slices of the result. Both writes can be
 replayed, so a restart loses and doubles nothing.
+
+A slice of the journal has a fixed number of pages, which the batches are merged into in turn. So
+the folders and files that a batch opens depend on what it touches, not on the age of the stream.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,9 +19,10 @@ from roadplume import storage
 from roadplume.functions.calendar import DATE, Date
 from roadplume.sources.partitioned import PartitionedTable
 
+BUCKETS = 2
+
 _SLICE = [*DATE, "bucket"]
-# The size of the cluster at the first start stands in for the size of the feed.
-_CORES_PER_BUCKET = 32
+_PAGES = 4
 
 
 class IncrementalTable:
@@ -27,6 +31,7 @@ class IncrementalTable:
     ``rows`` is any DataFrame with the columns of the rows to come. ``compute`` is given such
     rows and their dates and returns their result. It must treat each value of ``key`` by itself.
     The key includes the date and begins with the site, road or cell that chooses the bucket.
+    A late row rewrites one of its day's ``buckets``, whose number is fixed at the first start.
     """
 
     def __init__(
@@ -36,24 +41,32 @@ class IncrementalTable:
         rows: DataFrame,
         key: Sequence[str],
         compute: Callable[[DataFrame, list[Date]], DataFrame],
+        buckets: int = BUCKETS,
     ) -> None:
         self._key = list(key)
         self._compute = compute
-        self._bucket = f"pmod(hash({key[0]}), {_n_buckets(spark, f'{path}_journal')}) AS bucket"
-        entry = rows.selectExpr("*", self._bucket, "0L AS batch_id").schema
-        self._journal = PartitionedTable(spark, f"{path}_journal", entry, [*_SLICE, "batch_id"])
+        journal = f"{path}_journal"
+        self._bucket = f"pmod(hash({key[0]}), {_kept_buckets(spark, journal, buckets)}) AS bucket"
+        entry = self._entries(rows, 0).schema
+        self._journal = PartitionedTable(spark, journal, entry, [*_SLICE, "page"])
         result = self._result_of(self._journal.read([]), []).schema
         self._result = PartitionedTable(spark, path, result, _SLICE)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the rows of one micro-batch."""
-        self._journal.write(rows.selectExpr("*", self._bucket, f"{batch_id:d}L AS batch_id"))
-        arrived = self._journal.partitions(batch_id=batch_id)
-        if not arrived:
-            return
-
-        touched = self._journal.read(arrived).select(*self._key).distinct()
-        slices = [partition[:-1] for partition in arrived]
+        entries = self._entries(rows, batch_id).persist()
+        try:
+            pages = sorted(map(tuple, entries.select(*_SLICE, "page").distinct().collect()))
+            if not pages:
+                return
+            this_batch = rows.sparkSession.range(batch_id, batch_id + 1).toDF("batch_id")
+            self._journal.merge(entries, this_batch, pages)
+        finally:
+            entries.unpersist()
+
+        arrived = self._journal.read(pages).where(f"batch_id = {batch_id:d}")
+        touched = arrived.select(*self._key).distinct()
+        slices = [page[:-1] for page in pages]
         history = self._journal.read(slices)
         if batch_id > 0:
             history = history.join(touched, self._key, "left_semi")
@@ -64,6 +77,10 @@ class IncrementalTable:
         """The result as it stands."""
         return self._result.read().drop("bucket")
 
+    def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        page = f"{batch_id % _PAGES} AS page"
+        return rows.selectExpr("*", self._bucket, f"{batch_id:d}L AS batch_id", page)
+
     def _result_of(self, history: DataFrame, dates: list[Date]) -> DataFrame:
         rows = history.drop("bucket", "batch_id")
         return self._compute(rows, dates).selectExpr("*", self._bucket)
@@ -75,11 +92,11 @@ def run(writer: DataStreamWriter, checkpoint: str, interval: str | None = None)
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
-def _n_buckets(spark: SparkSession, journal: str) -> int:
-    """Chosen once and then kept, so that a key stays in its bucket across restarts."""
+def _kept_buckets(spark: SparkSession, journal: str, wanted: int) -> int:
+    """The first start's number of buckets, so that a key stays in its bucket across restarts."""
+    if wanted < 1:
+        raise ValueError("A stream needs at least one bucket.")
     path = f"{journal}/_buckets.json"
-    n_buckets = storage.read_json(spark, path)
-    if n_buckets is None:
-        n_buckets = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-        storage.write_json(spark, path, n_buckets)
-    return n_buckets
+    if (kept := storage.read_json(spark, path)) is None:
+        storage.write_json(spark, path, wanted)
+    return kept or wanted

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadplume.functions.calendar import ROAD_DAY
 from roadplume.operators import training
 from roadplume.operators.forest import ForestSettings, TrafficModel
 from roadplume.plans.preparation import ModelInputs
@@ -12,7 +13,7 @@ from roadplume.plans.preparation_sql import ROAD_HOUR
 from roadplume.sources.partitioned import PartitionedTable
 from roadplume.sources.tables import SCHEMAS, table_path
 from roadplume.streaming import counts, counts_sql, hourly, hourly_sql, incremental
-from tests.builders import METRES, add_file, at, data_folder, point, road, upload
+from tests.builders import METRES, add_file, at, data_folder, frame, point, road, upload
 from tests.comparing import assert_same_rows, file_stamps, rows_of, run_sql
 
 
@@ -43,9 +44,10 @@ def test_order_batching_and_a_crash_change_nothing(
 ):
     merge = PartitionedTable.merge
 
-    def stop_before_the_batch_is_committed(*arguments):
-        merge(*arguments)
-        raise InterruptedError
+    def stop_before_the_batch_is_committed(table, *arguments):
+        merge(table, *arguments)
+        if not table.path.endswith("_journal"):
+            raise InterruptedError
 
     for turn, data in enumerate(arrivals(small_dir, tmp_path, feeds)):
         if turn == 1:
@@ -74,12 +76,11 @@ def test_a_repeat_in_a_later_batch_counts_once(spark, tmp_path):
     assert rows_of(set_aside, "reason") == [("no_time",)]
 
 
-def test_a_late_upload_rewrites_only_its_own_slice(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "_n_buckets", lambda *_: 3)
+def test_a_late_upload_rewrites_only_its_own_slice(spark, tmp_path):
     times = ["2020-09-01 08:00", "2020-09-02 08:00"]
     uploads = [upload(f"site {i}", time, 1, 0) for i in range(30) for time in times]
     data = data_folder(tmp_path, camera_counts=uploads)
-    counts.stream_hourly_site_counts(spark, data, tmp_path)
+    counts.stream_hourly_site_counts(spark, data, tmp_path, buckets=3)
     before = file_stamps(tmp_path / "site_hours")
 
     add_file(data, "camera_counts", [upload("site 7", "2020-09-01 08:30", 5, 0)])
@@ -89,6 +90,21 @@ def test_a_late_upload_rewrites_only_its_own_slice(spark, tmp_path, monkeypatch)
     assert (len(before), len(untouched)) == (6, 5)
 
 
+def test_the_journal_stops_gaining_files_and_a_replay_adds_nothing(spark, tmp_path):
+    batch = frame(spark, "congestion", [at(1, "2020-09-01", 8, 1.0)])
+
+    def counted(history, _dates):
+        return history.groupBy(*ROAD_DAY).count()
+
+    table = incremental.IncrementalTable(spark, f"{tmp_path}/days", batch, ROAD_DAY, counted)
+    n_files = []
+    for batch_id in [0, 1, 2, 3, 4, 5, 5, 6]:
+        table.add(batch, batch_id)
+        n_files.append(len(file_stamps(tmp_path / "days_journal")))
+    assert n_files == [1, 2, 3, 4, 4, 4, 4, 4]
+    assert rows_of(table.read(), "count") == [(7,)]
+
+
 def test_late_counts_withdraw_an_alert(spark, tmp_path):
     data = data_folder(
         tmp_path,

@@ -1,6 +1,8 @@
 import datetime
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadplume.plans import running_totals, running_totals_sql, updates
@@ -10,6 +12,7 @@ from tests.builders import (
     NAN,
     NOON,
     add_file,
+    arrow,
     at,
     data_folder,
     frame,
@@ -60,6 +63,22 @@ def test_the_latest_congestion_record_replaces_all_rows_of_its_key(spark, tmp_pa
     assert file_stamps(november) == untouched
 
 
+def test_a_merge_into_the_same_folder_equals_a_fresh_one(spark, tmp_path):
+    def merged(name, congestion, records=""):
+        content = f"OBJECTID,year,month,day,weekday,hour,cong\n{records}".encode()
+        delivery = ("congestion/congestion_2020_09.csv", NOON, content)
+        data = data_folder(tmp_path / name, congestion=congestion, raw_files=[delivery])
+        return [row[:-1] for row in rows_of(updates.upsert_congestion(spark, data, tmp_path))]
+
+    rows = [at(1, f"{month}-01", 0, 1.0) for month in ("2020-09", "2020-11", "2021-03", "2021-07")]
+    merged("first", rows, "1,2020,9,1,1,0,5")
+    untouched = file_stamps(tmp_path / "merged_congestion" / "year=2021" / "month=3")
+    # September loses its delivery, November gains a row and July is gone.
+    changed = [*rows[:3], at(2, "2020-11-01", 0, 2.0)]
+    assert merged("second", changed) == changed
+    assert file_stamps(tmp_path / "merged_congestion" / "year=2021" / "month=3") == untouched
+
+
 def test_a_delivered_road_replaces_name_and_geometry_but_not_features(spark, tmp_path):
     fields = {"OBJECTID": "N", "PathName": "C", "rdClass": "C"}
     shape = [line((0, 0), (3, 4))]
@@ -150,6 +169,25 @@ def test_a_late_file_brings_its_month_up_to_date(spark, tmp_path):
     assert file_stamps(tmp_path / "month_totals" / "2021-03") == march
 
 
+def test_an_older_replacement_and_a_removed_file_are_noticed(spark, tmp_path):
+    def assert_refresh_equals_a_fresh_run():
+        expected = run_sql(data, running_totals_sql.REFRESH_YEAR_TOTALS)
+        assert_same_rows(running_totals.refresh_year_totals(spark, data, tmp_path), expected)
+
+    data = data_folder(tmp_path, emissions=SEPTEMBER + MARCH)
+    november = data / "emissions.parquet" / "november.parquet"
+    pq.write_table(arrow("emissions", NOVEMBER), november)
+    assert_refresh_equals_a_fresh_run()
+    september = file_stamps(tmp_path / "month_totals" / "2020-09")
+
+    pq.write_table(arrow("emissions", [grams(1, "2020-11-01", 4000)] * 2), november)
+    os.utime(november, (1, 1))
+    assert_refresh_equals_a_fresh_run()
+    november.unlink()
+    assert_refresh_equals_a_fresh_run()
+    assert file_stamps(tmp_path / "month_totals" / "2020-09") == september
+
+
 def test_a_stopped_refresh_goes_on_from_the_last_finished_month(spark, tmp_path, monkeypatch):
     data = data_folder(tmp_path, emissions=SEPTEMBER + NOVEMBER + MARCH)
     write_sum = running_totals._write_sum
