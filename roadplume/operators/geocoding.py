@@ -1,6 +1,8 @@
 """Locating counting sites from the stored answers of an address service. No service is called."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions import geometry
@@ -10,6 +12,8 @@ from roadplume.operators import layers
 
 PROVINCE = "云岫省"
 CITY = "澜汀市"
+# How counts write the heading of traffic that runs north or south, and east or west.
+NORTH_SOUTH, EAST_WEST = ("由南向北", "由北向南"), ("由东向西", "由西向东")
 
 _SCORES = ("precise", "confidence", "comprehension")
 _DETAILS = (*_SCORES, "level")
@@ -24,11 +28,19 @@ def full_address(province: str | None = PROVINCE, city: str | None = CITY) -> Co
 
 
 def distinct_sites(*tables: DataFrame) -> DataFrame:
-    """Every non-null ``site`` in any of the tables, once."""
-    sites = tables[0].select("site")
-    for table in tables[1:]:
-        sites = sites.union(table.select("site"))
-    return sites.where("site IS NOT NULL").distinct()
+    """Every non-null ``site`` in any of the count tables, once, as a camera without a position.
+
+    ``direction`` is ``NS`` or ``EW`` by the majority of the site's headings, and null on a tie.
+    ``point_id`` is unique, follows from the name, and is small enough for any JSON tool.
+    """
+    heading = F.col("site_direction")
+    vote = F.when(heading.isin(*NORTH_SOUTH), 1).when(heading.isin(*EAST_WEST), -1).alias("vote")
+    votes = reduce(DataFrame.union, [table.select("site", vote) for table in tables])
+    direction = F.expr("CASE sign(sum(vote)) WHEN 1 THEN 'NS' WHEN -1 THEN 'EW' END AS direction")
+    sites = votes.where("site IS NOT NULL").groupBy("site").agg(direction)
+    stem = F.shiftrightunsigned(F.xxhash64("site"), 24)
+    among_namesakes = F.row_number().over(Window.partitionBy(stem).orderBy("site"))
+    return sites.withColumn("point_id", stem * 100 + among_namesakes)
 
 
 def located_responses(responses: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def geocode(
         latest, "full_address", "left"
     )
     return layers.convert(answered, layers.BD09, layers.WGS84).selectExpr(
-        "site",
+        *sites.columns,
         "full_address",
         "IF(lng_bd IS NULL, 'no_result', 'ok') AS status",
         "lng_bd",

@@ -11,8 +11,9 @@ from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, overlay
 from roadplume.operators.matching import SearchWindow
 from roadplume.parallel import run_together
-from roadplume.sources import geojson, monthly_csv, workbooks
-from roadplume.sources.deliveries import read_deliveries
+from roadplume.plans import ingest
+from roadplume.sources import geojson, monthly_csv
+from roadplume.sources.deliveries import read_folder
 from roadplume.sources.tables import read_table
 
 
@@ -26,18 +27,44 @@ def geocode_sites(
 ) -> DataFrame:
     """Locate every site named in the counts or in a delivered workbook.
 
-    Writes them as WGS-84 GeoJSON to ``sites``, for correction by hand; a site that the geocoder
-    could not place has no geometry.
+    Writes them as a WGS-84 camera layer to ``sites``, for correction by hand; a site that the
+    geocoder could not place has no geometry. Unreadable workbooks are listed in ``quarantine``.
     """
-    sites = geocoding.distinct_sites(
-        read_table(spark, data_dir, "camera_counts"),
-        workbooks.read_counts(read_deliveries(spark, data_dir)),
-    )
+    folder = storage.output_folder(spark, output_dir)
+    uploads = read_table(spark, data_dir, "camera_counts")
+    sites = geocoding.distinct_sites(uploads, ingest.scan_workbooks(spark, data_dir, folder))
     responses = read_table(spark, data_dir, "geocoder_responses")
     located = storage.materialize(geocoding.geocode(sites, responses, province, city), "sites")
+    geojson.write_cameras(located, f"{folder}/sites")
+    return located.drop("geometry", "point_id", "direction")
+
+
+def locate_sites_on_roads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sites_dir: str | None = None,
+    province: str | None = geocoding.PROVINCE,
+    city: str | None = geocoding.CITY,
+    window: SearchWindow = SearchWindow(),
+    projection: Projection = GAUSS_KRUGER_20,
+) -> DataFrame:
+    """From count files to roads without a camera layer: geocode the sites, then match them.
+
+    The cameras are loaded from the files that ``geocode_sites`` writes. Once these have been
+    corrected by hand, give their folder as ``sites_dir`` to match them without geocoding again.
+    Writes all cameras, matched or not, as WGS-84 GeoJSON to ``matched_sites``.
+    """
     folder = storage.output_folder(spark, output_dir)
-    geojson.write_layer(located, f"{folder}/sites", mode="overwrite")
-    return located.drop("geometry")
+    if sites_dir is None:
+        geocode_sites(spark, data_dir, folder, province=province, city=city)
+    files = read_folder(spark, str(sites_dir or f"{folder}/sites"))
+    features = ingest.load(geojson.read_cameras(files, keep_unplaced=True), folder, "site_cameras")
+    cameras = features.selectExpr("site", "point_id", "properties.status", "direction", "geometry")
+    roads = read_table(spark, data_dir, "roads")
+    matched = _match_and_write(cameras, roads, window, projection, f"{folder}/matched_sites")
+    return matched.selectExpr("site", "* EXCEPT (site)")
 
 
 def roads_within_radius(
@@ -82,11 +109,8 @@ def match_points_to_roads(
     Writes all cameras, matched or not, as WGS-84 GeoJSON to ``matched_cameras``.
     """
     cameras, roads = _cameras_and_roads(spark, data_dir)
-    matched = matching.match_points(cameras, roads, window, projection)
-    matched = storage.materialize(matched, "matched")
-    folder = storage.output_folder(spark, output_dir)
-    geojson.write_layer(matched, f"{folder}/matched_cameras", mode="overwrite")
-    return matched.selectExpr("* EXCEPT (geometry)", "geometry.x AS lng", "geometry.y AS lat")
+    path = f"{storage.output_folder(spark, output_dir)}/matched_cameras"
+    return _match_and_write(cameras, roads, window, projection, path)
 
 
 def hourly_road_volume(
@@ -105,23 +129,31 @@ def hourly_road_volume(
     sites = _site_roads(spark, data_dir, projection)
     uploads = read_table(spark, data_dir, "camera_counts", months)
     volumes = counts.road_hours(counts.sound_records(uploads), sites)
-    unusable = counts.set_aside(uploads, sites).withColumns(calendar.date_parts("ts"))
+    inputs = [uploads.withColumns(calendar.date_parts("ts"))]
     folder = storage.output_folder(spark, output_dir)
-    stored, _ = run_together(
-        spark,
-        [
-            lambda: monthly_csv.publish(volumes, f"{folder}/road_volumes", months),
-            lambda: monthly_csv.write_months(unusable, f"{folder}/set_aside_counts", months),
-        ],
-    )
-    return stored
+
+    def write_volumes() -> DataFrame:
+        return monthly_csv.publish(volumes, f"{folder}/road_volumes", months, inputs)
+
+    def write_unusable() -> None:
+        unusable = counts.set_aside(uploads, sites).withColumns(calendar.date_parts("ts"))
+        monthly_csv.write_months(unusable, f"{folder}/set_aside_counts", months, inputs)
+
+    return run_together(spark, [write_volumes, write_unusable])[0]
 
 
 def workbook_road_volume(
-    spark: SparkSession, data_dir: str, *, projection: Projection = GAUSS_KRUGER_20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
-    """Vehicles per road and hour from the delivered workbooks, cleaned like the uploads."""
-    sheets = workbooks.read_counts(read_deliveries(spark, data_dir))
+    """Vehicles per road and hour from the delivered workbooks, cleaned like the uploads.
+
+    Unreadable workbooks are listed in ``quarantine``.
+    """
+    sheets = ingest.scan_workbooks(spark, data_dir, output_dir)
     return counts.road_hours(counts.sound_records(sheets), _site_roads(spark, data_dir, projection))
 
 
@@ -160,6 +192,15 @@ def region_camera_coverage(
     )
 
 
+def _match_and_write(
+    cameras: DataFrame, roads: DataFrame, window: SearchWindow, projection: Projection, path: str
+) -> DataFrame:
+    matched = matching.match_points(cameras, roads, window, projection)
+    matched = storage.materialize(matched, "matched")
+    geojson.write_layer(matched, path, mode="overwrite")
+    return matched.selectExpr("* EXCEPT (geometry)", "geometry.x AS lng", "geometry.y AS lat")
+
+
 def _cameras_and_roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "cameras"), read_table(spark, data_dir, "roads")
 

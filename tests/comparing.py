@@ -36,7 +36,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def written_features(folder: Path) -> list[dict]:
-    """The GeoJSON features in a folder, read without Spark."""
+    """The GeoJSON features in a folder of collections or of lines, read without Spark."""
+    if collections := list(folder.glob("*.geojson")):
+        return [each for part in collections for each in json.loads(part.read_bytes())["features"]]
     lines = [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
     return [json.loads(line) for line in lines]
 

@@ -41,7 +41,7 @@ def test_the_latest_usable_answer_wins_and_prefixes_are_optional(spark):
         (3, "Townx", NOON, 200, body(lng=3.0)),
         (4, "Townx", LATER, 200, body(lng=4.0, level=None)),
     ]
-    sites = geocoding.distinct_sites(frame(spark, "site string", [("x",), ("x",), ("x ",), ()]))
+    sites = geocoding.distinct_sites(frame(spark, "camera_counts", [("x",), ("x",), ("x ",), ()]))
     located = geocoding.geocode(sites, frame(spark, "geocoder_responses", responses), None, "Town")
     assert rows_of(located, "full_address", "status", "lng_wgs", "level") == [
         ("Townx", "ok", 2.0, "道路"),
@@ -60,7 +60,8 @@ def test_sites_of_counts_and_workbooks_are_located_and_written(spark, small_dir,
             WHERE site IS NOT NULL ORDER BY site, fetched_at DESC, response_id DESC""",
         sheets=ingest.scan_workbooks(spark, small_dir).toArrow(),
     ).to_pylist()
-    written = {f["properties"]["site"]: f["geometry"] for f in written_features(tmp_path / "sites")}
+    features = written_features(tmp_path / "sites")
+    written = {feature["properties"]["address"]: feature["geometry"] for feature in features}
     assert set(located) == set(written) == {row["site"] for row in expected}
     for site, lng, lat in map(dict.values, expected):
         row = located[site]
