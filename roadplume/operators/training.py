@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions import calendar, traffic
 from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR, Date
+from roadplume.functions.formulas import quoted
 from roadplume.functions.values import nan_to_null
 from roadplume.operators import periods
 from roadplume.operators.joins import join_hourly
@@ -20,12 +21,20 @@ TIME_FEATURES = ("weekday", "hour", "cong", "season", "week")
 TARGETS = ("pcu", "small_share")
 # What was measured in a training row; its features and targets follow from these.
 OBSERVED = (*ROAD_HOUR, "cong", "small", "large")
+# Bookkeeping columns of the congestion feed that are no features; case is ignored.
+NOT_HOURLY_FEATURES = ("norm_cong", "index", "Unnamed: 0")
+
+
+def extra_columns(congestion: DataFrame) -> list[str]:
+    """The hourly columns beyond the key and ``cong``, such as weather."""
+    return [name for name in congestion.columns if name not in OBSERVED]
 
 
 def sound_pairs(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     """Every pairing of ``cong`` with counts of the same road-hour, except on faulty road-days."""
+    extra = map(quoted, extra_columns(congestion))
     pairs = join_hourly(congestion, volumes).select(
-        *ROAD_HOUR, nan_to_null("cong").alias("cong"), "small", "large"
+        *ROAD_HOUR, nan_to_null("cong").alias("cong"), *extra, "small", "large"
     )
     # Judging the days by an aggregate, not a filter, lets both uses share the join's shuffles.
     n_faulty = F.count_if(traffic.is_congested() & (traffic.pcu() == 0)).alias("n_faulty")
@@ -73,9 +82,10 @@ def training_dates(roads: DataFrame, congestion: DataFrame, volumes: DataFrame)
 
 
 def training_rows(features: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Sound pairs with their road's ``features``, ``season`` and ``week``."""
+    """Sound pairs with their road's ``features``, extra hourly ones, ``season`` and ``week``."""
+    congestion = congestion.drop(*NOT_HOURLY_FEATURES)
     pairs = sound_pairs(congestion, volumes)
-    return _with_features(pairs, features, "cong", "small", "large")
+    return _with_features(pairs, features, "cong", *extra_columns(congestion), "small", "large")
 
 
 def scoring_rows(
@@ -89,7 +99,7 @@ def scoring_rows(
     rows = congestion.where(calendar.has_real_time()).withColumn("cong", nan_to_null("cong"))
     if dates is not None:
         rows = rows.where(calendar.on_dates(dates))
-    return _with_features(rows, features, "cong")
+    return _with_features(rows, features, "cong", *extra_columns(congestion))
 
 
 def learning_rows(training: DataFrame) -> DataFrame:
@@ -138,8 +148,7 @@ def scaffold(roads: DataFrame, dated: DataFrame) -> DataFrame:
 def _with_features(rows: DataFrame, features: DataFrame, *measures: str) -> DataFrame:
     return rows.join(features, "road_id").select(
         *ROAD_HOUR,
-        *feature_names(features),
-        *measures,
+        *map(quoted, [*feature_names(features), *measures]),
         calendar.season().alias("season"),
         calendar.week_of_month().alias("week"),
     )

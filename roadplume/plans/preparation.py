@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
 from roadplume.functions import traffic
-from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR
+from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR, Date
 from roadplume.operators import flows, ranking, road_features, sampling, scaling, training
 from roadplume.operators.forest import ForestSettings
 from roadplume.parallel import spread
@@ -31,12 +31,16 @@ class ModelInputs:
         data_dir: str,
         months: Sequence[str] | None = None,
         pca: bool = True,
+        extra_columns: bool = False,
     ) -> "ModelInputs":
-        """Read the given months; ``pca`` reduces the road features to two components."""
+        """Read the given months; ``pca`` reduces the road features to two components.
+
+        ``extra_columns`` carries along the congestion table's further numeric columns.
+        """
         features = _road_features(spark, data_dir)
         return cls(
             road_features.reduce_to_components(features) if pca else features,
-            read_table(spark, data_dir, "congestion", months),
+            read_table(spark, data_dir, "congestion", months, extra_numbers=extra_columns),
             read_table(spark, data_dir, "road_volumes", months),
         )
 
@@ -48,11 +52,16 @@ class ModelInputs:
         """The congested training rows, with both targets."""
         return training.learning_rows_of(self.features, self.congestion, self.volumes)
 
-    def scoring_rows(self) -> DataFrame:
-        """All road-hours with congestion data on the dates that have training rows."""
-        dates = training.training_dates(self.features, self.congestion, self.volumes)
+    def scoring_rows(self, dates: Sequence[Date] | None = None) -> DataFrame:
+        """All road-hours with congestion data on the ``dates`` that have training rows."""
+        if dates is None:
+            dates = training.training_dates(self.features, self.congestion, self.volumes)
         return training.scoring_rows(self.features, spread(self.congestion, *ROAD_DAY), dates)
 
+    def publish(self, rows: DataFrame, path: str, months: Sequence[str] | None = None) -> DataFrame:
+        """Write a table made of these inputs, replacing ``months`` or all that the inputs have."""
+        return monthly_csv.publish(rows, path, months, [self.congestion, self.volumes])
+
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's features, cleaned and scaled to the range 0 to 1."""
@@ -77,7 +86,7 @@ def training_table(
 
     Writes them per month to ``training`` and reports each month's vehicle mix.
     """
-    inputs = ModelInputs.read(spark, data_dir, months, pca=False)
+    inputs = ModelInputs.read(spark, data_dir, months, pca=False, extra_columns=True)
     return _publish_training(inputs, storage.output_folder(spark, output_dir), "training", months)
 
 
@@ -92,7 +101,7 @@ def training_table_pca(
 
     Writes it per month to ``training_pca`` and reports each month's vehicle mix.
     """
-    inputs = ModelInputs.read(spark, data_dir, months)
+    inputs = ModelInputs.read(spark, data_dir, months, extra_columns=True)
     folder = storage.output_folder(spark, output_dir)
     return _publish_training(inputs, folder, "training_pca", months)
 
@@ -109,8 +118,9 @@ def prediction_input(
 
     Writes them per month to ``scoring``.
     """
-    rows = ModelInputs.read(spark, data_dir, months, pca).scoring_rows()
-    return monthly_csv.publish(rows, f"{storage.output_folder(spark, output_dir)}/scoring", months)
+    inputs = ModelInputs.read(spark, data_dir, months, pca, extra_columns=True)
+    folder = storage.output_folder(spark, output_dir)
+    return inputs.publish(inputs.scoring_rows(), f"{folder}/scoring", months)
 
 
 def faulty_road_days(
@@ -187,6 +197,6 @@ def _road_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_training(
     inputs: ModelInputs, folder: str, name: str, months: Sequence[str] | None
 ) -> DataFrame:
-    stored = monthly_csv.publish(inputs.training_rows(), f"{folder}/{name}", months)
+    stored = inputs.publish(inputs.training_rows(), f"{folder}/{name}", months)
     report(flows.vehicle_mix(stored, "small", "large"), folder, f"{name}_vehicle_mix")
     return stored
