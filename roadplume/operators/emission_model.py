@@ -1,66 +1,128 @@
-"""Grams of NOx from vehicle flows: vehicles times road length times a factor per kilometre."""
+"""Grams of NOx from vehicle flows, and how such an inventory compares with another."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadplume.functions import calendar
-from roadplume.functions.calendar import ROAD_HOUR, Date
+from roadplume.functions import calendar, traffic
+from roadplume.functions.calendar import MONTH, ROAD_HOUR, Date
 from roadplume.functions.formulas import double
-from roadplume.operators.joins import join_hourly
+from roadplume.operators.joins import broadcast_if_small, join_hourly
 
 
 @dataclass(frozen=True)
-class EmissionFactors:
-    """NOx per vehicle-kilometre in free flow, and how stop-and-go traffic raises it.
+class FleetChange:
+    """What the emission factors are multiplied by, to see the effect of a cleaner fleet."""
 
-    The factors are multiplied by the congestion index to the power ``congestion_exponent``. The
-    index is held between 1 and ``standstill_index``, beyond which it is a spike in the feed. The
-    defaults are round figures of a plausible size; an inventory needs the local fleet's own.
-    """
-
-    small_g_per_km: float = 0.15
-    large_g_per_km: float = 4.0
-    congestion_exponent: float = 0.5
-    standstill_index: float = 5.0
+    small_factor: float = 1.0
+    large_factor: float = 1.0
 
 
 def estimate_emissions(
     flows: DataFrame,
     congestion: DataFrame,
+    factors: DataFrame,
     dates: Iterable[Date],
-    factors: EmissionFactors = EmissionFactors(),
+    fleet: FleetChange = FleetChange(),
 ) -> DataFrame:
-    """An hourly emission table, ready for the reports, from flows with their road's ``length_m``.
+    """An hourly emission table: vehicles times kilometres times the factor of their band.
 
-    ``cong_source`` says where the congestion index came from: ``observed`` in that very hour,
-    ``typical`` of that road, type of day and hour, or else ``free_flow``. Observations are looked
-    up only on ``dates``, which must include all those of the flows.
+    ``flows`` carry their road's ``road_class_code`` and ``length_m``. ``cong_source`` says where
+    the congestion index came from: ``observed`` in that very hour, ``typical`` of that road, type
+    of day and hour, or else ``free_flow``. Observations are looked up only on ``dates``, which must
+    include all those of the flows. Grams are null where ``factors`` has no band.
     """
-    typical_key = ["road_id", "day_type", "hour"]
-    bounded = F.expr(f"greatest(1D, least(cong, {double(factors.standstill_index)}))")
-    readings = congestion.where("cong > 0 AND NOT isnan(cong)").withColumns(
-        {"day_type": calendar.day_type(), "cong": bounded}
-    )
-    concurrent = readings.where(calendar.on_dates(dates))
-    observed = concurrent.groupBy(*ROAD_HOUR).agg(F.avg("cong").alias("observed"))
-    typical = readings.groupBy(*typical_key).agg(F.avg("cong").alias("typical"))
-
-    per_vehicle = f"length_m / 1000 * pow(cong, {double(factors.congestion_exponent)})"
-    small_g = f"small_flow * {double(factors.small_g_per_km)} * {per_vehicle}"
-    large_g = f"large_flow * {double(factors.large_g_per_km)} * {per_vehicle}"
-    indexed = join_hourly(flows.withColumn("day_type", calendar.day_type()), observed, how="left")
-    indexed = join_hourly(indexed, typical, typical_key, "left")
-    return indexed.selectExpr("*", "coalesce(observed, typical, 1D) AS cong").selectExpr(
+    rows = _with_congestion(flows, congestion, dates)
+    bands, n_bands = _bands(factors), factors.count()
+    grams = {}
+    for size, change in (("small", fleet.small_factor), ("large", fleet.large_factor)):
+        own = broadcast_if_small(bands.where(f"vehicle_size = '{size}'"), n_bands).alias(size)
+        fits = f"""road_class_code = {size}.class_code
+                   AND cong >= {size}.cong_from AND nvl(cong < {size}.cong_until, true)"""
+        rows = rows.join(own, F.expr(fits), "left")
+        grams[size] = f"{size}_flow * length_m / 1000 * {size}.g_per_km * {double(change)}"
+    return rows.selectExpr(
         *ROAD_HOUR,
         "road_name",
-        f"{small_g} AS small_g",
-        f"{large_g} AS large_g",
-        f"{small_g} + {large_g} AS total_g",
+        f"{grams['small']} AS small_g",
+        f"{grams['large']} AS large_g",
+        f"{grams['small']} + {grams['large']} AS total_g",
         "length_m",
         "cong",
+        "cong_source",
+    )
+
+
+def compare_inventories(modelled: DataFrame, delivered: DataFrame, roads: DataFrame) -> DataFrame:
+    """Per month and road class: which road-hours two inventories share, and how they differ there.
+
+    A road-hour's value is the mean of its known ``total_g``. Stacking the two tables pairs them
+    in a single aggregation, without a join of hourly rows.
+    """
+    stacked = modelled.selectExpr(*ROAD_HOUR, "total_g", "true AS is_modelled").union(
+        delivered.selectExpr(*ROAD_HOUR, "total_g", "false")
+    )
+    hours = (
+        stacked.dropna(subset="total_g")
+        .groupBy(*ROAD_HOUR)
+        .agg(
+            F.expr("avg(IF(is_modelled, total_g, NULL)) AS modelled"),
+            F.expr("avg(IF(is_modelled, NULL, total_g)) AS delivered"),
+        )
+    )
+    measures = {
+        "n_both": "count(modelled + delivered)",
+        "n_modelled_only": "count_if(delivered IS NULL)",
+        "n_delivered_only": "count_if(modelled IS NULL)",
+        "modelled_g": "nvl(sum(nvl2(delivered, modelled, NULL)), 0D)",
+        "delivered_g": "nvl(sum(nvl2(modelled, delivered, NULL)), 0D)",
+        "squares": "sum(pow(modelled - delivered, 2))",
+    }
+    classes = roads.select("road_id", traffic.road_class_code().alias("road_class_code"))
+    return (
+        hours.groupBy("road_id", *MONTH)
+        .agg(*[F.expr(formula).alias(name) for name, formula in measures.items()])
+        .join(classes, "road_id", "left")
+        .fillna(0, "road_class_code")
+        .groupBy(*MONTH, "road_class_code")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .selectExpr(
+            "* EXCEPT (squares)",
+            "try_divide(modelled_g, delivered_g) AS ratio",
+            "sqrt(try_divide(squares, n_both)) AS rmse_g",
+        )
+    )
+
+
+def _with_congestion(flows: DataFrame, congestion: DataFrame, dates: Iterable[Date]) -> DataFrame:
+    typical_key = ["road_id", "day_type", "hour"]
+    readings = congestion.where("cong > 0 AND NOT isnan(cong)")
+    readings = readings.withColumn("day_type", calendar.day_type())
+    # Rounded, so that the order of a sum cannot move a mean across the edge of a band.
+    mean = F.round(F.avg("cong"), 9)
+    concurrent = readings.where(calendar.on_dates(dates))
+    observed = concurrent.groupBy(*ROAD_HOUR).agg(mean.alias("observed"))
+    typical = readings.groupBy(*typical_key).agg(mean.alias("typical"))
+
+    indexed = join_hourly(flows.withColumn("day_type", calendar.day_type()), observed, how="left")
+    return join_hourly(indexed, typical, typical_key, "left").selectExpr(
+        "*",
+        "coalesce(observed, typical, 1D) AS cong",
         """CASE WHEN observed IS NOT NULL THEN 'observed'
                 WHEN typical IS NOT NULL THEN 'typical' ELSE 'free_flow' END AS cong_source""",
     )
+
+
+def _bands(factors: DataFrame) -> DataFrame:
+    """The latest revision of each band, with the index at which the next one starts."""
+    curve = ["vehicle_size", "class_code"]
+    return (
+        factors.withColumnRenamed("road_class_code", "class_code")
+        .groupBy(*curve, "cong_from")
+        .agg(F.max_by("g_per_km", "factor_id").alias("g_per_km"))
+        .withColumn(
+            "cong_until", F.lead("cong_from").over(Window.partitionBy(*curve).orderBy("cong_from"))
+        )
+    )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadplume import storage
-from roadplume.operators import emissions, layers, merging, overlay
-from roadplume.operators.emission_model import EmissionFactors
+from roadplume.operators import emissions, layers, overlay
+from roadplume.operators.emission_model import FleetChange
 from roadplume.operators.emissions import CrossedZones, EmissionSums
 from roadplume.plans import traffic
+from roadplume.plans.ingest import load_latest_districts
 from roadplume.plans.reports import MapSettings
-from roadplume.sources import shapefiles
-from roadplume.sources.deliveries import LATEST_FILE, read_deliveries, separate
+from roadplume.sources.deliveries import read_deliveries
+from roadplume.sources.headings import Headings
 from roadplume.sources.tables import read_table
 
 
@@ -17,31 +18,35 @@ def modelled_grid_year_total(
     spark: SparkSession,
     data_dir: str,
     *,
-    factors: EmissionFactors = EmissionFactors(),
+    fleet: FleetChange = FleetChange(),
     settings: MapSettings = MapSettings(),
 ) -> DataFrame:
-    """Tonnes of NOx a year in each grid cell that the estimated flows emit at the given factors.
+    """Tonnes of NOx a year in each grid cell that the estimated flows emit.
 
-    Lower factors show where a cleaner fleet would help most.
+    A ``fleet`` with factors below 1 shows where a cleaner fleet would help most.
     """
     hourly = traffic.flows_to_emissions(
-        spark, data_dir, months=settings.months, factors=factors, projection=settings.projection
+        spark, data_dir, months=settings.months, fleet=fleet, projection=settings.projection
     )
     cells = settings.cells_over(read_table(spark, data_dir, "roads"))
     return emissions.year_total(EmissionSums.of(hourly), cells)
 
 
 def planned_zone_density(
-    spark: SparkSession, data_dir: str, *, settings: MapSettings = MapSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: MapSettings = MapSettings(),
+    headings: Headings = Headings(),
 ) -> DataFrame:
     """Tonnes of NOx a year per square kilometre in each district delivered under ``zones``.
 
-    The latest record of a name is its plan. Plans may overlap, and each gets the whole of the
-    traffic within it.
+    The latest shape of a name is its plan. Plans may overlap, and each gets the whole of the
+    traffic within it. Unusable files and records are listed in ``quarantine``.
     """
-    records = separate(shapefiles.read_zones(read_deliveries(spark, data_dir, "zones"))).rows
-    precedence = [*LATEST_FILE, "record_no"]
-    latest = merging.latest_per_key(records, ["region_id"], precedence, ["geometry"])
+    files = read_deliveries(spark, data_dir, "zones")
+    latest = load_latest_districts(files, output_dir, headings, settings.projection)
     plans = storage.materialize(latest, "plans")
     roads = read_table(spark, data_dir, "roads")
     lengths = overlay.overlay_regions(roads, plans, projection=settings.projection)

@@ -8,12 +8,12 @@ from roadplume import storage
 from roadplume.functions import traffic
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import emission_model, evaluation, flows, layers, periods, training
-from roadplume.operators.emission_model import EmissionFactors
+from roadplume.operators.emission_model import FleetChange
 from roadplume.operators.joins import join_hourly
 from roadplume.plans import spatial
 from roadplume.plans.run_reports import report
 from roadplume.sources import monthly_csv
-from roadplume.sources.tables import read_table
+from roadplume.sources.tables import read_table, table_path
 
 
 def final_flows(
@@ -28,7 +28,10 @@ def final_flows(
     Writes them per month to ``final_flows`` and reports each month's vehicle mix.
     """
     folder = storage.output_folder(spark, output_dir)
-    stored = monthly_csv.publish(_flows(spark, data_dir, months), f"{folder}/final_flows", months)
+    inputs = _prediction_tables(spark, data_dir, months)
+    roads = read_table(spark, data_dir, "roads")
+    rows = flows.vehicle_flows(flows.pair_predictions(*inputs), roads)
+    stored = monthly_csv.publish(rows, f"{folder}/final_flows", months, inputs)
     report(flows.vehicle_mix(stored, "small_flow", "large_flow"), folder, "final_vehicle_mix")
     return stored
 
@@ -86,15 +89,37 @@ def flows_to_emissions(
     data_dir: str,
     *,
     months: Sequence[str] | None = None,
-    factors: EmissionFactors = EmissionFactors(),
+    fleet: FleetChange = FleetChange(),
     projection: Projection = GAUSS_KRUGER_20,
 ) -> DataFrame:
-    """Grams of NOx per road and hour from the estimated flows, in the form that the maps read."""
+    """Grams of NOx per road and hour from the estimated flows, in the form that the maps read.
+
+    The ``emission_factors`` depend on the congestion, which is taken from that table and, if there
+    is one, from ``congestion_backfill``.
+    """
     roads = layers.measure_lines(read_table(spark, data_dir, "roads"), projection)
-    hourly = flows.vehicle_flows(_predictions(spark, data_dir, months), roads, "length_m")
+    volumes, shares = _prediction_tables(spark, data_dir, months)
+    predictions = flows.pair_predictions(volumes, shares)
+    hourly = flows.vehicle_flows(predictions, roads, "road_class_code", "length_m")
     congestion = read_table(spark, data_dir, "congestion")
-    dates = periods.dates_of(read_table(spark, data_dir, "volume_predictions", months))
-    return emission_model.estimate_emissions(hourly, congestion, dates, factors)
+    if storage.exists(spark, table_path(data_dir, "congestion_backfill")):
+        congestion = congestion.union(read_table(spark, data_dir, "congestion_backfill"))
+    factors, dates = read_table(spark, data_dir, "emission_factors"), periods.dates_of(volumes)
+    return emission_model.estimate_emissions(hourly, congestion, factors, dates, fleet)
+
+
+def compare_emission_inventories(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: Sequence[str] | None = None,
+    projection: Projection = GAUSS_KRUGER_20,
+) -> DataFrame:
+    """Check the emissions calculated from flows against the delivered ones, by month and class."""
+    modelled = flows_to_emissions(spark, data_dir, months=months, projection=projection)
+    delivered = read_table(spark, data_dir, "emissions", months)
+    roads = read_table(spark, data_dir, "roads")
+    return emission_model.compare_inventories(modelled, delivered, roads)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +132,15 @@ def calibration_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return _against_counts(spark, data_dir, evaluation.calibration_line)
 
 
+def _prediction_tables(
+    spark: SparkSession, data_dir: str, months: Sequence[str] | None
+) -> list[DataFrame]:
+    names = ("volume_predictions", "share_predictions")
+    return [read_table(spark, data_dir, name, months) for name in names]
+
+
 def _predictions(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
-    return flows.pair_predictions(
-        read_table(spark, data_dir, "volume_predictions", months),
-        read_table(spark, data_dir, "share_predictions", months),
-    )
+    return flows.pair_predictions(*_prediction_tables(spark, data_dir, months))
 
 
 def _flows(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:

@@ -3,8 +3,8 @@
 from roadplume.plans.preparation_sql import ROAD_HOUR, SOUND_PAIRS, known
 from roadplume.plans.spatial_sql import LINE_LENGTH, OVERLAY_REGIONS
 
-FINAL_FLOWS = f"""
-    SELECT {ROAD_HOUR},
+_CLASSED_FLOWS = f"""
+    SELECT {ROAD_HOUR}, road_class_code,
         CASE road_class_code WHEN 6 THEN '高速公路' WHEN 5 THEN '国道' WHEN 4 THEN '都市高速环线'
             WHEN 3 THEN '省道' WHEN 2 THEN '县道' WHEN 1 THEN '乡镇道路'
             ELSE road_class_code::VARCHAR END AS road_class_label,
@@ -16,6 +16,8 @@ FINAL_FLOWS = f"""
     JOIN share_predictions USING ({ROAD_HOUR}, road_class_code)
     JOIN roads USING (road_id)"""
 
+FINAL_FLOWS = f"SELECT * EXCLUDE (road_class_code) FROM ({_CLASSED_FLOWS})"
+
 VEHICLE_MIX = f"""
     SELECT source, year, month, count(*) AS n_rows,
         coalesce(sum(small), 0) AS small_total, coalesce(sum(large), 0) AS large_total,
@@ -44,27 +46,48 @@ REGION_VEHICLE_KM = f"""
         sum(coalesce(large_flow, 0) * length_m / 1000) AS large_km
     FROM ({FINAL_FLOWS}) JOIN ({OVERLAY_REGIONS}) USING (road_id) GROUP BY ALL"""
 
+_FACTOR = """(
+    SELECT first(g_per_km ORDER BY cong_from DESC, factor_id DESC) FROM emission_factors f
+    WHERE vehicle_size = '{size}' AND f.road_class_code = hours.road_class_code
+        AND cong_from <= hours.cong)"""
+
 FLOWS_TO_EMISSIONS = f"""
     WITH readings AS (
-        SELECT * REPLACE (least(greatest(cong, 1), 5) AS cong)
-        FROM congestion WHERE {known("cong")} > 0),
+        FROM (FROM congestion UNION ALL FROM congestion_backfill) WHERE {known("cong")} > 0),
     indexed AS (
         SELECT flows.*, length_m,
-            (SELECT avg(cong) FROM readings r
+            (SELECT round(avg(cong), 9) FROM readings r
              WHERE (r.road_id, r.year, r.month, r.day, r.weekday, r.hour) = (flows.road_id,
                 flows.year, flows.month, flows.day, flows.weekday, flows.hour)) AS observed,
-            (SELECT avg(cong) FROM readings r
+            (SELECT round(avg(cong), 9) FROM readings r
              WHERE r.road_id = flows.road_id AND r.hour = flows.hour
                 AND r.weekday BETWEEN 0 AND 6 AND flows.weekday BETWEEN 0 AND 6
                 AND (r.weekday < 5) = (flows.weekday < 5)) AS typical
-        FROM ({FINAL_FLOWS}) flows JOIN ({LINE_LENGTH}) USING (road_id))
+        FROM ({_CLASSED_FLOWS}) flows JOIN ({LINE_LENGTH}) USING (road_id))
     SELECT {ROAD_HOUR}, road_name,
-        small_flow * 0.15 * length_m / 1000 * sqrt(cong) AS small_g,
-        large_flow * 4 * length_m / 1000 * sqrt(cong) AS large_g,
+        small_flow * length_m / 1000 * {_FACTOR.format(size="small")} AS small_g,
+        large_flow * length_m / 1000 * {_FACTOR.format(size="large")} AS large_g,
         small_g + large_g AS total_g, length_m, cong,
         CASE WHEN observed IS NOT NULL THEN 'observed' WHEN typical IS NOT NULL THEN 'typical'
              ELSE 'free_flow' END AS cong_source
-    FROM (SELECT *, coalesce(observed, typical, 1) AS cong FROM indexed)"""
+    FROM (SELECT *, coalesce(observed, typical, 1) AS cong FROM indexed) AS hours"""
+
+INVENTORY_COMPARISON = f"""
+    WITH modelled AS (
+        SELECT {ROAD_HOUR}, avg(total_g) AS m FROM ({FLOWS_TO_EMISSIONS})
+        WHERE NOT isnan(total_g) GROUP BY ALL),
+    delivered AS (
+        SELECT {ROAD_HOUR}, avg(total_g) AS d FROM emissions WHERE NOT isnan(total_g) GROUP BY ALL)
+    SELECT year, month,
+        coalesce(list_position(['rd05', 'rd04', 'rd03', 'rd02', 'rd01', 'rd00'], road_class), 0)
+            AS road_class_code,
+        count(m - d) AS n_both, count(m) - n_both AS n_modelled_only,
+        count(d) - n_both AS n_delivered_only,
+        coalesce(sum(m) FILTER (d IS NOT NULL), 0) AS modelled_g,
+        coalesce(sum(d) FILTER (m IS NOT NULL), 0) AS delivered_g,
+        modelled_g / nullif(delivered_g, 0) AS ratio, sqrt(avg((m - d)^2)) AS rmse_g
+    FROM modelled FULL JOIN delivered USING ({ROAD_HOUR}) LEFT JOIN roads USING (road_id)
+    GROUP BY 1, 2, 3"""
 
 _PAIRS_PER_TARGET = f"""
     (VALUES ('pcu'), ('small_share')) AS targets(target) LEFT JOIN (

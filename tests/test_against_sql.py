@@ -71,6 +71,7 @@ CASES = [
     (traffic.traffic_profile, traffic_sql.TRAFFIC_PROFILE, ROUNDING),
     (traffic.region_vehicle_km, traffic_sql.REGION_VEHICLE_KM, METRIC),
     (traffic.flows_to_emissions, traffic_sql.FLOWS_TO_EMISSIONS, METRIC),
+    (traffic.compare_emission_inventories, traffic_sql.INVENTORY_COMPARISON, METRIC),
     (traffic.regression_metrics, traffic_sql.REGRESSION_METRICS, ROUNDING),
     (traffic.calibration_line, traffic_sql.CALIBRATION_LINE, ROUNDING),
     (reports.apportion_by_length, reports_sql.APPORTION_BY_LENGTH, METRIC),

@@ -80,7 +80,7 @@ def test_mass_is_lost_outside_districts_and_doubled_under_two_names(spark, tmp_p
 
 def test_the_latest_plan_of_a_zone_counts_and_plans_may_overlap(spark, tmp_path):
     wide, narrow = [square(-500, -500, 2000)[::-1]], [square(0, -500, 1000)[::-1]]
-    records = [("one", narrow), ("one", wide), ("two", narrow), ("gone", wide), ("gone", None)]
+    records = [("one", narrow), ("one", wide), ("two", narrow), ("kept", wide), ("kept", None)]
     delivered = shapefile("zones/1/z", 5, {"县": "C"}, [*records, (None, wide)])
     data = data_folder(
         tmp_path,
@@ -90,7 +90,7 @@ def test_the_latest_plan_of_a_zone_counts_and_plans_may_overlap(spark, tmp_path)
     )
     density = scenarios.planned_zone_density(spark, data, settings=FLAT)
     assert values(density, "region_id", "total_t_per_km2") == pytest.approx(
-        {("one",): 0.365 / 2 / 4, ("two",): 0.365 / 4}
+        {("one",): 0.365 / 2 / 4, ("two",): 0.365 / 4, ("kept",): 0.365 / 2 / 4}
     )
 
 
@@ -102,6 +102,11 @@ def test_flows_emit_by_length_and_congestion(spark, tmp_path):
         volume_predictions=[(*hour, 100.0) for hour in hours],
         share_predictions=[(*hour, 0.8) for hour in hours],
         congestion=[at(2, MONDAY, 7, 4.0)] * 2 + [at(2, TUESDAY, 8, 2.25), at(2, SATURDAY, 9, 4.0)],
+        emission_factors=[
+            (None, size, 0, cong_from, rise * free)
+            for size, free in [("small", 0.15), ("large", 4.0)]
+            for cong_from, rise in [(0.0, 1), (2.25, 1.5), (3.0, 2)]
+        ],
     )
     free_flow = 2 * (80 * 0.15 + 10 * 4)
     emitted = traffic.flows_to_emissions(spark, data, projection=METRES)
