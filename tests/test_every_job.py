@@ -9,7 +9,7 @@ import pytest
 from roadplume import cli, storage
 from roadplume.operators import counts, joins, matching, overlay, ranking
 from roadplume.operators.forest import ForestSettings, NothingToLearnError
-from roadplume.plans import reports
+from roadplume.plans import preparation, reports
 from roadplume.sources import delimited
 from roadplume.sources.deliveries import read_deliveries
 from roadplume.sources.tables import read_table
@@ -21,7 +21,7 @@ ROWS_WITHOUT_DATA = {
     "regression_metrics": 2,
     "calibration_line": 2,
     "emission_mass_balance": 3,
-    "build_tables_from_files": 7,
+    "build_tables_from_files": 6,
     "publish_emission_maps": 15,
 }
 
@@ -33,6 +33,13 @@ def physical_plan(frame) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result_or_a_clear_error(spark, tmp_path, name):
     job, data = JOBS[name], data_folder(tmp_path)
+    if "stored_tables" in name:
+        preparation.training_table_pca(spark, data, data)
+        preparation.prediction_input(spark, data, data)
+    if name == "score_stored_tables":
+        with pytest.raises(FileNotFoundError, match="No complete model"):
+            job(spark, data)
+        return
     settings = inspect.signature(job).parameters.get("settings")
     if settings and settings.annotation is ForestSettings and name != "unseen_road_validation":
         with pytest.raises(NothingToLearnError):
@@ -53,7 +60,7 @@ def large_tables(spark):
 
 
 def test_spatial_joins_of_large_layers_are_shuffled_equi_joins(large_tables, tiny_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     cameras, roads, districts = (
         read_table(large_tables, tiny_dir, name) for name in ("cameras", "roads", "districts")
     )
