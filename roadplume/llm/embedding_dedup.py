@@ -98,12 +98,14 @@ def find_links(
     estimators = binary_codes.estimators(codes[right], factors)
     errors = binary_codes.standard_errors(factors, estimators.shape[1], search.threshold)
     least_estimates = (search.threshold - search.deviations * errors).astype(np.float32)
-    earlier_cells = _matrix(tile["earlier_cells"])
+    earlier_cells, with_itself = _matrix(tile["earlier_cells"]), np.array_equal(left, right)
 
     for start in range(0, len(left), _QUERIES_AT_ONCE):
         queries = left[start : start + _QUERIES_AT_ONCE]
         rotated = binary_codes.rotate(vectors[queries], search.seed).astype(np.float32)
-        undecided = (rotated @ estimators.T >= least_estimates) & (queries[:, None] != right)
+        undecided = rotated @ estimators.T >= least_estimates
+        if with_itself:
+            undecided &= queries[:, None] < right
         rows, columns = np.flatnonzero(undecided.any(axis=1)), np.flatnonzero(undecided.any(axis=0))
         ones, others = queries[rows], right[columns]
         exact = vectors[ones] @ vectors[others].T

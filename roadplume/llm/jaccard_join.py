@@ -5,37 +5,34 @@
    themselves that the pigeonhole principle rules out any partner; the rest are suspects.
 3. Suspects are indexed by their subsets and those subsets' one-deletion neighbourhoods.
 4. Each suspect spends the lookups that it needs on the segments with the shortest lists.
-5. Suspects that find each other are gathered in bounded blocks and verified on exact shingles.
+5. Blocks of suspects meet the sets on their lists in bounded tiles and are verified exactly.
 
-Only the suspects' texts are shuffled, and no step lists the pairs of a group.
+No step lists the pairs of a group.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.llm import layout, linking, text
-from roadplume.llm.pigeonhole import Similarity, words_of
+from roadplume.llm import key_totals, layout, linking, text
+from roadplume.llm.pigeonhole import Signatures, Similarity, allocate, words_of
 
 BLOCK_SHINGLES = 200_000
 
 # Added to every set's size, so that a block of tiny sets also holds a bounded number of them.
 _SHINGLES_PER_MEMBER = 200
-_MATRIX_CELLS = 2**22
-_PROFILE = "struct<digest:binary, n_shingles:bigint, limits:array<struct<band:int, most:bigint>>>"
-_PROFILE_FIELDS = pa.struct(
-    {
-        "digest": pa.binary(),
-        "n_shingles": pa.int64(),
-        "limits": pa.list_(pa.struct({"band": pa.int32(), "most": pa.int64()})),
-    }
-)
+_MATRIX_CELLS = 2**20
+# One total holds two counts: a key's subsets below this weight, and its deletions above.
+_DELETION = 2**33
+# A longer list is cut into lanes, so that no single task joins all of it.
+_LANE_LENGTH = 2**11
 
 
 def link_documents(
@@ -60,15 +57,13 @@ def link_documents(
         F.col(id_col).cast("bigint").alias("id"), text.whole_text(text_col).alias("text")
     )
     ledger = texts.select("id", _profile(similarity).alias("profile")).select("id", "profile.*")
-    ledger = ledger.withColumn("digest", F.expr("IF(id IS NULL OR n_shingles = 0, NULL, digest)"))
+    ledger = ledger.withColumn("digest", F.expr("IF(id IS NULL, NULL, digest)"))
     ledger = storage.materialize(ledger, "shingle-sets")
-    classes = storage.materialize(linking.copy_classes(ledger, "n_shingles", "limits"), "classes")
 
-    suspects = _fetch_texts(texts, _screen(texts, classes, similarity), similarity)
-    index = _shared_signatures(suspects, similarity)
-    seats = _seat_candidates(suspects, index, _allocate_lookups(index), block_shingles)
+    suspects = _fetch_texts(texts, _screen(ledger, similarity), similarity)
+    seats = _seat_candidates(_index(suspects, similarity), block_shingles).join(suspects, "digest")
     findings = linking.compare_tiles(seats, partial(_verify, similarity))
-    rows = linking.summarise(ledger, classes, findings)
+    rows = linking.summarise(ledger, linking.copy_classes(ledger), findings)
     return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
@@ -93,155 +88,152 @@ def drop_near_duplicates(
 
 
 def _profile(similarity: Similarity) -> Column:
-    """A text's digest, its set size, and per band the most differences to a linked set."""
+    """A text's digest, its set size, and the packed keys of its subsets in all its bands."""
 
-    def describe(content: bytes) -> tuple:
-        words = words_of(content)
-        size = len(similarity.shingles(words))
-        limits = [(b, similarity.differences_to_any(size, b)) for b in similarity.bands(size)]
-        return hashlib.sha256(b" ".join(words)).digest()[:16], size, limits
+    def describe(content: bytes) -> tuple[bytes | None, int, bytes]:
+        if not (words := words_of(content)):
+            return None, 0, b""
+        hashes = similarity.shingle_hashes(words)
+        keys = [similarity.signatures(hashes, b).subsets for b in similarity.bands(len(hashes))]
+        return hashlib.sha256(b" ".join(words)).digest()[:16], len(hashes), b"".join(keys)
 
     def describe_all(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(content) for content in text.as_bytes(texts)], _PROFILE_FIELDS)
+        fields = {"digest": pa.binary(), "n_shingles": pa.int64(), "subsets": pa.binary()}
+        return pa.array([describe(content) for content in text.as_bytes(texts)], pa.struct(fields))
 
-    return text.map_texts("text", describe_all, _PROFILE)
+    return text.map_texts("text", describe_all, "digest binary, n_shingles bigint, subsets binary")
 
 
-def _screen(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+def _screen(ledger: DataFrame, similarity: Similarity) -> DataFrame:
     """The classes that may have a partner, with the ``bands`` in which they may."""
 
-    def subsets(row: dict) -> Iterator[dict]:
-        hashes = similarity.shingle_hashes(words_of(row["text"].encode()))
-        for band in similarity.bands(len(hashes)):
-            keys, sizes, _ = similarity.segments(hashes, band)
-            yield {"key": keys[sizes > 0], "id": row["id"], "band": band}
-
-    signatures = _signature_rows(texts.where("id IS NOT NULL"), subsets, ["id", "band"])
-    # A subset belongs to one class alone if it occurs just as often as its first owner has copies.
-    lists = signatures.groupBy("key", "band").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")
-    )
-    unshared = lists.groupBy("id", "band", "copies").agg(F.count("*").alias("unshared"))
-    return (
-        classes.withColumn("namesakes", F.count("*").over(Window.partitionBy("id")))
-        .select("*", F.inline("limits"))
-        .join(unshared, ["id", "band", "copies"], "left")
-        .where("coalesce(unshared, 0) <= most OR namesakes > 1")
-        .groupBy("id", "digest", "copies", "n_shingles")
-        .agg(F.collect_list("band").alias("bands"))
-    )
+    def keys_of(lot: pa.Table) -> tuple[np.ndarray, int]:
+        return np.frombuffer(b"".join(text.as_bytes(lot["subsets"])), np.uint64), 1
+
+    def suspects_of(lot: pa.Table, totals: np.ndarray) -> pa.Table:
+        unshared_before, start, open_bands = np.cumsum(np.r_[0, totals == 1]), 0, []
+        for size in lot["n_shingles"].to_pylist():
+            open_bands.append([])
+            for band in similarity.bands(size):
+                end = start + similarity.segment_count(band)
+                unshared, start = unshared_before[end] - unshared_before[start], end
+                if unshared <= similarity.differences_to_any(size, band):
+                    open_bands[-1].append(band)
+        judged = lot.select(["digest", "id", "copies", "n_shingles"])
+        judged = judged.append_column("bands", pa.array(open_bands, pa.list_(pa.int32())))
+        return judged.filter([bool(bands) for bands in open_bands])
+
+    key_count = ledger.agg(F.sum(F.length("subsets")) / 8).first()[0] or 0
+    classes = linking.copy_classes(ledger, "n_shingles", "subsets")
+    schema = "digest binary, id bigint, copies bigint, n_shingles bigint, bands array<int>"
+    return key_totals.apply_with_totals(classes, key_count, keys_of, suspects_of, schema)
 
 
 def _fetch_texts(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The written table of the suspects, each with one of its texts and a unique ``node``."""
+    """The written table of the suspects, each with one of its texts.
+
+    They are found by id, and the digest then tells apart different texts under one id.
+    """
     found = layout.lookup(texts, storage.materialize(suspects, "suspects"), ["id"], "text", "inner")
     found = found.withColumn("own_digest", _profile(similarity)["digest"])
-    one_each = found.dropDuplicates(["digest", "own_digest"]).withColumn(
-        "node", F.monotonically_increasing_id()
-    )
-    return storage.materialize(one_each, "suspect-texts").where("digest = own_digest")
+    one_each = storage.materialize(found.dropDuplicates(["digest", "own_digest"]), "suspect-texts")
+    return one_each.where("digest = own_digest")
 
 
-def _shared_signatures(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The written index, without the entries that no lookup of another set can reach.
-
-    An entry is a ``whole`` subset or one with a shingle deleted. It carries the ``count`` of all
-    entries with its key, how many of those are ``wholes``, and how many lookups its set can spare.
-    """
+def _index(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The written table of the lists that each suspect is ``listed`` in and that it ``reads``."""
 
-    def entries(row: dict) -> Iterator[dict]:
+    def signatures_of(row: dict) -> Iterator[tuple[int, Signatures]]:
         hashes = similarity.shingle_hashes(words_of(row["text"].encode()))
-        for band in row["bands"]:
-            keys, _, of_shingle = similarity.segments(hashes, band)
-            needed = similarity.differences_to_smaller(row["n_shingles"], band) + 1
-            owner = {"node": row["node"], "band": band, "spare": 2 * len(keys) - needed}
-            yield owner | {"key": keys, "segment": np.arange(len(keys)), "whole": 1}
-            yield owner | {"key": keys[of_shingle] - hashes, "segment": of_shingle, "whole": 0}
-
-    sets = suspects.select("node", "bands", "n_shingles", "text")
-    index = _signature_rows(sets, entries, ["node", "band", "spare", "segment", "whole"])
-    lists = index.groupBy("key").agg(F.count("*").alias("count"), F.sum("whole").alias("wholes"))
-    lists = storage.materialize(lists.where("wholes > 0 AND count > 1"), "signature-lists")
-    shared = layout.lookup(index, lists, ["key"], "node", "inner", key_counts=lists)
-    return storage.materialize(shared, "signatures")
-
-
-def _allocate_lookups(index: DataFrame) -> DataFrame:
-    """The lists (``key``, ``whole``) that each ``node`` reads under its cheapest allocation.
-
-    A segment offers two lookups: for equal subsets, and then for subsets one deletion away. Each
-    costs the length of its lists. A set drops as many of the dearest as it can spare, and never
-    the first of a segment without the second.
+        return ((band, similarity.signatures(hashes, band)) for band in row["bands"])
+
+    def keys_of(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        found = [signatures for row in lot.to_pylist() for _, signatures in signatures_of(row)]
+        parts = [keys for subsets, _, deletions in found for keys in (subsets, deletions)]
+        return np.concatenate(parts), np.repeat([1, _DELETION] * len(found), list(map(len, parts)))
+
+    def lists_of(lot: pa.Table, totals: np.ndarray) -> pa.Table:
+        rows = []
+        for row in lot.to_pylist():
+            per_band = []
+            for band, signatures in signatures_of(row):
+                own, totals = np.split(totals, [len(signatures.subsets) + row["n_shingles"]])
+                needed = similarity.differences_to_smaller(row["n_shingles"], band) + 1
+                per_band.append(_choose_lists(signatures, own, needed, row["digest"]))
+            rows.append([np.concatenate(parts).view(np.int64) for parts in zip(*per_band)])
+        lists = dict(zip(("listed", "reads", "lanes"), map(pa.array, zip(*rows))))
+        return pa.table({"digest": lot["digest"], "n_shingles": lot["n_shingles"], **lists})
+
+    key_count = suspects.selectExpr("1.3D * sum(n_shingles * size(bands))").first()[0] or 0
+    sets = suspects.select("digest", "n_shingles", "bands", "text")
+    schema = """digest binary, n_shingles bigint,
+                listed array<bigint>, reads array<bigint>, lanes array<bigint>"""
+    index = key_totals.apply_with_totals(sets, key_count, keys_of, lists_of, schema)
+    return storage.materialize(index, "signatures")
+
+
+def _choose_lists(
+    signatures: Signatures, totals: np.ndarray, needed: int, digest: bytes
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lanes in which others may find a set, and the lists that it reads with their lane counts.
+
+    The sets that have a key as a subset are listed under it, and those that have it as a deletion
+    under its complement. Lists that could bring no other set are left out.
     """
+    subsets, segments, deletions = signatures
+    (larger, equal), (peers, smaller) = (
+        np.divmod(part, _DELETION) for part in np.split(totals, [len(subsets)])
+    )
+    near = larger + np.bincount(segments, smaller, len(subsets))
+    depths = allocate(equal - 1, near, needed)
 
-    def option(depth: int, whole: int, cost: str) -> Column:
-        return F.expr(f"struct({depth} AS depth, {whole}L AS whole, {cost} AS cost)")
-
-    of_subset = F.array(option(1, 1, "wholes - 1"), option(2, 0, "count - wholes"))
-    of_deletion = F.array(option(2, 1, "wholes"))
-    offered = F.inline(F.when(F.col("whole") == 1, of_subset).otherwise(of_deletion))
-    options = index.repartition("node").select("node", "band", "spare", "segment", "key", offered)
-    segment = Window.partitionBy("node", "band", "segment").orderBy("depth")
-    own_cost = F.sum("cost").over(segment.rangeBetween(Window.currentRow, Window.currentRow))
-    first_cost = F.sum(F.expr("IF(depth = 1, cost, 0)")).over(segment)
-    dearest_first = [F.desc("price"), F.desc("depth"), "segment"]
-    rank = F.dense_rank().over(Window.partitionBy("node", "band").orderBy(*dearest_first))
-    ranked = options.withColumn("price", F.greatest(own_cost, first_cost)).withColumn("rank", rank)
-    chosen = ranked.where("rank > spare AND cost > 0").select("node", "key", "whole")
-    return storage.materialize(chosen, "lookups")
-
-
-def _seat_candidates(
-    suspects: DataFrame, index: DataFrame, lookups: DataFrame, block_shingles: int
-) -> DataFrame:
-    """Tiles such that every set meets all the sets in the lists that it looks up.
+    reachable = np.concatenate([equal + larger > 1, smaller > 0])
+    own_lanes = int.from_bytes(digest[:4]) % (np.concatenate([equal, peers]) // _LANE_LENGTH + 1)
+    listed = np.concatenate([subsets, ~deletions]) ^ own_lanes.astype(np.uint64)
+
+    others = np.concatenate([equal - 1, larger, smaller])
+    chosen = np.concatenate([depths >= 1, depths == 2, depths[segments] == 2]) & (others > 0)
+    lanes = np.concatenate([equal, larger, smaller]) // _LANE_LENGTH + 1
+    return listed[reachable], np.concatenate([subsets, ~subsets, deletions])[chosen], lanes[chosen]
+
+
+def _seat_candidates(index: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles that have a block of readers on the left and some of the sets they find on the right.
 
-    A set's bucket is the first reader of any of its lists, which gathers near copies in one. Lists
-    are then joined block by block, so a list of a million near copies yields few rows.
+    Readers are grouped by their smallest list, which keeps near copies together. A block reads each
+    list once for all its members, so a crowd of near copies yields few rows.
     """
-    listing = ["key", "whole"]
-    readers = lookups.groupBy(listing).agg(F.min("node").alias("reader"))
-    readers = storage.materialize(readers, "readers")
-    visits = lookups.withColumn("reads", F.lit(True))
-    visits = visits.union(index.select("node", *listing, F.lit(False)))
-    visits = layout.lookup(visits, readers, listing, "node", "inner")
-    visits = visits.withColumn("bucket", F.min("reader").over(Window.partitionBy("node")))
-    visits = storage.materialize(visits.drop("reader"), "visits")
-
-    members = visits.select("node", "bucket").distinct().join(suspects.drop("text"), "node")
     weight = F.col("n_shingles") + _SHINGLES_PER_MEMBER
-    blocks = linking.split_buckets(members, weight, block_shingles)
-    blocks = storage.materialize(blocks.selectExpr("node", "(bucket, part) AS block"), "blocks")
-
-    sides = layout.lookup(visits, blocks, ["node"], "key").groupBy(*listing, "block")
-    sides = sides.agg(F.bool_or("reads").alias("reads"), F.expr("bool_or(NOT reads) AS listed"))
-    tiles = (
-        sides.where("reads")
-        .select(*listing, F.col("block").alias("reading"))
-        .join(sides.where("listed"), listing)
-        .selectExpr("least(reading, block) AS low", "greatest(reading, block) AS high")
+    readers = index.where("size(reads) > 0").withColumn("bucket", F.array_min("reads"))
+    readers = linking.split_buckets(readers, weight, block_shingles)
+    readers = readers.withColumn("block", F.xxhash64("bucket", "part"))
+    wanted = readers.selectExpr("block", "inline(arrays_zip(reads, lanes))").distinct()
+    wanted = wanted.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    found = (
+        index.selectExpr("digest", "n_shingles", "explode(listed) AS list")
+        .join(wanted.selectExpr("block AS bucket", "reads ^ lane AS list").hint("merge"), "list")
+        .drop("list")
         .distinct()
     )
-    places = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
-    seated = layout.lookup(suspects, blocks, ["node"], "id", "inner").join(places, "block")
-    return seated.selectExpr(
-        "(low, high) AS tile",
-        "block = low AS on_left",
-        "block = high AS on_right",
-        "digest",
-        "id",
-        "copies",
-        "text",
+    found = linking.split_buckets(storage.materialize(found, "candidates"), weight, block_shingles)
+
+    right = found.selectExpr("bucket AS block", "part", "digest", "false AS is_reader")
+    tiles = right.select("block", "part").distinct()
+    left = readers.select("block", "digest").join(tiles, "block")
+    return (
+        right.unionByName(left.withColumn("is_reader", F.lit(True)))
+        .groupBy(F.struct("block", "part").alias("tile"), "digest")
+        .agg(F.expr("any(is_reader) AS on_left"), F.expr("any(NOT is_reader) AS on_right"))
     )
 
 
 def _verify(
     similarity: Similarity, tile: pa.Table, left: np.ndarray, right: np.ndarray
 ) -> linking.Pairs:
-    """Exact intersection sizes, as a product of membership matrices of the repeated shingles."""
-    numbers: dict[tuple[bytes, ...], int] = {}
+    """The links whose larger set is on the left, from a product of exact membership matrices."""
+    numbers, unused = {}, count()
     sets = [
-        [numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(words)]
+        np.fromiter(map(numbers.setdefault, similarity.shingles(words), unused), np.intp)
         for words in map(words_of, text.as_bytes(tile["text"]))
     ]
     sizes = np.array([len(members) for members in sets])
@@ -257,23 +249,7 @@ def _verify(
         members[owners[inside], columns[inside] - first] = 1
         common += (members[left] @ members[right].T).astype(np.int64)
     union = sizes[left, None] + sizes[right] - common
-    rows, partners = np.nonzero(100 * common >= similarity.percent * union)
+    ranks = sizes * len(sets) + np.arange(len(sets))
+    linked = (100 * common >= similarity.percent * union) & (ranks[left, None] > ranks[right])
+    rows, partners = np.nonzero(linked)
     yield left[rows], right[partners]
-
-
-def _signature_rows(
-    rows: DataFrame, signatures_of: Callable[[dict], Iterator[dict]], labels: list[str]
-) -> DataFrame:
-    """One row of integers per ``key`` that ``signatures_of`` yields for a row, with its labels."""
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text.row_runs(batches):
-            found = [group for row in run.to_pylist() for group in signatures_of(row)]
-            ends = np.cumsum([0] + [len(group["key"]) for group in found])
-            columns = {name: np.empty(ends[-1], np.int64) for name in ["key", *labels]}
-            for group, start, end in zip(found, ends, ends[1:]):
-                for name, values in columns.items():
-                    values[start:end] = group[name]
-            yield pa.record_batch(columns)
-
-    return rows.mapInArrow(expand, ", ".join(f"{name} bigint" for name in ["key", *labels]))

@@ -43,8 +43,8 @@ def compare_tiles(seats: DataFrame, find_links: LinkFinder) -> DataFrame:
     """Per tile and linked class: its ``links`` there, and the ``root`` class that it hangs on.
 
     ``seats`` has one row per ``tile`` and class, with ``digest``, ``id``, ``copies``, and whether
-    it is ``on_left`` and ``on_right``; in a block's tile with itself it is on both sides.
-    ``find_links`` gets a tile's rows and the row numbers of both sides, and yields linked pairs.
+    it is ``on_left``, ``on_right`` or both. ``find_links`` gets a tile's rows in digest order and
+    the row numbers of both sides. Over all tiles it must yield each linked pair once.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -53,8 +53,6 @@ def compare_tiles(seats: DataFrame, find_links: LinkFinder) -> DataFrame:
         copies = tile["copies"].to_numpy()
         roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for left, right in find_links(tile, np.flatnonzero(on_left), np.flatnonzero(on_right)):
-            once = (left < right) | ~on_right[left]
-            left, right = left[once], right[once]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = merge_sets(roots, left, right)

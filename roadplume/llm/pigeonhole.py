@@ -20,12 +20,12 @@ _BAND_TOPS = [int(4 * 1.5**band) for band in range(56)]
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Segments(NamedTuple):
-    """Per segment the ``keys`` and ``sizes`` of a set's subset, and per shingle its segment."""
+class Signatures(NamedTuple):
+    """Per segment the key of a set's subset; per shingle its segment and that key without it."""
 
-    keys: np.ndarray
-    sizes: np.ndarray
-    of_shingle: np.ndarray
+    subsets: np.ndarray
+    segments: np.ndarray
+    deletions: np.ndarray
 
 
 def words_of(content: bytes) -> list[bytes]:
@@ -73,15 +73,28 @@ class Similarity:
             return self.differences_to_smaller(size, band)
         return self._differences(size, size * 100 // self.percent)
 
-    def segments(self, hashes: np.ndarray, band: int) -> Segments:
-        """Partition a set. A key is a sum of hashes, so deleting a shingle is a subtraction."""
+    def segment_count(self, band: int) -> int:
+        """One more than any pair differs by, and a few to spare in place of crowded ones."""
         needed = self.differences_to_any(_BAND_TOPS[band], band) + 1
-        # The segments to spare let a set pass over those that it shares with many others.
-        count = needed + (needed + 6) // 8
-        of_shingle = (((hashes >> 32) * np.uint64(count)) >> 32).astype(np.intp)
-        keys = text.scramble(np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 32))
-        np.add.at(keys, of_shingle, hashes)
-        return Segments(keys, np.bincount(of_shingle, minlength=count), of_shingle)
+        return needed + (needed + 6) // 8
+
+    def signatures(self, hashes: np.ndarray, band: int) -> Signatures:
+        """Partition a set. A key is a sum of hashes, so deleting a shingle is a subtraction."""
+        count = self.segment_count(band)
+        segments = (((hashes >> 32) * count) >> 32).astype(np.intp)
+        subsets = np.arange(band << 32, (band << 32) + count, dtype=np.uint64) * _MULTIPLIER
+        np.add.at(subsets, segments, hashes)
+        return Signatures(subsets, segments, subsets[segments] - hashes)
 
     def _differences(self, size: int, other_size: int) -> int:
         return (100 - self.percent) * (size + other_size) // (100 + self.percent)
+
+
+def allocate(equal_costs: np.ndarray, near_costs: np.ndarray, needed: int) -> np.ndarray:
+    """Spend ``needed`` lookups on the segments where they cost least; 0, 1 or 2 for each.
+
+    A segment's first lookup finds equal subsets, and its second those one deletion away.
+    """
+    prices = np.column_stack([equal_costs, np.maximum(equal_costs, near_costs)])
+    cheapest = np.argsort(prices.ravel(), kind="stable")[:needed]
+    return np.bincount(cheapest // 2, minlength=len(prices))

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from roadplume.llm import jaccard_join, queries, queries_sql
+from roadplume.llm import jaccard_join, key_totals, queries, queries_sql
 from roadplume.llm.pigeonhole import Similarity
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -47,7 +47,9 @@ def test_groups_and_links_equal_brute_force(spark, rng, similarity):
     assert Counter(rows_of(linked)) == by_brute_force(rows, similarity)
 
 
-def test_small_blocks_and_shuffled_lookups_change_nothing(spark, rng, no_broadcasts):
+def test_small_blocks_lots_and_lanes_change_nothing(spark, rng, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(key_totals, "KEYS_PER_LOT", 3000)
+    monkeypatch.setattr(jaccard_join, "_LANE_LENGTH", 7)
     rows = families(rng)
     linked = jaccard_join.link_documents(frame(spark, DOCUMENTS, rows), block_shingles=5000)
     assert Counter(rows_of(linked)) == by_brute_force(rows, Similarity())
