@@ -23,8 +23,6 @@ from roadplume.llm.piece_model import UNKNOWN, PieceModel
 
 CHUNK_BYTES = 2**16
 
-# Words are solved once per run, so longer runs than usual pay off.
-_RUN_BYTES = 2**23
 _CHUNKS_PER_BATCH = 64
 _CHUNK_COLUMNS = ("before", "text", "after")
 _PLACE = "digest string, number bigint"
@@ -45,7 +43,7 @@ def encode(
     encoder = _Encoder(model, chunk_bytes)
     docs, content = docs.drop("token_ids"), F.col(text_col)
     is_long = F.octet_length(content) > chunk_bytes
-    ids = text.map_texts(content, encoder.encode, "array<int>", _RUN_BYTES)
+    ids = text.map_texts(content, encoder.encode, "array<int>")
     short = docs.where(content.isNull() | ~is_long)
     short = short.withColumn("token_ids", F.when(content.isNotNull(), ids))
 

@@ -15,12 +15,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from roadplume.llm.max_plus import Matrix
 from roadplume.llm.piece_merges import MergeRules
 from roadplume.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from roadplume.llm.text import as_bytes
 
-_WORDS_AT_ONCE = 2**15
+_WORDS_AT_ONCE = 2**13
+_REMEMBERED_WORDS = 2**17
 
 
 class Chunk(NamedTuple):
@@ -52,7 +55,10 @@ class _Paths(NamedTuple):
 
 
 class Lattice:
-    """The pieces of one model as a byte trie, and the searches over it."""
+    """The pieces of one model as a byte trie, and the searches over it.
+
+    It remembers the ids of the first distinct words that it meets, which include the frequent ones.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         ids, byte_ids = model.ids_of_kind(NORMAL), model.ids_of_kind(BYTE)
@@ -67,8 +73,10 @@ class Lattice:
         nodes = {b"": 0}
         for prefix in (piece[:end] for piece in ids for end in range(1, len(piece) + 1)):
             nodes.setdefault(prefix, len(nodes))
-        self._trie = pd.Index([nodes[p[:-1]] << 8 | p[-1] if p else -1 for p in nodes])
+        self._trie = pd.Index([nodes[p[:-1]] << 9 | p[-1] if p else -1 for p in nodes])
         self._piece_of_node = np.array([ids.get(prefix, -1) for prefix in nodes])
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def chunks(self, text: bytes, length: int) -> Iterator[Chunk]:
         """Cut a normalised text every ``length`` bytes, wherever that falls."""
@@ -85,13 +93,13 @@ class Lattice:
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        words = words.dictionary_encode()
+        encoded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        known = len(self._known_words)
 
-        solved = [
-            self._encode_words(words.dictionary[first : first + _WORDS_AT_ONCE].to_pylist())
-            for first in range(0, len(words.dictionary) + 1, _WORDS_AT_ONCE)
-        ]
-        in_order = pa.concat_arrays(solved).take(words.indices)
+        solved = pa.concat_arrays([self._known_ids, self._encode_words(encoded.dictionary[known:])])
+        self._known_words = encoded.dictionary[:_REMEMBERED_WORDS]
+        self._known_ids = solved[:_REMEMBERED_WORDS]
+        in_order = solved.take(encoded.indices[known:])
         offsets = in_order.offsets.take(bounds.searchsorted(text_bounds))
         return pa.ListArray.from_arrays(offsets, in_order.values)
 
@@ -140,7 +148,7 @@ class Lattice:
         return self._state(overhangs, pieces)[overhangs >= 0]
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = (data == ord(" ")) & self._has_words
+        spaces = data == (ord(" ") if self._has_words else -1)
         return np.flatnonzero(spaces[1:] > spaces[:-1]) + 1
 
     def _rims(
@@ -158,26 +166,34 @@ class Lattice:
         stops = bounds[1:] - np.array([len(chunk.after) for chunk in chunks], np.intp)
         return self._edges(data, bounds), bounds, cuts, stops, inner
 
-    def _encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
-        data, bounds = _concatenate(words)
-        entries = np.full(len(words), self._start)
-        return self._trace(self._edges(data, bounds), bounds[:-1], entries, bounds[1:], bounds[1:])
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of like length are searched together, so that few wait for a long one."""
+        order = np.argsort(pc.binary_length(words).to_numpy())
+        solved = []
+        for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            data, bounds = _concatenate(as_bytes(words.take(order[first : first + _WORDS_AT_ONCE])))
+            starts, ends = bounds[:-1], bounds[1:]
+            entries = np.full(len(starts), self._start)
+            solved.append(self._trace(self._edges(data, bounds), starts, entries, ends, ends))
+        return pa.concat_arrays(solved).take(np.argsort(order))
 
     def _edges(self, data: np.ndarray, bounds: np.ndarray) -> _Edges:
         """Walk the trie from every byte at once. A byte where no piece starts stands for itself."""
-        limits = np.repeat(bounds[1:], np.diff(bounds))
-        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.intp)
-        counts, found, length = np.zeros(len(data), np.intp), [], 0
+        # A value that no byte has ends every walk at the next bound.
+        onward = np.append(data, np.int16(0))
+        onward[bounds] = 256
+        starts, steps = np.arange(len(data)), data.astype(np.intp)
+        counts, found = np.zeros(len(data), np.int16), []
         while len(starts):
-            nodes = self._trie.get_indexer(nodes << 8 | data[starts + length])
-            length += 1
-            pieces = self._piece_of_node[np.maximum(nodes, 0)]
+            nodes = self._trie.get_indexer(steps)
+            going = np.flatnonzero(nodes > 0)
+            starts, nodes = starts[going], nodes[going]
+            pieces = self._piece_of_node[nodes]
             hits = np.flatnonzero(pieces >= 0)
             places = starts[hits]
-            found.append((places, counts[places], pieces[hits]))
-            counts[places] += 1
-            going = np.flatnonzero((nodes > 0) & (starts + length < limits[starts]))
-            starts, nodes = starts[going], nodes[going]
+            found.append((places, ranks := counts[places], pieces[hits]))
+            counts[places] = ranks + 1
+            steps = nodes << 9 | onward[len(found) :][starts]
 
         firsts = np.concatenate([[0], np.cumsum(np.maximum(counts, 1))])
         table = np.empty(firsts[-1], np.intp)
@@ -200,11 +216,12 @@ class Lattice:
         while len(waiting.lane) or not offset:
             is_due = waiting.end == cuts[waiting.lane] + offset
             due = np.flatnonzero(is_due)
-            best[waiting.lane[due]] = -np.inf
-            np.maximum.at(best, waiting.lane[due], waiting.weight[due])
-            due = due[waiting.weight[due] == best[waiting.lane[due]]]
-            winners[waiting.lane[due]] = due
-            paths = waiting.take(due[winners[waiting.lane[due]] == due])
+            lane, weight = waiting.lane[due], waiting.weight[due]
+            best[lane] = -np.inf
+            np.maximum.at(best, lane, weight)
+            leading = weight == best[lane]
+            winners[lane[leading]] = due[leading]
+            paths = waiting.take(due[winners[lane] == due])
             yield paths
             longer = self._extend(edges, paths, stops, yielded)
             later = waiting.take(np.flatnonzero(~is_due))

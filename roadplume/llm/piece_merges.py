@@ -13,7 +13,8 @@ import pandas as pd
 
 from roadplume.llm.piece_model import NORMAL, PieceModel
 
-_CACHED_PAIRS = 2**19
+_MEMORY_SLOTS = _CACHED_PAIRS = 2**18
+_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 class MergeRules:
@@ -24,11 +25,20 @@ class MergeRules:
         self._scores = {text: model.scores[id_] for text, id_ in model.ids_of_kind(NORMAL).items()}
         self._steps = cache(self._find_steps)
         self._allows = lru_cache(_CACHED_PAIRS)(self._test_pair)
+        self._memory = np.full(_MEMORY_SLOTS, -1)
 
     def may_follow(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
         """For each pair of ids, whether it can occur in an encoding."""
-        codes, pairs = pd.factorize(left_ids * len(self._model.pieces) + right_ids)
-        return np.fromiter(map(self._allows, pairs.tolist()), bool, len(pairs))[codes]
+        pairs = left_ids * len(self._model.pieces) + right_ids
+        slots = (pairs * _MULTIPLIER >> 32) & (len(self._memory) - 1)
+        # A slot holds the pair that last used it, with the answer as a further bit.
+        answers = self._memory[slots]
+        unknown = np.flatnonzero(answers >> 1 != pairs)
+        if len(unknown):
+            codes, new = pd.factorize(pairs[unknown])
+            found = new << 1 | np.fromiter(map(self._allows, new.tolist()), bool, len(new))
+            answers[unknown] = self._memory[slots[unknown]] = found[codes]
+        return (answers & 1).astype(bool)
 
     def _find_steps(self, id_: int) -> list[tuple[float, bytes, bytes]] | None:
         """Per stage of merging a piece: the next merge's score, and the first and last part.
