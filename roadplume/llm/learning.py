@@ -38,6 +38,6 @@ class Adam:
             self._parameters, gradients, self._means, self._squares
         ):
             mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8
+            square += 0.02 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.98**self._steps)) + 1e-8
             values -= rate * mean / (1 - 0.9**self._steps) / spread

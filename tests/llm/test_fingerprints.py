@@ -51,7 +51,7 @@ def test_likeness_falls_with_edits_and_with_reordering(rng):
     likenesses = [agreement(sketch, text, edited(rng, text, n)) for n in (0, 5, 40, 200)]
     assert likenesses[0] == 1
     assert likenesses == sorted(set(likenesses), reverse=True)
-    passages = [prose(rng, 200) for _ in range(8)]
+    passages = [rng.randbytes(500).hex() for _ in range(8)]
     assert agreement(sketch, " ".join(passages), " ".join(passages[::-1])) < 0.3
 
 

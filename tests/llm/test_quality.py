@@ -36,10 +36,15 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     generator = np.random.default_rng(0)
-    points = generator.uniform(0.2, 1, (6000, 2)) * generator.choice([-1, 1], (6000, 2))
+    points = generator.uniform(0.2, 1, (31_000, 2)) * generator.choice([-1, 1], (31_000, 2))
     chance = np.where(points[:, 0] * points[:, 1] > 0, 0.9, 0.1)
-    fitted = network.fit_network(points[:5000], (generator.random(6000) < chance)[:5000] * 1)
-    assert np.abs(fitted.probabilities(points[5000:]) - chance[5000:]).mean() < 0.04
+    labels = (generator.random(len(chance)) < chance).astype(int)
+    fitted = network.fit_network(points[:-1000], labels[:-1000])
+    predicted, likely = fitted.probabilities(points[-1000:]), chance[-1000:] > 0.5
+    assert np.array_equal(predicted > 0.5, likely)
+    confidence = np.maximum(predicted, 1 - predicted)
+    excess_log_loss = 0.9 * np.log(0.9 / confidence) + 0.1 * np.log(0.1 / (1 - confidence))
+    assert excess_log_loss.mean() < 0.02
 
 
 def test_junk_is_told_from_prose_despite_odd_rows(spark, rng):
