@@ -44,13 +44,15 @@ class ToxicitySettings:
     """The fit uses at most ``max_confirmed`` and ``max_unlabelled`` documents, drawn by hash.
 
     The lexicon holds the ``lexicon_size`` terms that are most clearly commoner in the confirmed
-    ones. ``sparsity`` is the L1 penalty on a weight, in units of one document's loss.
+    ones. ``sparsity`` is the L1 penalty on a weight, in units of one document's loss. Each step
+    hides the share ``dropout`` of the occurrences, so that part of a text's terms must suffice.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 40_000
     lexicon_size: int = 2_000
-    sparsity: float = 0.02
+    sparsity: float = 0.2
+    dropout: float = 0.4
     steps: int = 400
     seed: int = 0
 
@@ -137,7 +139,7 @@ def fit_positive_unlabelled(
     texts are grouped by their lowest term number and each group is clamped on its own, so that
     sampling noise in one cannot pay for errors in another.
     """
-    owners, terms, strengths = found
+    owners, terms, _ = found
     term_count = terms.max(initial=0) + 1
     groups = np.full(len(positive), term_count)
     np.minimum.at(groups, owners, terms)
@@ -145,8 +147,9 @@ def fit_positive_unlabelled(
     as_clean = unlabelled / unlabelled.sum() - as_toxic
     penalty = settings.sparsity * max(prior / positive.sum(), 1 / unlabelled.sum())
     weights, bias = np.zeros(term_count), np.log([prior / (1 - prior)])
-    optimiser = learning.Adam([weights, bias])
+    optimiser, random = learning.Adam([weights, bias]), np.random.default_rng(settings.seed)
     for step in range(settings.steps):
+        strengths = found.strengths * (random.random(len(terms)) >= settings.dropout)
         logits = bias + np.bincount(owners, weights[terms] * strengths, len(positive))
         toxic = learning.sigmoid(logits)
         clean_risks = np.bincount(groups, as_clean * np.logaddexp(0, logits))

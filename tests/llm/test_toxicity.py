@@ -10,6 +10,7 @@ from tests.llm.corpora import DOCUMENTS, LABELS, documents, prose
 
 # Made-up words that stand in for insults.
 INSULTS = ["grobnak", "zzarf", "plonkwit"]
+PLAIN = ToxicitySettings(sparsity=0.02, dropout=0, steps=3000)
 
 
 def test_the_prior_corrects_for_toxic_texts_among_the_unlabelled():
@@ -17,7 +18,7 @@ def test_the_prior_corrects_for_toxic_texts_among_the_unlabelled():
     positive, has_term = np.arange(1100) >= 1000, np.r_[0:200, 1000:1100]
     found = Occurrences(has_term, np.zeros(300, int), np.ones(300))
     for prior, probability in [(0.2, 1.0), (0.1, 0.5), (0.05, 0.25)]:
-        weights, bias = toxicity.fit_positive_unlabelled(found, positive, ~positive, prior)
+        weights, bias = toxicity.fit_positive_unlabelled(found, positive, ~positive, prior, PLAIN)
         assert learning.sigmoid(bias + weights[0]) == pytest.approx(probability, abs=0.03)
         assert learning.sigmoid(bias) < 0.02
 
@@ -25,8 +26,7 @@ def test_the_prior_corrects_for_toxic_texts_among_the_unlabelled():
 def test_the_clamp_stops_an_overstated_prior_from_running_away():
     positive, has_term = np.arange(1100) >= 1000, np.r_[0:50, 1000:1100]
     found = Occurrences(has_term, np.zeros(150, int), np.ones(150))
-    settings = ToxicitySettings(steps=3000)
-    weights, bias = toxicity.fit_positive_unlabelled(found, positive, ~positive, 0.3, settings)
+    weights, bias = toxicity.fit_positive_unlabelled(found, positive, ~positive, 0.3, PLAIN)
     assert 0 < bias + weights[0] < 15
     assert bias < -3
 
