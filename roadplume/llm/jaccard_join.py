@@ -155,23 +155,32 @@ def _index(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def lists_of(lot: pa.Table, totals: np.ndarray) -> pa.Table:
         rows = []
         for row in lot.to_pylist():
-            per_band = []
+            per_band, longest = [], (0, 0)
             for band, signatures in signatures_of(row):
                 own, totals = np.split(totals, [len(signatures.subsets) + row["n_shingles"]])
                 needed = similarity.differences_to_smaller(row["n_shingles"], band) + 1
                 per_band.append(_choose_lists(signatures, own, needed, row["digest"]))
-            rows.append([np.concatenate(parts).view(np.int64) for parts in zip(*per_band)])
-        lists = dict(zip(("listed", "reads", "lanes"), map(pa.array, zip(*rows))))
-        return pa.table({"digest": lot["digest"], "n_shingles": lot["n_shingles"], **lists})
+                longest = max(longest, _longest_list(signatures, own))
+            lists = [np.concatenate(parts).view(np.int64) for parts in zip(*per_band)]
+            rows.append([*lists, longest[1]])
+        columns = dict(zip(("listed", "reads", "lanes", "bucket"), map(pa.array, zip(*rows))))
+        return pa.table({"digest": lot["digest"], "n_shingles": lot["n_shingles"], **columns})
 
     key_count = suspects.selectExpr("1.3D * sum(n_shingles * size(bands))").first()[0] or 0
     sets = suspects.select("digest", "n_shingles", "bands", "text")
     schema = """digest binary, n_shingles bigint,
-                listed array<bigint>, reads array<bigint>, lanes array<bigint>"""
+                listed array<bigint>, reads array<bigint>, lanes array<bigint>, bucket bigint"""
     index = key_totals.apply_with_totals(sets, key_count, keys_of, lists_of, schema)
     return storage.materialize(index, "signatures")
 
 
+def _longest_list(signatures: Signatures, totals: np.ndarray) -> tuple[int, int]:
+    """The length and key of the longest list of a non-empty subset; near copies mostly agree."""
+    lengths = totals[signatures.segments] % _DELETION
+    segment = signatures.segments[lengths.argmax()]
+    return lengths.max(), signatures.subsets.view(np.int64)[segment]
+
+
 def _choose_lists(
     signatures: Signatures, totals: np.ndarray, needed: int, digest: bytes
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,12 +209,11 @@ def _choose_lists(
 def _seat_candidates(index: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles that have a block of readers on the left and some of the sets they find on the right.
 
-    Readers are grouped by their smallest list, which keeps near copies together. A block reads each
+    A reader's ``bucket`` is its longest list, which keeps near copies together. A block reads each
     list once for all its members, so a crowd of near copies yields few rows.
     """
     weight = F.col("n_shingles") + _SHINGLES_PER_MEMBER
-    readers = index.where("size(reads) > 0").withColumn("bucket", F.array_min("reads"))
-    readers = linking.split_buckets(readers, weight, block_shingles)
+    readers = linking.split_buckets(index.where("size(reads) > 0"), weight, block_shingles)
     readers = readers.withColumn("block", F.xxhash64("bucket", "part"))
     wanted = readers.selectExpr("block", "inline(arrays_zip(reads, lanes))").distinct()
     wanted = wanted.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
