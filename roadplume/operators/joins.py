@@ -37,6 +37,16 @@ def join_on_busy_key(rows: DataFrame, stored: DataFrame, key: str, spread_by: st
     """
     if stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key)
-    dealt = rows.withColumn("lane", F.expr(f"pmod(hash({spread_by}), {_LANES})"))
-    repeated = stored.withColumn("lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
-    return dealt.join(repeated.hint("merge"), [key, "lane"]).drop("lane")
+    return join_in_lanes(rows, stored.hint("merge"), [key], str(_LANES), spread_by)
+
+
+def join_in_lanes(
+    dealt: DataFrame, repeated: DataFrame, key: Sequence[str], lanes: str, spread_by: str
+) -> DataFrame:
+    """An inner join that cuts each key into ``lanes``, which is SQL that both sides can evaluate.
+
+    A row of ``dealt`` takes one lane, by ``spread_by``, and a row of ``repeated`` takes all.
+    """
+    dealt = dealt.withColumn("lane", F.expr(f"pmod(hash({spread_by}), int({lanes}))"))
+    repeated = repeated.withColumn("lane", F.expr(f"explode(sequence(0, int({lanes}) - 1))"))
+    return dealt.join(repeated, [*key, "lane"]).drop("lane")

@@ -18,6 +18,7 @@ from roadplume import storage
 from roadplume.functions import geometry
 from roadplume.functions.formulas import double
 from roadplume.operators import segments
+from roadplume.operators.joins import join_in_lanes
 
 # A vertex this close to a segment lies on it: a tenth of a millimetre, in degrees.
 SNAP_DEGREES = 1e-9
@@ -77,13 +78,13 @@ def _file_by_cell(distinct: DataFrame, snap: float) -> DataFrame:
             break
         settled.append(counted.where(f"count <= {_CROWDED_CELL}"))
         pending = crowded.selectExpr(*_SEGMENT, "t0", "t1", "ix AS outer_ix", "iy AS outer_iy")
-    return reduce(DataFrame.unionByName, settled).select(*_CELL, "place", *_ENDS)
+    return reduce(DataFrame.unionByName, settled).select(*_CELL, "count", "place", *_ENDS)
 
 
 def _cut_points(filed: DataFrame, snap: float) -> DataFrame:
     """Per segment, the ``cuts`` at which others cross it or end on it, in order along it."""
     others = filed.selectExpr(
-        *_CELL, "place AS other_place", "x0 AS u0", "y0 AS v0", "x1 AS u1", "y1 AS v1"
+        *_CELL, "count", "place AS other_place", "x0 AS u0", "y0 AS v0", "x1 AS u1", "y1 AS v1"
     )
     near = double(snap)
 
@@ -106,8 +107,9 @@ def _cut_points(filed: DataFrame, snap: float) -> DataFrame:
         {contact(f"abs(other1) <= {near}", "u1", "v1", computed=False)},
         {contact(crosses, *crossing, computed=True)})"""
     along = f"((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / {segments.LENGTH}"
+    # A junction stays crowded in the smallest cell, so its segments are shared among tasks.
     inner_contacts = (
-        filed.join(others, _CELL)
+        join_in_lanes(filed, others, _CELL, f"ceil(count / {_CROWDED_CELL})", spread_by="place")
         .where("place != other_place")
         .selectExpr(
             "*",
