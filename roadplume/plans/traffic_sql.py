@@ -65,12 +65,15 @@ FLOWS_TO_EMISSIONS = f"""
                 AND (r.weekday < 5) = (flows.weekday < 5)) AS typical
         FROM ({_CLASSED_FLOWS}) flows JOIN ({LINE_LENGTH}) USING (road_id))
     SELECT {ROAD_HOUR}, road_name,
-        small_flow * length_m / 1000 * {_FACTOR.format(size="small")} AS small_g,
-        large_flow * length_m / 1000 * {_FACTOR.format(size="large")} AS large_g,
+        small_flow * length_m / 1000 * small_factor AS small_g,
+        large_flow * length_m / 1000 * large_factor AS large_g,
         small_g + large_g AS total_g, length_m, cong,
         CASE WHEN observed IS NOT NULL THEN 'observed' WHEN typical IS NOT NULL THEN 'typical'
              ELSE 'free_flow' END AS cong_source
-    FROM (SELECT *, coalesce(observed, typical, 1) AS cong FROM indexed) AS hours"""
+    FROM (
+        SELECT *, {_FACTOR.format(size="small")} AS small_factor,
+            {_FACTOR.format(size="large")} AS large_factor
+        FROM (SELECT *, coalesce(observed, typical, 1) AS cong FROM indexed) AS hours)"""
 
 INVENTORY_COMPARISON = f"""
     WITH modelled AS (

@@ -29,6 +29,7 @@ def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(
     roads += [(2, None, "rd05", 4, [line((0, 500), (900, 500))])]
     key = "OBJECTID,year,month,day,weekday,hour"
     headings = ["卡口名称", "分析时间", "小型汽车号牌", "大型汽车号牌"]
+    counted = [["gate", f"2020-09-01 0{hour}:00:00", 7, 3] for hour in (8, 9)]
     texts = {
         "points/cameras.geojson": """{"type": "FeatureCollection", "features": [{
             "properties": {"PntID": 1, "address": "gate", "direction": "东西"},
@@ -43,7 +44,7 @@ def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(
         **{path: text.encode() for path, text in texts.items()},
         **shapefile("roads/roads", 3, fields, roads),
         **shapefile("zones/zones", 5, {"县": "C"}, [("town", [square(-500, -500, 2000)[::-1]])]),
-        "workbooks/a.xlsx": workbook({"s": [headings, ["gate", "2020-09-01 08:00:00", 7, 3]]}),
+        "workbooks/a.xlsx": workbook({"s": [headings, *counted]}),
     }
     pcu, small = 100, 80
     if only_workbooks_and_classes:
@@ -57,7 +58,7 @@ def test_the_steps_follow_on_from_loose_files_to_flows_and_maps(
     first_load.build_tables_from_files(spark, tmp_path, tmp_path, projection=METRES)
     data = tmp_path / "tables"
     volumes = cameras.hourly_road_volume(spark, data, data, projection=METRES)
-    assert rows_of(volumes, "road_id", "hour", "small", "large") == [(1, 8, 7, 3)]
+    assert rows_of(volumes, "road_id", "hour", "small", "large") == [(1, 8, 7, 3), (1, 9, 7, 3)]
     for step in (models.model_volume, models.model_small_share):
         step(spark, data, data, settings=ForestSettings(trees=2))
     flows = traffic.final_flows(spark, data)
