@@ -82,7 +82,7 @@ class IncrementalTable:
         return rows.selectExpr("*", self._bucket, f"{batch_id:d}L AS batch_id", page)
 
     def _result_of(self, history: DataFrame, dates: list[Date]) -> DataFrame:
-        rows = history.drop("bucket", "batch_id")
+        rows = history.drop("bucket", "batch_id", "page")
         return self._compute(rows, dates).selectExpr("*", self._bucket)
 
 

@@ -103,7 +103,7 @@ def test_flows_emit_by_length_and_congestion(spark, tmp_path):
         share_predictions=[(*hour, 0.8) for hour in hours],
         congestion=[at(2, MONDAY, 7, 4.0)] * 2 + [at(2, TUESDAY, 8, 2.25), at(2, SATURDAY, 9, 4.0)],
         emission_factors=[
-            (None, size, 0, cong_from, rise * free)
+            (round(100 * rise * free), size, 0, cong_from, rise * free)
             for size, free in [("small", 0.15), ("large", 4.0)]
             for cong_from, rise in [(0.0, 1), (2.25, 1.5), (3.0, 2)]
         ],
