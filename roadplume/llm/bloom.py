@@ -22,7 +22,7 @@ _BLOCK_BITS = 64 * _BLOCK_WORDS
 class BloomSize:
     """``bits_per_key`` of 16 lets about 0.1% of other keys pass.
 
-    ``max_blocks`` of 64 bytes bounds what the driver and every task hold: 8 MiB by default. More
+    ``max_blocks`` of 64 bytes bounds what is collected and sent to tasks: 8 MiB by default. More
     keys than that has room for only raise the share of false positives.
     """
 

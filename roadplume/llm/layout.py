@@ -47,7 +47,7 @@ def constant_array(values: Iterable[float], element_type: str = "bigint") -> Col
 def range_bounds(rows: DataFrame, key: Column) -> list[int]:
     """Values that cut an integer ``key`` into ranges of about equal row counts.
 
-    There are a few ranges per shuffle partition. Once fixed on the driver they stay the same when
+    There are a few ranges per shuffle partition. Once collected they stay the same when
     a lost task is run again, which the sampled bounds of two separate sorts would not.
     """
     count = shuffle_partitions(rows) * _RANGES_PER_PARTITION

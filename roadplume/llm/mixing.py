@@ -7,7 +7,7 @@ source grows or shrinks mostly by its long documents, and as many as possible st
 
 Newton's method finds the multipliers. Every step is one aggregation that yields the dual's gradient
 and its diagonal Hessian. Rates are then rounded to copies by Pareto sampling (Rosén, 1997), which
-is stopped where a source reaches its target. The driver holds one row per source and nothing else.
+is stopped where a source reaches its target. Only one row per source is ever collected.
 """
 
 import math

@@ -36,7 +36,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
-        """Read a file on the driver, by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
+        """Read a local file, by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
 
         Unigram and BPE models are supported, unless they have user-defined or unused pieces.
         """

@@ -1,7 +1,7 @@
 """A quality classifier: pooled random-indexing word vectors, then a calibrated two-layer network.
 
-The word vectors come from the whole corpus and need no labels. Only the network is fitted on the
-driver, on the pooled vectors of a bounded sample of labelled documents.
+The word vectors come from the whole corpus and need no labels. Only the network is fitted in one
+process, on the pooled vectors of a bounded sample of labelled documents.
 """
 
 from dataclasses import dataclass

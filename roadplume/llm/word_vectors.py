@@ -76,7 +76,7 @@ def index_corpus(
 ) -> WordVectors:
     """Count the words and their contexts in every whole text; a null text is empty.
 
-    The driver receives only the result, whose size the settings fix: 4.5 MiB by default.
+    Only the result is collected, and the settings fix its size: 4.5 MiB by default.
     """
     texts = docs.select(text.whole_text(text_col).alias("text"))
     counts = texts.mapInArrow(_count_words, "word string, uses bigint").groupBy("word").sum("uses")

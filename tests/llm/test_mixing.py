@@ -7,7 +7,6 @@ import pytest
 
 from roadplume.llm import mixing, queries
 from tests.builders import frame
-from tests.comparing import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS
 
