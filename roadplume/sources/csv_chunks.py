@@ -34,7 +34,7 @@ def chunk_rows(
     a ``required`` heading gives only a ``reason``.
     """
     pieces = iter(pieces)
-    opening = next(pieces, b"").removeprefix("﻿".encode(charset, "ignore"))
+    opening = next(pieces, b"").removeprefix("\ufeff".encode(charset, "ignore"))
     layout = None
     for block in _blocks(chain([opening], pieces), chunk_bytes):
         if layout is None:
