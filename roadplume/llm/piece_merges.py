@@ -6,14 +6,14 @@ neighbours alone, give those two back (Berglund and van der Merwe, "Formalizing
 """
 
 import math
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
 
 from roadplume.llm.piece_model import NORMAL, PieceModel
 
-_MEMORY_SLOTS = _CACHED_PAIRS = 2**18
+_MEMORY_SLOTS = 2**20
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
@@ -24,7 +24,6 @@ class MergeRules:
         self._model = model
         self._scores = {text: model.scores[id_] for text, id_ in model.ids_of_kind(NORMAL).items()}
         self._steps = cache(self._find_steps)
-        self._allows = lru_cache(_CACHED_PAIRS)(self._test_pair)
         self._memory = np.full(_MEMORY_SLOTS, -1)
 
     def may_follow(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
@@ -36,7 +35,7 @@ class MergeRules:
         unknown = np.flatnonzero(answers >> 1 != pairs)
         if len(unknown):
             codes, new = pd.factorize(pairs[unknown])
-            found = new << 1 | np.fromiter(map(self._allows, new.tolist()), bool, len(new))
+            found = new << 1 | np.fromiter(map(self._test_pair, new.tolist()), bool, len(new))
             answers[unknown] = self._memory[slots[unknown]] = found[codes]
         return (answers & 1).astype(bool)
 

@@ -24,18 +24,14 @@ def whole_text(column: Column | str) -> Column:
 def row_runs(
     batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of rows, each with at most ``run_bytes`` of ``text`` plus one text."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        run_of_row = (np.cumsum(sizes) - sizes) // run_bytes
-        starts = [0, *np.flatnonzero(np.diff(run_of_row)) + 1]
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            yield batch[start:stop]
+    """All rows of a task in slices, each with at most ``run_bytes`` of ``text`` plus one text."""
+    for batch in _with_lean_worker(batches):
+        yield from (batch[rows] for rows in _slices(batch["text"], run_bytes))
 
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
-    """``row_runs`` for a single array of texts."""
-    return (run["text"] for run in row_runs([pa.record_batch({"text": texts})], run_bytes))
+    """Consecutive slices of ``texts``, each of at most ``run_bytes`` plus one text."""
+    return (texts[rows] for rows in _slices(texts, run_bytes))
 
 
 def map_texts(
@@ -46,8 +42,9 @@ def map_texts(
 ) -> Column:
     """Apply ``function``, which gives one value per text, to runs of whole texts."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(run) for run in runs(texts, run_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _with_lean_worker(batches):
+            yield pa.concat_arrays([function(run) for run in runs(texts, run_bytes)])
 
     return F.arrow_udf(apply, result_type)(whole_text(column))
 
@@ -114,3 +111,25 @@ class Words:
         encoded = words.filter(filled).dictionary_encode()
         lengths = np.bincount(owners, minlength=len(lists))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+
+
+def _slices(texts: pa.Array, run_bytes: int) -> Iterator[slice]:
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    run_of_text = (np.cumsum(sizes) - sizes) // run_bytes
+    starts = [0, *np.flatnonzero(np.diff(run_of_text)) + 1]
+    return map(slice, starts, [*starts[1:], len(texts)])
+
+
+def _with_lean_worker(batches: Iterable) -> Iterator:
+    """Pass a task's batches through, and give freed memory back before and after them.
+
+    Workers are reused, and their two allocators would each keep the peak of every earlier stage.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -25,6 +25,7 @@ _SHAPE_BUCKETS = 2**11
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 _INDEX_ENTRIES = 4
 _WORDS_AT_ONCE = 2**14
+_SYMBOLS_PER_BATCH = 2**11
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ def _symbols(words: Words, vocabulary: list[str]) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in text.row_runs(batches, 4 * text.RUN_BYTES):
+    for run in text.row_runs(batches, 2 * text.RUN_BYTES):
         words = Words.between_spaces(run["text"])
         counts = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
         yield counts.filter(pc.less_equal(pc.binary_length(words.vocabulary), _MAX_WORD_BYTES))
@@ -138,7 +139,9 @@ def _sum_contexts(
             for centres, neighbours, turn in (before, after, distance), (after, before, -distance):
                 for entry, axes in enumerate((index_axes + turn) % width):
                     np.add.at(sums, centres * width + axes[neighbours], (-1) ** entry)
-    seen = np.flatnonzero(uses)
-    contexts = sums.reshape(count, width)[seen].ravel()
-    nested = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * width, contexts)
-    yield pa.record_batch({"symbol": seen, "uses": uses[seen], "context": nested})
+    used = np.flatnonzero(uses)
+    for first in range(0, len(used), _SYMBOLS_PER_BATCH):
+        some = used[first : first + _SYMBOLS_PER_BATCH]
+        contexts = sums.reshape(count, width)[some].ravel()
+        nested = pa.ListArray.from_arrays(np.arange(len(some) + 1) * width, contexts)
+        yield pa.record_batch({"symbol": some, "uses": uses[some], "context": nested})
