@@ -7,10 +7,12 @@
 4. Each suspect spends the lookups that it needs on the segments with the shortest lists.
 5. Blocks of suspects meet the sets on their lists in bounded tiles and are verified exactly.
 
-No step lists the pairs of a group.
+No step lists the pairs of a group. Where only the groups are wanted, crowds of near copies are
+linked up before step 5, which then skips the pairs that are already connected.
 """
 
 import hashlib
+import heapq
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -21,18 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.llm import key_totals, layout, linking, text
+from roadplume.llm import key_totals, layout, linking, seating, text
+from roadplume.llm.components import connected_components
 from roadplume.llm.pigeonhole import Signatures, Similarity, allocate, words_of
 
 BLOCK_SHINGLES = 200_000
 
-# Added to every set's size, so that a block of tiny sets also holds a bounded number of them.
-_SHINGLES_PER_MEMBER = 200
 _MATRIX_CELLS = 2**20
 # One total holds two counts: a key's subsets below this weight, and its deletions above.
 _DELETION = 2**33
 # A longer list is cut into lanes, so that no single task joins all of it.
 _LANE_LENGTH = 2**11
+# A member of a crowd is linked up through so many of its lists.
+_LONGEST_LISTS = 2
 
 
 def link_documents(
@@ -53,20 +56,34 @@ def link_documents(
     share an id are each judged by their own text. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    texts = docs.select(
-        F.col(id_col).cast("bigint").alias("id"), text.whole_text(text_col).alias("text")
-    )
-    ledger = texts.select("id", _profile(similarity).alias("profile")).select("id", "profile.*")
-    ledger = ledger.withColumn("digest", F.expr("IF(id IS NULL, NULL, digest)"))
-    ledger = storage.materialize(ledger, "shingle-sets")
-
-    suspects = _fetch_texts(texts, _screen(ledger, similarity), similarity)
-    seats = _seat_candidates(_index(suspects, similarity), block_shingles).join(suspects, "digest")
-    findings = linking.compare_tiles(seats, partial(_verify, similarity))
+    ledger, suspects, index = _prepare(docs, similarity, id_col, text_col)
+    findings = _compare(seating.seat_candidates(index, block_shingles), suspects, similarity)
     rows = linking.summarise(ledger, linking.copy_classes(ledger), findings)
     return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
+def group_documents(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The result of ``link_documents`` without ``n_links``.
+
+    Counting links means comparing all pairs in a crowd of near copies. Its group is found exactly
+    with work in proportion to its size, since a link inside a known group changes nothing.
+    """
+    ledger, suspects, index = _prepare(docs, similarity, id_col, text_col)
+    in_crowds = _compare(seating.seat_crowds(index, block_shingles), suspects, similarity)
+    in_crowds = storage.materialize(in_crowds, "crowd-links")
+    known = connected_components(in_crowds.selectExpr("digest AS node", "root AS other"))
+    further = _compare(seating.seat_outsiders(index, known, block_shingles), suspects, similarity)
+    rows = linking.summarise(ledger, linking.copy_classes(ledger), in_crowds.union(further))
+    return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -79,7 +96,7 @@ def drop_near_duplicates(
     Rows that share an id stay or go together: they stay if any of them would.
     """
     key, flag = layout.unused_name(docs, "duplicate_id"), layout.unused_name(docs, "is_duplicate")
-    groups = link_documents(docs, similarity, id_col=id_col, text_col=text_col)
+    groups = group_documents(docs, similarity, id_col=id_col, text_col=text_col)
     verdict = F.every(F.col(id_col) != F.col("component_id")).alias(flag)
     duplicates = groups.groupBy(F.col(id_col).alias(key)).agg(verdict).where(flag)
     keyed = docs.withColumn(key, F.col(id_col).cast("bigint"))
@@ -87,6 +104,20 @@ def drop_near_duplicates(
     return flagged.where(F.isnull(flag)).drop(key, flag)
 
 
+def _prepare(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three written tables: every row's set, the suspects with their texts, and their index."""
+    texts = docs.select(
+        F.col(id_col).cast("bigint").alias("id"), text.whole_text(text_col).alias("text")
+    )
+    ledger = texts.select("id", _profile(similarity).alias("profile")).select("id", "profile.*")
+    ledger = ledger.withColumn("digest", F.expr("IF(id IS NULL, NULL, digest)"))
+    ledger = storage.materialize(ledger, "shingle-sets")
+    suspects = _fetch_texts(texts, _screen(ledger, similarity), similarity)
+    return ledger, suspects, _index(suspects, similarity)
+
+
 def _profile(similarity: Similarity) -> Column:
     """A text's digest, its set size, and the packed keys of its subsets in all its bands."""
 
@@ -155,30 +186,33 @@ def _index(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def lists_of(lot: pa.Table, totals: np.ndarray) -> pa.Table:
         rows = []
         for row in lot.to_pylist():
-            per_band, longest = [], (0, 0)
+            per_band, longest = [], []
             for band, signatures in signatures_of(row):
                 own, totals = np.split(totals, [len(signatures.subsets) + row["n_shingles"]])
                 needed = similarity.differences_to_smaller(row["n_shingles"], band) + 1
                 per_band.append(_choose_lists(signatures, own, needed, row["digest"]))
-                longest = max(longest, _longest_list(signatures, own))
+                longest += _longest_lists(signatures, own)
             lists = [np.concatenate(parts).view(np.int64) for parts in zip(*per_band)]
-            rows.append([*lists, longest[1]])
-        columns = dict(zip(("listed", "reads", "lanes", "bucket"), map(pa.array, zip(*rows))))
+            lengths, keys = zip(*heapq.nlargest(_LONGEST_LISTS, longest))
+            rows.append([*lists, keys, lengths[0]])
+        names = ("listed", "reads", "lanes", "longest", "crowd")
+        columns = dict(zip(names, map(pa.array, zip(*rows))))
         return pa.table({"digest": lot["digest"], "n_shingles": lot["n_shingles"], **columns})
 
     key_count = suspects.selectExpr("1.3D * sum(n_shingles * size(bands))").first()[0] or 0
     sets = suspects.select("digest", "n_shingles", "bands", "text")
-    schema = """digest binary, n_shingles bigint,
-                listed array<bigint>, reads array<bigint>, lanes array<bigint>, bucket bigint"""
+    schema = """digest binary, n_shingles bigint, listed array<bigint>, reads array<bigint>,
+                lanes array<bigint>, longest array<bigint>, crowd bigint"""
     index = key_totals.apply_with_totals(sets, key_count, keys_of, lists_of, schema)
     return storage.materialize(index, "signatures")
 
 
-def _longest_list(signatures: Signatures, totals: np.ndarray) -> tuple[int, int]:
-    """The length and key of the longest list of a non-empty subset; near copies mostly agree."""
-    lengths = totals[signatures.segments] % _DELETION
-    segment = signatures.segments[lengths.argmax()]
-    return lengths.max(), signatures.subsets.view(np.int64)[segment]
+def _longest_lists(signatures: Signatures, totals: np.ndarray) -> list[tuple[int, int]]:
+    """The lengths and keys of the longest lists of non-empty subsets; near copies mostly agree."""
+    filled = text.distinct(signatures.segments)
+    lengths, keys = totals[filled] % _DELETION, signatures.subsets.view(np.int64)[filled]
+    longest = np.argsort(-lengths, kind="stable")[:_LONGEST_LISTS]
+    return list(zip(lengths[longest].tolist(), keys[longest].tolist()))
 
 
 def _choose_lists(
@@ -206,33 +240,8 @@ def _choose_lists(
     return listed[reachable], np.concatenate([subsets, ~subsets, deletions])[chosen], lanes[chosen]
 
 
-def _seat_candidates(index: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that have a block of readers on the left and some of the sets they find on the right.
-
-    A reader's ``bucket`` is its longest list, which keeps near copies together. A block reads each
-    list once for all its members, so a crowd of near copies yields few rows.
-    """
-    weight = F.col("n_shingles") + _SHINGLES_PER_MEMBER
-    readers = linking.split_buckets(index.where("size(reads) > 0"), weight, block_shingles)
-    readers = readers.withColumn("block", F.xxhash64("bucket", "part"))
-    wanted = readers.selectExpr("block", "inline(arrays_zip(reads, lanes))").distinct()
-    wanted = wanted.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    found = (
-        index.selectExpr("digest", "n_shingles", "explode(listed) AS list")
-        .join(wanted.selectExpr("block AS bucket", "reads ^ lane AS list").hint("merge"), "list")
-        .drop("list")
-        .distinct()
-    )
-    found = linking.split_buckets(storage.materialize(found, "candidates"), weight, block_shingles)
-
-    right = found.selectExpr("bucket AS block", "part", "digest", "false AS is_reader")
-    tiles = right.select("block", "part").distinct()
-    left = readers.select("block", "digest").join(tiles, "block")
-    return (
-        right.unionByName(left.withColumn("is_reader", F.lit(True)))
-        .groupBy(F.struct("block", "part").alias("tile"), "digest")
-        .agg(F.expr("any(is_reader) AS on_left"), F.expr("any(NOT is_reader) AS on_right"))
-    )
+def _compare(seats: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    return linking.compare_tiles(seats.join(suspects, "digest"), partial(_verify, similarity))
 
 
 def _verify(

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from roadplume.llm import jaccard_join, key_totals, queries, queries_sql
+from roadplume.llm import jaccard_join, key_totals, linking, queries, queries_sql
 from roadplume.llm.pigeonhole import Similarity
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -55,6 +55,34 @@ def test_small_blocks_lots_and_lanes_change_nothing(spark, rng, no_broadcasts, m
     assert Counter(rows_of(linked)) == by_brute_force(rows, Similarity())
 
 
+def groups_by_brute_force(rows) -> Counter:
+    return Counter(row[:3] for row in by_brute_force(rows, Similarity()).elements())
+
+
+def test_linking_up_crowds_first_changes_no_group(spark, rng, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LANE_LENGTH", 7)
+    rows = families(rng)
+    grouped = jaccard_join.group_documents(frame(spark, DOCUMENTS, rows), block_shingles=2500)
+    assert Counter(rows_of(grouped)) == groups_by_brute_force(rows)
+
+
+def test_a_crowd_is_grouped_with_a_few_seats_per_member(spark, rng, monkeypatch):
+    compare_tiles, seat_counts = linking.compare_tiles, []
+
+    def counting(seats, find_links):
+        seat_counts.append(seats.count())
+        return compare_tiles(seats, find_links)
+
+    monkeypatch.setattr(linking, "compare_tiles", counting)
+    original = prose(rng, 150)
+    texts = [edited(rng, original, 1) for _ in range(600)]
+    rows = list(enumerate(texts + [edited(rng, original, n_edits) for n_edits in range(3, 9)]))
+    grouped = jaccard_join.group_documents(frame(spark, DOCUMENTS, rows), block_shingles=7000)
+    assert Counter(rows_of(grouped)) == groups_by_brute_force(rows)
+    # The crowd fills 30 blocks, so comparing all its pairs would take about 60 seats per member.
+    assert sum(seat_counts) < 10 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, rng):
     long, other = prose(rng, 40_000), prose(rng, 20_000, "ol")
     rows = [(5, long), (3, edited(rng, long, 50)), (9, f"{long} {other}"), (1, None), (2, None)]
@@ -67,8 +95,9 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark, rng):
     corpora.assert_columns_survive(kept, *clashing)
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert jaccard_join.link_documents(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("join", [jaccard_join.link_documents, jaccard_join.group_documents])
+def test_an_empty_table_has_no_groups(spark, join):
+    assert join(documents(spark, [])).isEmpty()
 
 
 def test_the_groups_agree_with_sql(spark, small_dir):
