@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.llm import learning, text
+from roadplume.llm import learning, near_copies, text
 from roadplume.llm.text import Words
 
 _STEM_LETTERS = (5, 7)
@@ -41,16 +41,14 @@ class Occurrences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit uses at most ``max_confirmed`` and ``max_unlabelled`` documents, drawn by hash.
+    """The fit uses at most ``max_confirmed`` and ``max_unlabelled`` texts, drawn by hash.
 
-    The lexicon holds the ``lexicon_size`` terms that are most clearly commoner in the confirmed
-    ones. ``sparsity`` is the L1 penalty on a weight, in units of one document's loss. Each step
-    hides the share ``dropout`` of the occurrences, so that part of a text's terms must suffice.
+    ``sparsity`` is the L1 penalty on a weight, in units of one document's loss. Each step hides
+    the share ``dropout`` of the occurrences, so that part of a text's terms must suffice.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 40_000
-    lexicon_size: int = 2_000
     sparsity: float = 0.2
     dropout: float = 0.4
     steps: int = 400
@@ -81,30 +79,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known as toxic.
 
-    ``prior`` is the toxic share of all ``docs``. Equal texts count once, null texts as empty, and
-    rows with a null id not at all. Without confirmed documents every text scores the prior.
+    A group of equal or nearly equal texts counts once, and ``prior`` is the toxic share of ``docs``
+    so counted. Null texts count as empty, and rows with a null id not at all. Every term that
+    points to toxic texts is fitted. Without confirmed documents every text scores the prior.
     """
-    prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
-    sample = _draw_sample(docs, confirmed, settings)
-    terms = _select_terms(sample, prior, settings.lexicon_size)
-    if not terms:
-        return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
-
-    def features(texts: pa.Array) -> pa.Array:
-        found = _occurrences(Words.of_letters(texts), pa.array(terms, texts.type))
-        entries = pa.StructArray.from_arrays([found.terms, found.strengths], ["term", "strength"])
-        return pa.ListArray.from_arrays(found.owners.searchsorted(range(len(texts) + 1)), entries)
-
-    row = text.map_texts("text", features, "array<struct<term:bigint, strength:double>>")
-    examples = sample.select(row, "confirmed", "unlabelled", F.xxhash64("text").alias("order"))
-    examples = examples.orderBy("order").limit(settings.max_confirmed + settings.max_unlabelled)
-    rows, positive, unlabelled, _ = (part.combine_chunks() for part in examples.toArrow().columns)
-    found = Occurrences(*map(np.asarray, [rows.value_parent_indices(), *rows.flatten().flatten()]))
-    weights, bias = fit_positive_unlabelled(
-        found, np.asarray(positive), np.asarray(unlabelled), prior, settings
-    )
-    used = np.flatnonzero(weights)
-    return ToxicityModel([terms[number] for number in used], weights[used], bias)
+    docs = _with_digests(docs)
+    texts = _distinct_texts(docs, confirmed.select("doc_id", F.lit(1).alias("toxic")))
+    return _train(docs, texts, prior, settings)
 
 
 def train_from_labels(
@@ -112,10 +93,13 @@ def train_from_labels(
 ) -> ToxicityModel:
     """``train_toxicity`` for a reviewed random sample, with ``toxic`` 0 or 1 by ``doc_id``.
 
-    The zeros serve only to estimate the prior. Other labels are ignored.
+    The zeros serve only to estimate the prior, in which a group of copies also counts once. Other
+    labels and labels without a document are ignored.
     """
-    toxic, clean = labels.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    return train_toxicity(docs, labels.where("toxic = 1"), toxic / max(toxic + clean, 1), settings)
+    docs = _with_digests(docs)
+    texts = _distinct_texts(docs, labels.where("toxic IN (0, 1)"))
+    (prior,) = texts.where("leads").agg(F.avg("toxic")).first()
+    return _train(docs, texts, prior or 0.0, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -160,25 +144,74 @@ def fit_positive_unlabelled(
     return weights, float(bias[0])
 
 
-def _draw_sample(docs: DataFrame, confirmed: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The written table of distinct texts, each ``confirmed``, ``unlabelled`` or both."""
-    ids = docs.select("doc_id").dropna()
-    toxic = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    toxic = learning.sample_by_id(toxic, settings.max_confirmed, settings.seed)
-    anything = learning.sample_by_id(ids, settings.max_unlabelled, settings.seed)
-    chosen = toxic.select("*", F.lit(True).alias("confirmed"))
-    chosen = chosen.union(anything.select("*", F.lit(False))).distinct()
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy(text.whole_text("text").alias("text"))
+def _with_digests(docs: DataFrame) -> DataFrame:
+    whole = docs.where("doc_id IS NOT NULL").select("doc_id", text.whole_text("text").alias("text"))
+    return whole.withColumn("digest", F.xxhash64("text"))
+
+
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per ``digest`` a ``doc_id``, the label ``toxic``, and whether it ``leads`` its near copies.
+
+    A confirmed text leads before a clean one, and that before one without a label.
+    """
+    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    keyed = docs.select("doc_id", "digest", near_copies.band_keys("text").alias("bands"))
+    texts = (
+        keyed.join(known, "doc_id", "left")
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("toxic").alias("toxic"),
+            F.first("bands").alias("bands"),
+        )
+    )
+    marked = near_copies.mark_leaders(storage.materialize(texts, "toxicity-keys"), F.col("toxic"))
+    return storage.materialize(marked, "toxicity-texts")
+
+
+def _train(
+    docs: DataFrame, texts: DataFrame, prior: float, settings: ToxicitySettings
+) -> ToxicityModel:
+    prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
+    sample = _draw_sample(docs, texts, settings)
+    terms = _select_terms(sample, prior)
+    if not terms:
+        return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
+
+    def features(run: pa.Array) -> pa.Array:
+        found = _occurrences(Words.of_letters(run), pa.array(terms, run.type))
+        entries = pa.StructArray.from_arrays([found.terms, found.strengths], ["term", "strength"])
+        return pa.ListArray.from_arrays(found.owners.searchsorted(range(len(run) + 1)), entries)
+
+    row = text.map_texts("text", features, "array<struct<term:bigint, strength:double>>")
+    examples = sample.select(row, "confirmed", "unlabelled", F.xxhash64("text").alias("order"))
+    examples = examples.orderBy("order").limit(settings.max_confirmed + settings.max_unlabelled)
+    rows, positive, unlabelled, _ = (part.combine_chunks() for part in examples.toArrow().columns)
+    found = Occurrences(*map(np.asarray, [rows.value_parent_indices(), *rows.flatten().flatten()]))
+    weights, bias = fit_positive_unlabelled(
+        found, np.asarray(positive), np.asarray(unlabelled), prior, settings
+    )
+    used = np.flatnonzero(weights)
+    return ToxicityModel([terms[number] for number in used], weights[used], bias)
+
+
+def _draw_sample(docs: DataFrame, texts: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The written table of leading texts, each ``confirmed``, ``unlabelled`` or both."""
+    leaders = texts.where("leads")
+    toxic = learning.sample_by_id(leaders.where("toxic = 1"), settings.max_confirmed, settings.seed)
+    anything = learning.sample_by_id(leaders, settings.max_unlabelled, settings.seed)
+    chosen = (
+        toxic.select("doc_id", "digest", F.lit(True).alias("confirmed"))
+        .union(anything.select("doc_id", "digest", F.lit(False)))
+        .groupBy("doc_id", "digest")
         .agg(F.expr("any(confirmed) AS confirmed"), F.expr("any(NOT confirmed) AS unlabelled"))
     )
+    sample = docs.join(F.broadcast(chosen), ["doc_id", "digest"]).distinct()
     return storage.materialize(sample, "toxicity-sample")
 
 
-def _select_terms(sample: DataFrame, prior: float, limit: int) -> list[str]:
-    """The terms that point to toxic texts, by the likelihood ratio of their two frequencies."""
+def _select_terms(sample: DataFrame, prior: float) -> list[str]:
+    """All terms that point to toxic texts, by the likelihood ratio of their two frequencies."""
     toxic_total, any_total = sample.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not toxic_total or not any_total:
         return []
@@ -191,7 +224,7 @@ def _select_terms(sample: DataFrame, prior: float, limit: int) -> list[str]:
     # By Bayes' rule, the toxic share of the texts that have the term.
     precision = prior * toxic_rate / any_rate
     telling = counts.where((evidence >= _LEAST_EVIDENCE) & (precision >= prior + (1 - prior) / 4))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()]
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

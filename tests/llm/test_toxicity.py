@@ -1,4 +1,7 @@
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadplume.llm import learning, queries, tables, toxicity
@@ -50,6 +53,44 @@ def test_unconfirmed_toxic_texts_are_found_from_a_bounded_sample(spark, rng):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [*range(0, 900, 5), 2000]
 
 
+def made_up_words(rng, count: int, letters: int) -> list[str]:
+    return ["".join(rng.choices(string.ascii_lowercase, k=letters)) for _ in range(count)]
+
+
+def trained_on(spark, toxic: list[str], clean: list[str], settings=ToxicitySettings()):
+    marks = [(i, 1, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    docs = documents(spark, toxic + clean)
+    return toxicity.train_from_labels(docs, frame(spark, LABELS, marks), settings)
+
+
+def share_flagged(model, texts: list[str]) -> float:
+    return np.mean(model.scores(pa.array(texts)).to_numpy() >= 0.5)
+
+
+def test_near_copies_of_one_long_toxic_text_count_once(spark, rng):
+    toxic = [" ".join([prose(rng, 40), *[INSULTS[i % 3]] * 3]) for i in range(200)]
+    clean = [prose(rng, 40) for _ in range(800)]
+    ordinary = made_up_words(rng, 1500, 8)
+    copies = [corpora.edited(rng, " ".join(ordinary + INSULTS[:1] * 30), 15) for _ in range(400)]
+    model = trained_on(spark, toxic[:150] + copies, clean[:600])
+
+    assert share_flagged(model, toxic[150:]) == 1
+    assert share_flagged(model, copies) == 1
+    assert share_flagged(model, [*clean[600:], " ".join(ordinary)]) == 0
+
+
+def test_a_rare_insult_is_learnt_beside_thousands_of_commoner_ones(spark, rng):
+    # Random letters stand in for 2,400 further insults, each used in 16 texts.
+    families = [made_up_words(rng, 100, 4) for _ in range(24)]
+    common = [" ".join(rng.sample(words, len(words))) for words in families * 16]
+    rare = [f"{prose(rng, 20)} zzarf zzarf zzarf" for _ in range(30)]
+    clean = [prose(rng, 40) for _ in range(1800)]
+    model = trained_on(spark, common + rare[:12], clean[:1600])
+
+    assert share_flagged(model, rare[12:]) == 1
+    assert share_flagged(model, clean[1600:]) == 0
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, labels = documents(spark, ["a", None]), frame(spark, LABELS, [(0, 1, None)])
     model = toxicity.train_from_labels(docs, labels)
