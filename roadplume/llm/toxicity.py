@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume import storage
-from roadplume.llm import learning, near_copies, text
+from roadplume.llm import layout, learning, near_copies, text
 from roadplume.llm.text import Words
 
 _STEM_LETTERS = (5, 7)
@@ -43,8 +43,9 @@ class Occurrences(NamedTuple):
 class ToxicitySettings:
     """The fit uses at most ``max_confirmed`` and ``max_unlabelled`` texts, drawn by hash.
 
-    ``sparsity`` is the L1 penalty on a weight, in units of one document's loss. Each step hides
-    the share ``dropout`` of the occurrences, so that part of a text's terms must suffice.
+    Its terms are chosen on all texts. ``sparsity`` is the L1 penalty on a weight, in units of one
+    document's loss. Each step hides the share ``dropout`` of the occurrences, so that part of a
+    text's terms must suffice.
     """
 
     max_confirmed: int = 20_000
@@ -119,9 +120,10 @@ def fit_positive_unlabelled(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under the logistic loss.
 
-    ``positive`` and ``unlabelled`` mark the texts of the two samples; a text may be in both. The
-    texts are grouped by their lowest term number and each group is clamped on its own, so that
-    sampling noise in one cannot pay for errors in another.
+    ``positive`` and ``unlabelled`` say how often each text counts in the two samples; it may be in
+    both. The texts are grouped by their lowest term number and each group is clamped on its own, so
+    that sampling noise in one cannot pay for errors in another. Where a group's risk is negative,
+    its step is reversed, which unlearns terms that confirmed texts share by chance.
     """
     owners, terms, _ = found
     term_count = terms.max(initial=0) + 1
@@ -137,7 +139,7 @@ def fit_positive_unlabelled(
         logits = bias + np.bincount(owners, weights[terms] * strengths, len(positive))
         toxic = learning.sigmoid(logits)
         clean_risks = np.bincount(groups, as_clean * np.logaddexp(0, logits))
-        slopes = as_clean * toxic * (clean_risks > 0)[groups] - as_toxic * (1 - toxic)
+        slopes = as_clean * toxic * np.sign(clean_risks)[groups] - as_toxic * (1 - toxic)
         gradient = np.bincount(terms, slopes[owners] * strengths, len(weights)) + penalty
         optimiser.step([gradient, slopes.sum()], 0.1 * (1 - step / settings.steps))
         np.maximum(weights, 0, out=weights)
@@ -150,9 +152,9 @@ def _with_digests(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per ``digest`` a ``doc_id``, the label ``toxic``, and whether it ``leads`` its near copies.
+    """Per ``digest`` a ``doc_id``, its ``copies``, the label ``toxic``, and whether it ``leads``.
 
-    A confirmed text leads before a clean one, and that before one without a label.
+    Among near copies a confirmed text leads before a clean one, and that before one without a label.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     keyed = docs.select("doc_id", "digest", near_copies.band_keys("text").alias("bands"))
@@ -161,6 +163,7 @@ def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
             F.max("toxic").alias("toxic"),
             F.first("bands").alias("bands"),
         )
@@ -173,8 +176,7 @@ def _train(
     docs: DataFrame, texts: DataFrame, prior: float, settings: ToxicitySettings
 ) -> ToxicityModel:
     prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
-    sample = _draw_sample(docs, texts, settings)
-    terms = _select_terms(sample, prior)
+    terms = _select_terms(docs, texts, prior)
     if not terms:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
 
@@ -184,40 +186,60 @@ def _train(
         return pa.ListArray.from_arrays(found.owners.searchsorted(range(len(run) + 1)), entries)
 
     row = text.map_texts("text", features, "array<struct<term:bigint, strength:double>>")
-    examples = sample.select(row, "confirmed", "unlabelled", F.xxhash64("text").alias("order"))
-    examples = examples.orderBy("order").limit(settings.max_confirmed + settings.max_unlabelled)
-    rows, positive, unlabelled, _ = (part.combine_chunks() for part in examples.toArrow().columns)
-    found = Occurrences(*map(np.asarray, [rows.value_parent_indices(), *rows.flatten().flatten()]))
-    weights, bias = fit_positive_unlabelled(
-        found, np.asarray(positive), np.asarray(unlabelled), prior, settings
-    )
+    examples = docs.select("digest", row.alias("row")).dropDuplicates(["digest"])
+    examples = storage.materialize(examples.join(texts.where("leads"), "digest"), "toxicity-rows")
+    weights, bias = fit_positive_unlabelled(*_draw_sample(examples, settings), prior, settings)
     used = np.flatnonzero(weights)
     return ToxicityModel([terms[number] for number in used], weights[used], bias)
 
 
-def _draw_sample(docs: DataFrame, texts: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The written table of leading texts, each ``confirmed``, ``unlabelled`` or both."""
-    leaders = texts.where("leads")
-    toxic = learning.sample_by_id(leaders.where("toxic = 1"), settings.max_confirmed, settings.seed)
-    anything = learning.sample_by_id(leaders, settings.max_unlabelled, settings.seed)
-    chosen = (
-        toxic.select("doc_id", "digest", F.lit(True).alias("confirmed"))
-        .union(anything.select("doc_id", "digest", F.lit(False)))
-        .groupBy("doc_id", "digest")
-        .agg(F.expr("any(confirmed) AS confirmed"), F.expr("any(NOT confirmed) AS unlabelled"))
-    )
-    sample = docs.join(F.broadcast(chosen), ["doc_id", "digest"]).distinct()
-    return storage.materialize(sample, "toxicity-sample")
+def _draw_sample(
+    examples: DataFrame, settings: ToxicitySettings
+) -> tuple[Occurrences, np.ndarray, np.ndarray]:
+    """The texts to fit, and what each counts as confirmed and as unlabelled.
+
+    Texts without a term are all alike to the fit. One last row stands for them in proportion, so
+    the whole sample is spent on texts that have terms.
+    """
+    termless, drawn, rest = F.size("row") == 0, [], []
+    populations = examples.where("toxic = 1"), examples
+    for population, limit in zip(populations, (settings.max_confirmed, settings.max_unlabelled)):
+        without, having = population.agg(F.count_if(termless), F.count_if(~termless)).first()
+        sample = learning.sample_by_id(population.where(~termless), limit, settings.seed)
+        drawn.append(sample.select("digest", "row").toArrow())
+        rest.append(without * len(drawn[-1]) / having if having else without)
+
+    both = pa.concat_tables(drawn)
+    digests, firsts = np.unique(both["digest"].to_numpy(), return_index=True)
+    rows = both["row"].take(firsts).combine_chunks()
+    found = Occurrences(*map(np.asarray, [rows.value_parent_indices(), *rows.flatten().flatten()]))
+    marks = [np.isin(digests, sample["digest"].to_numpy()) for sample in drawn]
+    return found, *map(np.append, marks, rest)
+
+
+def _weighted_rows(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every row of a leading text, with what it counts as ``confirmed`` and as ``unlabelled``.
+
+    Equal texts share one count. Only the exceptions are looked up, as they often fit a broadcast.
+    """
+    exceptions = texts.where("NOT leads OR copies > 1 OR toxic = 1")
+    exceptions = exceptions.selectExpr("digest", "int(leads) / copies AS share", "toxic")
+    exceptions = storage.materialize(exceptions, "toxicity-shares")
+    rows = layout.lookup(docs, exceptions, ["digest"], "doc_id").fillna({"share": 1, "toxic": 0})
+    counted = rows.where("share > 0")
+    return counted.selectExpr("text", "share * toxic AS confirmed", "share AS unlabelled")
 
 
-def _select_terms(sample: DataFrame, prior: float) -> list[str]:
+def _select_terms(docs: DataFrame, texts: DataFrame, prior: float) -> list[str]:
     """All terms that point to toxic texts, by the likelihood ratio of their two frequencies."""
-    toxic_total, any_total = sample.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
-    if not toxic_total or not any_total:
+    toxic_total, any_total = texts.where("leads").selectExpr("sum(toxic)", "count(*)").first()
+    if not toxic_total:
         return []
-    subtotals = sample.mapInArrow(_count_terms, "term string, confirmed bigint, unlabelled bigint")
+    rows = _weighted_rows(docs, texts)
+    subtotals = rows.mapInArrow(_count_terms, "term string, confirmed double, unlabelled double")
     counts = subtotals.groupBy("term").sum().toDF("term", "in_toxic", "in_any")
-    in_toxic, in_any = F.col("in_toxic"), F.col("in_any") + 0.5
+    # The shares add up to whole numbers, but for a rounding error that depends on their order.
+    in_toxic, in_any = F.rint("in_toxic"), F.rint("in_any") + 0.5
     pooled = (in_toxic + in_any) / (toxic_total + any_total)
     toxic_rate, any_rate = in_toxic / toxic_total, in_any / any_total
     evidence = in_toxic * F.log(toxic_rate / pooled) + in_any * F.log(any_rate / pooled)
@@ -233,8 +255,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = pa.concat_arrays(_term_forms(words.vocabulary)).drop_null().unique()
         owners, numbers, _ = _occurrences(words, terms)
         counts = {
-            flag: np.bincount(numbers[np.asarray(run[flag])[owners]], minlength=len(terms))
-            for flag in ("confirmed", "unlabelled")
+            kind: np.bincount(numbers, np.asarray(run[kind])[owners], len(terms)).astype(float)
+            for kind in ("confirmed", "unlabelled")
         }
         yield pa.record_batch({"term": terms, **counts})
 

@@ -91,6 +91,18 @@ def test_a_rare_insult_is_learnt_beside_thousands_of_commoner_ones(spark, rng):
     assert share_flagged(model, clean[1600:]) == 0
 
 
+def test_terms_are_chosen_on_all_texts_however_small_the_sample(spark, rng):
+    common = [" ".join([prose(rng, 20), *["grobnak"] * 3]) for _ in range(188)]
+    rare = [" ".join([prose(rng, 20), *["zzarf"] * 3]) for _ in range(30)]
+    clean = [prose(rng, 40) for _ in range(1000)]
+    copies = [f"{prose(rng, 400)} zzarf"] * 500
+    settings = ToxicitySettings(max_unlabelled=100)
+    model = trained_on(spark, common + rare[:12], clean[:800] + copies, settings)
+
+    assert share_flagged(model, rare[12:]) == 1
+    assert share_flagged(model, clean[800:]) == 0
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, labels = documents(spark, ["a", None]), frame(spark, LABELS, [(0, 1, None)])
     model = toxicity.train_from_labels(docs, labels)
