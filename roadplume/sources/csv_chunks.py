@@ -18,7 +18,7 @@ RECORD = rf'[^"\r\n]++(?=\r?\n)|(?=[^\r\n]){FIELD}(?:,{FIELD})*+'
 # Records that no further input can change: they have their line end and no quote still open.
 _CLOSED = f"(?!{_OPENED}{_END}){FIELD}"
 _SETTLED = re.compile(rf'(?:[^"\n]*+\n|\r*+{_CLOSED}(?:,{_CLOSED})*+\r?\n)*+'.encode())
-_RECORDS = re.compile(RECORD.encode())
+RECORDS = re.compile(RECORD.encode())
 
 
 def chunk_rows(
@@ -34,28 +34,54 @@ def chunk_rows(
     a ``required`` heading gives only a ``reason``.
     """
     pieces = iter(pieces)
-    opening = next(pieces, b"").removeprefix("\ufeff".encode(charset, "ignore"))
+    opening = without_mark(next(pieces, b""), charset)
     layout = None
     for block in _blocks(chain([opening], pieces), chunk_bytes):
         if layout is None:
-            if not (header := _RECORDS.search(block)):
+            if not (header := RECORDS.search(block)):
                 continue
-            headings = _fields(header[0].decode(charset, "replace"))
-            if absent := [heading for heading in required if heading not in headings]:
-                yield {"reason": f"missing_heading: {', '.join(absent)}"}
+            layout = header_layout(header[0], charset, wanted, required)
+            if "reason" in layout:
+                yield layout
                 return
-            positions = [headings.index(name) if name in headings else -1 for name in wanted]
-            layout = {"positions": positions, "n_headings": len(headings)}
             block = block[header.end() :]
         yield from (layout | row for row in _decoded(block, charset))
 
 
+def record_rows(records: bytes, layout: dict, charset: str, chunk_bytes: int) -> Iterator[dict]:
+    """``chunk_rows`` for whole records from anywhere in a file whose ``layout`` is known."""
+    pieces = (records[at : at + chunk_bytes] for at in range(0, len(records), chunk_bytes))
+    for block in _blocks(pieces, chunk_bytes):
+        yield from (layout | row for row in _decoded(block, charset))
+
+
+def header_layout(
+    header: bytes, charset: str, wanted: Sequence[str], required: Sequence[str]
+) -> dict:
+    """The ``positions`` of the ``wanted`` headings and ``n_headings``, or else a ``reason``."""
+    headings = _fields(header.decode(charset, "replace"))
+    if absent := [heading for heading in required if heading not in headings]:
+        return {"reason": f"missing_heading: {', '.join(absent)}"}
+    positions = [headings.index(name) if name in headings else -1 for name in wanted]
+    return {"positions": positions, "n_headings": len(headings)}
+
+
+def without_mark(opening: bytes, charset: str) -> bytes:
+    """A file's first bytes without the byte-order mark."""
+    return opening.removeprefix("\ufeff".encode(charset, "ignore"))
+
+
+def settled_bytes(content: bytes) -> int:
+    """The length of the leading records that no further input can change."""
+    return _SETTLED.match(content).end() if b'"' in content else content.rfind(b"\n") + 1
+
+
 def _blocks(pieces: Iterable[bytes], chunk_bytes: int) -> Iterator[bytes]:
     pending, enough = bytearray(), chunk_bytes
     for piece in pieces:
         pending += piece
         if len(pending) >= enough:
-            end = _SETTLED.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
+            end = settled_bytes(pending)
             yield bytes(pending[:end])
             pending = pending[end:]
             enough = max(chunk_bytes, 2 * len(pending))
@@ -67,7 +93,7 @@ def _decoded(block: bytes, charset: str) -> list[dict]:
         return [{"chunk": block.decode(charset)}]
     except UnicodeDecodeError:
         sound, damaged = [], []
-    for record in _RECORDS.findall(block):
+    for record in RECORDS.findall(block):
         try:
             sound.append(record.decode(charset) + "\r\n")
         except UnicodeDecodeError:

@@ -2,10 +2,11 @@
 
 Spark's CSV source matches columns by position and lacks GB18030. So a file is streamed through a
 small decoder that cuts it into chunks, the chunks are dealt out, and their records are split inside
-the JVM, where the fields are picked by name.
+the JVM, where the fields are picked by name. A large loose file is cut split by split, in parallel.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadplume.functions import calendar
 from roadplume.functions.formulas import with_costly_column
-from roadplume.sources import csv_chunks
+from roadplume.sources import csv_chunks, csv_splits
 from roadplume.sources.deliveries import reject
 from roadplume.sources.headings import Headings
 
@@ -35,8 +36,8 @@ class Field(NamedTuple):
 
 _TIME_FIELDS = [Field(name, name, "int") for name in ("year", "month", "day", "weekday", "hour")]
 _CHUNK_BYTES = 2**19
-_CHUNKS = """path string, modified_at timestamp_ntz, chunk_no bigint, chunk string,
-             positions array<int>, n_headings int, reason string"""
+_FILE = "path string, modified_at timestamp_ntz"
+_CHUNK = "chunk_no bigint, chunk string, positions array<int>, n_headings int, reason string"
 
 
 def read_emissions(
@@ -120,7 +121,7 @@ def _chunks(
     """The files as chunks of whole records, dealt out so that many tasks share a large file."""
     # The decoder travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(csv_chunks)
-    output, step = StructType.fromDDL(_CHUNKS), _CHUNK_BYTES
+    output, step = StructType.fromDDL(f"{_FILE}, {_CHUNK}"), _CHUNK_BYTES
     arrow_schema = to_arrow_schema(output)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
@@ -137,12 +138,117 @@ def _chunks(
             for number, row in enumerate(rows):
                 yield pa.RecordBatch.from_pylist([file | row | {"chunk_no": number}], arrow_schema)
 
-    if "piece" in files.columns:
-        files = files.repartition("path").sortWithinPartitions("path", "piece")
-    chunks = files.select("path", "modified_at", "content").mapInArrow(cut, output)
+    whole = files.where("split IS NULL") if "split" in files.columns else files
+    chunks = whole.select("path", "modified_at", "content").mapInArrow(cut, output)
+    if "split" in files.columns:
+        lines = files.where("split IS NOT NULL")
+        chunks = chunks.union(_split_chunks(lines, wanted, charset, required))
     return chunks.repartition("path", "chunk_no")
 
 
+def _split_chunks(
+    lines: DataFrame, wanted: Sequence[str], charset: str, required: Sequence[str]
+) -> DataFrame:
+    """The chunks of files that come as lines, each split decoded by the task that reads it.
+
+    A first pass collects one row per split. Only the parts of a record that crosses a boundary
+    are brought together before they are decoded.
+    """
+    cloudpickle.register_pickle_by_value(csv_splits)
+    step, surveys, layouts, header_ends = _CHUNK_BYTES, defaultdict(dict), {}, {}
+
+    def survey(path: str, split: int, content: bytes) -> Iterator[dict]:
+        if content:
+            yield {"split": split, **csv_splits.survey(content)._asdict()}
+
+    found = _map_splits(lines, charset, survey, f"split bigint, {csv_splits.SURVEY_COLUMNS}")
+    for path, split, *values in found.drop("modified_at").collect():
+        surveys[path][split] = csv_splits.Survey(*values)
+    cuts = {
+        (path, split): cut
+        for path, own in surveys.items()
+        for split, cut in csv_splits.plan_cuts(own).items()
+    }
+
+    def cut_of(path: str, split: int, content: bytes) -> csv_splits.Cut:
+        if (path, split) not in cuts or cuts[path, split].size != len(content):
+            raise RuntimeError(f"{path} or the size of its splits changed while it was read.")
+        return cuts[path, split]
+
+    def ends(path: str, split: int, content: bytes) -> Iterator[dict]:
+        cut = cut_of(path, split, content)
+        if cut.origin is not None:
+            yield {"split": cut.origin, "place": split, "part": content[: cut.start]}
+        if cut.end < cut.size:
+            yield {"split": split, "place": split, "part": content[cut.end :]}
+
+    crossed = sorted({path for (path, _), cut in cuts.items() if cut.origin is not None})
+    parts = "array_sort(collect_list((place, part))).part"
+    crossing = (
+        lines.where(F.col("path").isin(crossed))
+        .transform(_map_splits, charset, ends, "split bigint, place bigint, part binary")
+        .groupBy("path", "modified_at", "split")
+        .agg(F.expr(f"aggregate({parts}, X'', (known, part) -> concat(known, part)) AS content"))
+    )
+
+    for path, own in surveys.items():
+        split = min((split for split in own if own[split].first_record), default=None)
+        if split is None:
+            continue
+        header, header_ends[path, split] = own[split].first_record, own[split].first_end
+        if header_ends[path, split] > cuts[path, split].end:
+            header = crossing.where((F.col("path") == path) & (F.col("split") == split)).first()[-1]
+        layouts[path] = csv_chunks.header_layout(header, charset, wanted, required)
+
+    def numbered(path: str, split: int, records: bytes) -> Iterator[dict]:
+        if "positions" in layouts.get(path, ()):
+            rows = csv_chunks.record_rows(records, layouts[path], charset, step)
+            yield from (row | {"chunk_no": number} for number, row in enumerate(rows, split))
+
+    def inside(path: str, split: int, content: bytes) -> Iterator[dict]:
+        cut = cut_of(path, split, content)
+        if (path, split) in header_ends and "reason" in layouts[path]:
+            yield layouts[path]
+        start = header_ends.get((path, split), cut.start)
+        yield from numbered(path, split, content[start : cut.end])
+
+    def across(path: str, split: int, record: bytes) -> Iterator[dict]:
+        if header_ends.get((path, split), 0) <= cuts[path, split].end:
+            yield from numbered(path, split, record)
+
+    chunks = _map_splits(lines, charset, inside, _CHUNK)
+    return chunks.union(_map_splits(crossing, None, across, _CHUNK)) if crossed else chunks
+
+
+def _map_splits(
+    lines: DataFrame,
+    charset: str | None,
+    function: Callable[[str, int, bytes], Iterator[dict]],
+    columns: str,
+) -> DataFrame:
+    """The rows that ``function`` makes of each split, less the byte-order mark of ``charset``."""
+    output, key = StructType.fromDDL(f"{_FILE}, {columns}"), ["path", "modified_at", "split"]
+    arrow_schema = to_arrow_schema(output)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            runs = [pc.run_end_encode(batch[name]).run_ends for name in ("path", "split")]
+            ends = sorted({end for run in runs for end in run.to_pylist()})
+            for start, end in zip([0, *ends], ends):
+                (file,) = batch.select(key).slice(start, 1).to_pylist()
+                yield file, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, own in groupby(pieces(batches), itemgetter(0)):
+            content = b"".join(map(itemgetter(1), own))
+            if charset and file["split"] == 0:
+                content = csv_chunks.without_mark(content, charset)
+            for row in function(file["path"], file["split"], content):
+                yield pa.RecordBatch.from_pylist([file | row], arrow_schema)
+
+    return lines.select(*key, "content").mapInArrow(apply, output)
+
+
 def _values(record: str) -> str:
     """SQL for a record's fields without their quotes; most records need only a plain split."""
     unquoted = """IF(startswith(v, '"') AND endswith(v, '"') AND v != '"',

@@ -66,23 +66,22 @@ def read_deliveries(spark: SparkSession, data_dir: str, under: str | None = None
 def read_csv_deliveries(spark: SparkSession, data_dir: str, under: str) -> DataFrame:
     """``read_deliveries`` for the CSV reader, which takes a file in any number of pieces.
 
-    A large loose file comes line by line, in the order of ``piece``, and so has no size limit.
+    A large loose file comes line by line, and so has no size limit. Its lines have the offset of
+    their ``split``, which is null for a whole file. Filter the rows by file, but keep their order.
     """
     if storage.exists(spark, tables.table_path(data_dir, "raw_files")):
         return read_deliveries(spark, data_dir, under)
     folder = f"{data_dir}/raw_files"
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     is_large = F.col("_metadata.file_size") > _MAX_WHOLE_CSV_BYTES
-    piece = "(_metadata.file_block_start, monotonically_increasing_id()) AS piece"
     whole = spark.read.load(folder, "binaryFile", **options).where(~is_large)
     lines = spark.read.load(folder, "text", lineSep="\n", **options).where(is_large)
-    columns = [*_origin(spark, folder), piece]
+    columns = _origin(spark, folder)
     in_folder = F.expr(_relative_path(spark, folder)).startswith(f"{under}/")
-    return (
-        whole.where(in_folder)
-        .selectExpr(*columns, "content")
-        .union(lines.where(in_folder).selectExpr(*columns, "concat(binary(value), X'0A')"))
-    )
+    whole = whole.where(in_folder).selectExpr(*columns, "bigint(NULL) AS split", "content")
+    line = "concat(binary(value), X'0A')"
+    lines = lines.where(in_folder).selectExpr(*columns, "_metadata.file_block_start", line)
+    return whole.union(lines)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,6 +143,46 @@ def test_a_large_loose_file_is_streamed_and_gives_the_same_records(spark, tmp_pa
     assert streamed == [(path, *values) for path, _, *values in whole]
 
 
+def in_small_splits(spark, tmp_path, monkeypatch, contents: dict[str, bytes]):
+    (tmp_path / "raw_files" / "nox").mkdir(parents=True)
+    for path, content in contents.items():
+        (tmp_path / "raw_files" / path).write_bytes(content)
+    monkeypatch.setattr(deliveries, "_MAX_WHOLE_CSV_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    return deliveries.read_csv_deliveries(session, tmp_path, "nox")
+
+
+def test_the_lines_of_a_large_file_are_decoded_before_any_shuffle(spark, tmp_path, monkeypatch):
+    content = "".join(["ID,名称\n", *[f'{i},"a,b"\n' for i in range(100)]]).encode()
+    lines = in_small_splits(spark, tmp_path, monkeypatch, {"nox/a.csv": content})
+    records = delimited.read_csv(lines, FIELDS)
+    plan = records._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert all("chunk_no" in step for step in plan if "Exchange" in step)
+    assert rows_of(records, "id", "name") == [(i, "a,b") for i in range(100)]
+
+
+def test_quotes_and_headers_may_span_several_splits(spark, tmp_path, monkeypatch):
+    # Made-up files, some with deliberately broken quoting.
+    plain = "7,x\n" * 170
+    texts = {
+        "field": f'ID,名称\n1,"{plain}""{plain}"\r\n2,b',
+        "stray": f'ID,名称\n1,"open\n{plain}2,"b"\n3,"never closed\n{plain}',
+        "header": f'"{plain}",ID\nx,1\n',
+        "late": "\n" * 400 + "名称,ID\na,1\n",
+        "blank": "\n" * 400,
+        "lacking": f"other,名称\n{plain}",
+        "small": "ID\n1\n",
+    }
+    contents = {f"nox/{name}.csv": text.encode() for name, text in texts.items()}
+    lines = in_small_splits(spark, tmp_path, monkeypatch, contents)
+    loose, whole = (
+        rows_of(delimited.read_csv(source, FIELDS, required=["ID"]).drop("modified_at"))
+        for source in (lines, files(spark, contents))
+    )
+    assert loose == whole
+
+
 def test_months_are_chosen_by_file_name_from_loose_files(spark, tmp_path):
     names = ["congestion_2020_09.csv", "congestion_2020_11.csv", "old_congestion_2020_09.csv"]
     for top in ("congestion", "elsewhere"):
