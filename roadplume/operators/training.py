@@ -14,7 +14,7 @@ from roadplume.functions.calendar import ROAD_DAY, ROAD_HOUR, Date
 from roadplume.functions.formulas import quoted
 from roadplume.functions.values import nan_to_null
 from roadplume.operators import periods
-from roadplume.operators.joins import join_hourly
+from roadplume.operators.joins import broadcast_if_small, join_hourly
 from roadplume.operators.road_features import COMPONENTS, feature_names
 
 TIME_FEATURES = ("weekday", "hour", "cong", "season", "week")
@@ -146,7 +146,7 @@ def scaffold(roads: DataFrame, dated: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, features: DataFrame, *measures: str) -> DataFrame:
-    return rows.join(features, "road_id").select(
+    return rows.join(broadcast_if_small(features, features.count()), "road_id").select(
         *ROAD_HOUR,
         *map(quoted, [*feature_names(features), *measures]),
         calendar.season().alias("season"),
