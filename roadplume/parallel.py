@@ -1,5 +1,6 @@
 """Keeping all cores busy."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _BYTES_PER_TASK = 32 * 2**20
+# Grouping or sorting this many narrow rows takes a few hundred megabytes.
+_ROWS_PER_TASK = 1_000_000
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -19,6 +22,18 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in futures]
 
 
+def tasks_for(*tables: DataFrame, weight: int = 1) -> int:
+    """Enough tasks that each can group or sort its share of these stored tables in memory.
+
+    Spark sizes tasks by bytes, but hourly tables pack to about a byte a row. Grouping them where
+    they are read, by a nearly unique key, would hold millions of rows and merge hardly any. A wide
+    row counts as ``weight`` narrow ones.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    n_rows = sum(table.count() for table in tables)
+    return max(cores, math.ceil(weight * n_rows / _ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ``keys`` ahead of costly per-row work, if they come from few small files.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadplume import storage
 from roadplume.operators import dissolve, emissions, layers, overlay
 from roadplume.operators.emissions import CrossedZones, EmissionSums, RoadNames, Zones
-from roadplume.parallel import run_together
+from roadplume.parallel import run_together, tasks_for
 from roadplume.plans.reports import MapSettings
 from roadplume.sources import geojson
 from roadplume.sources.tables import read_table, read_with_attributes
@@ -57,10 +57,13 @@ def publish_emission_maps(
             partial(_road_layer, roads),
         ],
     )
-    sums = EmissionSums(sums.unit, monthly, hourly)
+    # One shuffle by road serves a report's grouping and its join to the zones.
+    tasks = tasks_for(rows)
+    sums = EmissionSums(sums.unit, *(t.repartition(tasks, "road_id") for t in (monthly, hourly)))
     features = reduce(DataFrame.union, [_features(sums, base, settings) for base in base_layers])
     path = f"{storage.output_folder(spark, output_dir)}/maps"
-    features.write.partitionBy("layer", "report").mode("overwrite").text(path)
+    with storage.unsorted_writes(spark):
+        features.write.partitionBy("layer", "report").mode("overwrite").text(path)
     return _index(spark, path)
 
 

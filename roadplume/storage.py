@@ -2,13 +2,20 @@
 
 import json
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 48
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_writes_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -50,6 +57,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task keeps a file open per partition and does not hold its rows.
+
+    By default it sorts all that it writes by partition first. Spark has only a session setting
+    for this, which is restored when the last thread is done and left alone if the user chose one.
+    """
+    with _unsorted_writes_lock:
+        ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if ours:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _unsorted_writes_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent`` and remove it again, unless the block fails."""

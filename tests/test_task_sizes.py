@@ -57,3 +57,22 @@ def test_hours_are_not_shuffled_to_meet_few_roads(session, monkeypatch):
     assert shuffles(training.scoring_rows(roads, congestion)) == []
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 9)
     assert "Broadcast" not in plan(training.scoring_rows(roads, congestion))
+
+
+def test_maps_are_written_without_holding_their_features(session, tmp_path, monkeypatch):
+    limits = watch(monkeypatch, DataFrameWriter, "text", lambda _: session.conf.get(OPEN_FILES))
+    maps.publish_emission_maps(session, data_folder(tmp_path))
+    assert limits == ["48"]
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(session):
+    with pytest.raises(InterruptedError), storage.unsorted_writes(session):
+        with storage.unsorted_writes(session):
+            pass
+        assert session.conf.get(OPEN_FILES) == "48"
+        raise InterruptedError
+    assert session.conf.get(OPEN_FILES) == "0"
+    session.conf.set(OPEN_FILES, 3)
+    with storage.unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES) == "3"
+    assert session.conf.get(OPEN_FILES) == "3"
