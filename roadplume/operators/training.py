@@ -16,6 +16,7 @@ from roadplume.functions.values import nan_to_null
 from roadplume.operators import periods
 from roadplume.operators.joins import broadcast_if_small, join_hourly
 from roadplume.operators.road_features import COMPONENTS, feature_names
+from roadplume.parallel import tasks_for
 
 TIME_FEATURES = ("weekday", "hour", "cong", "season", "week")
 TARGETS = ("pcu", "small_share")
@@ -51,19 +52,25 @@ def faulty_hours(congestion: DataFrame, volumes: DataFrame) -> DataFrame:
 def day_summary(roads: DataFrame, congestion: DataFrame, volumes: DataFrame) -> DataFrame:
     """Per known road and date: ``n_pairs``, ``n_faulty``, ``first_faulty_hour`` and vehicles.
 
-    Pairs are counted by multiplying each side's rows per hour, not by forming them.
+    Pairs are counted by multiplying each side's rows per hour, not by forming them. One shuffle
+    brings the rows of a road's day together for both steps.
     """
-    indices = congestion.groupBy(*ROAD_HOUR).agg(
-        F.count("*").alias("n_indices"), F.count_if(traffic.is_congested()).alias("n_congested")
-    )
-    counts = volumes.groupBy(*ROAD_HOUR).agg(
-        F.count("*").alias("n_counts"),
-        F.count_if(traffic.pcu() == 0).alias("n_silent"),
-        F.sum("small").alias("small"),
-        F.sum("large").alias("large"),
-    )
+    indices = congestion.select(*ROAD_HOUR, traffic.is_congested().eqNullSafe(True).alias("jam"))
+    counts = volumes.select(*ROAD_HOUR, "small", "large")
     return (
-        join_hourly(indices, counts)
+        indices.unionByName(counts, allowMissingColumns=True)
+        .dropna(subset=list(ROAD_HOUR))
+        .repartition(tasks_for(congestion, volumes), *ROAD_DAY)
+        .groupBy(*ROAD_HOUR)
+        .agg(
+            F.expr("count(jam) AS n_indices"),
+            F.expr("count_if(jam) AS n_congested"),
+            F.expr("count_if(jam IS NULL) AS n_counts"),
+            F.count_if(traffic.pcu() == 0).alias("n_silent"),
+            F.sum("small").alias("small"),
+            F.sum("large").alias("large"),
+        )
+        .where("n_indices > 0 AND n_counts > 0")
         .groupBy(*ROAD_DAY)
         .agg(
             F.expr("sum(n_indices * n_counts) AS n_pairs"),

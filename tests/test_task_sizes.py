@@ -76,3 +76,12 @@ def test_unsorted_writes_leave_the_session_as_it_was(session):
     with storage.unsorted_writes(session):
         assert session.conf.get(OPEN_FILES) == "3"
     assert session.conf.get(OPEN_FILES) == "3"
+
+
+def test_days_are_summed_up_in_tasks_sized_by_rows(session):
+    congestion = frame(session, "congestion", [(*hour, 2.0) for hour in HOURS])
+    volumes = frame(session, "road_volumes", [(*hour, hour[-1], 0) for hour in HOURS])
+    roads = frame(session, "road_id bigint", [(3,)]).hint("broadcast")
+    days = training.day_summary(roads, congestion, volumes)
+    assert shuffles(days) == [12]
+    assert rows_of(days) == [(3, 2020, 9, 1, 24, 1, 0, 276, 0)]
