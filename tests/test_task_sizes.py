@@ -85,3 +85,11 @@ def test_days_are_summed_up_in_tasks_sized_by_rows(session):
     days = training.day_summary(roads, congestion, volumes)
     assert shuffles(days) == [12]
     assert rows_of(days) == [(3, 2020, 9, 1, 24, 1, 0, 276, 0)]
+
+
+def test_months_are_written_without_holding_their_rows(session, tmp_path, monkeypatch):
+    limits = watch(monkeypatch, DataFrameWriter, "csv", lambda _: session.conf.get(OPEN_FILES))
+    rows = [at(i, day, 8, 1.5) for i in range(3) for day in (DAY, "2020-11-01")]
+    monthly_csv.write_months(frame(session, "congestion", rows).coalesce(1), str(tmp_path))
+    assert limits == ["48"]
+    assert rows_of(monthly_csv.read_months(session, str(tmp_path))) == rows
