@@ -93,3 +93,10 @@ def test_months_are_written_without_holding_their_rows(session, tmp_path, monkey
     monthly_csv.write_months(frame(session, "congestion", rows).coalesce(1), str(tmp_path))
     assert limits == ["48"]
     assert rows_of(monthly_csv.read_months(session, str(tmp_path))) == rows
+
+
+def test_uploads_are_reconciled_in_tasks_sized_by_rows(session):
+    sites = frame(session, "site string, point_id bigint, road_id bigint", [("site 1", 1, 1)])
+    outcomes = counts.reconcile(frame(session, "camera_counts", UPLOADS), sites.hint("broadcast"))
+    assert shuffles(outcomes)[-1] == 12
+    assert rows_of(outcomes, "outcome", "n_uploads") == [("counted", 24), ("no_camera", 216)]
