@@ -52,7 +52,8 @@ class PartitionedTable:
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        with storage.unsorted_writes(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def refresh(self, rows: DataFrame, versions: Mapping[Partition, str]) -> None:
         """Make the table equal to ``rows``, writing only the partitions whose version has changed.

@@ -72,7 +72,8 @@ def stream_hourly_site_counts(
         return counts.sound_uploads(batch).select(*counts.RECORD).withColumns(times)
 
     def hourly(history: DataFrame, _dates: list[Date]) -> DataFrame:
-        return counts.site_hours(history.distinct()).withColumns(calendar.date_parts("hour_start"))
+        hours = counts.site_hours(counts.sound_records(history))
+        return hours.withColumns(calendar.date_parts("hour_start"))
 
     site_hour = ["site", "hour_start", *DATE]
     table = IncrementalTable(spark, path, dated(uploads), site_hour, hourly, buckets)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadplume import storage
 from roadplume.functions.calendar import DATE, Date
+from roadplume.parallel import tasks_for
 from roadplume.sources.partitioned import PartitionedTable
 
 BUCKETS = 2
@@ -59,13 +60,14 @@ class IncrementalTable:
             pages = sorted(map(tuple, entries.select(*_SLICE, "page").distinct().collect()))
             if not pages:
                 return
+            tasks = tasks_for(entries)
             this_batch = rows.sparkSession.range(batch_id, batch_id + 1).toDF("batch_id")
             self._journal.merge(entries, this_batch, pages)
         finally:
             entries.unpersist()
 
         arrived = self._journal.read(pages).where(f"batch_id = {batch_id:d}")
-        touched = arrived.select(*self._key).distinct()
+        touched = arrived.select(*self._key).repartition(tasks, *self._key).distinct()
         slices = [page[:-1] for page in pages]
         history = self._journal.read(slices)
         if batch_id > 0:

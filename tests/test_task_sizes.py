@@ -100,3 +100,10 @@ def test_uploads_are_reconciled_in_tasks_sized_by_rows(session):
     outcomes = counts.reconcile(frame(session, "camera_counts", UPLOADS), sites.hint("broadcast"))
     assert shuffles(outcomes)[-1] == 12
     assert rows_of(outcomes, "outcome", "n_uploads") == [("counted", 24), ("no_camera", 216)]
+
+
+def test_streamed_site_hours_are_summed_in_tasks_sized_by_rows(session, tmp_path, monkeypatch):
+    seen = watch(monkeypatch, counts, "site_hours", shuffles)
+    hours = streams.stream_hourly_site_counts(session, data_folder(tmp_path, camera_counts=UPLOADS))
+    assert seen[-1] == [12]
+    assert hours.count() == 240
