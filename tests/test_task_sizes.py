@@ -95,6 +95,12 @@ def test_months_are_written_without_holding_their_rows(session, tmp_path, monkey
     assert rows_of(monthly_csv.read_months(session, str(tmp_path))) == rows
 
 
+def test_uploads_reach_their_site_hours_in_one_shuffle(session):
+    hours = counts.site_hours(counts.sound_records(frame(session, "camera_counts", UPLOADS * 2)))
+    assert shuffles(hours) == [24]
+    assert rows_of(hours, "n_records", "small") == [(1, 1)] * 240
+
+
 def test_uploads_are_reconciled_in_tasks_sized_by_rows(session):
     sites = frame(session, "site string, point_id bigint, road_id bigint", [("site 1", 1, 1)])
     outcomes = counts.reconcile(frame(session, "camera_counts", UPLOADS), sites.hint("broadcast"))
