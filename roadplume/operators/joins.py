@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.calendar import ROAD_HOUR
+from roadplume.parallel import tasks_for
 
 # Some 100 MB in memory for rows of a dozen numbers.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -24,6 +25,12 @@ def join_hourly(
     return left.join(right.hint("merge"), list(key), how)
 
 
+def dealt_alike(key: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
+    """Shuffle stored tables for a join on a nearly unique ``key``, into tasks of bounded size."""
+    tasks = tasks_for(*tables)
+    return [table.repartition(tasks, *key) for table in tables]
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark a join side of ``at_most`` rows for a broadcast if that is few, else for a shuffle."""
     return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")

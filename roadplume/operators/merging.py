@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.formulas import quoted
+from roadplume.operators.joins import dealt_alike
+
+_FEW_CHANGES = 100_000
 
 
 def latest_per_key(
@@ -22,10 +25,14 @@ def latest_per_key(
 def replace_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each change, one per key, replace all stored rows of its key.
 
-    While the changes are small enough for Spark to broadcast, the stored table is not shuffled.
+    While the changes are few enough to broadcast, the stored table is not shuffled.
     """
     key = list(key)
-    changed_keys = changes.select(*key)
+    if changes.count() <= _FEW_CHANGES:
+        changed_keys = changes.select(*key).hint("broadcast")
+    else:
+        stored, changes = dealt_alike(key, stored, changes)
+        changed_keys = changes.select(*key).hint("merge")
     kept = stored.join(changed_keys, key, "left_anti").withColumn("origin", F.lit("kept"))
     updated = stored.select(*key).join(changed_keys, key).distinct()
     applied = changes.join(updated.withColumn("origin", F.lit("updated")), key, "left")

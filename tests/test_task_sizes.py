@@ -113,3 +113,16 @@ def test_streamed_site_hours_are_summed_in_tasks_sized_by_rows(session, tmp_path
     hours = streams.stream_hourly_site_counts(session, data_folder(tmp_path, camera_counts=UPLOADS))
     assert seen[-1] == [12]
     assert hours.count() == 240
+
+
+def test_many_changes_are_merged_in_tasks_sized_by_rows(session, monkeypatch):
+    stored = frame(session, "congestion", HOURS + HOURS[:2])
+    changes = frame(session, "congestion", [(*HOURS[0], 2.0), at(99, DAY, 0, 3.0)])
+    expected = [(*HOURS[0], 2.0, "updated"), (*HOURS[1], None, "kept")]
+    expected += [(*hour, None, "kept") for hour in HOURS[1:]] + [at(99, DAY, 0, 3.0, "inserted")]
+    assert rows_of(merging.replace_rows(stored, changes, ROAD_HOUR)) == expected
+    monkeypatch.setattr(merging, "_FEW_CHANGES", 1)
+    monkeypatch.setattr(parallel, "_ROWS_PER_TASK", 20)
+    merged = merging.replace_rows(stored, changes, ROAD_HOUR)
+    assert set(shuffles(merged)) == {13}
+    assert rows_of(merged) == expected
