@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions import calendar, traffic
 from roadplume.functions.calendar import DATE, MONTH, ROAD_HOUR
+from roadplume.parallel import tasks_for
 
 # A sketch keeps 2^14 hashes: exact up to that many roads, then within 0.8% (one standard error).
 _SKETCH_BITS = 14
@@ -22,11 +23,14 @@ def check_feeds(
 
     def flagged(name: str) -> DataFrame:
         gaps = " OR ".join(f"nanvl(double({column}), NULL) IS NULL" for column in measures[name])
-        return feeds[name].selectExpr(*ROAD_HOUR, f"{gaps} AS has_gap")
+        # A road's month goes to one task, but rows without a road are dealt out by their hour.
+        lane = "IF(road_id IS NULL, hash(day, hour), 0) AS lane"
+        return feeds[name].selectExpr(*ROAD_HOUR, lane, f"{gaps} AS has_gap")
 
     per_key = (
         _stacked({name: flagged(name) for name in feeds})
-        .groupBy("table_name", *ROAD_HOUR)
+        .repartition(tasks_for(*feeds.values()), "table_name", *MONTH, "road_id", "lane")
+        .groupBy("table_name", *ROAD_HOUR, "lane")
         .agg(F.count("*").alias("n_rows"), F.count_if("has_gap").alias("n_missing"))
         .withColumn("real_time", calendar.has_real_time())
     )

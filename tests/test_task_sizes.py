@@ -126,3 +126,11 @@ def test_many_changes_are_merged_in_tasks_sized_by_rows(session, monkeypatch):
     merged = merging.replace_rows(stored, changes, ROAD_HOUR)
     assert set(shuffles(merged)) == {13}
     assert rows_of(merged) == expected
+
+
+def test_feeds_are_checked_in_tasks_sized_by_rows(session):
+    feeds = {"congestion": frame(session, "congestion", HOURS + [at(None, DAY, 8)] * 40)}
+    roads = session.range(10).toDF("road_id").hint("broadcast")
+    checked = quality.check_feeds(feeds, {"congestion": ["cong"]}, roads)
+    assert shuffles(checked)[-1] == 7
+    assert rows_of(checked) == [("congestion", 2020, 9, 280, 40, 0, 280, 39)]
