@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from roadplume import storage
 from roadplume.functions import calendar
-from roadplume.functions.calendar import DATE, ROAD_DAY, Date
+from roadplume.functions.calendar import DATE, ROAD_DAY, ROAD_HOUR, Date
 from roadplume.functions.projection import GAUSS_KRUGER_20, Projection
 from roadplume.operators import counts, geocoding, matching, training
-from roadplume.operators.joins import join_on_busy_key
+from roadplume.operators.joins import dealt_alike, join_on_busy_key
 from roadplume.sources.stages import Stages
 from roadplume.sources.tables import read_stream, read_table
 from roadplume.streaming.incremental import BUCKETS, IncrementalTable, run
@@ -115,9 +115,12 @@ def stream_faulty_days(
         return placed.withColumns(calendar.hour_parts("ts"))
 
     def alerts(history: DataFrame, dates: list[Date]) -> DataFrame:
-        volumes = counts.sum_per_road_hour(history.distinct())
+        records, indices = dealt_alike(
+            ROAD_HOUR, history, congestion.where(calendar.on_dates(dates))
+        )
+        volumes = counts.sum_per_road_hour(records.distinct())
         return (
-            training.faulty_hours(congestion.where(calendar.on_dates(dates)), volumes)
+            training.faulty_hours(indices, volumes)
             .groupBy(*ROAD_DAY)
             .agg(
                 F.expr("int(count(*)) AS n_faulty_hours"), F.expr("min(hour) AS first_faulty_hour")

@@ -134,3 +134,16 @@ def test_feeds_are_checked_in_tasks_sized_by_rows(session):
     checked = quality.check_feeds(feeds, {"congestion": ["cong"]}, roads)
     assert shuffles(checked)[-1] == 7
     assert rows_of(checked) == [("congestion", 2020, 9, 280, 40, 0, 280, 39)]
+
+
+def test_streamed_alerts_are_found_in_tasks_sized_by_rows(session, tmp_path, monkeypatch):
+    seen = watch(monkeypatch, training, "faulty_hours", shuffles)
+    data = data_folder(
+        tmp_path,
+        roads=[road(1, [(117.0, 35.0), (117.01, 35.0)])],
+        cameras=[(1, "gate", None, point(117.005, 35.0))],
+        camera_counts=[upload("gate", f"{DAY} 08:05", 0, 0)] * 40,
+        congestion=[(*hour, 2.0) for hour in HOURS],
+    )
+    assert rows_of(streams.stream_faulty_days(session, data)) == [(1, 2020, 9, 1, 1, 8)]
+    assert seen[-1] == [7, 7]
