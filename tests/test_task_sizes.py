@@ -147,3 +147,11 @@ def test_streamed_alerts_are_found_in_tasks_sized_by_rows(session, tmp_path, mon
     )
     assert rows_of(streams.stream_faulty_days(session, data)) == [(1, 2020, 9, 1, 1, 8)]
     assert seen[-1] == [7, 7]
+
+
+def test_predictions_are_paired_in_tasks_sized_by_rows(session):
+    volumes = frame(session, "volume_predictions", [(*hour, 1, 9.0) for hour in HOURS])
+    shares = frame(session, "share_predictions", [(*hour, 1, 0.5) for hour in HOURS])
+    pairs = flows.pair_predictions(volumes, shares)
+    assert shuffles(pairs) == [12, 12]
+    assert rows_of(pairs) == [(*hour, 1, 9.0, 0.5) for hour in HOURS]
