@@ -36,6 +36,17 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")
 
 
+def thinned_for(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Ahead of an inner join's shuffle, drop the ``rows`` whose ``key`` the ``other`` side lacks.
+
+    If that side has too many keys to broadcast, the rows are left for the join itself to drop.
+    """
+    keys = other.select(key).distinct()
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def join_on_busy_key(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join many ``rows`` to a far smaller written table, although one key may dominate them.
 

@@ -155,3 +155,20 @@ def test_predictions_are_paired_in_tasks_sized_by_rows(session):
     pairs = flows.pair_predictions(volumes, shares)
     assert shuffles(pairs) == [12, 12]
     assert rows_of(pairs) == [(*hour, 1, 9.0, 0.5) for hour in HOURS]
+
+
+def one_counted_road(session) -> tuple:
+    """Roads, congestion and counts, of which only the first two cover all ten roads."""
+    congestion = frame(session, "congestion", [(*hour, 2.0) for hour in HOURS + HOURS[:1]])
+    counted = [(*hour, 5, 1) for hour in HOURS[:24]] + [at(None, DAY, 8, 5, 1)]
+    return session.range(10).toDF("road_id"), congestion, frame(session, "road_volumes", counted)
+
+
+@pytest.mark.parametrize(("most_keys", "n_shuffled"), [(10, 25), (1, 241)])
+def test_only_counted_roads_are_shuffled_for_pairing(session, monkeypatch, most_keys, n_shuffled):
+    sizes, pair = [], training.sound_pairs
+    monkeypatch.setattr(training, "sound_pairs", lambda a, b: sizes.append(a.count()) or pair(a, b))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_keys)
+    learning = training.learning_rows_of(*one_counted_road(session))
+    assert sizes == [n_shuffled]
+    assert rows_of(learning, *ROAD_HOUR, "pcu") == [(*hour, 7) for hour in HOURS[:1] + HOURS[:24]]
