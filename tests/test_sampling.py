@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from roadplume import storage
 from roadplume.operators import periods, ranking, sampling
 from roadplume.plans import preparation, preparation_sql, traffic, traffic_sql
 from tests.builders import frame
@@ -39,6 +40,22 @@ def test_a_fifth_rounded_up_is_held_out(spark, n_rows, n_test):
     assert sum(row[2] == "test" for row in rows) == n_test
 
 
+def test_a_split_makes_its_rows_once_whatever_the_block_size(spark, monkeypatch):
+    windows, materialize = [], storage.materialize
+
+    def watched(rows, label):
+        windows.append(rows._jdf.queryExecution().executedPlan().toString().count("Window ["))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(storage, "materialize", watched)
+    rows = frame(spark, SCHEMA, ROWS).selectExpr("*", "count(*) OVER (PARTITION BY a) AS n")
+    expected = rows_of(sampling.split(rows, 0.2, seed=26))
+    assert sum(windows) == 1
+    monkeypatch.setattr(sampling, "_COPIES_PER_BLOCK", 99)
+    assert rows_of(sampling.split(rows, 0.2, seed=26)) == expected
+    assert sum(windows) == 2
+
+
 def test_the_congestion_sample_mirrors_months_and_hours(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     drawn = preparation.sample_rows(spark, data_dir).toArrow()

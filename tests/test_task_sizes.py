@@ -181,3 +181,11 @@ def test_learning_rows_are_paired_in_tasks_sized_by_rows(session):
     by_hour = re.findall(r"Exchange hashpartitioning\(.*hour#\d+, (\d+)\), ", plan(learning))
     assert set(by_hour) == {"12"}
     assert rows_of(learning, *ROAD_HOUR) == HOURS[24:]
+
+
+def test_hours_are_paired_once_although_their_days_are_judged_too(session):
+    congestion = frame(session, "congestion", [(*hour, 2.0) for hour in HOURS])
+    counted = [(*HOURS[0], 0, 0), *[(*hour, None, 1) for hour in HOURS[1:]]]
+    pairs = training.sound_pairs(congestion, frame(session, "road_volumes", counted))
+    assert plan(pairs).count("SortMergeJoin") == 1
+    assert rows_of(pairs, *ROAD_HOUR) == HOURS[24:]
